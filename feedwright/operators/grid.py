@@ -1,0 +1,25 @@
+"""Job parameters as arrays and frames, such as the days and lines that a report must show."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def constant_array(values: Iterable[Any], element: DataType) -> Column:
+    """An array constant, handed to Spark in one piece. Structs are given as tuples."""
+    if isinstance(element, StructType):
+        values = (dict(zip(element.names, value, strict=True)) for value in values)
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))
+
+
+def constant_rows(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType
+) -> DataFrame:
+    """A frame of the given rows that, unlike ``createDataFrame``, starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, schema)))

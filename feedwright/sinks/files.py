@@ -1,0 +1,83 @@
+"""The few file operations that jobs need beside Spark's readers and writers.
+
+They go through Hadoop's file system API, so they work wherever Spark can write.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(location)
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._root.getFileSystem(hadoop_settings)
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._root)
+
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder ``name`` exists."""
+        return self._files.exists(self._child(name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last name that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file so that readers see all of it or none."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder; never replaces an existing one."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.location}/{new_name} already exists")
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.location}")
+
+    def _child(self, name: str) -> Any:
+        return self._path_class(self._root, name)
+
+
+class Journal:
+    """Numbered JSON files of which the last describes the current state. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._folder = Folder(spark, location)
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The last entry's number and content; ``(0, {})`` before the first."""
+        name = self._folder.last_name("[0-9]*.json")
+        if name is None:
+            return 0, {}
+        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+
+    def publish(self, number: int, content: dict[str, Any]) -> None:
+        """Add entry ``number``; fails if another writer has taken that number."""
+        self._folder.publish_text(f"{number:012d}.json", json.dumps(content))
