@@ -87,5 +87,6 @@ def _cluster(sums: DataFrame, k: int, max_axes: int) -> DataFrame:
     points = stage(
         users.select("imei", "total", array_to_vector(F.expr(shares)).alias("features")), "tastes"
     )
-    model = KMeans(k=k, maxIter=50, tol=1e-3, seed=0, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct points than segments.
+    means = KMeans(k=k, maxIter=50, tol=1e-3, seed=0, solver="row", predictionCol="segment")
+    return means.fit(points).transform(points).drop("features")

@@ -80,6 +80,8 @@ def run_days(
     steps = _pending_steps(due, finished, days_per_step)
     feeds.check(*sorted({name for step in steps for name in JOBS[step.job].inputs}))
 
+    for name in JOBS:
+        warehouse.day_table(name).create_if_absent()
     for number, step in enumerate(steps[:max_steps], start=entry + 1):
         JOBS[step.job].write(feeds, warehouse, step.days)
         finished[step.job] = sorted(finished.get(step.job, []) + step.days)

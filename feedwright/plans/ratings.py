@@ -29,7 +29,8 @@ def write_ratings(feeds: Feeds, warehouse: Warehouse, job_dates: Days) -> int:
     timed = warehouse.day_table("ratings")
     written = timed.replace_days(event_ratings(feeds, days, skipped), days)
     warehouse.day_table("ratings_without_time").replace_days(timed.read(days), days)
-    report_skipped(skipped)
+    if days:
+        report_skipped(skipped)
     logger.info("wrote %d ratings for %d day(s)", written, len(days))
     return written
 

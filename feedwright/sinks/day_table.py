@@ -34,7 +34,7 @@ class DayTable(ABC):
         only when the whole write has succeeded, so a failed rerun leaves the earlier data.
         """
         wanted = parse_days(days)
-        self._create_if_absent()
+        self.create_if_absent()
         written = Observation()
         self._overwrite_days_in(
             rows.to(self.schema)
@@ -56,7 +56,7 @@ class DayTable(ABC):
         """All stored rows."""
 
     @abstractmethod
-    def _create_if_absent(self) -> None:
+    def create_if_absent(self) -> None:
         """Make the table readable even if nothing is ever written to it."""
 
     @abstractmethod
@@ -79,7 +79,7 @@ class FolderDayTable(DayTable):
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.location)
 
-    def _create_if_absent(self) -> None:
+    def create_if_absent(self) -> None:
         self._folder.create()
 
     def _overwrite_days_in(self, rows: DataFrame) -> None:
@@ -102,7 +102,7 @@ class CatalogDayTable(DayTable):
     def _scan(self) -> DataFrame:
         return self.spark.read.table(self.name)
 
-    def _create_if_absent(self) -> None:
+    def create_if_absent(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
             "USING parquet PARTITIONED BY (stat_date)",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str, uses: str, sql: str) -> list[tuple]:
-    """The rows of ``sql``, which may read the specifications named in ``uses``."""
+def sql_frame(data_dir: str, uses: str, sql: str | None = None) -> pd.DataFrame:
+    """The result of ``sql`` on the specifications named in ``uses``, or that one specification."""
     with connect(data_dir) as connection:
-        return connection.sql(expand(f"-- uses: {uses}\n{sql}")).fetchall()
+        return connection.sql(expand(f"-- uses: {uses}\n{sql or 'FROM ' + uses}")).df()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

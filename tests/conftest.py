@@ -17,7 +17,7 @@ from feedwright.sources.schemas import INPUT_SCHEMAS
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
-pytest.register_assert_rewrite("tests.compare")
+pytest.register_assert_rewrite("tests.compare", "tests.guarantees")
 
 
 @pytest.fixture(scope="session")
