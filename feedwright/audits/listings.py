@@ -1,22 +1,24 @@
-"""Listed contents that should no longer be.
-
-The item job ignores offline edits, so taking a content down does not unlist its last online version.
-"""
+"""Checks on the listing rules: contents that should no longer be listed, and what tag bans cost."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.datasets.items import ONLINE, edits, is_usable_time, listed_items
+from feedwright.datasets.items import ONLINE, edits, is_usable_time, listed_items, released_items
 from feedwright.days import Day
+from feedwright.functions.tags import tag_ids
+from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import first_row
 from feedwright.sources import Feeds
 
 
 def withdrawn_listings(items: DataFrame, item_info: DataFrame) -> DataFrame:
-    """The ``items`` whose newest edit, by update time and then status, is not online."""
+    """The ``items`` whose newest edit, by update time and then status, is not online.
+
+    The item job ignores offline edits, so taking a content down does not unlist it.
+    """
     usable = edits(item_info).dropna(subset=["content_id", "status"])
     newest = first_row(
         usable.where(is_usable_time("update_time")),
@@ -30,6 +32,31 @@ def withdrawn_listings(items: DataFrame, item_info: DataFrame) -> DataFrame:
     return listings.join(withdrawn, "content_id")
 
 
+def tag_ban_effects(items: DataFrame, banned_tags: DataFrame) -> DataFrame:
+    """Per banned tag, the ``items`` that carry it, those that only it bars, and their authors."""
+    bans = banned_tags.select("tag_id").distinct()
+    carried = items.select("content_id", "author_id", F.explode(tag_ids("tag")).alias("tag_id"))
+    return (
+        lookup_join(carried, bans, ["tag_id"], "left_semi", spread_by=["content_id"])
+        .withColumn("reasons", F.count("*").over(Window.partitionBy("content_id")))
+        .unionByName(bans, allowMissingColumns=True)
+        .groupBy("tag_id")
+        .agg(
+            F.expr("count(content_id) AS contents"),
+            F.expr("count_if(reasons = 1) AS sole_reason"),
+            F.expr("count(DISTINCT author_id) AS authors"),
+        )
+    )
+
+
+def banned_tag_impact(
+    spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
+) -> DataFrame:
+    """How many otherwise recommendable contents each banned tag removes, to review the ban list."""
+    feeds = Feeds(spark, data_dir)
+    return tag_ban_effects(released_items(feeds, job_date), feeds.read("banned_tags"))
+
+
 def withdrawn_items_still_listed(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The health of the raw log: its app versions, map keys and clocks."""
+"""The health of the raw log: its app versions, map keys, clocks and gaps."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.events import flat_events, has_trusted_version
-from feedwright.days import DAY_MS, HOUR_MS
+from feedwright.days import DAY_MS, HOUR_MS, Days, parse_days
 from feedwright.functions.dates import hour_start_ms
 from feedwright.functions.numbers import parse_integer
 from feedwright.functions.text import trim
+from feedwright.operators.grid import constant_rows
 from feedwright.sources import Feeds
+from feedwright.sources.schemas import BIGINT, record
 
 LOG_MAPS = ("platform", "event_infos", "event_values")
 
@@ -46,11 +48,13 @@ def map_key_profile(log: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "posexplode_outer(map) AS (place, map_key, value)")
     )
+    # The first character alone shows that most values are neither blank nor an integer.
+    value = F.col("value")
     keys = entries.groupBy("event_name", "map_name", "map_key").agg(
         F.expr("count(*) AS entries"),
         F.expr("count_if(value IS NULL) AS null_values"),
-        F.count_if(trim("value") == "").alias("blank_values"),
-        F.count(parse_integer(F.col("value"))).alias("integer_values"),
+        F.count_if((value < "!") & (trim(value) == "")).alias("blank_values"),
+        F.count_if((value < ":") & parse_integer(value).isNotNull()).alias("integer_values"),
         F.expr("max(length(value)) AS max_length"),
         F.expr("min(stat_date) AS first_day"),
         F.expr("max(stat_date) AS last_day"),
@@ -91,6 +95,33 @@ def arrival_timing(log: DataFrame) -> DataFrame:
     )
 
 
+def hourly_completeness(log: DataFrame, expected_days: Days, thin_below: float = 0.25) -> DataFrame:
+    """Every hour's rows beside ``usual_rows``, the median for that time of day.
+
+    Its ``state`` is ``missing`` without rows, ``thin`` below the given part of the usual rows, and
+    ``normal`` otherwise. Reads the partition column only.
+    """
+    hours = (day * 100 + hour for day in parse_days(expected_days) for hour in range(24))
+    calendar = constant_rows(log.sparkSession, zip(hours), record(stat_hour=BIGINT))
+    time_of_day = Window.partitionBy(F.col("stat_hour") % 100)
+    rows = F.col("row_count")
+    state = F.when(rows == 0, "missing").when(rows < F.col("usual_rows") * thin_below, "thin")
+    return (
+        log.selectExpr("stat_date AS stat_hour", "true AS logged")
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("stat_hour")
+        .agg(F.expr("count(logged) AS row_count"))
+        .withColumn("usual_rows", F.median(rows).over(time_of_day))
+        .withColumn("state", state.otherwise("normal"))
+    )
+
+
+def log_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hours of the log are missing or thin, to hold back or rerun the jobs of their days."""
+    feeds = Feeds(spark, data_dir)
+    return hourly_completeness(feeds.log(), feeds.calendar_days())
+
+
 def version_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that comparing app versions as text wrongly drops or admits."""
     return version_traffic(Feeds(spark, data_dir).log())

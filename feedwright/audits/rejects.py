@@ -92,7 +92,8 @@ def item_outcomes(feeds: Feeds, job_date: Day, now: str | None = None) -> DataFr
     recent = items.is_recent(job_date)
     defect = _first_failure({"too_old": recent, **items.version_checks()})
     defective = items.edits(rows).select("row_id", defect.alias("outcome")).dropna()
-    winners = items.with_listing_outcome(items.known_items(rows.where(recent)), feeds, job_date, now)
+    latest = items.known_items(rows.where(recent))
+    winners = items.with_listing_outcome(latest, feeds, job_date, now)
     decided = stage(defective.union(winners.select("row_id", "outcome")), "item-outcomes")
     return rows.join(decided, "row_id", "left").fillna({"outcome": "superseded"})
 

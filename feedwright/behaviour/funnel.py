@@ -22,11 +22,11 @@ _SLICE_MS = 10 * MINUTE_MS
 
 
 def funnel(log: DataFrame) -> DataFrame:
-    """How many device-content pairs pass each stage in order, by their first exposure's recommender.
+    """How many device-content pairs pass each stage in order, by who first showed the content.
 
     A pair's history is never held whole. Each ten-minute slice of it, with at most one step per
-    millisecond and stage, is reduced to a table ``leads_to``: entering with so many stages done, the
-    pair leaves with so many. Chaining the tables in time order gives the pair's result.
+    millisecond and stage, is reduced to a table ``leads_to``: entering with so many stages done,
+    the pair leaves with so many. Chaining the tables in time order gives the pair's result.
     """
     kinds = [kind for stage in STAGES.values() for kind in stage]
     count = len(STAGES)

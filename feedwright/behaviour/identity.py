@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwright.datasets.events import flat_events
 from feedwright.functions.text import hardware_id, is_real_id
 from feedwright.operators.graphs import connected_components
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import with_group_totals
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
@@ -28,10 +28,8 @@ def identity_groups(log: DataFrame) -> DataFrame:
         "get(ids, 0) AS source", "explode(ids) AS target"
     )
     members = stage(connected_components(links), "identities")
-    groups = members.groupBy("leader").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
-    )
-    return lookup_join(members, groups, ["leader"], spread_by=["node"]).selectExpr(
+    group = [F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")]
+    return with_group_totals(members, ["leader"], group, spread_by=["node"]).selectExpr(
         "substring_index(node, ':', 1) AS id_type",
         "substring(node, instr(node, ':') + 1) AS id_value",
         "group_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.datasets.events import distinct_clicks
 from feedwright.operators.graphs import pagerank
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import with_group_totals
 from feedwright.operators.timeline import in_time_slices
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
@@ -40,9 +40,9 @@ def transition_counts(clicks: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS transitions"), F.expr("count(DISTINCT device) AS devices")),
         "transitions",
     )
-    leaving = counts.groupBy("content_id").agg(F.expr("sum(transitions) AS leaving"))
+    leaving = [F.expr("sum(transitions) AS leaving")]
     return (
-        lookup_join(counts, leaving, ["content_id"], spread_by=["next_content_id"])
+        with_group_totals(counts, ["content_id"], leaving, spread_by=["next_content_id"])
         .withColumn("probability", F.expr("transitions / leaving"))
         .drop("leaving")
     )

@@ -25,7 +25,8 @@ def attribute_clicks(log: DataFrame, window_ms: int = rules.CLICK_WINDOW_MS) ->
     """
     touches = (
         timed_actions(log, rules.EXPOSURES_AND_CLICKS)
-        .selectExpr("device", "content_id", "time", "is_click", "if(is_click, '', algo_v) AS algo_v")
+        .withColumn("algo_v", F.expr("if(is_click, '', algo_v)"))
+        .select("device", "content_id", "time", "is_click", "algo_v")
         .distinct()
     )
     so_far = (

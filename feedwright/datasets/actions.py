@@ -63,5 +63,5 @@ def _as_actions(events: DataFrame, event_config: DataFrame) -> DataFrame:
 
 
 def _attribute(key: str) -> Column:
-    """The attribute named by the column ``key``; the flat feed keeps the content outside the map."""
+    """The attribute that the column ``key`` names; the flat feed's map lacks the content."""
     return F.expr(f"if({key} = 'content_id', content_text, event_values[{key}])")

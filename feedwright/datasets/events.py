@@ -1,6 +1,6 @@
 """The map-typed event log as plain columns, and the subsets of it that the jobs trust.
 
-Every subset has the columns of ``flat_events``; Spark computes only those that a job goes on to use.
+Every subset has the columns of ``flat_events``; Spark computes only those that a job uses.
 """
 
 from __future__ import annotations
@@ -25,10 +25,7 @@ def flat_events(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     its day.
     """
     events = log.selectExpr(
-        "platform",
-        "event_infos",
-        "event_values",
-        "pkg_ver",
+        "* EXCEPT (stat_date)",
         "stat_date AS stat_hour",
         "stat_date div 100 AS stat_date",
         "platform['_umid_'] AS device",

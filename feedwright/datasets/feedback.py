@@ -15,35 +15,44 @@ from feedwright.datasets.events import flat_events
 from feedwright.days import Days
 from feedwright.functions.numbers import is_nonzero_number, parse_decimal
 from feedwright.functions.text import hardware_id, is_real_id, trim
+from feedwright.operators.hints import with_columns_once
 from feedwright.operators.joins import lookup_join
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
 logger = logging.getLogger(__name__)
 
+_CONTEXT = ("score", "device")
+
 
 def scored_events(
     log: DataFrame, event_scores: DataFrame, skipped: Observation | None = None
 ) -> DataFrame:
-    """Valid feedback events with their ``score``, once per hardware id of the log row.
+    """Valid feedback events with their ``score`` and ``device``, once per hardware id of the row.
 
     Both platforms come from one scan. If ``skipped`` is given, the action that computes the result
     also fills it with ``unreadable_time``, the number of events dropped for their time alone.
     """
-    events = flat_events(log).withColumns(
-        {
-            "event": trim("event"),
-            # A missing rate and the exact text "inf" both count as 0.
-            "rate": F.expr("if(rate_text != 'inf', rate_text, '0')"),
-        }
-    )
-    scores = event_scores.selectExpr("event_name AS event", "score")
+    # Most events have no score, so the other attributes are only read after the join.
+    named = with_columns_once(log, {"event_name": trim(F.expr("event_infos['_name_']"))})
+    moment = F.expr("event_infos['_time_']")
+    events = flat_events(lookup_join(named, event_scores, ["event_name"], spread_by=[moment]))
+    attributes = {
+        "ids": F.array(hardware_id("android_id"), hardware_id("ios_id")),
+        "content_id": F.col("content_id"),
+        "time": F.col("time"),
+        # A missing rate and the exact text "inf" both count as 0.
+        "rate": F.expr("if(rate_text != 'inf', rate_text, '0')"),
+    }
+    rate = F.col("rate")
     candidates = (
-        lookup_join(events, scores, ["event"], spread_by=["time_text"])
-        .withColumn("imei", F.explode(F.array(hardware_id("android_id"), hardware_id("ios_id"))))
+        with_columns_once(events, attributes)
+        .withColumn("imei", F.explode("ids"))
         .where("imei != '' AND content_id != ''")
-        .where(parse_decimal(F.col("rate")) >= 0)
-        .selectExpr("imei", "content_id", "event", "rate", "time", "stat_date", "score")
+        .where((rate == "0") | (parse_decimal(rate) >= 0))
+        .selectExpr(
+            "imei", "content_id", "event_name AS event", "rate", "time", "stat_date", *_CONTEXT
+        )
     )
     if skipped is not None:
         unreadable = F.expr("count(*) - count(time) AS unreadable_time")
@@ -63,8 +72,8 @@ def distinct_feedback(log: DataFrame, event_scores: DataFrame) -> DataFrame:
     return (
         scored_events(log, event_scores)
         .where(is_real_id(F.col("imei")) & is_nonzero_number(F.col("content_id")))
-        .selectExpr("imei", "content_id AS item_id", "event", "time", "score")
-        .distinct()
+        .groupBy("imei", F.expr("content_id AS item_id"), "event", "time", "score")
+        .agg(F.expr("max(device) AS device"))
     )
 
 
@@ -84,7 +93,7 @@ def positive_feedback(feeds: Feeds) -> DataFrame:
 
 
 def staged_ratings(feedback: DataFrame) -> DataFrame:
-    """``imei``, ``item_id`` and ``rating`` as a written table, for jobs that read them repeatedly."""
+    """``imei``, ``item_id`` and ``rating`` as a written table, to be read repeatedly."""
     return stage(rating_matrix(feedback).select("imei", "item_id", "rating"), "ratings")
 
 
@@ -92,7 +101,7 @@ def user_events(spark: SparkSession, data_dir: str, job_dates: Days | None = Non
     """Validated feedback events of Android and iOS phones, of all days or the given ones."""
     feeds, skipped = Feeds(spark, data_dir), Observation()
     events = scored_events(feeds.log(job_dates), feeds.read("event_scores"), skipped)
-    stored = stage(events.drop("score"), "user-events")
+    stored = stage(events.drop(*_CONTEXT), "user-events")
     report_skipped(skipped)
     return stored
 

@@ -15,6 +15,7 @@ from feedwright.datasets.authors import banned_author_ids
 from feedwright.days import Day, parse_day, shift_day
 from feedwright.functions.tags import tag_entries, tag_ids
 from feedwright.functions.text import digits, trim
+from feedwright.operators.hints import with_columns_once
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import first_row
 from feedwright.sources import Feeds
@@ -42,14 +43,13 @@ MAX_INLINE_TAGS = 1_000
 
 def edits(item_info: DataFrame) -> DataFrame:
     """Every row of the item feed, with id and channel trimmed and times reduced to digits."""
-    return item_info.withColumns(
-        {
-            "content_id": trim("content_id"),
-            "channel": trim("channel"),
-            "publish_time": digits("publish_time"),
-            "update_time": digits("update_time"),
-        }
-    ).withColumnRenamed("author", "author_name")
+    cleaned = {
+        "content_id": trim("content_id"),
+        "channel": trim("channel"),
+        "publish_time": digits("publish_time"),
+        "update_time": digits("update_time"),
+    }
+    return with_columns_once(item_info, cleaned).withColumnRenamed("author", "author_name")
 
 
 def version_checks() -> dict[str, Column]:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -61,6 +63,16 @@ class Folder:
         if not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.location}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove it when the ``with`` block ends."""
+        name = f"feedwright-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str) -> Any:
         return self._path_class(self._root, name)
 

@@ -10,7 +10,10 @@ _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
 
 def trim(text: Column | str) -> Column:
     """Strip spaces and control characters (up to U+0020); Spark's ``trim`` strips spaces only."""
-    return F.btrim(text, F.lit(_BLANKS))
+    text = F.col(text) if isinstance(text, str) else text
+    # Few values are padded, and looking at both ends costs a fraction of trimming by a set.
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= b"!")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_BLANKS)))
 
 
 def digits(text: Column | str) -> Column:

@@ -18,8 +18,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.files import Folder
 from feedwright.operators.joins import hash_bucket, lookup_join
-from feedwright.sinks.files import Folder
 from feedwright.workspace import stage
 
 # A training row sees effects computed without its own fold, or it would see its own label.
@@ -66,9 +66,9 @@ class EffectModel:
         model = cls(location, family, {}, [], 0.0)
         if mean is not None:
             model = replace(model, features=features)
-            design = stage(model._with_effects(folded, row_key).select("label", "effects"), "design")
+            design = model._with_effects(folded, row_key).select("label", "effects")
             regression = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(
-                design.select("label", array_to_vector("effects").alias("features"))
+                stage(design, "design").withColumn("features", array_to_vector("effects"))
             )
             weights = regression.coefficients.toArray().tolist()
             model = replace(model, weights=weights, intercept=regression.intercept)
@@ -93,7 +93,7 @@ class EffectModel:
         return joined.select(*rows.columns, estimate.alias("prediction"))
 
     def _with_effects(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        """Add the array ``effects``: for each feature, the effect that leaves out the row's fold."""
+        """Add the array ``effects``: per feature, the effect that leaves out the row's fold."""
         reader = rows.sparkSession.read.schema("value bigint, by_fold array<double>")
         for name, columns in self.features.items():
             table = reader.parquet(f"{self.location}/effects/feature={name}")

@@ -46,6 +46,7 @@ def taste_segments(
         location,
     )
     # Channels that a user never rated add the squares of their means to the distance.
+    # This table has at most k rows, so it can be broadcast.
     lengths = means.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS all_squares"))
     return (
         lookup_join(shares, means, ["segment", "channel"], spread_by=["imei"])
@@ -56,8 +57,8 @@ def taste_segments(
             F.expr("sum(mean_share * mean_share) AS rated_squares"),
         )
         .join(F.broadcast(lengths), "segment")
-        .withColumn("distance", F.expr("sqrt(rated_part + greatest(all_squares - rated_squares, 0))"))
-        .select("imei", "top_channel", "segment", "distance")
+        .withColumn("unrated_part", F.expr("greatest(all_squares - rated_squares, 0)"))
+        .selectExpr("imei", "top_channel", "segment", "sqrt(rated_part + unrated_part) AS distance")
     )
 
 
@@ -83,7 +84,8 @@ def _cluster(sums: DataFrame, k: int, max_axes: int) -> DataFrame:
     )
     if not commonest:
         return users.selectExpr("imei", "total", "0 AS segment")
-    shares = f"transform(sequence(0L, {len(commonest)}), axis -> coalesce(by_axis[axis], 0) / total)"
+    axes = f"sequence(0L, {len(commonest)})"
+    shares = f"transform({axes}, axis -> coalesce(by_axis[axis], 0) / total)"
     points = stage(
         users.select("imei", "total", array_to_vector(F.expr(shares)).alias("features")), "tastes"
     )

@@ -1,11 +1,12 @@
 """Exact counting of items that occur together, with bounded work per task.
 
 A basket is the set of ``item_id`` values under some key, usually one user's. Its pairs grow with
-the square of its size, which two measures contain without dropping a single row:
+the square of its size, which three measures contain without changing any count:
 
-* large baskets are cut into slices, and each pair of slices is a separate unit of work;
-* the few largest baskets form no pairs at all. Each becomes one bit on its items, and the bits
-  that a set of items has in common are added to its count.
+* items too rare to be part of a result leave the baskets first;
+* the largest baskets form no pairs. Each becomes one bit on its items, and the bits that a set of
+  items has in common are added to its count;
+* other large baskets are cut into slices, and each pair of slices is a separate unit of work.
 """
 
 from __future__ import annotations
@@ -16,94 +17,132 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.graphs import both_ways
 from feedwright.operators.grid import constant_array
+from feedwright.operators.hints import spread
 from feedwright.operators.joins import hash_bucket, lookup_join
 from feedwright.sources.schemas import TEXT
 from feedwright.workspace import stage
 
 SLICE_ITEMS = 128
 HEAVY_BASKET_ITEMS = 256
-
-
-def in_slices(rows: DataFrame, basket: Sequence[str], slice_items: int) -> DataFrame:
-    """Deal each basket's items by hash into ``slices`` of about ``slice_items``.
-
-    Adds ``basket_size``, ``slices`` and the row's own ``slice``, counted from 0.
-    """
-    sizes = rows.groupBy(*basket).agg(F.expr("count(*) AS basket_size"))
-    return (
-        lookup_join(rows, sizes, basket, spread_by=["item_id"])
-        .withColumn("slices", F.expr(f"ceil(basket_size / {slice_items:d})"))
-        .withColumn("slice", hash_bucket([*basket, "item_id"], F.col("slices")))
-    )
+# So many baskets fit into the bits of a positive bigint.
+MAX_HEAVY_BASKETS = 63
 
 
 def basket_pairs(
     rows: DataFrame, basket: Sequence[str], slice_items: int = SLICE_ITEMS
 ) -> DataFrame:
-    """The basket's key with each of its item pairs, ``first`` below ``second``."""
-    tiles = (
-        in_slices(rows, basket, slice_items)
+    """The basket's key with each pair of its members, ``first`` having the lower ``item_id``.
+
+    A member is a struct of the columns outside the key.
+    """
+    large = (
+        rows.groupBy(*basket)
+        .agg(F.expr(f"ceil(count(*) / {slice_items:d}) AS slices"))
+        .where("slices > 1")
+    )
+    member = F.struct(*(name for name in rows.columns if name not in basket))
+    dealt = (
+        lookup_join(rows.withColumn("member", member), large, basket, "left", spread_by=["item_id"])
+        .fillna({"slices": 1})
+        .withColumn("slice", hash_bucket(["item_id"], F.col("slices")))
         .withColumn("partner", F.expr("explode(sequence(0, slices - 1))"))
         .selectExpr("*", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
-        .groupBy(*basket, "low", "high")
-        .agg(
-            F.expr("collect_list(if(slice = low, item_id, NULL)) AS ones"),
-            F.expr("collect_list(if(slice = high, item_id, NULL)) AS others"),
-        )
     )
+    tile = [*basket, "low", "high"]
     return (
-        tiles.withColumn("one", F.explode("ones"))
+        spread(dealt, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(if(slice = low, member, NULL)) AS ones"),
+            F.expr("collect_list(if(slice = high, member, NULL)) AS others"),
+        )
+        .withColumn("one", F.explode("ones"))
         .withColumn("other", F.explode("others"))
-        .where("low != high OR one < other")
-        .selectExpr(*basket, "least(one, other) AS first", "greatest(one, other) AS second")
+        .withColumn("in_order", F.expr("one.item_id < other.item_id"))
+        .where("low != high OR in_order")
+        .selectExpr(
+            *basket, "if(in_order, one, other) AS first", "if(in_order, other, one) AS second"
+        )
     )
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Users' baskets with the heaviest set aside.
+    """Users' baskets, prepared for finding the item sets that ``min_users`` or more have.
 
-    ``light`` holds the other users' ``imei`` and ``item_id`` rows. ``items`` gives each ``item_id``
-    its whole ``audience`` and the ``heavy_bits`` of those of the ``heavy_users`` who have it.
+    ``items`` gives each ``item_id`` with enough users its ``audience`` and the ``heavy_bits`` of
+    those of the ``heavy_users`` who have it. ``light`` joins these rows to each other user.
     """
 
     light: DataFrame
     items: DataFrame
+    min_users: int
     heavy_users: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, max_heavy: int, heavy_above: int) -> Baskets:
-        """Set aside up to ``max_heavy`` of the users with more than ``heavy_above`` ratings."""
+    def of(
+        cls,
+        ratings: DataFrame,
+        min_users: int,
+        heavy_above: int = HEAVY_BASKET_ITEMS,
+        max_heavy: int = MAX_HEAVY_BASKETS,
+    ) -> Baskets:
+        """Treat up to ``max_heavy`` users with more than ``heavy_above`` ratings as heavy."""
         sizes = ratings.groupBy("imei").count().where(F.col("count") > heavy_above)
-        heavy = [row.imei for row in sizes.orderBy(F.desc("count"), "imei").take(max_heavy)]
-        placed = ratings.withColumn("place", F.array_position(constant_array(heavy, TEXT), F.col("imei")))
-        items = placed.groupBy("item_id").agg(
+        largest = sizes.orderBy(F.desc("count"), "imei").take(min(max_heavy, MAX_HEAVY_BASKETS))
+        heavy = constant_array((row.imei for row in largest), TEXT)
+        placed = ratings.withColumn("place", F.array_position(heavy, F.col("imei")).cast("int"))
+        audiences = placed.groupBy("item_id").agg(
             F.expr("count(*) AS audience"),
-            F.expr("shiftright(bit_or(shiftleft(1L, int(place))), 1) AS heavy_bits"),
+            F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0L)) AS heavy_bits"),
         )
-        light = placed.where("place = 0").select("imei", "item_id")
-        return cls(light, stage(items, "audiences"), len(heavy))
+        items = stage(audiences.where(F.col("audience") >= min_users), "audiences")
+        rated = placed.where("place = 0").select("imei", "item_id")
+        light = lookup_join(rated, items, ["item_id"], spread_by=["imei"])
+        return cls(light, items, min_users, len(largest))
 
-    def shared_pairs(self, min_users: int) -> DataFrame:
-        """The pairs that ``min_users`` or more users have, at least one of them a light user.
+    def shared_pairs(self) -> DataFrame:
+        """The pairs with enough users, at least one of them a light user.
 
-        Besides ``first``, ``second`` and the exact number of ``users``, gives the product of both
-        ``audiences`` and the pair's ``heavy_bits``.
+        Gives the ids ``first`` and ``second``, the product of their ``audiences`` and the exact
+        number of ``users``.
         """
-        pairs = (
+        return (
             basket_pairs(self.light, ["imei"])
-            .groupBy("first", "second")
-            .agg(F.expr("count(*) AS light_users"))
-            .where(F.col("light_users") >= min_users - self.heavy_users)
+            .selectExpr(
+                "first.item_id AS first",
+                "second.item_id AS second",
+                "double(first.audience) * second.audience AS audiences",
+                "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
+            )
+            .groupBy("first", "second", "audiences")
+            .agg(F.expr("count(*) + max(heavy_users) AS users"))
+            .where(F.col("users") >= self.min_users)
+        )
+
+    def heavy_overlaps(self) -> DataFrame:
+        """The ``source`` and ``target`` values of ``heavy_bits`` that share enough ``users``.
+
+        Items with equal bits are interchangeable here, so three heavy users make at most seven
+        values however many items they have.
+        """
+        patterns = (
+            self.items.where(F.bit_count("heavy_bits") >= self.min_users)
+            .selectExpr("heavy_bits AS item_id")
+            .distinct()
+        )
+        holdings = patterns.selectExpr(
+            "item_id", f"explode(sequence(0, {self.heavy_users - 1})) AS bit"
+        ).where("getbit(item_id, bit) = 1")
+        meetings = basket_pairs(holdings, ["bit"]).selectExpr(
+            "first.item_id AS source", "second.item_id AS target", "bit"
+        )
+        # Two values meet under every bit that they share; only the highest is kept.
+        return (
+            both_ways(meetings.where("shiftright(source & target, bit) = 1"))
+            .union(patterns.select("item_id", "item_id"))
+            .withColumn("users", F.expr("bigint(bit_count(source & target))"))
+            .where(F.col("users") >= self.min_users)
         )
-        for side, other_side in (("first", "second"), ("second", "first")):
-            facts = self.items.toDF(side, f"{side}_audience", f"{side}_bits")
-            pairs = lookup_join(pairs, facts, [side], spread_by=[other_side])
-        return pairs.selectExpr(
-            "first",
-            "second",
-            "light_users + bit_count(first_bits & second_bits) AS users",
-            "double(first_audience) * second_audience AS audiences",
-            "first_bits & second_bits AS heavy_bits",
-        ).where(F.col("users") >= min_users)

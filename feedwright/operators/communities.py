@@ -1,4 +1,4 @@
-"""Community detection by modularity: the Louvain method (Blondel et al., 2008) in parallel sweeps."""
+"""Communities by modularity: the Louvain method (Blondel et al., 2008) in parallel sweeps."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.graphs import final_leaders, relabel
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import lookup_join, with_group_totals
 from feedwright.workspace import stage
 
 SWEEPS_PER_LEVEL = 3
@@ -48,7 +48,8 @@ def _best_moves(edges: DataFrame, state: DataFrame, total: float) -> DataFrame:
     All nodes move at once. They may only move to a larger community, or two would swap forever.
     """
     neighbours = state.selectExpr("node AS target", "leader", "volume")
-    links = lookup_join(edges.where("source != target"), neighbours, ["target"], spread_by=["source"])
+    outward = edges.where("source != target")
+    links = lookup_join(outward, neighbours, ["target"], spread_by=["source"])
     options = (
         links.selectExpr("source AS node", "leader", "volume", "weight")
         .union(state.selectExpr("node", "leader", "volume", "0d"))
@@ -71,5 +72,5 @@ def _best_moves(edges: DataFrame, state: DataFrame, total: float) -> DataFrame:
 
 
 def _with_volumes(moved: DataFrame) -> DataFrame:
-    volumes = moved.groupBy("leader").agg(F.expr("sum(degree) AS volume"))
-    return lookup_join(moved, volumes, ["leader"], spread_by=["node"])
+    volume = [F.expr("sum(degree) AS volume")]
+    return with_group_totals(moved, ["leader"], volume, spread_by=["node"])

@@ -37,7 +37,9 @@ def final_leaders(levels: list[DataFrame]) -> DataFrame:
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = later.selectExpr("node AS leader", "leader AS final")
-        joined = lookup_join(earlier, onward, ["leader"], "left", spread_by=["node"], sized_like=earlier)
+        joined = lookup_join(
+            earlier, onward, ["leader"], "left", spread_by=["node"], sized_like=earlier
+        )
         return joined.selectExpr("node", "coalesce(final, leader) AS leader")
 
     return reduce(follow, reversed(levels))
@@ -117,7 +119,7 @@ def _pass_mass(routes: DataFrame, state: DataFrame, sized_like: DataFrame) -> Da
 
 
 def _decay_and_error(state: DataFrame) -> tuple[float, float]:
-    """The factor by which the last step shrank the mass, and the scores' greatest relative error."""
+    """The factor by which the last step shrank the mass, and the greatest relative error."""
     (decay,) = state.selectExpr("coalesce(try_divide(sum(mass), sum(previous)), 0d)").first()
     residual = (F.col("mass") - F.col("previous") * decay) / (1 - decay)
     low, high = state.agg(F.min(residual), F.max(residual)).first()

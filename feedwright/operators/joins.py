@@ -16,7 +16,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending a hot key's facts to one task.
@@ -38,6 +38,16 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add aggregates over each non-null key to the key's rows, which are read twice.
+
+    A window would do the same in one pass, but would bring all rows of a key into one task.
+    """
+    return lookup_join(rows, rows.groupBy(*keys).agg(*totals), keys, spread_by=spread_by)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 

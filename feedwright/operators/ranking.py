@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from feedwright.operators.grid import constant_array
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import with_group_totals
 from feedwright.workspace import stage
 
 Order = Sequence[Column | str]
@@ -31,12 +31,24 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_k(rows, keys, order, 1).drop("rank")
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 in ``order``, without gathering them in one task.
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Number every row of each non-null key from 1 in a bigint ``rank``; without keys, all rows.
 
-    The rows are range-sorted and numbered within each range. Only the size of each range is
-    collected, to tell every range where it starts.
+    Unlike a window, this shares the rows of one key among many tasks.
     """
+    numbered = _with_position(rows, [*keys, *order])
+    if not keys:
+        return numbered.withColumnRenamed("position", "rank")
+    start = [F.expr("min(position) AS group_start")]
+    return (
+        with_group_totals(numbered, keys, start, spread_by=["position"])
+        .withColumn("rank", F.expr("position - group_start + 1"))
+        .drop("position", "group_start")
+    )
+
+
+def _with_position(rows: DataFrame, order: Order) -> DataFrame:
+    """Range-sort the rows and number them. Only the size of each range is collected."""
     ranges = stage(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -50,21 +62,5 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     sizes = dict(ranges.groupBy("range_number").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     start = F.get(constant_array(starts, LongType()), "range_number")
-    numbered = ranges.withColumn(name, start + F.col("place_in_range"))
+    numbered = ranges.withColumn("position", start + F.col("place_in_range"))
     return numbered.drop("range_number", "place_in_range")
-
-
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number every row of each non-null key from 1, however many rows a key has.
-
-    Adds the bigint columns ``rank`` and ``group_size``.
-    """
-    numbered = with_position(rows, [*keys, *order], "overall_position")
-    groups = numbered.groupBy(*keys).agg(
-        F.expr("min(overall_position) AS group_start"), F.expr("count(*) AS group_size")
-    )
-    return (
-        lookup_join(numbered, groups, keys, spread_by=["overall_position"])
-        .withColumn("rank", F.expr("overall_position - group_start + 1"))
-        .drop("overall_position", "group_start")
-    )

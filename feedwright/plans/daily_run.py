@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.days import Day, day_range, parse_day
+from feedwright.files import Journal
 from feedwright.plans.actions import write_actions
 from feedwright.plans.items import write_items
 from feedwright.plans.ratings import write_ratings
 from feedwright.plans.report import write_report
 from feedwright.sinks import Warehouse
-from feedwright.sinks.files import Journal
 from feedwright.sources import Feeds
 
 logger = logging.getLogger(__name__)

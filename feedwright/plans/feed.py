@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.datasets.events import flat_events
 from feedwright.datasets.feedback import distinct_feedback, staged_ratings
 from feedwright.datasets.items import known_items, listed_items, tag_sets, with_item_traits
 from feedwright.days import Day, day_end_ms, parse_day
 from feedwright.functions.numbers import best_first
-from feedwright.functions.text import hardware_id
 from feedwright.models.clicks import click_examples, train_click_model
 from feedwright.models.effects import EffectModel
 from feedwright.operators.ranking import first_row, top_k
@@ -24,7 +22,7 @@ from feedwright.recommend.neighbours import nearest_items, recommend_by_neighbou
 from feedwright.recommend.popularity import with_hot_value
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
-from feedwright.workspace import fresh_location, stage
+from feedwright.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -41,19 +39,20 @@ def write_feed(
     """Rebuild the job date of ``feed`` for every user who has given feedback; return its rows.
 
     Hot, tag and neighbour candidates are ordered by the chance that the user clicks them in the top
-    slot. Without a ``model``, one is trained on the log up to the job date.
+    slot. Without a ``model``, one is trained on the log so far and kept in the warehouse.
     """
     day = parse_day(job_date)
     now_ms = day_end_ms(day)
     log = feeds.log().where(F.col("stat_date") < (day + 1) * 100)
     if model is None:
         examples = stage(click_examples(log, known_items(feeds.read("item_info"))), "exposures")
-        model = train_click_model(examples, now_ms, fresh_location(feeds.spark, "click-model"))
+        model = train_click_model(examples, now_ms, warehouse.new_model_location("clicks"))
 
     items = stage(listed_items(feeds, day), "items")
-    feedback = distinct_feedback(log, feeds.read("event_scores")).where(F.col("time") < now_ms)
-    candidates = feed_candidates(stage(feedback, "feedback"), items, now_ms, length)
-    as_exposures = candidates.join(_latest_installs(log), "imei", "left").selectExpr(
+    events = distinct_feedback(log, feeds.read("event_scores"))
+    feedback = stage(events.where(F.col("time") < now_ms), "feedback")
+    candidates = feed_candidates(feedback, items, now_ms, length)
+    as_exposures = candidates.join(_latest_installs(feedback), "imei", "left").selectExpr(
         "*", "item_id AS content_id", "'1' AS position_text", "string(NULL) AS algo_v"
     )
     scored = model.predict(with_item_traits(as_exposures, items), ["imei", "item_id"])
@@ -81,7 +80,8 @@ def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int)
         "tags": recommend_by_tags(ratings, hot, k),
     }
     proposals = (
-        rows.select("imei", "item_id", F.lit(name).alias("source")) for name, rows in sources.items()
+        rows.select("imei", "item_id", F.lit(name).alias("source"))
+        for name, rows in sources.items()
     )
     return (
         reduce(DataFrame.union, proposals)
@@ -100,13 +100,7 @@ def ranked_feed(
     return warehouse.day_table("feed").read()
 
 
-def _latest_installs(log: DataFrame) -> DataFrame:
+def _latest_installs(feedback: DataFrame) -> DataFrame:
     """Each hardware id's most recent install id, under which the click model knows the user."""
-    sightings = (
-        flat_events(log)
-        .where("device != ''")
-        .groupBy("device", "android_id", "ios_id")
-        .agg(F.expr("max(stat_hour) AS last_seen"))
-        .withColumn("imei", F.explode(F.array(hardware_id("android_id"), hardware_id("ios_id"))))
-    )
-    return first_row(sightings, ["imei"], [F.desc("last_seen"), "device"]).select("imei", "device")
+    sightings = feedback.where("device != ''").select("imei", "device", "time")
+    return first_row(sightings, ["imei"], [F.desc("time"), "device"]).drop("time")

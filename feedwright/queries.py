@@ -1,7 +1,12 @@
 """Every ready-made query. Each takes a session and the folder of the input tables."""
 
-from feedwright.audits.listings import withdrawn_items_still_listed
-from feedwright.audits.log_quality import event_lateness, log_key_profile, version_gate_audit
+from feedwright.audits.listings import banned_tag_impact, withdrawn_items_still_listed
+from feedwright.audits.log_quality import (
+    event_lateness,
+    log_hour_gaps,
+    log_key_profile,
+    version_gate_audit,
+)
 from feedwright.audits.rejects import action_reject_audit, item_reject_audit
 from feedwright.behaviour.funnel import engagement_funnel
 from feedwright.behaviour.hindsight import banned_author_exposures, clicks_with_item_version
@@ -39,9 +44,18 @@ from feedwright.recommend.neighbours import (
 from feedwright.recommend.popularity import channel_ctr_ranking, item_hot_value
 from feedwright.recommend.random_walk import random_walk_recommendations
 from feedwright.recommend.similar_users import approx_similar_users
-from feedwright.reports.algorithms import algo_catalog_coverage, algo_ctr_lift
+from feedwright.reports.algorithms import (
+    algo_audience_overlap,
+    algo_catalog_coverage,
+    algo_ctr_lift,
+)
 from feedwright.reports.audience import lookback_report, retention_cohorts
-from feedwright.reports.contents import engagement_rollup, item_age_ctr, item_ctr_daily
+from feedwright.reports.contents import (
+    engagement_rollup,
+    item_age_ctr,
+    item_ctr_daily,
+    slot_adjusted_ctr,
+)
 from feedwright.reports.daily import period_report
 from feedwright.reports.groups import author_engagement, tag_engagement
 from feedwright.reports.sketches import (
@@ -64,6 +78,7 @@ __all__ = [
     "action_frequency",
     "action_reject_audit",
     "actions_ctr_report",
+    "algo_audience_overlap",
     "algo_catalog_coverage",
     "algo_ctr_lift",
     "algo_frequency_share",
@@ -78,6 +93,7 @@ __all__ = [
     "author_latest_status",
     "banned_author_exposures",
     "banned_authors",
+    "banned_tag_impact",
     "basement_actions_job",
     "basement_items_backfill",
     "basement_items_job",
@@ -111,6 +127,7 @@ __all__ = [
     "item_tags_exploded",
     "item_transition_rank",
     "items_latest",
+    "log_hour_gaps",
     "log_key_profile",
     "lookback_report",
     "next_item_transitions",
@@ -120,6 +137,7 @@ __all__ = [
     "rating_incremental_merge",
     "recommendation_holdout_eval",
     "retention_cohorts",
+    "slot_adjusted_ctr",
     "stay_time_model",
     "stream_author_bans",
     "stream_basement_actions",

@@ -11,8 +11,6 @@ from feedwright.operators.joins import lookup_join
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
-_MAX_BITS = 62
-
 
 def association_rules(
     ratings: DataFrame,
@@ -26,12 +24,12 @@ def association_rules(
     level, since FP-growth cannot be told to stop at three items. Fewer users than ``min_users`` are
     set aside as heavy, so every frequent itemset is still found in a light basket.
     """
-    baskets = Baskets.of(ratings, min(min_users - 1, _MAX_BITS), heavy_above)
-    pairs = stage(baskets.shared_pairs(min_users), "frequent-pairs")
+    baskets = Baskets.of(ratings, min_users, heavy_above, max_heavy=min_users - 1)
+    pairs = stage(baskets.shared_pairs(), "frequent-pairs")
     from_one = pairs.selectExpr(
         "stack(2, first, second, second, first) AS (antecedent, consequent)", "users"
     )
-    from_two = _frequent_triples(baskets, pairs, min_users).selectExpr(
+    from_two = _frequent_triples(baskets, pairs).selectExpr(
         """stack(3,
             anchor || ',' || first, second,
             anchor || ',' || second, first,
@@ -60,23 +58,25 @@ def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
 
 
-def _frequent_triples(baskets: Baskets, pairs: DataFrame, min_users: int) -> DataFrame:
-    """``anchor`` < ``first`` < ``second``, paired from the items that are frequent with an anchor."""
-    ends = ["first", "second"]
-    held = lookup_join(
-        basket_pairs(baskets.light, ["imei"]), pairs, ends, "left_semi", spread_by=["imei"]
-    )
-    companions = stage(held.selectExpr("imei", "first AS anchor", "second AS item_id"), "companions")
-    triples = (
-        basket_pairs(companions, ["imei", "anchor"])
-        .groupBy("anchor", *ends)
-        .agg(F.expr("count(*) AS light_users"))
-        .where(F.col("light_users") >= min_users - baskets.heavy_users)
+def _frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """``anchor`` < ``first`` < ``second``, paired from the items frequent with an anchor."""
+    held = basket_pairs(baskets.light.drop("audience"), ["imei"]).selectExpr(
+        "imei",
+        "first.item_id AS anchor",
+        "second.item_id",
+        "first.heavy_bits & second.heavy_bits AS heavy_bits",
     )
-    anchors = baskets.items.selectExpr("item_id AS anchor", "heavy_bits AS anchor_bits")
-    triples = lookup_join(triples, anchors, ["anchor"], spread_by=ends)
+    frequent = pairs.selectExpr("first AS anchor", "second AS item_id")
+    companions = lookup_join(held, frequent, ["anchor", "item_id"], "left_semi", spread_by=["imei"])
     return (
-        lookup_join(triples, pairs.select(*ends, "heavy_bits"), ends, spread_by=["anchor"])
-        .withColumn("users", F.expr("light_users + bit_count(anchor_bits & heavy_bits)"))
-        .where(F.col("users") >= min_users)
+        basket_pairs(stage(companions, "companions"), ["imei", "anchor"])
+        .selectExpr(
+            "anchor",
+            "first.item_id AS first",
+            "second.item_id AS second",
+            "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
+        )
+        .groupBy("anchor", "first", "second")
+        .agg(F.expr("count(*) + max(heavy_users) AS users"))
+        .where(F.col("users") >= baskets.min_users)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
@@ -10,6 +10,7 @@ from feedwright.datasets.feedback import positive_feedback, rating_matrix
 from feedwright.datasets.items import listed_items, tag_sets
 from feedwright.days import Day, day_end_ms
 from feedwright.functions.numbers import best_first
+from feedwright.operators.hints import spread
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import top_k
 from feedwright.recommend.lists import best_unseen
@@ -26,7 +27,7 @@ CORE_SAMPLES = 4
 
 
 def tag_profiles(ratings: DataFrame, tagged: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` tags with the highest summed rating, and their ``weight`` among all tags."""
+    """Each user's ``k`` tags with the highest summed rating, and their ``weight`` among all."""
     tags = tagged.selectExpr("content_id AS item_id", "tag_ids")
     affinities = stage(
         lookup_join(ratings, tags, ["item_id"], spread_by=["imei"])
@@ -56,10 +57,11 @@ def recommend_by_tags(ratings: DataFrame, hot_tagged: DataFrame, k: int = 20) ->
         .agg(F.expr("collect_list(struct(item_id, ln(2 + hot_value) AS appeal)) AS hot_list")),
         "hot-lists",
     )
+    profiles = tag_profiles(ratings, hot_tagged)
+    tastes = lookup_join(profiles, hot_lists, ["tag_id"], spread_by=["imei"])
+    # A user has ten rows here. Bringing them together now spares shuffling the 500 they become.
     candidates = (
-        lookup_join(tag_profiles(ratings, hot_tagged), hot_lists, ["tag_id"], spread_by=["imei"])
-        # A user has ten rows here. Bringing them together now spares shuffling the 500 they become.
-        .repartition("imei")
+        spread(tastes, "imei")
         .selectExpr("imei", "weight", "inline(hot_list)")
         .groupBy("imei", "item_id")
         .agg(F.expr("sum(weight * appeal) AS score"))
@@ -71,26 +73,26 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
     """Each content's ``k`` nearest others by the Jaccard similarity of their ``tag_ids``.
 
     Among the contents that share a given subset of a content's tags, those with the fewest tags are
-    nearest to it. So each subset keeps just its ``k + 1`` smallest members, and a content meets only
-    these, however popular its tags are. The search is exact where contents have up to ``CORE_TAGS``
-    tags; the reported similarity always is.
+    nearest to it. So each subset needs just its ``k + 1`` smallest members, and a content meets
+    only these, however popular its tags are. The search is exact where contents have up to
+    ``CORE_TAGS`` tags; the reported similarity always is.
     """
-    members = _tag_subsets(stage(tagged, "tag-sets"))
+    members = stage(_tag_subsets(spread(tagged, "content_id")), "tag-subsets")
     smallest = top_k(members, ["subset"], [F.size("tag_ids"), "content_id"], k + 1)
     leaders = stage(
         smallest.selectExpr("subset", "content_id AS related_id", "tag_ids AS related_tags"),
         "subset-leaders",
     )
-    overlap = "size(array_intersect(tag_ids, related_tags))"
+    # Two short lists also meet under the subset that is their whole overlap, the largest of all.
+    overlap = f"""if(greatest(size(tag_ids), size(related_tags)) <= {CORE_TAGS},
+        subset_size,
+        size(array_intersect(tag_ids, related_tags)))"""
     candidates = (
         lookup_join(members, leaders, ["subset"], spread_by=["content_id"])
         .where("related_id != content_id")
-        .selectExpr(
-            "content_id",
-            "related_id",
-            f"{overlap} / (size(tag_ids) + size(related_tags) - {overlap}) AS jaccard",
-        )
-        .distinct()
+        .withColumn("overlap", F.expr(overlap))
+        .groupBy("content_id", "related_id")
+        .agg(F.expr("max(overlap / (size(tag_ids) + size(related_tags) - overlap)) AS jaccard"))
     )
     nearest = top_k(candidates, ["content_id"], [F.desc("jaccard"), "related_id"], k)
     return nearest.select("content_id", "related_id", "rank", "jaccard")
@@ -123,18 +125,27 @@ def approx_related_by_tags(
 
 
 def _tag_subsets(tagged: DataFrame) -> DataFrame:
-    """Each content once per searched ``subset``, which is named by the XOR of its tags' hashes."""
-    # Samples take the tags that come first under a hash, so similar lists draw similar samples.
-    sample = f"""transform(
-        slice(sort_array(transform(hashes, h -> struct(xxhash64(h, seed), h AS h))), 1, {CORE_TAGS}),
-        drawn -> drawn.h)"""
-    cores = f"""if(size(hashes) <= {CORE_TAGS},
-        array(hashes),
-        transform(sequence(1, {CORE_SAMPLES}), seed -> {sample}))"""
-    subsets = f"""flatten(transform({cores}, core ->
-        aggregate(core, array(0L), (names, h) -> concat(names, transform(names, name -> name ^ h)))))"""
+    """Each content once per searched ``subset`` of its tags: their sorted ids, joined by commas."""
+    tags = F.col("tag_ids")
+
+    def sample(seed: int) -> Column:
+        # The tags that come first under a hash, so that similar lists draw similar samples.
+        hashed = F.expr(f"transform(tag_ids, id -> struct(xxhash64({seed}, id), id AS id))")
+        return F.slice(F.sort_array(hashed), 1, CORE_TAGS)["id"]
+
+    samples = F.array(*(sample(seed) for seed in range(CORE_SAMPLES)))
+    singles = F.transform(tags, lambda tag: F.array(tag))
+    cores = F.when(F.size(tags) <= CORE_TAGS, F.array(tags)).otherwise(F.concat(samples, singles))
     return (
-        tagged.withColumn("hashes", F.expr("transform(tag_ids, tag_id -> xxhash64(tag_id))"))
-        .selectExpr("content_id", "tag_ids", f"explode(array_union(hashes, {subsets})) AS subset")
-        .where("subset != 0")
+        tagged.where("size(tag_ids) > 0")
+        .withColumn("core", F.explode(cores))
+        .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(core)) - 1))"))
+        .withColumn("chosen", F.expr("filter(core, (tag, place) -> getbit(choice, place) = 1)"))
+        .selectExpr(
+            "content_id",
+            "tag_ids",
+            "array_join(sort_array(chosen), ',') AS subset",
+            "size(chosen) AS subset_size",
+        )
+        .distinct()
     )

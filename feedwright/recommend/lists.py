@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import best_first
+from feedwright.operators.hints import spread
 from feedwright.operators.joins import lookup_join
-from feedwright.operators.ranking import Order, top_k, with_position
+from feedwright.operators.ranking import Order, top_k, with_rank
 
-_POSITIONS_PER_ROW = 4_096
+_POSITIONS_PER_ROW = 1_024
 
 
 def best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
@@ -18,20 +21,25 @@ def best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     return top_k(unseen, ["imei"], [best_first("score"), "item_id"], k)
 
 
-def first_unseen(chart: DataFrame, order: Order, seen: DataFrame, k: int) -> DataFrame:
-    """For each user in ``seen``, the first ``k`` items of one common chart that they have not seen.
+def first_unseen(
+    chart: DataFrame, order: Order, seen: DataFrame, k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """For each user in ``seen``, the first ``k`` rows of a common chart that they have not seen.
 
-    Someone who has seen ``n`` items finds theirs among the first ``n + k``, so the work grows with
-    the ratings and not with users times items.
+    With ``within``, columns of both tables, each user gets the chart of their own group. Someone
+    who has seen ``n`` items finds theirs among the first ``n + k``, so the work grows with the
+    ratings and not with users times items.
     """
-    positions = with_position(chart, order).select("position", "item_id")
+    positions = with_rank(chart, within, order).withColumnRenamed("rank", "position")
     step = _POSITIONS_PER_ROW
-    wanted = (
-        seen.groupBy("imei")
+    stretches = (
+        seen.groupBy("imei", *within)
         .agg(F.expr(f"count(*) + {k:d} AS depth"))
-        .selectExpr("imei", "depth", f"explode(sequence(1, depth, {step})) AS start")
-        .selectExpr("imei", f"explode(sequence(start, least(start + {step - 1}, depth))) AS position")
+        .withColumn("start", F.expr(f"explode(sequence(1, depth, {step}))"))
+    )
+    wanted = spread(stretches, "imei", "start").selectExpr(
+        "imei", *within, f"explode(sequence(start, least(start + {step - 1}, depth))) AS position"
     )
-    offered = lookup_join(wanted, positions, ["position"], spread_by=["imei"])
+    offered = lookup_join(wanted, positions, [*within, "position"], spread_by=["imei"])
     unseen = offered.join(seen, ["imei", "item_id"], "left_anti")
-    return top_k(unseen, ["imei"], ["position"], k).select("imei", "item_id", "rank")
+    return top_k(unseen, ["imei"], ["position"], k).drop("position")

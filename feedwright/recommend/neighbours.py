@@ -13,15 +13,12 @@ from feedwright.functions.numbers import best_first
 from feedwright.operators.baskets import HEAVY_BASKET_ITEMS, Baskets
 from feedwright.operators.communities import communities
 from feedwright.operators.graphs import both_ways
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import lookup_join, with_group_totals
 from feedwright.operators.ranking import top_k
 from feedwright.recommend.lists import best_unseen
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
-# So many users can be set aside as bits; items then fall into at most 2^8 classes.
-MAX_HEAVY_USERS = 8
-
 
 def nearest_items(
     ratings: DataFrame, k: int = 20, min_users: int = 2, heavy_above: int = HEAVY_BASKET_ITEMS
@@ -30,18 +27,21 @@ def nearest_items(
 
     ``ratings`` is read several times, so stage it.
     """
-    baskets = Baskets.of(ratings, MAX_HEAVY_USERS, heavy_above)
-    pairs = baskets.shared_pairs(min_users).selectExpr(
+    baskets = Baskets.of(ratings, min_users, heavy_above)
+    pairs = baskets.shared_pairs().selectExpr(
         "stack(2, first, second, second, first) AS (item_id, neighbour_id)", "audiences", "users"
     )
-    if baskets.heavy_users:
-        pairs = (
-            pairs.unionByName(_best_by_heavy_users(baskets, k, min_users))
+    nearest = _most_similar(pairs, k)
+    if baskets.heavy_users >= min_users:
+        # A pair that was found both ways has its full count from the light side.
+        candidates = (
+            nearest.select(*pairs.columns)
+            .unionByName(_nearest_by_heavy_users(baskets, k))
             .groupBy("item_id", "neighbour_id", "audiences")
             .agg(F.expr("max(users) AS users"))
         )
-    scored = pairs.withColumn("similarity", F.expr("users / sqrt(audiences)"))
-    return top_k(scored, ["item_id"], [best_first("similarity"), "neighbour_id"], k).selectExpr(
+        nearest = _most_similar(candidates, k)
+    return nearest.selectExpr(
         "item_id", "neighbour_id", "rank", "users AS common_users", "similarity"
     )
 
@@ -73,10 +73,8 @@ def audience_communities(neighbours: DataFrame) -> DataFrame:
         "item_id AS source", "neighbour_id AS target", "similarity AS weight"
     )
     members = stage(communities(both_ways(listed, "weight").distinct()), "communities")
-    groups = members.groupBy("leader").agg(
-        F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size")
-    )
-    return lookup_join(members, groups, ["leader"], spread_by=["node"]).selectExpr(
+    community = [F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size")]
+    return with_group_totals(members, ["leader"], community, spread_by=["node"]).selectExpr(
         "node AS item_id", "community_id", "community_size"
     )
 
@@ -105,3 +103,30 @@ def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(channels, "item_id", "left")
         .select("item_id", "channel", "community_id", "community_size")
     )
+
+
+def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.expr("users / sqrt(audiences)"))
+    return top_k(scored, ["item_id"], [best_first("similarity"), "neighbour_id"], k)
+
+
+def _nearest_by_heavy_users(baskets: Baskets, k: int) -> DataFrame:
+    """Each item's nearest if only heavy users were shared; light users can only add to these.
+
+    Items with the same heavy users have the same such list, and among them those with the smallest
+    audience are nearest to any other. One more than ``k`` is kept, as an item may meet itself.
+    """
+    smallest = top_k(baskets.items, ["heavy_bits"], ["audience", "item_id"], k + 1).selectExpr(
+        "heavy_bits AS target", "item_id AS neighbour_id", "audience AS neighbour_audience"
+    )
+    options = lookup_join(baskets.heavy_overlaps(), smallest, ["target"], spread_by=["source"])
+    closeness = F.expr("users * users / neighbour_audience")
+    lists = top_k(options, ["source"], [closeness.desc(), "neighbour_id"], k + 1)
+    lists = stage(lists.withColumnRenamed("source", "heavy_bits"), "heavy-neighbours")
+    return (
+        lookup_join(baskets.items, lists, ["heavy_bits"], spread_by=["item_id"])
+        .where("item_id != neighbour_id")
+        .selectExpr(
+            "item_id", "neighbour_id", "double(audience) * neighbour_audience AS audiences", "users"
+        )
+    )

@@ -11,7 +11,7 @@ from feedwright.datasets.feedback import positive_feedback
 from feedwright.datasets.items import listed_items
 from feedwright.days import DAY_MS, Day, day_end_ms
 from feedwright.functions.numbers import best_first
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import with_group_totals
 from feedwright.operators.ranking import top_k, with_rank
 from feedwright.reports.measures import count_engagement
 from feedwright.sources import Feeds
@@ -52,11 +52,9 @@ def smoothed_click_ranking(
         items.select("content_id", "channel").join(counts, "content_id", "left").fillna(0),
         "content-counts",
     )
-    priors = candidates.groupBy("channel").agg(
-        F.expr("coalesce(try_divide(sum(clicks), sum(exposures)), 0d) AS prior")
-    )
+    prior = [F.expr("coalesce(try_divide(sum(clicks), sum(exposures)), 0d) AS prior")]
     rate = F.expr(f"(clicks + {prior_exposures:d} * prior) / (exposures + {prior_exposures:d})")
-    rated = lookup_join(candidates, priors, ["channel"], spread_by=["content_id"])
+    rated = with_group_totals(candidates, ["channel"], prior, spread_by=["content_id"])
     ranked = top_k(
         rated.withColumn("smoothed_ctr", rate),
         ["channel"],

@@ -36,9 +36,8 @@ def similar_user_pairs(
     # The smaller user's items are looked up among the larger user's.
     rated = ratings.select("imei", "item_id")
     probes = lookup_join(candidates, rated, ["imei"], spread_by=["other"])
-    common = lookup_join(
-        probes, rated.toDF("other", "item_id"), ["other", "item_id"], "left_semi", spread_by=["imei"]
-    )
+    held = rated.withColumnRenamed("imei", "other")
+    common = lookup_join(probes, held, ["other", "item_id"], "left_semi", spread_by=["imei"])
     return (
         common.groupBy("imei", "other", "size", "other_size")
         .agg(F.expr("count(*) AS common_items"))

@@ -1,4 +1,4 @@
-"""Comparing the recommenders: by click-through rate, and by how they use the catalog."""
+"""Comparing the recommenders: by click-through rate, use of the catalog and shared devices."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from feedwright.datasets.events import content_actions
 from feedwright.datasets.items import listed_items
 from feedwright.days import Day
 from feedwright.operators.grid import constant_rows
-from feedwright.reports.measures import count_engagement, line_names, on_report_lines
+from feedwright.reports.measures import count_engagement, line_names, on_report_lines, totals
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import TEXT, record
 from feedwright.workspace import stage
@@ -53,6 +53,8 @@ def catalog_coverage(
         .agg(F.expr("count(*) AS contents"), F.expr("sum(times) AS shown"))
     )
     up_to_here = F.sum("contents").over(Window.partitionBy("name", "listed").orderBy("times"))
+    # These contents rank below all others.
+    never_shown = F.expr("size - exposed_contents")
     blanks = constant_rows(log.sparkSession, zip(line_names(algorithms)), record(name=TEXT))
     return (
         histogram.withColumn("mid_rank", up_to_here - F.expr("contents / 2"))
@@ -65,8 +67,7 @@ def catalog_coverage(
             F.expr("sum(if(listed, shown * mid_rank, 0)) AS rank_sum"),
         )
         .withColumn("size", catalog.selectExpr("count(*)").scalar())
-        # Contents that were never shown rank below all others.
-        .withColumn("mean_rank", F.expr("try_divide(rank_sum, exposures) + size - exposed_contents"))
+        .withColumn("mean_rank", F.try_divide("rank_sum", "exposures") + never_shown)
         .selectExpr(
             "name",
             "exposures",
@@ -78,6 +79,26 @@ def catalog_coverage(
     )
 
 
+def audience_overlap(log: DataFrame, algorithms: Sequence[str] = rules.ALGORITHMS) -> DataFrame:
+    """Devices and their exposures by ``algos``: the given recommenders that served them, sorted."""
+    served_by = F.array_join(F.sort_array(F.collect_list("algo")), ",")
+    return (
+        content_actions(log, rules.EXPOSURE_EVENTS)
+        .where(F.col("algo").isin(list(algorithms)))
+        .groupBy("device", "algo")
+        .agg(F.expr("count(*) AS exposures"))
+        .groupBy("device")
+        .agg(served_by.alias("algos"), *totals("exposures"))
+        .groupBy("algos")
+        .agg(F.expr("count(*) AS devices"), *totals("exposures"))
+    )
+
+
+def algo_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices were served by several recommenders, which blurs any comparison of them."""
+    return audience_overlap(Feeds(spark, data_dir).log())
+
+
 def algo_ctr_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommender's click-through rate against the baseline, with its uncertainty."""
     return click_rate_lift(Feeds(spark, data_dir).log())

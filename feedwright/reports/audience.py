@@ -31,7 +31,7 @@ def trailing_activity(
     """Exact devices, exposures and clicks in the periods from ``algo_date`` to each job date.
 
     A device counts in a period on the one active day whose previous active day lies before the
-    period. So the periods can share a small table of day pairs, and no device row is copied to them.
+    period. So the periods can share a small table of day pairs, and no device row is copied.
     """
     periods = [
         (day, months, days, shift_day(day, months, days))
@@ -72,7 +72,7 @@ def trailing_activity(
 
 
 def cohort_retention(log: DataFrame) -> DataFrame:
-    """For the devices first seen on each day, the share active on every day up to the log's last."""
+    """For the devices first seen on each day, the share active on every later day of the log."""
     visits = flat_events(log).where("device != ''").select("device", "stat_date").distinct()
     active = (
         visits.withColumn("cohort_date", F.min("stat_date").over(Window.partitionBy("device")))

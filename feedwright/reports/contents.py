@@ -1,4 +1,4 @@
-"""Engagement by content: per day, by type and channel, and by age."""
+"""Engagement by content: per day, by type and channel, by age, and corrected for feed slots."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from feedwright import rules
 from feedwright.datasets.events import content_actions
 from feedwright.datasets.items import known_items
 from feedwright.functions.dates import day_to_date, digits_to_date
-from feedwright.operators.joins import lookup_join
+from feedwright.functions.numbers import parse_integer
+from feedwright.operators.joins import lookup_join, with_group_totals
 from feedwright.reports.measures import click_rate, count_engagement, totals
 from feedwright.sources import Feeds
+from feedwright.workspace import stage
 
 ROLLUP_DIMENSIONS = ("type", "channel", "algo_v")
 
@@ -81,6 +83,33 @@ def engagement_by_age(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def clicks_over_expected(log: DataFrame) -> DataFrame:
+    """Each content's clicks over those that an average content gets in the same feed slots.
+
+    Top slots are clicked more whatever they show, so a plain rate rewards what was ranked high.
+    This ``appeal`` (Zhang and Jones, 2007) is 1 on average. Events without a slot are left out.
+    """
+    per_slot = stage(
+        content_actions(log, rules.EXPOSURES_AND_CLICKS)
+        .groupBy("content_id", parse_integer(F.col("position_text")).alias("slot"))
+        .agg(*count_engagement()),
+        "slot-counts",
+    ).where("slot >= 1")
+    slot_rate = [F.expr("try_divide(sum(clicks), sum(exposures)) AS slot_rate")]
+    return (
+        with_group_totals(per_slot, ["slot"], slot_rate, spread_by=["content_id"])
+        .withColumn("expected_clicks", F.expr("exposures * slot_rate"))
+        .groupBy("content_id")
+        .agg(*totals("exposures", "clicks", "expected_clicks"))
+        .withColumn("appeal", F.try_divide("clicks", "expected_clicks"))
+    )
+
+
+def slot_adjusted_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each content is clicked once the slots in which it was shown are allowed for."""
+    return clicks_over_expected(Feeds(spark, data_dir).log())
+
+
 def item_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposures, clicks, devices and click-through rates of every content, per day."""
     return daily_content_rates(Feeds(spark, data_dir).log())

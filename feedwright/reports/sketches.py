@@ -28,7 +28,7 @@ STAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def estimated_report_devices(
     log: DataFrame, job_dates: Days, algorithms: Sequence[str] = rules.ALGORITHMS
 ) -> DataFrame:
-    """Estimated exposure and click devices per report line, by day and (``stat_date`` 0) overall."""
+    """Exposure and click devices per report line, by day and (``stat_date`` 0) overall."""
     sketches = (
         trusted_events(log, rules.EXPOSURES_AND_CLICKS)
         .where("device IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.events import content_actions, flat_events, is_content_action
-from feedwright.days import Days, day_range, parse_days
+from feedwright.days import Days, parse_days
 from feedwright.operators.grid import constant_rows
 from feedwright.reports.measures import day_total
 from feedwright.sources import Feeds
@@ -43,7 +43,7 @@ def stored_volume(stored: DataFrame, expected_days: Days) -> DataFrame:
 
 def daily_volume(log: DataFrame, expected_days: Days) -> DataFrame:
     """Raw rows and clean actions per day, with zeros for expected days that have none."""
-    events = flat_events(log).select("stat_date", "stat_hour", is_content_action().alias("is_clean"))
+    events = flat_events(log).withColumn("is_clean", is_content_action())
     return (
         _with_blank_days(events, expected_days)
         .groupBy("stat_date")
@@ -65,8 +65,7 @@ def action_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily volume of clean actions against the raw log, empty days included."""
     feeds = Feeds(spark, data_dir)
-    logged = feeds.logged_days()
-    return daily_volume(feeds.log(), day_range(logged[0], logged[-1]) if logged else [])
+    return daily_volume(feeds.log(), feeds.calendar_days())
 
 
 def _with_blank_days(rows: DataFrame, days: Days) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.days import Days, parse_days
+from feedwright.files import Folder
 from feedwright.session import settings
-from feedwright.sinks.files import Folder
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 

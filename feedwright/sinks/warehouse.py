@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -45,6 +46,10 @@ class Warehouse:
         """The rows that a stream has committed to the table ``name``."""
         return self.spark.read.schema(APPENDED_TABLES[name]).parquet(self.path(name))
 
+    def new_model_location(self, name: str) -> str:
+        """An unused folder for one training run of the model ``name``."""
+        return self.path(f"models/{name}/{uuid.uuid4().hex}")
+
     def path(self, name: str) -> str:
         """The location of ``name`` inside the warehouse folder."""
         return f"{self.folder}/{name}"

@@ -21,16 +21,20 @@ class Feeds:
     """The input tables of one installation.
 
     A table is read from the catalog if ``tables`` maps its name to a catalog name, and otherwise
-    from ``<folder>/<name>.parquet``, which may be one file or a partitioned folder.
+    from ``<folder>/<name>.parquet``, which may be one file or a partitioned folder. With
+    ``strict``, every read first checks that the table has its declared columns.
     """
 
     spark: SparkSession
     folder: str
     tables: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
 
     def read(self, name: str) -> DataFrame:
         """The whole table ``name`` with its declared columns and types."""
         schema = INPUT_SCHEMAS[name]
+        if self.strict:
+            self.check(name)
         if name in self.tables:
             columns = [F.col(column.name).cast(column.dataType) for column in schema]
             return self.spark.read.table(self.tables[name]).select(*columns)
@@ -59,6 +63,11 @@ class Feeds:
         """The days for which an event feed has rows."""
         return sorted({hour // 100 for hour in self.logged_hours(within, name)})
 
+    def calendar_days(self) -> list[int]:
+        """Every day from the log's first to its last, those without rows included."""
+        logged = self.logged_days()
+        return day_range(logged[0], logged[-1]) if logged else []
+
     def item_days(self) -> list[int]:
         """The days on which item edits arrived. Reads the partition column only."""
         days = self.read("item_info").select("stat_date").distinct()

@@ -25,8 +25,8 @@ def track_author_standing(
     table = warehouse.keyed_table("author_standing")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        blocked = feeds.read("blocked_authors").selectExpr("author_id", "true AS blocked").distinct()
-        standing = changed.select("author_id", "newest.*").join(blocked, "author_id", "left")
+        blocked = feeds.read("blocked_authors").selectExpr("author_id", "true AS blocked")
+        standing = changed.join(blocked.distinct(), "author_id", "left").select("*", "newest.*")
         table.upsert(standing.withColumn("banned", authors.is_ban() | F.col("blocked").isNotNull()))
 
     newest = F.expr("max(struct(update_time, ~status AS lowest_first, status)) AS newest")
@@ -45,7 +45,8 @@ def track_listed_items(
     table = warehouse.keyed_table("live_items")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        judged = items.with_listing_outcome(changed.select("content_id", "winner.*"), feeds, job_date)
+        latest = changed.select("content_id", "winner.*")
+        judged = items.with_listing_outcome(latest, feeds, job_date)
         barred = F.col("outcome") != "kept"
         table.upsert(judged.withColumns({"status": F.lit(items.ONLINE), DELETED: barred}))
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedwright.files import Folder
 from feedwright.operators.joins import hash_bucket
 from feedwright.session import settings
 from feedwright.sinks import Warehouse
-from feedwright.sinks.files import Folder
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import HOUR_COLUMNS, INPUT_SCHEMAS
 from feedwright.workspace import fresh_location
@@ -58,10 +58,11 @@ def replay(
     landing = Folder(spark, fresh_location(spark, "landing"))
     parts = feeds.read(feed).withColumn("pending", _delivery(feeds, feed, deliveries))
     parts.write.parquet(landing.location, partitionBy="pending")
+    landed = f"{landing.location}/landed-*"
     for number in range(deliveries):
         if landing.has(f"pending={number}"):
             landing.rename(f"pending={number}", f"landed-{number}")
-        start(job, feed, feeds, warehouse, landing=f"{landing.location}/landed-*").awaitTermination()
+        start(job, feed, feeds, warehouse, landing=landed).awaitTermination()
     return warehouse
 
 

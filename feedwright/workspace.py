@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.files import Folder
+from feedwright.session import settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKSPACE_SETTING = "spark.feedwright.workspace"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -20,15 +26,27 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedwright-"))
     return context.getCheckpointDir()
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a ``with`` block in a new folder, and remove it afterwards.
+
+    Results must be written or collected inside the block, since they may read those tables.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as workspace:
+        with settings(spark, {_WORKSPACE_SETTING: workspace}):
+            yield
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/feedwright/{label}-{uuid.uuid4().hex}"
+    workspace = spark.conf.get(_WORKSPACE_SETTING, None) or f"{shared_folder(spark)}/feedwright"
+    return f"{workspace}/{label}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -20,7 +20,8 @@ ODD_KINDS = [None, "", " content_click", "CONTENT_CLICK", "content_rate", "conte
 ODD_ALGORITHMS = [None, "", "null", "NULL", "v_ctr2 ", "app", "unk"]
 ODD_VERSIONS = [None, "", "1.0.7", "1.0.6", "1.0.10", "1..9", "01.0.7", "dev", "9" * 25, "1.0.7.1"]
 ODD_DURATIONS = [None, "", "12.9", "-12.9", " 7 ", "1e3", ".5", "0", str(LONG_MAX), "9" * 20]
-ODD_RATES = ["inf", " inf", "Infinity", "-Infinity", "NaN", "-1", "-0", "1e-3", ".5", "1d", "", "\t2"]
+RATE_WORDS = ["inf", " inf", "Infinity", "-Infinity", "NaN"]
+ODD_RATES = [*RATE_WORDS, "-1", "-0", "1e-3", ".5", "1d", "", "\t2"]
 ODD_TIMES = [
     None,
     "",
@@ -47,7 +48,8 @@ ODD_STAMPS = [
     "2024-06-09 23:59:59.0",
     "2024-06-10 00:00:00",
 ]
-ODD_TAGS = [None, "", "a:7:", "a:7:n:", ":7:n", "a:7:n:x", "a: 7:n", "a::n", "a:1:n\n,,b:2:🌙::", ":::"]
+NEARLY_BANNED_TAGS = ["a:7:", "a:7:n:", ":7:n", "a:7:n:x", "a: 7:n"]
+ODD_TAGS = [None, "", *NEARLY_BANNED_TAGS, "a::n", "a:1:n\n,,b:2:🌙::", ":::"]
 AUTHORS = ["a1", "a2", "a3", "a4", "a5"]
 ODD_AUTHORS = [None, "", " a1", "A1", "a2\n", " 8"]
 

@@ -245,7 +245,7 @@ def check_item_embeddings(result, data_dir):
     frequent = sql_frame(
         data_dir,
         "distinct_clicks",
-        "SELECT content_id, count(*) AS clicks FROM distinct_clicks GROUP BY ALL HAVING clicks >= 5",
+        "SELECT content_id, count(*) AS clicks FROM distinct_clicks GROUP BY 1 HAVING clicks >= 5",
     )
     _paired(result, frequent, ["content_id", "clicks"])
     _assert_catalog_channels(result, "content_id", data_dir)
@@ -268,7 +268,8 @@ def check_user_segments(result, data_dir):
         data_dir,
         "user_item_rating_matrix, item_catalog_merge",
         """SELECT imei, channel, sum(rating) AS rating
-        FROM user_item_rating_matrix JOIN item_catalog_merge ON content_id = item_id GROUP BY ALL""",
+        FROM user_item_rating_matrix JOIN item_catalog_merge ON content_id = item_id
+        GROUP BY ALL""",
     )
     table = sums.pivot(index="imei", columns="channel", values="rating").fillna(0)
     _paired(result, table.idxmax(axis=1).reset_index(name="top_channel"), ["imei", "top_channel"])
@@ -289,7 +290,8 @@ def check_ranked_feed(result, data_dir):
     seen = sql_frame(
         data_dir,
         "user_item_rating_job",
-        f"FROM user_item_rating_job WHERE time < {now_ms} AND stat_date <= {rules.DEFAULT_JOB_DATE}",
+        f"""FROM user_item_rating_job
+        WHERE time < {now_ms} AND stat_date <= {rules.DEFAULT_JOB_DATE}""",
     )
     rounded = result.assign(click_probability=result.click_probability.round(9))
     _assert_ranked(rounded, "imei", "click_probability", 20, tie="item_id")
