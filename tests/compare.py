@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pandas as pd
@@ -44,6 +46,14 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert found == [tuple(map(_close_to, row)) for row in wanted]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Compute ``result`` and return the physical plan that it ended up running."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, repr(row)

@@ -95,10 +95,17 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
 
 
-def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all input tables to ``folder``. Those not given are empty or hold default settings."""
+def land(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add files to the feed ``name``, in partition folders if the feed has a ``stat_date``."""
+    table = arrow_table(name, rows)
+    partitions = ["stat_date"] if "stat_date" in table.column_names else None
+    pq.write_to_dataset(table, folder / f"{name}.parquet", partition_cols=partitions)
+
+
+def write_tables(folder: Path, but: str | None = None, **tables: Iterable[dict]) -> str:
+    """Write the input tables to ``folder``. Those not given are empty or hold default settings."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in INPUT_SCHEMAS:
+    for name in INPUT_SCHEMAS.keys() - {but}:
         rows = tables.get(name, SETTINGS.get(name, []))
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
