@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -26,7 +27,7 @@ from feedwright.sinks.schemas import DAY_TABLES
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import INPUT_SCHEMAS
 from feedwright.streaming import catalog, engagement, events, runtime
-from feedwright.workspace import temporary_workspace
+from feedwright.workspace import save, temporary_workspace
 
 # Jobs that take the feeds, the warehouse and any number of job dates.
 RANGE_JOBS = {
@@ -114,6 +115,7 @@ def _stream(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) ->
         warehouse,
         interval=options.interval,
         max_files_per_batch=options.max_files,
+        **dict(options.set),
     )
     query.awaitTermination()
 
@@ -121,8 +123,8 @@ def _stream(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) ->
 def _query(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on the input folder and store its result as a new table."""
     location = warehouse.path(options.save_as or options.query)
-    getattr(queries, options.query)(feeds.spark, feeds.folder).write.parquet(location)
-    return feeds.spark.read.parquet(location)
+    query = getattr(queries, options.query)
+    return save(query(feeds.spark, feeds.folder, **dict(options.set)), location)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -161,12 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     feed = _with_date(add("feed", _feed))
     feed.add_argument("--model", help="folder of a saved click model; by default one is trained")
 
-    stream = add("stream", _stream)
+    stream = _with_parameters(add("stream", _stream))
     stream.add_argument("target", choices=STREAMS)
     stream.add_argument("--interval", help='such as "1 minute"; by default stop when caught up')
     stream.add_argument("--max-files", type=int, help="files per batch")
 
-    query = add("query", _query)
+    query = _with_parameters(add("query", _query))
     query.add_argument("query", choices=queries.__all__, metavar="QUERY")
     query.add_argument("--save-as", help="name of the new table; by default the query's")
     return parser
@@ -182,6 +184,18 @@ def _with_range(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return parser
 
 
+def _with_parameters(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter such as job_date=20240601, as JSON or plain text; may be repeated",
+    )
+    return parser
+
+
 def _days(options: argparse.Namespace) -> list[int]:
     return day_range(options.date, options.last or options.date)
 
@@ -193,6 +207,14 @@ def _date(text: str) -> int:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _table_mapping(text: str) -> tuple[str, str]:
     name, _, catalog_name = text.partition("=")
     if name not in INPUT_SCHEMAS | DAY_TABLES or not catalog_name:

@@ -6,6 +6,7 @@ A user here is a hardware id, kept in a column named ``imei`` for Android and iO
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from feedwright.datasets.events import flat_events
 from feedwright.days import Days
 from feedwright.functions.numbers import is_nonzero_number, parse_decimal
 from feedwright.functions.text import hardware_id, is_real_id, trim
+from feedwright.operators.grid import constant_rows
 from feedwright.operators.hints import with_columns_once
 from feedwright.operators.joins import lookup_join
 from feedwright.sources import Feeds
+from feedwright.sources.schemas import INPUT_SCHEMAS
 from feedwright.workspace import stage
 
 logger = logging.getLogger(__name__)
 
+# What later jobs need to know about an event besides its own fields.
 _CONTEXT = ("score", "device")
 
 
@@ -97,10 +101,22 @@ def staged_ratings(feedback: DataFrame) -> DataFrame:
     return stage(rating_matrix(feedback).select("imei", "item_id", "rating"), "ratings")
 
 
-def user_events(spark: SparkSession, data_dir: str, job_dates: Days | None = None) -> DataFrame:
-    """Validated feedback events of Android and iOS phones, of all days or the given ones."""
+def user_events(
+    spark: SparkSession,
+    data_dir: str,
+    job_dates: Days | None = None,
+    event_scores: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Validated feedback events of Android and iOS phones.
+
+    By default these are all days' events of the kinds that the table ``event_scores`` names.
+    """
     feeds, skipped = Feeds(spark, data_dir), Observation()
-    events = scored_events(feeds.log(job_dates), feeds.read("event_scores"), skipped)
+    if event_scores is None:
+        scores = feeds.read("event_scores")
+    else:
+        scores = constant_rows(spark, event_scores.items(), INPUT_SCHEMAS["event_scores"])
+    events = scored_events(feeds.log(job_dates), scores, skipped)
     stored = stage(events.drop(*_CONTEXT), "user-events")
     report_skipped(skipped)
     return stored

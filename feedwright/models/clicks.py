@@ -85,12 +85,15 @@ def click_metrics(scored: DataFrame) -> ClickMetrics:
 
 
 def click_model(
-    spark: SparkSession, data_dir: str, holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn click probabilities before a date, and score the exposures from that date on."""
     feeds, holdout_ms = Feeds(spark, data_dir), day_start_ms(holdout_date)
     examples = stage(click_examples(feeds.log(), known_items(feeds.read("item_info"))), "exposures")
-    location = fresh_location(spark, "click-model")
+    location = model_dir or fresh_location(spark, "click-model")
     train_click_model(examples, holdout_ms, location)
 
     held_out = examples.where(F.col("time") >= holdout_ms)

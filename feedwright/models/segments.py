@@ -62,11 +62,11 @@ def taste_segments(
     )
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Users clustered into eight taste segments."""
-    feeds = Feeds(spark, data_dir)
+    feeds, location = Feeds(spark, data_dir), model_dir or fresh_location(spark, "segment-means")
     catalog = known_items(feeds.read("item_info"))
-    return taste_segments(positive_feedback(feeds), catalog, fresh_location(spark, "segment-means"))
+    return taste_segments(positive_feedback(feeds), catalog, location)
 
 
 def _cluster(sums: DataFrame, k: int, max_axes: int) -> DataFrame:

@@ -50,12 +50,15 @@ def train_stay_model(examples: DataFrame, until_ms: int, location: str) -> Effec
 
 
 def stay_time_model(
-    spark: SparkSession, data_dir: str, holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn stay times before a date, and predict the stays from that date on."""
     feeds, holdout_ms = Feeds(spark, data_dir), day_start_ms(holdout_date)
     examples = stage(stay_examples(feeds.log(), known_items(feeds.read("item_info"))), "stays")
-    location = fresh_location(spark, "stay-model")
+    location = model_dir or fresh_location(spark, "stay-model")
     train_stay_model(examples, holdout_ms, location)
 
     held_out = examples.where(F.col("time") >= holdout_ms)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.graphs import final_leaders, relabel
 from feedwright.operators.joins import lookup_join, with_group_totals
-from feedwright.workspace import stage
+from feedwright.workspace import stage, stage_and_measure
 
 SWEEPS_PER_LEVEL = 3
 
@@ -21,8 +21,7 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
-    edges = stage(edges, "edges")
-    (total,) = edges.selectExpr("coalesce(sum(weight), 1d)").first()
+    edges, total = stage_and_measure(edges, "edges", "coalesce(sum(weight), 1d)")
     levels = []
     while True:
         state = (
@@ -31,9 +30,10 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
             .selectExpr("node", "degree", "node AS leader", "degree AS volume")
         )
         gains: list[float] = []
-        while len(gains) < SWEEPS_PER_LEVEL and all(gain >= min_gain for gain in gains):
-            moved = stage(_best_moves(edges, state, total), "moves")
-            gains.append(moved.selectExpr("coalesce(sum(gain), 0d)").first()[0])
+        while len(gains) < SWEEPS_PER_LEVEL and min(gains, default=min_gain) >= min_gain:
+            moves = _best_moves(edges, state, total)
+            moved, gain = stage_and_measure(moves, "moves", "coalesce(sum(gain), 0d)")
+            gains.append(gain)
             state = _with_volumes(moved)
         levels.append(moved.select("node", "leader"))
         if len(gains) == 1:

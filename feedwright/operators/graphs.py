@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import lookup_join
-from feedwright.workspace import stage
+from feedwright.workspace import stage, stage_and_measure
 
 _STEPS_PER_STAGE = 7
+_LAST_STEP_DECAY = "coalesce(try_divide(sum(mass), sum(previous)), 0d)"
 
 
 def both_ways(edges: DataFrame, *columns: str) -> DataFrame:
@@ -49,25 +50,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with a ``leader`` that it shares with exactly the nodes it is connected to.
 
     A node without neighbours can be given as an edge to itself. This is randomised contraction
-    (Bögeholz, Brand and Todor, 2020): each node merges into the member of its neighbourhood with
-    the lowest hash, so the graph shrinks geometrically even if it is one long chain.
+    (Bögeholz, Brand and Todor, 2020): nodes merge into a nearby one with a low hash, so the graph
+    shrinks geometrically even if it is one long chain.
     """
     levels: list[DataFrame] = []
     edges = stage(edges, "edges")
     while True:
-        lowest = ", ".join(
-            f"struct(xxhash64({end}, {len(levels)}) AS priority, {end} AS name)"
-            for end in ("source", "target")
-        )
-        choices = (
-            both_ways(edges)
-            .groupBy(F.expr("source AS node"))
-            .agg(F.expr(f"min(least({lowest})).name AS leader"))
-        )
-        levels.append(stage(choices, "leaders"))
-        merged = relabel(edges, levels[-1]).where("source != target")
-        edges = stage(merged.distinct(), "edges")
-        if edges.isEmpty():
+        levels.append(stage(_nearby_leaders(edges, seed=len(levels)), "leaders"))
+        merged = relabel(edges, levels[-1]).where("source != target").distinct()
+        edges, remaining = stage_and_measure(merged, "edges", "count(*)")
+        if not remaining:
             return final_leaders(levels)
 
 
@@ -99,12 +91,32 @@ def pagerank(
         written = state
         for _ in range(_STEPS_PER_STAGE):
             state = _pass_mass(routes, state, sized_like=written)
-        state = stage(state, "walk")
-        decay, error = _decay_and_error(state)
+        state, decay = stage_and_measure(state, "walk", _LAST_STEP_DECAY)
+        error = _greatest_error(state, decay)
     visits = state.select("node", (F.col("visits") + F.col("mass") / (1 - decay)).alias("score"))
     return visits.withColumn("score", F.col("score") / visits.selectExpr("sum(score)").scalar())
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's neighbour with the lowest hash, or that one's choice if its hash is lower still.
+
+    The second step merges a hub and all its spokes at once.
+    """
+
+    def hashed(name: str) -> str:
+        return f"struct(xxhash64({name}, {seed}) AS priority, {name} AS name)"
+
+    choices = (
+        both_ways(edges)
+        .groupBy(F.expr("source AS node"))
+        .agg(F.expr(f"min_by(target, struct(source = target, {hashed('target')})) AS choice"))
+    )
+    onward = choices.selectExpr("node AS choice", "choice AS onward")
+    joined = lookup_join(choices, onward, ["choice"], spread_by=["node"], sized_like=edges)
+    lowest = f"least({hashed('choice')}, {hashed('onward')})"
+    return joined.selectExpr("node", f"{lowest}.name AS leader")
+
+
 def _pass_mass(routes: DataFrame, state: DataFrame, sized_like: DataFrame) -> DataFrame:
     senders = state.withColumnRenamed("node", "source")
     return (
@@ -118,11 +130,10 @@ def _pass_mass(routes: DataFrame, state: DataFrame, sized_like: DataFrame) -> Da
     )
 
 
-def _decay_and_error(state: DataFrame) -> tuple[float, float]:
-    """The factor by which the last step shrank the mass, and the greatest relative error."""
-    (decay,) = state.selectExpr("coalesce(try_divide(sum(mass), sum(previous)), 0d)").first()
+def _greatest_error(state: DataFrame, decay: float) -> float:
+    """A bound on the scores' relative error if every further step shrank the mass by ``decay``."""
     residual = (F.col("mass") - F.col("previous") * decay) / (1 - decay)
     low, high = state.agg(F.min(residual), F.max(residual)).first()
     if high is None:
-        return decay, 0.0
-    return decay, (high - low) / (1 - high) if high < 1 else math.inf
+        return 0.0
+    return (high - low) / (1 - high) if high < 1 else math.inf

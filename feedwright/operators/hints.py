@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.session import shuffle_partitions
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later filters test.
@@ -22,7 +24,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` by ``keys`` to all shuffle partitions, ahead of a step that multiplies them.
 
-    Left alone, Spark sizes tasks by what they read and would give the step to a few.
+    Left alone, Spark sizes tasks by what they read and would give the step to a few. It ignores
+    the request if the rows were last shuffled by the same keys, so stage those first.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -1,4 +1,4 @@
-"""Joining many facts to few lookup rows when some keys are hot."""
+"""Joining many facts to fewer lookup rows when some keys are hot."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+from feedwright.session import broadcast_limit, shuffle_partitions
+
+MIN_SALTS = 2
+MAX_SALTS = 64
+# Between these bounds, the copies of a lookup add about this much to each shuffle partition.
+COPY_BYTES_PER_PARTITION = 2 * 2**20
 
 
 def lookup_join(
@@ -21,20 +26,22 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending a hot key's facts to one task.
 
-    A lookup within the session's broadcast limit is broadcast. A larger one is copied to ``SALTS``
-    shuffle keys, among which the facts are dealt by a hash of ``spread_by``. Joining on the salt
-    also gives both sides a shuffle of their own, which adaptive execution needs before it will
-    split a partition that is still too large.
+    A lookup within the session's broadcast limit is broadcast. A larger one is copied under as many
+    salts as its size allows, among which the facts are dealt by a hash of ``spread_by``. Joining on
+    the salt also gives both sides a shuffle of their own, which adaptive execution needs before it
+    will split a partition that is still too large.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup is derived row for
     row from a written table, pass that as ``sized_like`` and its size is checked instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return each unmatched lookup row once per salt")
-    if fits_broadcast(lookup if sized_like is None else sized_like):
+    size = estimated_bytes(lookup if sized_like is None else sized_like)
+    if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    dealt = facts.withColumn("salt", hash_bucket(spread_by, SALTS))
-    copied = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}))"))
+    salts = salt_count(size, shuffle_partitions(facts.sparkSession))
+    dealt = facts.withColumn("salt", hash_bucket(spread_by, salts))
+    copied = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
@@ -48,14 +55,19 @@ def with_group_totals(
     return lookup_join(rows, rows.groupBy(*keys).agg(*totals), keys, spread_by=spread_by)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for ``rows`` from the files beneath their plan.
 
-    Spark derives the size from the files beneath the plan and assumes that filters and
-    aggregations remove nothing. It does not allow for ``explode``, so stage such a table first.
+    It assumes that filters and aggregations remove nothing. It does not allow for ``explode``, so
+    stage such a table first.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def salt_count(lookup_bytes: int, partitions: int) -> int:
+    """How often to copy a lookup: a small one widely, one that rivals the facts hardly at all."""
+    affordable = partitions * COPY_BYTES_PER_PARTITION // max(lookup_bytes, 1)
+    return max(MIN_SALTS, min(affordable, partitions, MAX_SALTS))
 
 
 def hash_bucket(columns: Sequence[Column | str], buckets: Column | int) -> Column:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.datasets.feedback import distinct_feedback, staged_ratings
+from feedwright.datasets.feedback import distinct_feedback
 from feedwright.datasets.items import known_items, listed_items, tag_sets, with_item_traits
 from feedwright.days import Day, day_end_ms, parse_day
 from feedwright.functions.numbers import best_first
@@ -17,7 +16,7 @@ from feedwright.models.clicks import click_examples, train_click_model
 from feedwright.models.effects import EffectModel
 from feedwright.operators.ranking import first_row, top_k
 from feedwright.recommend.by_tags import recommend_by_tags
-from feedwright.recommend.lists import first_unseen
+from feedwright.recommend.lists import first_unseen, stacked
 from feedwright.recommend.neighbours import nearest_items, recommend_by_neighbours
 from feedwright.recommend.popularity import with_hot_value
 from feedwright.sinks import Warehouse
@@ -51,7 +50,7 @@ def write_feed(
     items = stage(listed_items(feeds, day), "items")
     events = distinct_feedback(log, feeds.read("event_scores"))
     feedback = stage(events.where(F.col("time") < now_ms), "feedback")
-    candidates = feed_candidates(feedback, items, now_ms, length)
+    candidates = stage(feed_candidates(feedback, items, now_ms, length), "candidates")
     as_exposures = candidates.join(_latest_installs(feedback), "imei", "left").selectExpr(
         "*", "item_id AS content_id", "'1' AS position_text", "string(NULL) AS algo_v"
     )
@@ -70,8 +69,9 @@ def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int)
     Contents on which the user gave any feedback, a dislike included, are left out.
     """
     positive = feedback.where("score > 0")
-    ratings = staged_ratings(positive)
-    seen = feedback.select("imei", "item_id").distinct()
+    rating = F.expr("sum(score) FILTER (WHERE score > 0) AS rating")
+    seen = stage(feedback.groupBy("imei", "item_id").agg(rating), "ratings")
+    ratings = seen.where("rating IS NOT NULL")
     hot = stage(with_hot_value(tag_sets(items), positive, now_ms), "hot-values")
     chart = hot.selectExpr("content_id AS item_id", "hot_value")
     sources = {
@@ -79,14 +79,11 @@ def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int)
         "neighbours": recommend_by_neighbours(ratings, nearest_items(ratings), k, permitted=items),
         "tags": recommend_by_tags(ratings, hot, k),
     }
-    proposals = (
-        rows.select("imei", "item_id", F.lit(name).alias("source"))
-        for name, rows in sources.items()
-    )
+    proposers = (F.when(F.bool_or(F.col("method") == name), name) for name in sources)
     return (
-        reduce(DataFrame.union, proposals)
+        stacked(sources)
         .groupBy("imei", "item_id")
-        .agg(F.expr("array_join(sort_array(collect_set(source)), ',') AS sources"))
+        .agg(F.concat_ws(",", *proposers).alias("sources"))
         .join(seen, ["imei", "item_id"], "left_anti")
     )
 

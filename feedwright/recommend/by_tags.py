@@ -57,7 +57,7 @@ def recommend_by_tags(ratings: DataFrame, hot_tagged: DataFrame, k: int = 20) ->
         .agg(F.expr("collect_list(struct(item_id, ln(2 + hot_value) AS appeal)) AS hot_list")),
         "hot-lists",
     )
-    profiles = tag_profiles(ratings, hot_tagged)
+    profiles = stage(tag_profiles(ratings, hot_tagged), "tag-profiles")
     tastes = lookup_join(profiles, hot_lists, ["tag_id"], spread_by=["imei"])
     # A user has ten rows here. Bringing them together now spares shuffling the 500 they become.
     candidates = (
@@ -77,7 +77,7 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
     only these, however popular its tags are. The search is exact where contents have up to
     ``CORE_TAGS`` tags; the reported similarity always is.
     """
-    members = stage(_tag_subsets(spread(tagged, "content_id")), "tag-subsets")
+    members = _tag_subsets(spread(stage(tagged, "tag-sets"), "content_id"))
     smallest = top_k(members, ["subset"], [F.size("tag_ids"), "content_id"], k + 1)
     leaders = stage(
         smallest.selectExpr("subset", "content_id AS related_id", "tag_ids AS related_tags"),

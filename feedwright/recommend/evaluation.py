@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from feedwright import rules
 from feedwright.datasets.feedback import positive_feedback
 from feedwright.days import Day, day_start_ms
 from feedwright.operators.grid import constant_array, constant_rows
-from feedwright.recommend.lists import first_unseen
+from feedwright.recommend.lists import first_unseen, stacked
 from feedwright.recommend.neighbours import nearest_items, recommend_by_neighbours
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import DOUBLE, TEXT, record
@@ -51,15 +50,9 @@ def list_metrics(
     Lists have ``imei``, ``item_id`` and ``rank``; ``users`` gives each ``imei`` its number of
     ``targets``. A user without a list scores 0.
     """
-    listed = reduce(
-        DataFrame.union,
-        (
-            rows.select(F.lit(method).alias("method"), "imei", "item_id", "rank")
-            for method, rows in lists.items()
-        ),
-    )
     found = (
-        listed.join(targets, ["imei", "item_id"], "left_semi")
+        stacked(lists)
+        .join(targets, ["imei", "item_id"], "left_semi")
         .groupBy("method", "imei")
         .agg(F.expr("count(*) AS hits"), F.expr("sum(1 / log2(rank + 1)) AS gain"))
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,16 @@ from feedwright.operators.hints import spread
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import Order, top_k, with_rank
 
+_LIST_COLUMNS = ("method", "imei", "item_id", "rank")
 _POSITIONS_PER_ROW = 1_024
 
 
+def stacked(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """The lists of several recommenders in one table, with each one's name as ``method``."""
+    labelled = (rows.withColumn("method", F.lit(name)) for name, rows in lists.items())
+    return reduce(DataFrame.union, (rows.select(*_LIST_COLUMNS) for rows in labelled))
+
+
 def best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` candidates with the highest ``score`` among those they have not seen."""
     unseen = candidates.join(seen, ["imei", "item_id"], "left_anti")

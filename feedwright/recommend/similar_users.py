@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback, staged_ratings
-from feedwright.operators.joins import hash_bucket, lookup_join
+from feedwright.operators.hints import spread
+from feedwright.operators.joins import hash_bucket, lookup_join, with_group_totals
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
@@ -19,36 +20,19 @@ def similar_user_pairs(
 ) -> DataFrame:
     """All pairs of users with ``min_items`` or more whose Jaccard similarity reaches the minimum.
 
-    Users are compared only if they share a signature of two items, never because of one popular
-    item, and the signatures are chosen so that no similar pair is missed. Stage ``ratings``.
+    Users with equal sets are searched as one. Sets are compared only if they share a signature of
+    two items, never because of one popular item, and the signatures are chosen so that no similar
+    pair is missed. Stage ``ratings``.
     """
     if 2 * min_items * min_jaccard / (1 + min_jaccard) <= 2 + _SLACK:
         raise ValueError("min_jaccard and min_items must demand at least three common items")
-    signatures = stage(_signatures(ratings, min_jaccard, min_items), "signatures")
-    larger = signatures.selectExpr("signature", "imei AS other", "size AS other_size")
-    candidates = (
-        lookup_join(signatures, larger, ["signature"], spread_by=["imei"])
-        .where("size < other_size OR (size = other_size AND imei < other)")
-        .where(F.expr("size / other_size") >= min_jaccard)
-        .drop("signature")
-        .distinct()
-    )
-    # The smaller user's items are looked up among the larger user's.
-    rated = ratings.select("imei", "item_id")
-    probes = lookup_join(candidates, rated, ["imei"], spread_by=["other"])
-    held = rated.withColumnRenamed("imei", "other")
-    common = lookup_join(probes, held, ["other", "item_id"], "left_semi", spread_by=["imei"])
-    return (
-        common.groupBy("imei", "other", "size", "other_size")
-        .agg(F.expr("count(*) AS common_items"))
-        .selectExpr(
-            "least(imei, other) AS imei_a",
-            "greatest(imei, other) AS imei_b",
-            "common_items",
-            "common_items / (size + other_size - common_items) AS jaccard",
-        )
-        .where(F.col("jaccard") >= min_jaccard)
-    )
+    users = _with_stand_ins(ratings, min_items)
+    searched = users.where("imei = stand_in")
+    signatures = stage(_signatures(ratings, searched, min_jaccard, min_items), "signatures")
+    similar_sets = _verified(_candidates(signatures, min_jaccard), ratings, min_jaccard)
+    copies = stage(users.where("copies > 1").select("imei", "stand_in", "size"), "copies")
+    equal_sets = copies.where("imei = stand_in").selectExpr("imei", "imei", "size", "1d")
+    return _for_all_copies(similar_sets.union(equal_sets), copies)
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +40,26 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_user_pairs(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
 
 
-def _signatures(ratings: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
+def _with_stand_ins(ratings: DataFrame, min_items: int) -> DataFrame:
+    """Each set's ``size``, ``most_popular`` item and the ``stand_in`` for its ``copies``."""
+    audience = [F.expr("count(*) AS audience")]
+    users = (
+        with_group_totals(ratings, ["item_id"], audience, spread_by=["imei"])
+        .groupBy("imei")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("max(struct(audience, item_id)).item_id AS most_popular"),
+            F.expr("array(bit_xor(xxhash64(item_id)), bit_xor(xxhash64(1, item_id))) AS set_hash"),
+        )
+        .where(F.col("size") >= min_items)
+    )
+    copies = [F.expr("min(imei) AS stand_in"), F.expr("count(*) AS copies")]
+    return with_group_totals(stage(users, "user-sets"), ["set_hash"], copies, spread_by=["imei"])
+
+
+def _signatures(
+    ratings: DataFrame, users: DataFrame, min_jaccard: float, min_items: int
+) -> DataFrame:
     """A few item pairs per rating, of which two similar users always share one.
 
     A user's size fixes the least ``overlap`` with any similar user. Leaving out each user's most
@@ -64,22 +67,13 @@ def _signatures(ratings: DataFrame, min_jaccard: float, min_items: int) -> DataF
     items remain, so two common items meet in one group: its pairs are the signatures. Group counts
     are powers of two, which makes a larger user's groups subsets of a smaller user's.
     """
-    audiences = ratings.groupBy("item_id").agg(F.expr("count(*) AS audience"))
     size = F.col("size")
     overlap = F.greatest(size * min_jaccard, (size + min_items) * min_jaccard / (1 + min_jaccard))
-    users = (
-        lookup_join(ratings, audiences, ["item_id"], spread_by=["imei"])
-        .groupBy("imei")
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr("max(struct(audience, item_id)).item_id AS most_popular"),
-        )
-        .where(size >= min_items)
-        .withColumn("overlap", F.ceil(overlap - _SLACK))
-        .withColumn("groups", F.expr("shiftleft(1L, length(bin(overlap - 2)) - 1)"))
+    grouped = users.withColumn("overlap", F.ceil(overlap - _SLACK)).selectExpr(
+        "imei", "size", "most_popular", "shiftleft(1L, length(bin(overlap - 2)) - 1) AS groups"
     )
     return (
-        lookup_join(ratings, users, ["imei"], spread_by=["item_id"], sized_like=ratings)
+        lookup_join(ratings, grouped, ["imei"], spread_by=["item_id"], sized_like=ratings)
         .where("item_id != most_popular")
         .groupBy("imei", "size", hash_bucket(["item_id"], F.col("groups")).alias("group"))
         .agg(F.expr("collect_list(item_id) AS items"))
@@ -88,3 +82,45 @@ def _signatures(ratings: DataFrame, min_jaccard: float, min_items: int) -> DataF
         .where("one < other")
         .selectExpr("xxhash64(one, other) AS signature", "imei", "size")
     )
+
+
+def _candidates(signatures: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each user with every ``other`` who shares a signature and is as large, but not too large."""
+    larger = signatures.selectExpr("signature", "imei AS other", "size AS other_size")
+    return (
+        lookup_join(signatures, larger, ["signature"], spread_by=["imei"])
+        .where("size < other_size OR (size = other_size AND imei < other)")
+        .where(F.expr("size / other_size") >= min_jaccard)
+        .drop("signature")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, ratings: DataFrame, min_jaccard: float) -> DataFrame:
+    """The similar candidates. The smaller user's items are looked up among the larger user's."""
+    rated = ratings.select("imei", "item_id")
+    probes = lookup_join(candidates, rated, ["imei"], spread_by=["other"])
+    held = rated.withColumnRenamed("imei", "other")
+    return (
+        lookup_join(probes, held, ["other", "item_id"], "left_semi", spread_by=["imei"])
+        .groupBy("imei", "other", "size", "other_size")
+        .agg(F.expr("count(*) AS common_items"))
+        .withColumn("jaccard", F.expr("common_items / (size + other_size - common_items)"))
+        .where(F.col("jaccard") >= min_jaccard)
+        .select("imei", "other", "common_items", "jaccard")
+    )
+
+
+def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Turn pairs of stand-ins into the pairs of the users for whom they stand."""
+    for side, other_side in (("imei", "other"), ("other", "imei")):
+        members = copies.selectExpr(f"stand_in AS {side}", "imei AS member")
+        dealt = spread(pairs, "imei", "other")
+        pairs = (
+            lookup_join(dealt, members, [side], "left", spread_by=[other_side])
+            .withColumn(side, F.coalesce("member", side))
+            .drop("member")
+        )
+    return pairs.where("jaccard < 1 OR imei < other").selectExpr(
+        "least(imei, other) AS imei_a", "greatest(imei, other) AS imei_b", "common_items", "jaccard"
+    )

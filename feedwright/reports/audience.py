@@ -38,12 +38,14 @@ def trailing_activity(
         for day in parse_days(job_dates)
         for months, days in lookbacks
     ]
+    bounds = [day for job_date, _, _, start in periods for day in (start, job_date)] or [0]
+    needed = log.where(F.col("stat_date").between(min(bounds) * 100, max(bounds) * 100 + 99))
     earlier = (
         Window.partitionBy("device").orderBy("stat_date").rowsBetween(Window.unboundedPreceding, -1)
     )
     last_click_day = F.max(F.expr("if(clicks > 0, stat_date, 0)")).over(earlier)
     returns = (
-        trusted_events(log)
+        trusted_events(needed)
         .where("device IS NOT NULL")
         .groupBy("device", "stat_date")
         .agg(*count_engagement())

@@ -35,7 +35,7 @@ def track_author_standing(
 
 
 def track_listed_items(
-    item_info: DataFrame, feeds: Feeds, warehouse: Warehouse, job_date: Day = rules.DEFAULT_JOB_DATE
+    item_info: DataFrame, feeds: Feeds, warehouse: Warehouse, job_date: Day
 ) -> DataStreamWriter:
     """Keep ``live_items`` equal to what the item job would write for ``job_date``.
 
@@ -62,7 +62,9 @@ def stream_author_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.keyed_table("author_standing").read()
 
 
-def stream_basement_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_basement_items(
+    spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
+) -> DataFrame:
     """The recommendable contents after streaming all edits out of order, with restarts."""
-    warehouse = replay(track_listed_items, "item_info", spark, data_dir)
+    warehouse = replay(track_listed_items, "item_info", spark, data_dir, job_date=job_date)
     return warehouse.keyed_table("live_items").read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,7 +16,9 @@ from feedwright.sources import Feeds
 from feedwright.sources.schemas import HOUR_COLUMNS, INPUT_SCHEMAS
 from feedwright.workspace import fresh_location
 
-StreamJob = Callable[[DataFrame, Feeds, Warehouse], DataStreamWriter]
+StreamJob = Callable[..., DataStreamWriter]
+
+_MIN_FILE_ROWS = 20_000
 
 
 def start(
@@ -28,17 +30,18 @@ def start(
     landing: str | None = None,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
+    **parameters: object,
 ) -> StreamingQuery:
     """Start ``job`` on the files of ``feed``, resuming from its checkpoint in the warehouse.
 
     Files are taken from ``landing``, by default the feed's own folder, oldest first. With an
     ``interval`` such as ``"1 minute"`` the query keeps running; without, it stops once it has
-    processed what is there.
+    processed what is there. Further ``parameters`` go to the job.
     """
     reader = feeds.spark.readStream.schema(INPUT_SCHEMAS[feed])
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    writer = job(reader.parquet(landing or feeds.path(feed)), feeds, warehouse)
+    writer = job(reader.parquet(landing or feeds.path(feed)), feeds, warehouse, **parameters)
     writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{job.__name__}"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # No job waits for the watermark to emit rows, so batches without data would be wasted.
@@ -47,25 +50,41 @@ def start(
 
 
 def replay(
-    job: StreamJob, feed: str, spark: SparkSession, data_dir: str, deliveries: int = 3
+    job: StreamJob,
+    feed: str,
+    spark: SparkSession,
+    data_dir: str,
+    deliveries: int = 3,
+    **parameters: object,
 ) -> Warehouse:
     """Run ``job`` over a stored feed into a new warehouse, and return that.
 
-    The rows land unchanged in several deliveries. The job is started for each and stops after it,
-    just as under a scheduler, so every later delivery resumes from the checkpoint.
+    A stored feed no longer tells in which files and order it arrived, so its rows land again,
+    unchanged, in several deliveries. The job is started for each and stops after it, just as under
+    a scheduler, so every later delivery resumes from the checkpoint.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    landing = Folder(spark, fresh_location(spark, "landing"))
-    parts = feeds.read(feed).withColumn("pending", _delivery(feeds, feed, deliveries))
-    parts.write.parquet(landing.location, partitionBy="pending")
+    landing = _write_deliveries(feeds, feed, deliveries)
     landed = f"{landing.location}/landed-*"
     for number in range(deliveries):
         if landing.has(f"pending={number}"):
             landing.rename(f"pending={number}", f"landed-{number}")
-        start(job, feed, feeds, warehouse, landing=landed).awaitTermination()
+        start(job, feed, feeds, warehouse, landing=landed, **parameters).awaitTermination()
     return warehouse
 
 
+def _write_deliveries(feeds: Feeds, feed: str, deliveries: int) -> Folder:
+    """A new folder with a subfolder for each delivery, in enough files to keep all cores busy."""
+    rows, landing = feeds.read(feed), Folder(feeds.spark, fresh_location(feeds.spark, "landing"))
+    files = deliveries * feeds.spark.sparkContext.defaultParallelism
+    (
+        rows.withColumn("pending", _delivery(feeds, feed, deliveries))
+        .write.option("maxRecordsPerFile", max(rows.count() // files, _MIN_FILE_ROWS))
+        .parquet(landing.location, partitionBy="pending")
+    )
+    return landing
+
+
 def _delivery(feeds: Feeds, feed: str, deliveries: int) -> Column:
     """Event feeds are cut in order of arrival, on which watermarks rely; others in no order."""
     if feed not in HOUR_COLUMNS:

@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedwright.files import Folder
 from feedwright.session import settings
@@ -58,6 +60,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, fresh_location(rows.sparkSession, label))
 
 
+def stage_and_measure(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """Stage ``rows``, and compute a SQL ``aggregate`` over them while they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.expr(aggregate).alias("value")), label)
+    return staged, written.get["value"]
+
+
 def save(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return a scan of it."""
     rows.write.parquet(location)

@@ -5,7 +5,7 @@ import logging
 from feedwright import rules
 from feedwright.audits.rejects import audit_actions
 from feedwright.datasets.actions import clean_actions
-from feedwright.datasets.feedback import scored_events
+from feedwright.datasets.feedback import scored_events, user_events
 from feedwright.plans.actions import write_actions
 from feedwright.plans.ratings import write_ratings
 from tests.compare import assert_rows
@@ -73,6 +73,12 @@ def test_rates_are_validated_but_kept_as_text(feeds_of):
     assert_rows(feedback_of(feeds).select("rate"), zip(["0", "0", " 1e-1", "Infinity", "-0"]))
 
 
+def test_the_caller_may_choose_the_day_and_the_scored_events(spark, feeds_of):
+    rows = [event("gift", imei="p"), event(imei="p"), event("gift", imei="p", hour=2024060200)]
+    events = user_events(spark, feeds_of(action_log=rows).folder, DAY, {"gift": 8})
+    assert_rows(events, [("p", "1", "gift", "0", NOON, DAY)])
+
+
 def test_the_rating_job_writes_both_tables_and_reports_skips(feeds_of, warehouse, caplog):
     times = [NOON, NOON, rules.EARLIEST_EVENT_MS - 1, "1.7e12", None]
     feeds = feeds_of(action_log=[event("content_dislike", imei="p", time=time) for time in times])

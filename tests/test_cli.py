@@ -61,9 +61,10 @@ def test_a_stream_stops_when_it_has_caught_up(run, warehouse):
     assert warehouse.appended("live_actions").count() == 3
 
 
-def test_a_query_is_stored_as_a_table(spark, run, warehouse):
-    run("query", "day_row_count", "--save-as", "volume")
-    assert_rows(spark.read.parquet(warehouse.path("volume")), [(DAY, 4, 3)])
+def test_a_query_takes_parameters_and_is_stored_as_a_table(spark, run, warehouse):
+    run("query", "items_latest", "--set", "job_date=20240430", "--save-as", "in_april")
+    stored = spark.read.parquet(warehouse.path("in_april")).select("content_id", "outcome")
+    assert_rows(stored, [("1", "unreleased"), ("2", "unreleased")])
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ from feedwright.datasets.actions import clean_actions
 from feedwright.datasets.feedback import scored_events
 from feedwright.datasets.items import listed_items
 from feedwright.operators.baskets import basket_pairs
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import lookup_join, salt_count
 from feedwright.operators.timeline import as_of_join
 from feedwright.reports.daily import engagement_report
 from feedwright.session import settings
@@ -74,6 +74,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, hot_facts):
             assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
+def test_larger_lookups_are_copied_less_often():
+    gigabyte = 2**30
+    assert [salt_count(size * gigabyte // 8, 16_384) for size in (1, 16, 8000)] == [64, 16, 2]
+
+
 @pytest.mark.usefixtures("without_broadcasts", "unmerged_tasks")
 class TestHotKeys:
     def test_a_join_spreads_them(self, spark, hot_facts):
@@ -87,8 +92,8 @@ class TestHotKeys:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
         }
         with settings(spark, scaled_down):
-            counts = hot_facts.groupBy("key").count()
-            joined = lookup_join(hot_facts, counts, ["key"], spread_by=["id"])
+            counts, huge = hot_facts.groupBy("key").count(), spark.range(10**12)
+            joined = lookup_join(hot_facts, counts, ["key"], spread_by=["id"], sized_like=huge)
             assert "skew=true" in executed_plan(joined)
 
     def test_an_as_of_join_spreads_them(self, hot_facts):

@@ -17,10 +17,10 @@ from tests.tables import CLICK, EXPOSURE, NOON, edit, event, hour_of, land, verd
 def deliver(spark, tmp_path, warehouse):
     """Land rows in a feed and run a job until it has caught up."""
 
-    def run(job, rows, feed="action_log"):
+    def run(job, rows, feed="action_log", **parameters):
         feeds = Feeds(spark, write_tables(tmp_path / "in", but=feed))
         land(tmp_path / "in", feed, rows)
-        query = start(job, feed, feeds, warehouse)
+        query = start(job, feed, feeds, warehouse, **parameters)
         query.awaitTermination()
         return query
 
@@ -97,7 +97,7 @@ def test_a_late_older_version_does_not_revive_a_barred_content(deliver, warehous
     barred = edit("1", publish_time="2024-05-03 00:00:00", tag="theme:7:seven")
     late = edit("1", publish_time="2024-05-02 00:00:00")
     for rows, listed in (([edit("1"), edit("2")], "12"), ([barred], "2"), ([late], "2")):
-        deliver(catalog.track_listed_items, rows, "item_info")
+        deliver(catalog.track_listed_items, rows, "item_info", job_date=20240601)
         assert_rows(warehouse.keyed_table("live_items").read().select("content_id"), zip(listed))
 
 
