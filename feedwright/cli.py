@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -144,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, job: Callable | None = None) -> argparse.ArgumentParser:
-        summary = ((job or command).__doc__ or "").partition("\n")[0].replace("``", "")
+        summary = re.split("[;.]", (job or command).__doc__ or "")[0].replace("``", "")
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
