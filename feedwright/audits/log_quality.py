@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.events import flat_events, has_trusted_version
+from feedwright.datatypes import BIGINT, record
 from feedwright.days import DAY_MS, HOUR_MS, Days, parse_days
 from feedwright.functions.dates import hour_start_ms
 from feedwright.functions.numbers import parse_integer
 from feedwright.functions.text import trim
-from feedwright.operators.grid import constant_rows
+from feedwright.operators.literals import constant_rows
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import BIGINT, record
 
 LOG_MAPS = ("platform", "event_infos", "event_values")
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.datasets import items
 from feedwright.datasets.events import flat_events, has_trusted_version
+from feedwright.datatypes import TEXT, record
 from feedwright.days import Day, Days, parse_day, parse_days
 from feedwright.functions.numbers import is_nonzero_number, parse_truncated
 from feedwright.functions.text import trim
-from feedwright.operators.grid import constant_rows
+from feedwright.operators.literals import constant_rows
 from feedwright.reports.measures import day_total
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import TEXT, record
 from feedwright.workspace import stage
 
 # What can become of a row of the item feed, in the order in which the rules apply.

@@ -11,7 +11,7 @@ from feedwright.datasets.events import distinct_clicks, timed_actions
 from feedwright.datasets.items import edits, known_items
 from feedwright.functions.dates import digits_to_ms
 from feedwright.functions.text import trim
-from feedwright.operators.hints import with_columns_once
+from feedwright.operators.hints import computed_once
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import first_row
 from feedwright.operators.timeline import as_of_join
@@ -21,8 +21,8 @@ from feedwright.workspace import stage
 
 def clicks_as_of_edits(log: DataFrame, item_info: DataFrame) -> DataFrame:
     """Each distinct click with the latest edit, of any status, made to the content by then."""
-    timed = with_columns_once(edits(item_info), {"time": digits_to_ms("update_time")})
-    dated = timed.dropna(subset=["content_id", "time"])
+    timed = edits(item_info).withColumn("time", digits_to_ms("update_time"))
+    dated = computed_once(timed, "time").dropna(subset=["content_id", "time"])
     ties = [F.desc(name) for name in ("stat_date", "status", "channel", "author_id")]
     versions = first_row(dated, ["content_id", "time"], ties).selectExpr(
         "content_id", "time", "time AS version_time", "status", "channel", "author_id"

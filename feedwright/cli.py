@@ -22,6 +22,7 @@ from feedwright.plans.merges import merge_catalog, merge_ratings
 from feedwright.plans.ratings import write_ratings
 from feedwright.plans.report import stored_click_through_rates, write_report
 from feedwright.reports.sketches import write_audiences
+from feedwright.reports.volume import stored_volume
 from feedwright.session import build_session
 from feedwright.sinks import Warehouse
 from feedwright.sinks.schemas import DAY_TABLES
@@ -99,6 +100,12 @@ def _rates(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> D
     return rates.orderBy("stat_date", "ord")
 
 
+def _volume(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Show how many actions and devices are stored for each day."""
+    days = _days(options)
+    return stored_volume(warehouse.day_table("actions").read(days), days).orderBy("stat_date")
+
+
 def _feed(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Publish every user's ranked feed for a job date."""
     model = EffectModel.load(feeds.spark, options.model) if options.model else None
@@ -159,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = _with_range(add("daily", _daily))
     daily.add_argument("--max-steps", type=int, help="stop after so many job runs")
     _with_range(add("merge-ratings", _merge_ratings))
+    _with_range(add("volume", _volume))
     rates = _with_range(add("rates", _rates))
     rates.add_argument("--algorithms", nargs="+", default=rules.ALGORITHMS)
     feed = _with_date(add("feed", _feed))

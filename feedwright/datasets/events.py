@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.functions.numbers import is_nonzero_number, parse_integer
 from feedwright.functions.text import trim
+from feedwright.operators.hints import computed_once
 
 Kinds = Sequence[str] | None
 
@@ -61,17 +62,19 @@ def trusted_events(log: DataFrame, kinds: Kinds = None) -> DataFrame:
 
 def content_actions(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     """Trusted events in which a device acted on a real content, one with a non-zero numeric id."""
-    return flat_events(log, kinds).where(is_content_action())
+    events = computed_once(flat_events(log, kinds), "device", "content_text")
+    return events.where(is_content_action())
 
 
 def timed_events(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     """Events of any version that can be placed on a device's timeline."""
-    return _on_timeline(flat_events(log, kinds))
+    return computed_once(flat_events(log, kinds), "device", "time").where(_is_on_timeline())
 
 
 def timed_actions(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     """Content actions that can be placed on a device's timeline."""
-    return _on_timeline(content_actions(log, kinds))
+    events = computed_once(flat_events(log, kinds), "device", "content_text", "time")
+    return events.where(_is_on_timeline() & is_content_action())
 
 
 def distinct_clicks(log: DataFrame) -> DataFrame:
@@ -101,5 +104,5 @@ def algorithm_label(algo: Column) -> Column:
     return F.when(~algo.isin("", "null"), algo).otherwise(rules.UNKNOWN_ALGORITHM)
 
 
-def _on_timeline(events: DataFrame) -> DataFrame:
-    return events.where(f"device != '' AND time >= {rules.EARLIEST_EVENT_MS}")
+def _is_on_timeline() -> Column:
+    return F.expr(f"device != '' AND time >= {rules.EARLIEST_EVENT_MS}")

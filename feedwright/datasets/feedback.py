@@ -16,9 +16,9 @@ from feedwright.datasets.events import flat_events
 from feedwright.days import Days
 from feedwright.functions.numbers import is_nonzero_number, parse_decimal
 from feedwright.functions.text import hardware_id, is_real_id, trim
-from feedwright.operators.grid import constant_rows
-from feedwright.operators.hints import with_columns_once
+from feedwright.operators.hints import computed_once
 from feedwright.operators.joins import lookup_join
+from feedwright.operators.literals import constant_rows
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import INPUT_SCHEMAS
 from feedwright.workspace import stage
@@ -38,20 +38,19 @@ def scored_events(
     also fills it with ``unreadable_time``, the number of events dropped for their time alone.
     """
     # Most events have no score, so the other attributes are only read after the join.
-    named = with_columns_once(log, {"event_name": trim(F.expr("event_infos['_name_']"))})
-    moment = F.expr("event_infos['_time_']")
-    events = flat_events(lookup_join(named, event_scores, ["event_name"], spread_by=[moment]))
-    attributes = {
-        "ids": F.array(hardware_id("android_id"), hardware_id("ios_id")),
-        "content_id": F.col("content_id"),
-        "time": F.col("time"),
-        # A missing rate and the exact text "inf" both count as 0.
-        "rate": F.expr("if(rate_text != 'inf', rate_text, '0')"),
-    }
+    named = log.withColumn("event_name", trim(F.expr("event_infos['_name_']")))
+    scored = lookup_join(
+        computed_once(named, "event_name"),
+        event_scores,
+        ["event_name"],
+        spread_by=[F.map_values("event_infos")],
+    )
+    # A missing rate and the exact text "inf" both count as 0.
+    events = flat_events(scored).selectExpr("*", "if(rate_text != 'inf', rate_text, '0') AS rate")
     rate = F.col("rate")
     candidates = (
-        with_columns_once(events, attributes)
-        .withColumn("imei", F.explode("ids"))
+        computed_once(events, "content_id", "time", "rate")
+        .withColumn("imei", F.explode(F.array(hardware_id("android_id"), hardware_id("ios_id"))))
         .where("imei != '' AND content_id != ''")
         .where((rate == "0") | (parse_decimal(rate) >= 0))
         .selectExpr(

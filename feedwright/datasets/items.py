@@ -15,7 +15,7 @@ from feedwright.datasets.authors import banned_author_ids
 from feedwright.days import Day, parse_day, shift_day
 from feedwright.functions.tags import tag_entries, tag_ids
 from feedwright.functions.text import digits, trim
-from feedwright.operators.hints import with_columns_once
+from feedwright.operators.hints import computed_once
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import first_row
 from feedwright.sources import Feeds
@@ -49,7 +49,8 @@ def edits(item_info: DataFrame) -> DataFrame:
         "publish_time": digits("publish_time"),
         "update_time": digits("update_time"),
     }
-    return with_columns_once(item_info, cleaned).withColumnRenamed("author", "author_name")
+    renamed = item_info.withColumnRenamed("author", "author_name")
+    return computed_once(renamed.withColumns(cleaned), *cleaned)
 
 
 def version_checks() -> dict[str, Column]:

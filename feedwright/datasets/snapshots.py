@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets import authors, items
+from feedwright.datatypes import BIGINT
 from feedwright.days import Day, Days, day_end_ms, parse_day, parse_days, shift_day
-from feedwright.operators.grid import constant_array
 from feedwright.operators.joins import lookup_join
+from feedwright.operators.literals import constant_array
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import BIGINT
 
 # The columns whose changes are reported, in the order in which they are named.
 COMPARED = ("type", "author_id", "author_name", "channel", "publish_time", "update_time", "tag")

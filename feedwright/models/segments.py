@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback
 from feedwright.datasets.items import known_items
-from feedwright.operators.grid import constant_array
+from feedwright.datatypes import TEXT
 from feedwright.operators.joins import lookup_join
+from feedwright.operators.literals import constant_array
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import TEXT
 from feedwright.workspace import fresh_location, save, stage
 
 # While clustering, so many channels get an axis each and any others share one more.

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.datatypes import TEXT
 from feedwright.operators.graphs import both_ways
-from feedwright.operators.grid import constant_array
 from feedwright.operators.hints import spread
 from feedwright.operators.joins import hash_bucket, lookup_join
-from feedwright.sources.schemas import TEXT
+from feedwright.operators.literals import constant_array
 from feedwright.workspace import stage
 
 SLICE_ITEMS = 128

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from feedwright.session import shuffle_partitions
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later filters test.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with later filters on the columns ``names`` testing their computed values.
 
-    Spark copies a projection's expressions into every filter that it moves below it. It moves no
-    such filter below a generator, so here each is computed once. Others still reach the scan.
+    Spark moves a filter below a projection by copying the projected expressions into it, so a map
+    lookup or a regular expression runs again for every condition. No filter on a generator's output
+    is moved. Filters on other columns still reach the scan.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in names]
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

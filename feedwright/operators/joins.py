@@ -31,8 +31,8 @@ def lookup_join(
     the salt also gives both sides a shuffle of their own, which adaptive execution needs before it
     will split a partition that is still too large.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup is derived row for
-    row from a written table, pass that as ``sized_like`` and its size is checked instead.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup cannot outgrow a
+    written table that it derives from, pass that as ``sized_like`` and its size is checked instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return each unmatched lookup row once per salt")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from feedwright.operators.grid import constant_array
 from feedwright.operators.joins import with_group_totals
+from feedwright.operators.literals import constant_array
 from feedwright.workspace import stage
 
 Order = Sequence[Column | str]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.feedback import positive_feedback
+from feedwright.datatypes import DOUBLE, TEXT, record
 from feedwright.days import Day, day_start_ms
-from feedwright.operators.grid import constant_array, constant_rows
+from feedwright.operators.literals import constant_array, constant_rows
 from feedwright.recommend.lists import first_unseen, stacked
 from feedwright.recommend.neighbours import nearest_items, recommend_by_neighbours
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import DOUBLE, TEXT, record
 from feedwright.workspace import stage
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.datasets.events import content_actions
 from feedwright.datasets.items import listed_items
+from feedwright.datatypes import TEXT, record
 from feedwright.days import Day
-from feedwright.operators.grid import constant_rows
+from feedwright.operators.literals import constant_rows
 from feedwright.reports.measures import count_engagement, line_names, on_report_lines, totals
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import TEXT, record
 from feedwright.workspace import stage
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.datasets.events import flat_events, trusted_events
+from feedwright.datatypes import BIGINT, INT, record
 from feedwright.days import Days, parse_days, shift_day
 from feedwright.functions.dates import day_to_date
-from feedwright.operators.grid import constant_array, constant_rows
+from feedwright.operators.literals import constant_array, constant_rows
 from feedwright.reports.measures import count_engagement, totals
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import BIGINT, INT, record
 
 # (month_offset, day_offset) from a job date to the start of the day, week and month ending on it.
 LOOKBACKS = ((0, 0), (0, -6), (-1, 1))

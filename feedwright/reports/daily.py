@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.events import is_reported_stay, trusted_events
+from feedwright.datatypes import TEXT
 from feedwright.days import Days, parse_days
 from feedwright.functions.numbers import ieee_divide, parse_truncated
-from feedwright.operators.grid import constant_array
+from feedwright.operators.literals import constant_array
 from feedwright.reports.measures import blank_lines, count_engagement, on_report_lines, totals
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import TEXT
 
 # Reported for a recommender that has no event of a kind on a day.
 NO_EVENTS = -1

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.operators.grid import constant_rows
-from feedwright.sources.schemas import BIGINT, TEXT, record
+from feedwright.datatypes import BIGINT, TEXT, record
+from feedwright.operators.literals import constant_rows
 
 
 def count_engagement() -> list[Column]:

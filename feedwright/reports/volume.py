@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.events import content_actions, flat_events, is_content_action
+from feedwright.datatypes import BIGINT, record
 from feedwright.days import Days, parse_days
-from feedwright.operators.grid import constant_rows
+from feedwright.operators.literals import constant_rows
 from feedwright.reports.measures import day_total
 from feedwright.sources import Feeds
-from feedwright.sources.schemas import BIGINT, record
 
 
 def algorithm_shares(actions: DataFrame) -> DataFrame:

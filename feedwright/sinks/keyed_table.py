@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwright.datatypes import BIGINT, BOOLEAN, record
 from feedwright.files import Journal
-from feedwright.sources.schemas import BIGINT, BOOLEAN, record
 
 DELETED = "deleted"
 

@@ -1,6 +1,6 @@
 """Declared schemas of the tables that the jobs write."""
 
-from feedwright.sources.schemas import BIGINT, BINARY, BOOLEAN, DOUBLE, INT, TEXT, TEXT_MAP, record
+from feedwright.datatypes import BIGINT, BINARY, BOOLEAN, DOUBLE, INT, TEXT, TEXT_MAP, record
 
 _ITEM = {
     "content_id": TEXT,

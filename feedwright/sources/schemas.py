@@ -1,22 +1,6 @@
 """Declared schemas of the input tables."""
 
-from __future__ import annotations
-
-from pyspark.sql import types as T
-
-TEXT = T.StringType()
-INT = T.IntegerType()
-BIGINT = T.LongType()
-DOUBLE = T.DoubleType()
-BOOLEAN = T.BooleanType()
-BINARY = T.BinaryType()
-TEXT_MAP = T.MapType(TEXT, TEXT)
-
-
-def record(**columns: T.DataType) -> T.StructType:
-    """A schema of nullable columns, in the order given."""
-    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
-
+from feedwright.datatypes import BIGINT, DOUBLE, INT, TEXT, TEXT_MAP, record
 
 INPUT_SCHEMAS = {
     "action_log": record(

@@ -10,6 +10,7 @@ from feedwright.datasets.actions import clean_actions
 from feedwright.datasets.events import Kinds, content_actions
 from feedwright.days import DAY_MS, HOUR_MS
 from feedwright.functions.dates import hour_start_ms
+from feedwright.operators.hints import computed_once
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
 from feedwright.streaming.runtime import replay
@@ -24,7 +25,8 @@ def timely_actions(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     """Content actions with a believable time; one broken clock would push the watermark for all."""
     arrival = hour_start_ms("stat_hour")
     believable = F.col("time").between(arrival - CLOCK_TOLERANCE_MS, arrival + CLOCK_TOLERANCE_MS)
-    return content_actions(log, kinds).where("device != ''").where(believable)
+    actions = content_actions(log, kinds).where("device != ''")
+    return computed_once(actions, "time").where(believable)
 
 
 def with_expiry(actions: DataFrame, start: str, span_ms: int = 0) -> DataFrame:

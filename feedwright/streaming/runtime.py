@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.files import Folder
 from feedwright.operators.joins import hash_bucket
-from feedwright.session import settings
+from feedwright.session import settings, shuffle_partitions
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
 from feedwright.sources.schemas import HOUR_COLUMNS, INPUT_SCHEMAS
@@ -19,6 +19,7 @@ from feedwright.workspace import fresh_location
 StreamJob = Callable[..., DataStreamWriter]
 
 _MIN_FILE_ROWS = 20_000
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def start(
@@ -64,24 +65,25 @@ def replay(
     a scheduler, so every later delivery resumes from the checkpoint.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    landing = _write_deliveries(feeds, feed, deliveries)
+    rows, cores = feeds.read(feed).count(), spark.sparkContext.defaultParallelism
+    landing = _write_deliveries(feeds, feed, deliveries, file_rows=rows // (deliveries * cores))
     landed = f"{landing.location}/landed-*"
-    for number in range(deliveries):
-        if landing.has(f"pending={number}"):
-            landing.rename(f"pending={number}", f"landed-{number}")
-        start(job, feed, feeds, warehouse, landing=landed, **parameters).awaitTermination()
+    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
+    partitions = min(shuffle_partitions(spark), max(cores, rows // _ROWS_PER_STATE_PARTITION))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for number in range(deliveries):
+            if landing.has(f"pending={number}"):
+                landing.rename(f"pending={number}", f"landed-{number}")
+            start(job, feed, feeds, warehouse, landing=landed, **parameters).awaitTermination()
     return warehouse
 
 
-def _write_deliveries(feeds: Feeds, feed: str, deliveries: int) -> Folder:
-    """A new folder with a subfolder for each delivery, in enough files to keep all cores busy."""
-    rows, landing = feeds.read(feed), Folder(feeds.spark, fresh_location(feeds.spark, "landing"))
-    files = deliveries * feeds.spark.sparkContext.defaultParallelism
-    (
-        rows.withColumn("pending", _delivery(feeds, feed, deliveries))
-        .write.option("maxRecordsPerFile", max(rows.count() // files, _MIN_FILE_ROWS))
-        .parquet(landing.location, partitionBy="pending")
-    )
+def _write_deliveries(feeds: Feeds, feed: str, deliveries: int, file_rows: int) -> Folder:
+    """Write the feed to a new folder, with a subfolder for each delivery."""
+    landing = Folder(feeds.spark, fresh_location(feeds.spark, "landing"))
+    parts = feeds.read(feed).withColumn("pending", _delivery(feeds, feed, deliveries))
+    writer = parts.write.option("maxRecordsPerFile", max(file_rows, _MIN_FILE_ROWS))
+    writer.parquet(landing.location, partitionBy="pending")
     return landing
 
 

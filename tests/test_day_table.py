@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from feedwright.datatypes import BIGINT, TEXT, record
 from feedwright.sinks import CatalogDayTable, FolderDayTable
-from feedwright.sources.schemas import BIGINT, TEXT, record
 from tests.compare import assert_rows
 
 SCHEMA = record(name=TEXT, stat_date=BIGINT)

@@ -5,6 +5,7 @@ import pytest
 from feedwright import queries
 from feedwright.specs import has_spec
 from tests import guarantees
+from tests.compare import sql_frame
 
 UNSPECIFIED = [name for name in queries.__all__ if not has_spec(name)]
 
@@ -33,3 +34,13 @@ def test_factors_beat_their_baseline(spark, large_dir, name):
 @pytest.mark.parametrize("name", ["approx_report_devices", "approx_stay_time_quantiles"])
 def test_sketches_stay_accurate_on_many_rows(spark, large_dir, name):
     run_and_check(spark, large_dir, name)
+
+
+def test_the_feed_foresees_later_feedback_far_better_than_chance(spark, medium_dir):
+    feed = queries.ranked_feed(spark, medium_dir, job_date=20240605).toPandas()
+    listed = sql_frame(medium_dir, "listed_items").content_id
+    ratings = sql_frame(medium_dir, "user_item_rating_matrix")
+    later = ratings[ratings.first_time >= guarantees.HOLDOUT_MS]
+    targets = later[later.imei.isin(feed.imei) & later.item_id.isin(listed)]
+    by_chance = len(targets) * feed["rank"].max() / len(listed)
+    assert len(feed.merge(targets, on=["imei", "item_id"])) > 3 * by_chance

@@ -5,9 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.datatypes import BIGINT, TEXT, record
 from feedwright.files import Journal
 from feedwright.sinks import KeyedTable
-from feedwright.sources.schemas import BIGINT, TEXT, record
 from tests.compare import assert_rows
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.datasets.actions import clean_actions
+from feedwright.datasets.events import timed_events
 from feedwright.datasets.feedback import scored_events
 from feedwright.datasets.items import listed_items
 from feedwright.operators.baskets import basket_pairs
@@ -58,6 +59,12 @@ def test_actions_and_feedback_take_one_scan_and_no_shuffle(feeds, build, setting
     assert "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_a_time_that_is_tested_and_returned_is_parsed_once(feeds):
+    plan = executed_plan(timed_events(feeds.log(DAY)).select("time"))
+    assert plan.count("RLIKE") == 1
+    assert "GreaterThanOrEqual(stat_date,2024060100)" in plan and "event_values" not in plan
+
+
 def test_items_are_parsed_once_and_reduced_before_their_shuffle(feeds):
     plan = executed_plan(listed_items(feeds, DAY))
     assert plan.count("item_info.parquet") == 1
