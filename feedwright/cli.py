@@ -76,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_range_job(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> object:
-    return RANGE_JOBS[options.name](feeds, warehouse, _days(options))
+    return RANGE_JOBS[options.name](feeds, warehouse, _days(options), **dict(options.set))
 
 
 def _run_item_job(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> object:
@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     for name, job in RANGE_JOBS.items():
-        _with_range(add(name, _run_range_job, job))
+        _with_parameters(_with_range(add(name, _run_range_job, job)))
     for name, job in ITEM_JOBS.items():
         items = _with_date(add(name, _run_item_job, job))
         items.add_argument("--now", help="yyyyMMddHHmmss; by default the end of the job date")

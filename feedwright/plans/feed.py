@@ -50,11 +50,12 @@ def write_feed(
     items = stage(listed_items(feeds, day), "items")
     events = distinct_feedback(log, feeds.read("event_scores"))
     feedback = stage(events.where(F.col("time") < now_ms), "feedback")
-    candidates = stage(feed_candidates(feedback, items, now_ms, length), "candidates")
+    candidates = feed_candidates(feedback, items, now_ms, length)
     as_exposures = candidates.join(_latest_installs(feedback), "imei", "left").selectExpr(
         "*", "item_id AS content_id", "'1' AS position_text", "string(NULL) AS algo_v"
     )
-    scored = model.predict(with_item_traits(as_exposures, items), ["imei", "item_id"])
+    offers = stage(with_item_traits(as_exposures, items), "offers")
+    scored = model.predict(offers, ["imei", "item_id"])
     feed = top_k(scored, ["imei"], [best_first("prediction"), "item_id"], length).withColumns(
         {"click_probability": F.col("prediction"), "stat_date": F.lit(day)}
     )

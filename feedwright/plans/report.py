@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright import rules
 from feedwright.datasets.actions import clean_actions
 from feedwright.days import Days, parse_days
-from feedwright.reports.daily import click_through_rates, engagement_report
+from feedwright.reports.daily import NO_EVENTS, click_through_rates, engagement_report
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
 
@@ -22,10 +22,11 @@ def write_report(
     warehouse: Warehouse,
     job_dates: Days,
     algorithms: Sequence[str] = rules.ALGORITHMS,
+    missing: int | None = NO_EVENTS,
 ) -> int:
     """Rebuild the job dates of ``report``, one file per day; return the rows written."""
     days = parse_days(job_dates)
-    report = engagement_report(feeds.log(days), days, algorithms)
+    report = engagement_report(feeds.log(days), days, algorithms, missing)
     one_task_per_day = report.repartition(max(len(days), 1), "stat_date")
     written = warehouse.day_table("report").replace_days(one_task_per_day, days)
     logger.info("wrote the report for %d day(s)", len(days))

@@ -21,7 +21,7 @@ class KeyedTable:
 
     A commit writes only the keys that changed, into a new folder, and then names that folder in
     the journal. Until then readers do not see it, so a commit that stops midway changes nothing.
-    A key may own several rows, such as a ranked list; they are replaced together.
+    A key has no nulls. It may own several rows, such as a ranked list; they are replaced together.
 
     Whenever ``fold_after`` folders of one generation have piled up they are folded into one of the
     next, which keeps both the folders to read and the rewrites of a row logarithmic in the commits.
@@ -46,8 +46,17 @@ class KeyedTable:
         self._journal = Journal(spark, f"{location}/journal")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self.live_folders())
+        """The current rows.
+
+        The oldest folder holds most of them. It is only filtered by the keys that changed since,
+        which takes no shuffle while those are few.
+        """
+        folders = self.live_folders()
+        oldest, later = folders[:1], folders[1:]
+        if not later:
+            return self._current(oldest)
+        unchanged = self._current(oldest).join(self._scan(later), self.keys, "left_anti")
+        return self._current(later).unionByName(unchanged)
 
     def live_folders(self) -> list[str]:
         """The subfolders that make up the table now; a retention job may drop the others."""
@@ -85,12 +94,15 @@ class KeyedTable:
         finally:
             arrivals.unpersist()
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self.location}/{name}" for name in folders]
+        return self.spark.read.schema(self._file_schema).parquet(*paths)
+
     def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
         return self._newest(folders, only).where(~F.col(DELETED)).select(*self.columns)
 
     def _newest(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        paths = [f"{self.location}/{name}" for name in folders]
-        rows = self.spark.read.schema(self._file_schema).parquet(*paths)
+        rows = self._scan(folders)
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
         if len(folders) < 2:

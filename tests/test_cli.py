@@ -34,6 +34,12 @@ def test_each_job_writes_its_table(run, warehouse, job):
     assert list(Path(warehouse.path(TABLE_OF_JOB.get(job, job))).rglob("*.parquet"))
 
 
+def test_a_job_takes_parameters(run, warehouse):
+    run("report", DAY, "--set", 'algorithms=["new", "idle"]', "--set", "missing=null")
+    lines = warehouse.day_table("report").read().select("name", "pv")
+    assert_rows(lines, [("new", 2), ("idle", None), ("app", 2)])
+
+
 def test_later_jobs_read_what_the_daily_run_stored(spark, run, warehouse, capsys):
     in_catalog = ("--table", "actions=clean_actions")
     run(*in_catalog, "daily", DAY, DAY + 1)

@@ -16,7 +16,7 @@ from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import with_rank
 from feedwright.operators.timeline import as_of_join, in_time_slices
 from feedwright.session import settings
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 
 
 def groups_of(labelled):
@@ -137,3 +137,4 @@ def test_pruned_inner_products_find_the_true_best_items(frame, shard_items):
         unseen = [item for item in np.argsort(-scores) if not seen[user, item]][:3]
         expected += [(str(user), n, str(item), scores[item]) for n, item in enumerate(unseen, 1)]
     assert_rows(best, expected)
+    assert "NestedLoop" not in executed_plan(best)
