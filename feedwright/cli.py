@@ -63,7 +63,10 @@ Command = Callable[[Feeds, Warehouse, argparse.Namespace], object]
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, by default the process's arguments, asks for."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.table and options.command is _query:
+        parser.error("ready-made queries read the input folder and cannot use --table")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedwright").setLevel(logging.INFO)
 
@@ -115,7 +118,6 @@ def _feed(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> No
 def _stream(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep a table current as feed files land, resuming from its checkpoint."""
     job, feed = STREAMS[options.target]
-    feeds.check(feed)
     query = runtime.start(
         job,
         feed,

@@ -29,6 +29,10 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._root)
 
+    def is_file(self) -> bool:
+        """Whether the location holds one file instead of a folder."""
+        return self._files.isFile(self._root)
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder ``name`` exists."""
         return self._files.exists(self._child(name))

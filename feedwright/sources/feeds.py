@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedwright.days import Days, day_range, parse_days
+from feedwright.files import Folder
 from feedwright.sources.schemas import HOUR_COLUMNS, INPUT_SCHEMAS
 
 
@@ -20,25 +22,31 @@ class MissingColumnsError(ValueError):
 class Feeds:
     """The input tables of one installation.
 
-    A table is read from the catalog if ``tables`` maps its name to a catalog name, and otherwise
-    from ``<folder>/<name>.parquet``, which may be one file or a partitioned folder. With
+    A table is read from ``<folder>/<name>.parquet``, which may be one file or a partitioned folder,
+    unless ``tables`` maps its name to a catalog name or ``paths`` to another location. With
     ``strict``, every read first checks that the table has its declared columns.
     """
 
     spark: SparkSession
     folder: str
     tables: Mapping[str, str] = field(default_factory=dict)
+    paths: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
 
     def read(self, name: str) -> DataFrame:
         """The whole table ``name`` with its declared columns and types."""
-        schema = INPUT_SCHEMAS[name]
-        if self.strict:
-            self.check(name)
-        if name in self.tables:
-            columns = [F.col(column.name).cast(column.dataType) for column in schema]
-            return self.spark.read.table(self.tables[name]).select(*columns)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self._load(self.spark.read, name, self.path(name))
+
+    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """The table ``name`` as a stream of its files, oldest first."""
+        reader = self.spark.readStream
+        if max_files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        path = self.path(name)
+        if name not in self.tables and Folder(self.spark, path).is_file():
+            # Spark streams folders and patterns only, so this is a pattern for just the one file.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return self._load(reader, name, path)
 
     def log(self, days: Days | None = None, name: str = "action_log") -> DataFrame:
         """An event feed, whole or cut down to the hour partitions of ``days``."""
@@ -88,4 +96,13 @@ class Feeds:
 
     def path(self, name: str) -> str:
         """The Parquet location of the table ``name``."""
-        return f"{self.folder}/{name}.parquet"
+        return self.paths.get(name, f"{self.folder}/{name}.parquet")
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+        schema = INPUT_SCHEMAS[name]
+        if self.strict:
+            self.check(name)
+        if name in self.tables:
+            columns = [F.col(column.name).cast(column.dataType) for column in schema]
+            return reader.table(self.tables[name]).select(*columns)
+        return reader.schema(schema).parquet(path)

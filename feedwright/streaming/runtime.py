@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +29,16 @@ def start(
     feeds: Feeds,
     warehouse: Warehouse,
     *,
-    landing: str | None = None,
     interval: str | None = None,
     max_files_per_batch: int | None = None,
     **parameters: object,
 ) -> StreamingQuery:
     """Start ``job`` on the files of ``feed``, resuming from its checkpoint in the warehouse.
 
-    Files are taken from ``landing``, by default the feed's own folder, oldest first. With an
-    ``interval`` such as ``"1 minute"`` the query keeps running; without, it stops once it has
-    processed what is there. Further ``parameters`` go to the job.
+    With an ``interval`` such as ``"1 minute"`` the query keeps running; without, it stops once it
+    has processed what is there. Further ``parameters`` go to the job.
     """
-    reader = feeds.spark.readStream.schema(INPUT_SCHEMAS[feed])
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    writer = job(reader.parquet(landing or feeds.path(feed)), feeds, warehouse, **parameters)
+    writer = job(feeds.stream(feed, max_files_per_batch), feeds, warehouse, **parameters)
     writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{job.__name__}"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # No job waits for the watermark to emit rows, so batches without data would be wasted.
@@ -67,14 +63,14 @@ def replay(
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     rows, cores = feeds.read(feed).count(), spark.sparkContext.defaultParallelism
     landing = _write_deliveries(feeds, feed, deliveries, file_rows=rows // (deliveries * cores))
-    landed = f"{landing.location}/landed-*"
+    landed = replace(feeds, paths={feed: f"{landing.location}/landed-*"})
     # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
     partitions = min(shuffle_partitions(spark), max(cores, rows // _ROWS_PER_STATE_PARTITION))
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for number in range(deliveries):
             if landing.has(f"pending={number}"):
                 landing.rename(f"pending={number}", f"landed-{number}")
-            start(job, feed, feeds, warehouse, landing=landed, **parameters).awaitTermination()
+            start(job, feed, landed, warehouse, **parameters).awaitTermination()
     return warehouse
 
 

@@ -69,6 +69,12 @@ def test_a_stream_stops_when_it_has_caught_up(run, warehouse):
     assert warehouse.appended("live_actions").count() == 3
 
 
+def test_a_stream_follows_a_catalog_table(spark, run, warehouse, feeds_of):
+    feeds_of(action_log=[event()]).log().write.partitionBy("stat_date").saveAsTable("live_log")
+    run("--table", "action_log=live_log", "stream", "live_actions")
+    assert_rows(warehouse.appended("live_actions").select("imei", "stat_date"), [("d1", DAY)])
+
+
 def test_a_query_takes_parameters_and_is_stored_as_a_table(spark, run, warehouse):
     run("query", "items_latest", "--set", "job_date=20240430", "--save-as", "in_april")
     stored = spark.read.parquet(warehouse.path("in_april")).select("content_id", "outcome")
@@ -80,6 +86,7 @@ def test_a_query_takes_parameters_and_is_stored_as_a_table(spark, run, warehouse
     [
         (["report", "20240631"], "not a yyyyMMdd date"),
         (["--table", "nothing=db.table", "report", DAY], "input or day table"),
+        (["--table", "action_log=db.table", "query", "user_events"], "cannot use --table"),
         (["query", "nothing"], "invalid choice"),
     ],
 )

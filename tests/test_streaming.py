@@ -34,6 +34,12 @@ def test_a_restart_appends_only_new_hours(deliver, warehouse):
     assert_rows(stored, [("1", 20240601), ("1", 20240601), ("2", 20240605)])
 
 
+def test_a_feed_of_one_file_can_be_streamed(feeds_of, warehouse):
+    feeds = feeds_of(action_log=[event()])
+    start(events.append_clean_actions, "action_log", feeds, warehouse).awaitTermination()
+    assert warehouse.appended("live_actions").count() == 1
+
+
 def test_a_fast_clock_neither_loses_late_events_nor_lets_resends_pass(deliver, warehouse):
     tomorrow = hour_of(NOON + DAY_MS)
     deliver(events.append_distinct_events, [event(), event(time=NOON + 2 * DAY_MS, hour=tomorrow)])
