@@ -60,6 +60,6 @@ def banned_tag_impact(
 def withdrawn_items_still_listed(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Contents that are still recommended although their newest edit took them offline."""
+    """Listed contents whose most recent edit is in review or taken down, for moderators."""
     feeds = Feeds(spark, data_dir)
     return withdrawn_listings(listed_items(feeds, job_date), feeds.read("item_info"))

@@ -123,17 +123,26 @@ def log_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic that comparing app versions as text wrongly drops or admits."""
+    """Rows and devices per app version, and whether it passes the gate as text and as numbers.
+
+    Where the two disagree, as for ``1.0.10``, the jobs lose or admit traffic by accident.
+    """
     return version_traffic(Feeds(spark, data_dir).log())
 
 
 def log_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the log's maps per event kind, to catch new, vanished or badly filled ones."""
+    """One row per event kind and key of the log's maps, with counts of how it is filled.
+
+    Maps have no schema, so this is where an app release that renames an attribute shows.
+    """
     return map_key_profile(Feeds(spark, data_dir).log())
 
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events arrive and how many carry broken clocks, to decide how far back to rerun."""
+    """Each arrival day's events by how far their own time lies from their hour of arrival.
+
+    The late classes tell how many days a rerun should cover and how long streams must wait.
+    """
     return arrival_timing(Feeds(spark, data_dir).log())
 
 

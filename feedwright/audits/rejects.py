@@ -99,7 +99,10 @@ def item_outcomes(feeds: Feeds, job_date: Day, now: str | None = None) -> DataFr
 
 
 def action_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's log rows counted by the validation that they failed."""
+    """Each day's log rows counted as ``kept`` or under the first check that they fail.
+
+    The failing rows are stored whole, so that a drop in clean actions can be traced.
+    """
     feeds = Feeds(spark, data_dir)
     return audit_actions(feeds, Warehouse.scratch(spark), feeds.logged_days())
 
@@ -107,7 +110,10 @@ def action_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_reject_audit(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """The item feed's rows counted by the rule that removed them."""
+    """The rows of the item feed counted as ``kept`` or under the first rule that drops them.
+
+    The dropped rows are stored, which answers why a given content is not recommended.
+    """
     return audit_items(Feeds(spark, data_dir), Warehouse.scratch(spark), job_date)
 
 

@@ -59,7 +59,10 @@ def funnel(log: DataFrame) -> DataFrame:
 
 
 def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Device-content pairs from exposure through click and approval to sharing, per recommender."""
+    """Per recommender, the device-content pairs that were shown, clicked, approved and shared.
+
+    A stage counts only after the one before it, which separates real interest from clickbait.
+    """
     return funnel(Feeds(spark, data_dir).log())
 
 

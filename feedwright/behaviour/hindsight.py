@@ -63,13 +63,19 @@ def exposures_during_bans(log: DataFrame, catalog: DataFrame, periods: DataFrame
 
 
 def clicks_with_item_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every click with the edit of the content that was in force at that moment."""
+    """One row per click with the status, channel and author that its content had at the time.
+
+    Joining today's catalog instead would leak later edits into training data.
+    """
     feeds = Feeds(spark, data_dir)
     return clicks_as_of_edits(feeds.log(), feeds.read("item_info"))
 
 
 def banned_author_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often contents were shown while their author was banned."""
+    """One row per ban period in which the author's contents were shown nonetheless.
+
+    ``last_exposure_time`` tells how long the ban took to reach the serving side.
+    """
     feeds = Feeds(spark, data_dir)
     catalog = known_items(feeds.read("item_info"))
     return exposures_during_bans(feeds.log(), catalog, ban_periods(feeds.read("author_status")))

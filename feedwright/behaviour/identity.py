@@ -38,7 +38,10 @@ def identity_groups(log: DataFrame) -> DataFrame:
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install ids and hardware ids grouped into persons."""
+    """One row per install or hardware id with the person, a ``group_id``, that it belongs to.
+
+    Counting groups instead of ids keeps a reinstall or a new phone from passing as a new user.
+    """
     return identity_groups(Feeds(spark, data_dir).log())
 
 

@@ -59,10 +59,13 @@ def transition_rank(clicks: DataFrame) -> DataFrame:
 
 
 def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which content devices open next after each content, for watch-next lists."""
+    """One row per two contents clicked directly after each other within 30 minutes.
+
+    A content's rows with the highest ``probability`` make its watch-next list.
+    """
     return transition_counts(distinct_clicks(Feeds(spark, data_dir).log()))
 
 
 def item_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contents scored by how much click paths lead to them."""
+    """The PageRank of every clicked content: high where browsing tends to end up."""
     return transition_rank(distinct_clicks(Feeds(spark, data_dir).log()))

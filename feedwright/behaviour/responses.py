@@ -110,10 +110,16 @@ def click_rate_by_repetition(log: DataFrame, last_nth: int = 10) -> DataFrame:
 
 
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click credited to the exposure, and so to the recommender, that led to it."""
+    """One row per click with the device's last exposure of that content in the 30 minutes before.
+
+    The exposure, not the click's own label, says which recommender earned it.
+    """
     return attribute_clicks(Feeds(spark, data_dir).log())
 
 
 def exposure_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How click-through changes as a device sees the same content again, to set frequency caps."""
+    """The click rate of first, second and later showings of a content to the same device.
+
+    Where it collapses, showing the content once more wastes a slot.
+    """
     return click_rate_by_repetition(Feeds(spark, data_dir).log())

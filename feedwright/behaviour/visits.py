@@ -70,10 +70,13 @@ def click_bursts(log: DataFrame, span_ms: int = MINUTE_MS, min_clicks: int = 10)
 
 
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's events cut into visits and measured."""
+    """One row per visit of a device, with its span and counts; 30 idle minutes end a visit."""
     return visits(Feeds(spark, data_dir).log())
 
 
 def burst_click_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices that click at machine speed and so distort rates and ratings."""
+    """Devices with ten or more clicks within one minute, and their share of all clicks.
+
+    They are likely scripts, and candidates for exclusion from reports and training.
+    """
     return click_bursts(Feeds(spark, data_dir).log())

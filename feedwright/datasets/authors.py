@@ -78,7 +78,10 @@ def ban_periods(author_status: DataFrame) -> DataFrame:
 
 
 def banned_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Authors banned by their newest verdict or by the hand-kept list."""
+    """The ids of all authors whose contents must not be shown; unreadable verdicts are logged.
+
+    An author is barred by a newest verdict other than 1, or by the hand-kept list.
+    """
     feeds = Feeds(spark, data_dir)
     author_status = feeds.read("author_status")
     logger.info("skipped %d malformed verdicts", count_malformed_verdicts(author_status))
@@ -86,12 +89,15 @@ def banned_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's newest readable verdict."""
+    """Every author's newest readable verdict, to see why someone is or is not banned."""
     return latest_verdicts(verdicts(Feeds(spark, data_dir).read("author_status")))
 
 
 def author_ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's history of ban periods."""
+    """One row per stretch of time during which an author was banned without a break.
+
+    Events can then be judged by the author's standing at their own time instead of today's.
+    """
     return ban_periods(Feeds(spark, data_dir).read("author_status"))
 
 

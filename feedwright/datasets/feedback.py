@@ -106,7 +106,7 @@ def user_events(
     job_dates: Days | None = None,
     event_scores: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Validated feedback events of Android and iOS phones.
+    """One row per valid feedback event and hardware id; unreadable times are counted and logged.
 
     By default these are all days' events of the kinds that the table ``event_scores`` names.
     """
@@ -122,5 +122,8 @@ def user_events(
 
 
 def user_item_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All positive feedback summed into one rating per user and content."""
+    """One row per user and content with the summed scores of their positive feedback.
+
+    The recommenders learn from this, so resends count once and placeholder ids are left out.
+    """
     return rating_matrix(positive_feedback(Feeds(spark, data_dir)))

@@ -181,14 +181,17 @@ def tag_history(item_info: DataFrame) -> DataFrame:
 
 
 def item_tags_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed tag texts as one record per content and tag."""
+    """One row per content and well-formed tag entry in any of its edits.
+
+    ``first_seen`` and ``last_seen`` are days of arrival and show when a content was retagged.
+    """
     return tag_history(Feeds(spark, data_dir).read("item_info"))
 
 
 def items_latest(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Each recent content's winning version, and whether it is listed or what bars it."""
+    """Each recent content's winning version, with ``kept`` or the rule that bars it."""
     feeds = Feeds(spark, data_dir)
     latest = known_items(feeds.read("item_info").where(is_recent(job_date)))
     judged = with_listing_outcome(latest, feeds, job_date)

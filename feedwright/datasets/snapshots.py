@@ -59,7 +59,10 @@ def snapshot_changes(snapshots: DataFrame, old_date: Day, new_date: Day) -> Data
 def catalog_changes(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE, days_back: int = 7
 ) -> DataFrame:
-    """What entered, left or changed in the recommendable set, for updating a serving index."""
+    """The difference between the item snapshots of two dates, by default a week apart.
+
+    A serving index can apply these rows instead of loading the whole pool again.
+    """
     old_date = shift_day(job_date, days=-days_back)
     snapshots = item_snapshots(Feeds(spark, data_dir), [old_date, job_date])
     return snapshot_changes(snapshots, old_date, job_date)

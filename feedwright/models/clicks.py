@@ -90,7 +90,11 @@ def click_model(
     holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn click probabilities before a date, and score the exposures from that date on."""
+    """Train the click model on the time before a date, and score every exposure after it.
+
+    The model is saved to ``model_dir``, by default in the shared folder, and applied from there.
+    Its held-out ROC area and log loss are logged.
+    """
     feeds, holdout_ms = Feeds(spark, data_dir), day_start_ms(holdout_date)
     examples = stage(click_examples(feeds.log(), known_items(feeds.read("item_info"))), "exposures")
     location = model_dir or fresh_location(spark, "click-model")

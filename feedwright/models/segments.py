@@ -63,7 +63,10 @@ def taste_segments(
 
 
 def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Users clustered into eight taste segments."""
+    """Every user's place in one of eight k-means segments of channel shares, for targeting.
+
+    The segments' means are saved to ``model_dir``, by default in the shared folder.
+    """
     feeds, location = Feeds(spark, data_dir), model_dir or fresh_location(spark, "segment-means")
     catalog = known_items(feeds.read("item_info"))
     return taste_segments(positive_feedback(feeds), catalog, location)

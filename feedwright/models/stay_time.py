@@ -55,7 +55,11 @@ def stay_time_model(
     holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn stay times before a date, and predict the stays from that date on."""
+    """Train on the stays before a date, and predict the log duration of every later one.
+
+    The model is saved to ``model_dir``, by default in the shared folder, and applied from there.
+    Its held-out error is logged.
+    """
     feeds, holdout_ms = Feeds(spark, data_dir), day_start_ms(holdout_date)
     examples = stage(stay_examples(feeds.log(), known_items(feeds.read("item_info"))), "stays")
     location = model_dir or fresh_location(spark, "stay-model")

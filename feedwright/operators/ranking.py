@@ -7,8 +7,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from feedwright.datatypes import BIGINT
 from feedwright.operators.joins import with_group_totals
 from feedwright.operators.literals import constant_array
 from feedwright.workspace import stage
@@ -61,6 +61,6 @@ def _with_position(rows: DataFrame, order: Order) -> DataFrame:
     )
     sizes = dict(ranges.groupBy("range_number").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = F.get(constant_array(starts, LongType()), "range_number")
+    start = F.get(constant_array(starts, BIGINT), "range_number")
     numbered = ranges.withColumn("position", start + F.col("place_in_range"))
     return numbered.drop("range_number", "place_in_range")

@@ -45,14 +45,21 @@ def write_detail_actions(feeds: Feeds, warehouse: Warehouse, job_dates: Days) ->
 
 
 def basement_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the action job for every logged day and return the written table."""
+    """Run the action job over all logged days and return what it wrote.
+
+    It gives later jobs five plain columns instead of the log's maps, and leaves out old app
+    versions and events without a device or a real content. Repeated rows stay.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     write_actions(feeds, warehouse, feeds.logged_days())
     return warehouse.day_table("actions").read()
 
 
 def detail_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the action job on every day of the flat feed and return the written table."""
+    """Run the action job over all days of the flat feed and return what it wrote.
+
+    The layout is that of the log's actions, so consumers can take either source.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     write_detail_actions(feeds, warehouse, feeds.logged_days(name="action_detail"))
     return warehouse.day_table("detail_actions").read()

@@ -108,7 +108,10 @@ def partition_summary(warehouse: Warehouse) -> DataFrame:
 def daily_run_with_restart(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Run all daily jobs over the log in two sittings and summarise the written partitions."""
+    """Run the four daily jobs in two sittings; return the rows and keys of each partition.
+
+    The first sitting ends after one step and the second does the rest, as after an outage.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     days = feeds.logged_days() or [job_date]
     run_days(feeds, warehouse, days[0], days[-1], item_date=job_date, days_per_step=7, max_steps=1)

@@ -92,7 +92,10 @@ def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int)
 def ranked_feed(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Run the feed job for one date and return the published lists."""
+    """Run the feed job for one date and return what each user would be shown, in order.
+
+    ``sources`` names the recommenders that proposed a content.
+    """
     warehouse = Warehouse.scratch(spark)
     write_feed(Feeds(spark, data_dir), warehouse, job_date)
     return warehouse.day_table("feed").read()

@@ -55,7 +55,11 @@ def backfill_items(feeds: Feeds, warehouse: Warehouse, job_dates: Days) -> int:
 def basement_items_job(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Run the item job for one date and return the written table."""
+    """Run the item job for one date and return what it wrote, one row per content.
+
+    This is the pool from which all recommenders draw: contents edited in the last three months
+    whose latest online version is released and has neither a banned author nor a banned tag.
+    """
     warehouse = Warehouse.scratch(spark)
     write_items(Feeds(spark, data_dir), warehouse, job_date)
     return warehouse.day_table("items").read()
@@ -64,7 +68,10 @@ def basement_items_job(
 def basement_items_backfill(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE, days_back: int = 20
 ) -> DataFrame:
-    """Rebuild the daily item snapshots up to a date and return the written table."""
+    """Write the item table for the days up to a date, each without hindsight, and return it.
+
+    Offline experiments need the pool as it was, before later edits and verdicts arrived.
+    """
     warehouse = Warehouse.scratch(spark)
     days = day_range(shift_day(job_date, days=-days_back), job_date)
     backfill_items(Feeds(spark, data_dir), warehouse, days)

@@ -58,7 +58,11 @@ def merge_ratings(warehouse: Warehouse, job_dates: Days) -> list[int]:
 def item_catalog_merge(
     spark: SparkSession, data_dir: str, first_merge: Day = DEFAULT_FIRST_MERGE
 ) -> DataFrame:
-    """Build the catalog of latest online versions by an initial load and daily merges."""
+    """Build the stored catalog from history, daily merges and one retried day, and return it.
+
+    Unlike the item table it forgets and bars nothing, so reports can describe any content that was
+    ever online.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     for days in _deliveries(feeds.item_days(), first_merge):
         merge_catalog(feeds, warehouse, days)
@@ -68,7 +72,10 @@ def item_catalog_merge(
 def rating_incremental_merge(
     spark: SparkSession, data_dir: str, first_merge: Day = DEFAULT_FIRST_MERGE
 ) -> DataFrame:
-    """Build each user's strongest feedback per content by an initial load and daily merges."""
+    """Build the strongest feedback per user and content from history, merges and a retry.
+
+    Beside the best-scored event, a row counts all of the pair's events and active days.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     logged = feeds.logged_days()
     warehouse.day_table("ratings").replace_days(event_ratings(feeds, logged), logged)

@@ -36,7 +36,10 @@ def write_ratings(feeds: Feeds, warehouse: Warehouse, job_dates: Days) -> int:
 
 
 def user_item_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the rating job for every logged day and return the written table that has times."""
+    """Run the rating job over all logged days and return the table that keeps event times.
+
+    Every valid feedback event becomes one rating, worth the score of its kind.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     write_ratings(feeds, warehouse, feeds.logged_days())
     return warehouse.day_table("ratings").read()

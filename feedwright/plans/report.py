@@ -41,7 +41,11 @@ def stored_click_through_rates(
 
 
 def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the report job for every logged day and return the written table."""
+    """Run the report job over all logged days and return its six lines for each.
+
+    These are the figures by which the recommenders are followed from day to day: how much each
+    showed, how much of that was clicked, by how many devices, and how long they stayed.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     write_report(feeds, warehouse, feeds.logged_days())
     return warehouse.day_table("report").read()
@@ -50,7 +54,10 @@ def daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def actions_ctr_report(
     spark: SparkSession, data_dir: str, algorithms: Sequence[str] = rules.ALGORITHMS
 ) -> DataFrame:
-    """Store every day's clean actions, then report click-through rates from the stored table."""
+    """Store all days' clean actions, then rate the given recommenders from that table alone.
+
+    It answers for any list of recommenders without another pass over the raw log.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     days = feeds.logged_days()
     actions = clean_actions(feeds.log(days), feeds.read("event_config"))

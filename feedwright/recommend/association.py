@@ -54,7 +54,10 @@ def association_rules(
 
 
 def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules between rated contents that five users and half of their antecedent's users follow."""
+    """Rules from one or two rated contents to another, for explainable suggestions.
+
+    A rule needs five users, who are at least half of those with its antecedent.
+    """
     return association_rules(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
 
 

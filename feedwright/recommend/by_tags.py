@@ -101,7 +101,7 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
 def user_tag_profile(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Each user described by the ten tags that their feedback favours."""
+    """Up to ten tags per user, ranked by the summed ratings of the contents that carry them."""
     feeds = Feeds(spark, data_dir)
     ratings = rating_matrix(positive_feedback(feeds))
     return tag_profiles(ratings, tag_sets(listed_items(feeds, job_date)))
@@ -110,7 +110,10 @@ def user_tag_profile(
 def tag_based_recommendations(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Twenty unseen contents for each user from the hot lists of their favourite tags."""
+    """Up to twenty unrated contents per user that are hot under the tags of their profile.
+
+    It needs no shared audience, so it also serves users with rare tastes.
+    """
     feeds = Feeds(spark, data_dir)
     feedback = stage(positive_feedback(feeds), "feedback")
     hot = with_hot_value(tag_sets(listed_items(feeds, job_date)), feedback, day_end_ms(job_date))
@@ -120,7 +123,10 @@ def tag_based_recommendations(
 def approx_related_by_tags(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Ten related contents for every recommendable one, so new contents need no clicks for them."""
+    """Up to ten listed contents with the most similar tags for each listed content.
+
+    Tags are known at release, so these lists exist before a content has any audience.
+    """
     return related_by_tags(tag_sets(listed_items(Feeds(spark, data_dir), job_date)))
 
 

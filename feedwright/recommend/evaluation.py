@@ -81,5 +81,8 @@ def list_metrics(
 def recommendation_holdout_eval(
     spark: SparkSession, data_dir: str, holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE
 ) -> DataFrame:
-    """The popular and the item-based recommender judged against later feedback."""
+    """Hit rate, precision, recall and NDCG of two recommenders trained before a date.
+
+    Item neighbours are only worth their cost if they foresee more than the plain chart does.
+    """
     return holdout_metrics(positive_feedback(Feeds(spark, data_dir)), day_start_ms(holdout_date))

@@ -80,14 +80,20 @@ def audience_communities(neighbours: DataFrame) -> DataFrame:
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each content's twenty nearest contents by shared audience."""
+    """Up to twenty neighbours per content by the cosine of their sets of users.
+
+    A pair needs two common users, since one may be coincidence.
+    """
     return nearest_items(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
 
 
 def item_based_recommendations(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Twenty unseen, permitted contents for each user that resemble those they rated."""
+    """Up to twenty listed, unrated contents per user from the neighbours of what they rated.
+
+    ``sources`` counts the user's ratings that speak for a content.
+    """
     feeds = Feeds(spark, data_dir)
     ratings = staged_ratings(positive_feedback(feeds))
     permitted = listed_items(feeds, job_date)
@@ -95,7 +101,11 @@ def item_based_recommendations(
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contents grouped by shared audience, with their channel for comparison."""
+    """Every content that has neighbours, with the community it falls into in their graph.
+
+    Communities cut across channels and can diversify a feed. The channel is added only afterwards,
+    for comparison.
+    """
     catalog = known_items(Feeds(spark, data_dir).read("item_info"))
     channels = catalog.selectExpr("content_id AS item_id", "channel")
     return (

@@ -67,7 +67,10 @@ def smoothed_click_ranking(
 def item_hot_value(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Every recommendable content's fading popularity score and its rank within its channel."""
+    """Every listed content's feedback, halved in weight every three days, and its channel rank.
+
+    It is the list to show when nothing is known about a user.
+    """
     feeds = Feeds(spark, data_dir)
     items = listed_items(feeds, job_date).select("content_id", "channel")
     hot = stage(with_hot_value(items, positive_feedback(feeds), day_end_ms(job_date)), "hot-values")
@@ -80,6 +83,6 @@ def item_hot_value(
 def channel_ctr_ranking(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Each channel's fifty best contents by a rate that does not overrate rarely shown ones."""
+    """The top fifty listed contents of each channel by smoothed click rate."""
     feeds = Feeds(spark, data_dir)
     return smoothed_click_ranking(feeds.log(), listed_items(feeds, job_date))

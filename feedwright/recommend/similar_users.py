@@ -36,7 +36,10 @@ def similar_user_pairs(
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users with similar ratings, as neighbours for user-based recommendations."""
+    """Pairs of users with five or more ratings who share at least 30% of their contents.
+
+    What only one of the two has rated is a candidate for the other.
+    """
     return similar_user_pairs(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
 
 

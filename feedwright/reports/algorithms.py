@@ -100,14 +100,20 @@ def algo_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def algo_ctr_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recommender's click-through rate against the baseline, with its uncertainty."""
+    """One row per recommender with its click rate, and its lift and z-score against the first.
+
+    The z-score tells whether a lift is more than the noise of a few busy devices.
+    """
     return click_rate_lift(Feeds(spark, data_dir).log())
 
 
 def algo_catalog_coverage(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """How much of the recommendable catalog each recommender exposes, and how unevenly."""
+    """Per recommender, the part of the listed contents it showed and the Gini of its exposures.
+
+    A good click rate is easily bought by showing the same few hits; this reveals it.
+    """
     feeds = Feeds(spark, data_dir)
     return catalog_coverage(feeds.log(), listed_items(feeds, job_date))
 

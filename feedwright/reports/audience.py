@@ -100,11 +100,14 @@ def cohort_retention(log: DataFrame) -> DataFrame:
 
 
 def lookback_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active devices, exposures and clicks over the day, week and month ending on each day."""
+    """Daily, weekly and monthly active and clicking devices as of every logged day.
+
+    Each period runs from ``algo_date`` to ``job_date``, and its device counts are exact.
+    """
     feeds = Feeds(spark, data_dir)
     return trailing_activity(feeds.log(), feeds.logged_days())
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's new devices that returns on later days."""
+    """Devices grouped by their first day, and how many are active ``day_number`` days later."""
     return cohort_retention(Feeds(spark, data_dir).log())

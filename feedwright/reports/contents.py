@@ -111,18 +111,27 @@ def slot_adjusted_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposures, clicks, devices and click-through rates of every content, per day."""
+    """One row per day and content that was shown or clicked, with rates by event and device.
+
+    Clicks need no matching exposure here, so a rate can exceed 1.
+    """
     return daily_content_rates(Feeds(spark, data_dir).log())
 
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engagement by content type, channel and recommender, with all subtotals."""
+    """A cube of engagement over content type, channel and recommender, for dashboards.
+
+    Devices cannot be summed across rows, so every subtotal is computed here.
+    """
     feeds = Feeds(spark, data_dir)
     return engagement_cube(feeds.log(), known_items(feeds.read("item_info")))
 
 
 def item_age_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How exposure and click-through change with a content's age, per recommender."""
+    """Each recommender's exposures and clicks by the days since a content's release.
+
+    It shows who gives new contents a chance, and how fast interest in them fades.
+    """
     feeds = Feeds(spark, data_dir)
     return engagement_by_age(feeds.log(), known_items(feeds.read("item_info")))
 

@@ -89,7 +89,10 @@ def click_through_rates(
 
 
 def period_report(spark: SparkSession, data_dir: str, job_dates: Days | None = None) -> DataFrame:
-    """The engagement report over a whole period, by default the whole log."""
+    """The report's six lines over a period, by default the whole log.
+
+    Daily device counts cannot be added up, since a device may be active on several days.
+    """
     return period_engagement_report(Feeds(spark, data_dir).log(job_dates))
 
 

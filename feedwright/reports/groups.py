@@ -39,7 +39,10 @@ def engagement_by_tag(log: DataFrame, items: DataFrame) -> DataFrame:
 def author_engagement(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Reach, clicks and best content of every author with recommendable contents."""
+    """One row per author of listed contents: how often these were shown and clicked.
+
+    Authors whom no recommender ever shows appear with zeros.
+    """
     feeds = Feeds(spark, data_dir)
     return engagement_by_author(feeds.log(), listed_items(feeds, job_date))
 
@@ -47,7 +50,7 @@ def author_engagement(
 def tag_engagement(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """Which tags draw more or fewer clicks than the recommendable contents do on average."""
+    """One row per tag of the listed contents; a ``lift`` above 1 means it attracts clicks."""
     feeds = Feeds(spark, data_dir)
     return engagement_by_tag(feeds.log(), listed_items(feeds, job_date))
 

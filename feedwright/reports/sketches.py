@@ -112,25 +112,34 @@ def heavy_contents(log: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def approx_report_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cheap estimates of the report's device counts, per day and over the whole log."""
+    """The report's two device counts from sketches, for each day and for all days together.
+
+    The error is about one percent, and no device id is shuffled.
+    """
     feeds = Feeds(spark, data_dir)
     return estimated_report_devices(feeds.log(), feeds.logged_days())
 
 
 def approx_item_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every day's audience sketches, then estimate each content's weekly reach from them."""
+    """Store a device sketch per content and day, then unite them into calendar weeks.
+
+    Sketches can be united over any period, so reach never needs the raw log twice.
+    """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     write_audiences(feeds, warehouse, feeds.logged_days())
     return weekly_reach(warehouse.day_table("audiences").read())
 
 
 def approx_stay_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and long stay times per page and recommender, which sums hide behind outliers."""
+    """The median, 90th and 99th percentile of stay time for each page and recommender.
+
+    A few absurd durations can dominate the report's sum, but hardly move these.
+    """
     return stay_time_quantiles(Feeds(spark, data_dir).log())
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contents that take an outsized share of a day's exposures."""
+    """Contents with about 0.2% or more of a day's exposures, such as pinned or overplayed ones."""
     return heavy_contents(Feeds(spark, data_dir).log())
 
 

@@ -52,18 +52,24 @@ def daily_volume(log: DataFrame, expected_days: Days) -> DataFrame:
 
 
 def algo_frequency_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's clean actions split over the recommenders."""
+    """Each recommender's number and share of a day's clean actions, to watch the traffic split."""
     return algorithm_shares(content_actions(Feeds(spark, data_dir).log()))
 
 
 def action_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's clean actions by event kind, within the reported recommenders."""
+    """How many clean actions of each kind the reported recommenders had on each day.
+
+    Names are not cleaned, so a misspelt or missing event name shows as a row of its own.
+    """
     actions = content_actions(Feeds(spark, data_dir).log())
     return action_counts(actions.withColumnRenamed("event", "actions"))
 
 
 def day_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily volume of clean actions against the raw log, empty days included."""
+    """Raw log rows beside clean actions for every calendar day that the log spans.
+
+    Zeros point to a lost day, and a falling ratio to a change in what the app sends.
+    """
     feeds = Feeds(spark, data_dir)
     return daily_volume(feeds.log(), feeds.calendar_days())
 

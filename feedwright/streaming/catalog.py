@@ -57,7 +57,7 @@ def track_listed_items(
 
 
 def stream_author_bans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every author's standing after streaming all verdicts out of order, with restarts."""
+    """Stream the verdicts out of order, with restarts, and return one row per author."""
     warehouse = replay(track_author_standing, "author_status", spark, data_dir)
     return warehouse.keyed_table("author_standing").read()
 
@@ -65,6 +65,9 @@ def stream_author_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_basement_items(
     spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
 ) -> DataFrame:
-    """The recommendable contents after streaming all edits out of order, with restarts."""
+    """Stream the item feed out of order, with restarts, and return the contents left listed.
+
+    It ends at the batch job's pool, but an edit takes effect with the batch that brings it.
+    """
     warehouse = replay(track_listed_items, "item_info", spark, data_dir, job_date=job_date)
     return warehouse.keyed_table("live_items").read()

@@ -119,25 +119,31 @@ def track_recent_items(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> Da
 
 
 def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engagement per hour of event time and recommender after streaming the whole log."""
+    """Stream the log, with restarts, and return one row per recommender and hour of event time."""
     warehouse = replay(track_hourly_report, "action_log", spark, data_dir)
     return warehouse.keyed_table("hourly_report").read()
 
 
 def stream_exposure_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exposure with its click, or without one, after streaming the whole log."""
+    """Stream the log, with restarts, and return every exposure with its first click, if any.
+
+    These are the labels from which a click model can be refreshed during the day.
+    """
     warehouse = replay(track_exposure_outcomes, "action_log", spark, data_dir)
     return warehouse.keyed_table("exposure_outcomes").read()
 
 
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten trending contents of every six-hour window after streaming the whole log."""
+    """Stream the log, with restarts, and return the top ten of every six-hour window.
+
+    Devices are counted instead of clicks, so that one script cannot start a trend.
+    """
     warehouse = replay(track_trending_items, "action_log", spark, data_dir)
     return warehouse.keyed_table("trending_items").read()
 
 
 def stream_recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's twenty most recently clicked contents after streaming the whole log."""
+    """Stream the log, with restarts, and return the last twenty contents each device clicked."""
     warehouse = replay(track_recent_items, "action_log", spark, data_dir)
     return warehouse.keyed_table("recent_items").read()
 

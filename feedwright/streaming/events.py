@@ -56,12 +56,18 @@ def append_distinct_events(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -
 
 
 def stream_basement_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean actions after streaming the whole log, with restarts on the way."""
+    """Stream the log through the action rules, with restarts, and return the appended table.
+
+    It holds the batch job's rows, but each is there as soon as its hour has landed.
+    """
     return replay(append_clean_actions, "action_log", spark, data_dir).appended("live_actions")
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each content event once after streaming the whole log, with restarts on the way."""
+    """Stream the log, with restarts, and return its content events without their resends.
+
+    Events have no id, so equal device, content, kind and millisecond mean the same event.
+    """
     return replay(append_distinct_events, "action_log", spark, data_dir).appended("distinct_events")
 
 
