@@ -1,4 +1,4 @@
-"""Recommenders against brute force, on ratings with a pinned item and machine-like users."""
+"""Recommenders against brute force, on ratings with a pinned item, machines and their copies."""
 
 import math
 import random
@@ -27,7 +27,8 @@ def baskets():
     people = {f"u{n}": set(dice.choices(ITEMS, weights, k=dice.randint(1, 12))) for n in range(70)}
     sizes = [40, 40, 30, 25, 20]
     machines = {f"m{n}": set(dice.sample(ITEMS, size)) for n, size in enumerate(sizes)}
-    return people | machines | {"loner": {"rare"}}
+    copies = {f"c{n}": set(ITEMS[: 5 + n % 2]) for n in range(7)}
+    return people | machines | copies | {"loner": {"rare"}}
 
 
 @pytest.fixture
