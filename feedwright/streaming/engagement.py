@@ -14,7 +14,7 @@ from feedwright.operators.timeline import in_time_slices
 from feedwright.reports.measures import click_rate
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
-from feedwright.streaming.events import timely_actions, with_expiry
+from feedwright.streaming.events import first_sightings, timely_actions, with_expiry
 from feedwright.streaming.runtime import replay
 
 TRENDING_HOURS = 6
@@ -32,11 +32,10 @@ def track_hourly_report(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> D
     actions = timely_actions(log, rules.EXPOSURES_AND_CLICKS).selectExpr(
         f"time - time % {HOUR_MS} AS hour_start", "algo_v", "device", "is_click"
     )
-    events = with_expiry(actions, "hour_start", HOUR_MS)
-    firsts = events.dropDuplicates().withColumn("is_first", F.lit(True))
+    events = with_expiry(actions, "hour_start", HOUR_MS).withColumn("is_first", F.lit(False))
+    firsts = first_sightings(actions, "hour_start", HOUR_MS).withColumn("is_first", F.lit(True))
     hours = (
-        events.withColumn("is_first", F.lit(False))
-        .union(firsts)
+        events.union(firsts)
         .groupBy("expiry", "hour_start", "algo_v")
         .agg(
             F.expr("count_if(NOT is_click AND NOT is_first) AS exposures"),
@@ -95,8 +94,7 @@ def track_trending_items(log: DataFrame, feeds: Feeds, warehouse: Warehouse) ->
         .selectExpr("device", "content_id", f"explode({starts}) AS window_start")
     )
     counts = (
-        with_expiry(clicks, "window_start", TRENDING_HOURS * HOUR_MS)
-        .dropDuplicates()
+        first_sightings(clicks, "window_start", TRENDING_HOURS * HOUR_MS)
         .groupBy("expiry", "window_start", "content_id")
         .agg(F.expr("count(*) AS devices"))
     )

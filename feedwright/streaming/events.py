@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -40,6 +43,24 @@ def with_expiry(actions: DataFrame, start: str, span_ms: int = 0) -> DataFrame:
     return timed.withWatermark("expiry", f"{delay_ms} milliseconds")
 
 
+def first_sightings(
+    actions: DataFrame, start: str, span_ms: int = 0, ignoring: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``with_expiry``, but a row passes only once; the columns ``ignoring`` are not compared.
+
+    Spark shuffles a stream before it drops duplicates, which would queue all copies of a hot row in
+    one task. So each task first drops the copies within its Arrow batches.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    thinned = with_expiry(actions.mapInArrow(drop_copies, actions.schema), start, span_ms)
+    return thinned.dropDuplicates([name for name in thinned.columns if name not in ignoring])
+
+
 def append_clean_actions(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """Append clean actions to the day-partitioned ``live_actions``, exactly once."""
     actions = clean_actions(log, feeds.read("event_config"))
@@ -49,10 +70,9 @@ def append_clean_actions(log: DataFrame, feeds: Feeds, warehouse: Warehouse) ->
 def append_distinct_events(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """Append each content event to ``distinct_events`` the first time that it arrives."""
     events = timely_actions(log).where("event IS NOT NULL")
-    key = ["device", "content_id", "event", "expiry"]
-    firsts = with_expiry(events, "time").select(*key, "time", "algo_v").dropDuplicates(key)
-    rows = firsts.selectExpr("device", "content_id", "event", "time AS event_time", "algo_v")
-    return _append_to(rows, warehouse.path("distinct_events"))
+    rows = events.selectExpr("device", "content_id", "event", "time AS event_time", "algo_v")
+    firsts = first_sightings(rows, "event_time", ignoring=["algo_v"])
+    return _append_to(firsts.drop("expiry"), warehouse.path("distinct_events"))
 
 
 def stream_basement_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,26 @@ def test_state_is_dropped_once_no_resend_can_come(deliver):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        events.append_distinct_events,
+        engagement.track_hourly_report,
+        engagement.track_trending_items,
+    ],
+)
+def test_a_flood_of_copies_does_not_reach_the_shuffle(deliver, job):
+    operators = deliver(job, [event()] * 20_000).lastProgress.stateOperators
+    (dedupe,) = (operator for operator in operators if operator.operatorName == "dedupe")
+    assert dedupe.numRowsTotal > 0 and dedupe.customMetrics["numDroppedDuplicateRows"] < 100
+
+
+def test_hours_leave_the_state_once_they_are_final(deliver):
+    for days in (0, 5, 6):
+        query = deliver(engagement.track_hourly_report, [event(time=NOON + days * DAY_MS)])
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [2, 2]
+
+
 def test_a_batch_that_fails_after_its_write_is_not_counted_twice(deliver, warehouse, monkeypatch):
     upsert, late = KeyedTable.upsert, hour_of(NOON + 20 * HOUR_MS)
 
