@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwright import rules
@@ -13,20 +13,33 @@ from feedwright.operators.timeline import in_time_slices
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
+# One task sorts at most this long a stretch of a device's clicks in full.
+MOMENT_MS = 1_000
+
 
 def click_steps(clicks: DataFrame, reach: int = 1, gap_ms: int = rules.VISIT_GAP_MS) -> DataFrame:
     """Each click with each of the device's next ``reach`` clicks that is on another content.
 
     Clicks more than ``gap_ms`` apart form no step. Simultaneous clicks are ordered by content.
+
+    Steps within a moment are found first. Only a moment's first and last ``reach`` clicks can be
+    part of any other step, so a time slice stays small however fast a device clicks.
     """
-    in_order = Window.partitionBy("device", "slice").orderBy("time", "content_id")
-    click = F.struct("time", "content_id")
-    following = F.array(*(F.lead(click, n).over(in_order) for n in range(1, reach + 1)))
-    return (
-        in_time_slices(clicks, look_ahead_ms=gap_ms)
-        .withColumn("following", following)
-        .where("NOT is_copy")
+    in_moment = Window.partitionBy("device", "moment").orderBy("time", "content_id")
+    within = clicks.withColumn("moment", F.expr(f"time div {MOMENT_MS}")).withColumns(
+        {"place": F.row_number().over(in_moment), "following": _next_clicks(in_moment, reach)}
+    )
+    fringes = within.where(f"place <= {reach:d} OR following[{reach - 1:d}] IS NULL")
+    in_slice = Window.partitionBy("device", "slice").orderBy("time", "content_id")
+    across = (
+        in_time_slices(fringes, look_ahead_ms=gap_ms)
+        .withColumn("following", _next_clicks(in_slice, reach))
         .withColumn("next", F.explode("following"))
+        .where(f"NOT is_copy AND next.time div {MOMENT_MS} > moment")
+    )
+    return (
+        within.withColumn("next", F.explode("following"))
+        .unionByName(across.drop("slice", "is_copy"))
         .where(f"next.content_id != content_id AND next.time - time <= {gap_ms:d}")
         .selectExpr("device", "content_id", "next.content_id AS next_content_id")
     )
@@ -69,3 +82,8 @@ def next_item_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every clicked content: high where browsing tends to end up."""
     return transition_rank(distinct_clicks(Feeds(spark, data_dir).log()))
+
+
+def _next_clicks(window: WindowSpec, reach: int) -> Column:
+    click = F.struct("time", "content_id")
+    return F.array(*(F.lead(click, n).over(window) for n in range(1, reach + 1)))
