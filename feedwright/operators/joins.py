@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from feedwright.session import broadcast_limit, shuffle_partitions
 
-MIN_SALTS = 2
-MAX_SALTS = 64
-# Between these bounds, the copies of a lookup add about this much to each shuffle partition.
-COPY_BYTES_PER_PARTITION = 2 * 2**20
+MAX_SALTS = 1024
+# Hot keys are looked for in this share of the facts, and must be seen there this often.
+_PROBED_SHARE = 0.02
+_LEAST_SIGHTINGS = 20
 
 
 def lookup_join(
@@ -26,10 +26,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending a hot key's facts to one task.
 
-    A lookup within the session's broadcast limit is broadcast. A larger one is copied under as many
-    salts as its size allows, among which the facts are dealt by a hash of ``spread_by``. Joining on
-    the salt also gives both sides a shuffle of their own, which adaptive execution needs before it
-    will split a partition that is still too large.
+    A lookup within the session's broadcast limit is broadcast. Otherwise the facts are first probed
+    for hot keys. Only those keys' lookup rows are copied, under salts among which their facts are
+    dealt by a hash of ``spread_by``; all other rows are shuffled once.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup cannot outgrow a
     written table that it derives from, pass that as ``sized_like`` and its size is checked instead.
@@ -39,9 +38,14 @@ def lookup_join(
     size = estimated_bytes(lookup if sized_like is None else sized_like)
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salts = salt_count(size, shuffle_partitions(facts.sparkSession))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    partitions = shuffle_partitions(facts.sparkSession)
+    hot = _hot_values(facts, key_hash, partitions)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    salts = F.when(key_hash.isin(hot), min(partitions, MAX_SALTS)).otherwise(1).cast("bigint")
     dealt = facts.withColumn("salt", hash_bucket(spread_by, salts))
-    copied = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}))"))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
@@ -64,12 +68,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def salt_count(lookup_bytes: int, partitions: int) -> int:
-    """How often to copy a lookup: a small one widely, one that rivals the facts hardly at all."""
-    affordable = partitions * COPY_BYTES_PER_PARTITION // max(lookup_bytes, 1)
-    return max(MIN_SALTS, min(affordable, partitions, MAX_SALTS))
-
-
 def hash_bucket(columns: Sequence[Column | str], buckets: Column | int) -> Column:
     """A bucket from 0 to ``buckets - 1`` that is the same when a lost task is run again."""
     return F.pmod(F.xxhash64(*columns), buckets)
+
+
+def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
+    """The values that would each fill more than a partition's share, so fewer than ``partitions``."""
+    probed = rows.sample(_PROBED_SHARE, seed=0).select(value.alias("value"))
+    counts = dict(probed.rollup("value").count().orderBy(F.desc("count")).take(partitions + 1))
+    least = max(counts.pop(None, 0) / partitions, _LEAST_SIGHTINGS)
+    return [value for value, count in counts.items() if count > least]

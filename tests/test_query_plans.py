@@ -10,7 +10,7 @@ from feedwright.datasets.events import timed_events
 from feedwright.datasets.feedback import scored_events
 from feedwright.datasets.items import listed_items
 from feedwright.operators.baskets import basket_pairs
-from feedwright.operators.joins import lookup_join, salt_count
+from feedwright.operators.joins import lookup_join
 from feedwright.operators.timeline import as_of_join
 from feedwright.reports.daily import engagement_report
 from feedwright.session import settings
@@ -81,9 +81,12 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, hot_facts):
             assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
-def test_larger_lookups_are_copied_less_often():
-    gigabyte = 2**30
-    assert [salt_count(size * gigabyte // 8, 16_384) for size in (1, 16, 8000)] == [64, 16, 2]
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_lookup_is_copied_only_for_hot_keys(spark, hot_facts):
+    lookup = spark.range(20_000).toDF("key")
+    for facts, copied in ((hot_facts, True), (hot_facts.withColumn("key", F.col("id")), False)):
+        joined = lookup_join(facts, lookup, ["key"], spread_by=["id"])
+        assert ("Generate" in executed_plan(joined)) == copied
 
 
 @pytest.mark.usefixtures("without_broadcasts", "unmerged_tasks")
@@ -99,8 +102,8 @@ class TestHotKeys:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
         }
         with settings(spark, scaled_down):
-            counts, huge = hot_facts.groupBy("key").count(), spark.range(10**12)
-            joined = lookup_join(hot_facts, counts, ["key"], spread_by=["id"], sized_like=huge)
+            counts, two_values = hot_facts.groupBy("key").count(), F.col("id") % 2
+            joined = lookup_join(hot_facts, counts, ["key"], spread_by=[two_values])
             assert "skew=true" in executed_plan(joined)
 
     def test_an_as_of_join_spreads_them(self, hot_facts):
