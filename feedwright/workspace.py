@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,21 +16,18 @@ from feedwright.session import settings
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _WORKSPACE_SETTING = "spark.feedwright.workspace"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    A session without a checkpoint folder works below its SQL warehouse, which is shared as well.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedwright-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 @contextmanager
@@ -68,6 +64,10 @@ def stage_and_measure(rows: DataFrame, label: str, aggregate: str) -> tuple[Data
 
 
 def save(rows: DataFrame, location: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that must not exist yet, and return a scan of it."""
-    rows.write.parquet(location)
+    """Write ``rows`` as Parquet to a path that must not exist yet, and return a scan of it.
+
+    Nothing reads the shuffles of the write again, so Spark is told to release them at once.
+    """
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

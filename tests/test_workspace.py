@@ -19,10 +19,12 @@ def test_tables_are_staged_in_the_folder_that_the_session_names(spark):
     assert all(file.is_relative_to(spark.conf.get(CHECKPOINT_SETTING)) for file in files_of(staged))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_a_session_without_a_checkpoint_folder_works_below_its_warehouse():
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert shared_folder(session) == "hdfs:///warehouse/checkpoints"
 
 
 def test_a_temporary_workspace_removes_its_own_tables_only(spark):
