@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles that returns groups of documents, not their pairs.
 
-1. Two similar sets share one of their rarest shingles. Each such shingle names a *block*, after the
+1. Similar sets share some of their rarest shingles. Each such shingle names a *block*, after the
    first text that has it, so a group of near copies meets in a few blocks and not once per shingle.
 2. Within a block, every set searches the inverted lists of the others with DivideSkip.
 3. A large block is first searched in overlapping parts, which connects most near copies in linear
@@ -13,13 +13,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.llm.arrays import list_column, offsets_of, ranges
 from feedwright.llm.divide_skip import InvertedIndex
 from feedwright.llm.groups import tiles_with, with_component_id, with_leader
-from feedwright.llm.shingles import RarityOrder, Shingled, sorted_sets
+from feedwright.llm.shingles import SHINGLES_PER_EXTRA_KEY, RarityOrder, Shingled, sorted_sets
 from feedwright.llm.tasks import Batches, fingerprint, share
 from feedwright.llm.words import in_slices
 from feedwright.operators.graphs import connected_components
@@ -82,19 +82,16 @@ def _members(docs: DataFrame, width: int, threshold: float, part_texts: int) ->
         "text",
     )
     sets = _with_prefixes(texts, width, exact)
-    entries = _blocks(sets)
-    suspects = stage(
-        texts.join(entries.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
-        .select("node", "text")
-        .distinct(),
-        "suspects",
-    )
-
+    entries = _blocks(sets, exact)
+    parts = entries.groupBy("block").agg(_parts(part_texts).alias("parts"), F.count("*").alias("n"))
     sized, most_parts = stage_and_measure(
-        entries.join(entries.groupBy("block").agg(_parts(part_texts).alias("parts")), "block"),
+        entries.join(stage(parts.where("n > 1").drop("n"), "parts"), "block"),
         "blocks",
         "coalesce(max(parts), 0)",
     )
+    needed = texts.join(sized.hint("shuffle_hash"), "row", "left_semi")
+    suspects = stage(needed.select("node", "text").distinct(), "suspects")
+
     links = _search(_overlapping_parts(sized), suspects, width, exact)
     leaders = stage(connected_components(links), "leaders")
     if most_parts > 1:
@@ -121,8 +118,12 @@ def _with_prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
     return stage(texts.mapInArrow(describe, schema), "prefixes")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a prefix shingle, once per ``block``, with its ``weight``."""
+def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that may have a link, once per ``block``, with one ``row`` and its ``weight``.
+
+    A text shares a ``needed`` number of keys with any similar one. So both can skip blocks that
+    hold less than half as many of their keys, which are mostly chance meetings, and still meet.
+    """
     tagged = sets.withColumn("tag", F.xxhash64("node"))
     keys = tagged.select("tag", F.explode("prefix").alias("key"))
     shared = (
@@ -131,9 +132,22 @@ def _blocks(sets: DataFrame) -> DataFrame:
         .where("block != last")
         .drop("last")
     )
-    placed = keys.join(stage(shared, "shared").hint("shuffle_hash"), "key").drop("key").distinct()
-    nodes = tagged.select("tag", "node", F.ceil(F.col("n_shingles") / 1000).alias("weight"))
-    return stage(placed.join(nodes.distinct(), "tag").drop("tag"), "entries")
+    met = keys.join(stage(shared, "shared").hint("shuffle_hash"), "key").groupBy("tag", "block")
+    smallest_partner = f"n_shingles * {threshold.numerator} div {threshold.denominator}"
+    nodes = tagged.groupBy("tag", "node", "n_shingles").agg(
+        F.min("row").alias("row"),
+        # Every copy of a text has brought its keys.
+        F.expr(f"count(*) * (1 + {smallest_partner} div {SHINGLES_PER_EXTRA_KEY}) AS needed"),
+    )
+    own = Window.partitionBy("tag", "node")
+    return (
+        met.agg(F.count("*").alias("keys"))
+        .join(nodes, "tag")
+        .withColumn("in_all", F.sum("keys").over(own))
+        .withColumn("so_far", F.sum("keys").over(own.orderBy("keys", "block")))
+        .where("in_all >= needed AND 2 * so_far >= needed")
+        .select("block", "node", "row", F.ceil(F.col("n_shingles") / 1000).alias("weight"))
+    )
 
 
 def _parts(part_texts: int) -> Column:

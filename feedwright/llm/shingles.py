@@ -16,6 +16,9 @@ from feedwright.llm.arrays import offsets_of, owners_of, ranges, run_heads
 from feedwright.llm.tasks import Batches, count_cells
 from feedwright.llm.words import chain, in_slices, split_words
 
+# A prefix is lengthened by one for this many shingles, so that similar sets share that many more.
+SHINGLES_PER_EXTRA_KEY = 32
+
 _WORD_COUNTERS = 2**20
 _SHINGLE_COUNTERS = 2**22
 _SHINGLE_BITS = 54
@@ -84,14 +87,17 @@ class RarityOrder:
     def prefixes(
         self, shingled: Shingled, sizes: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first shingles of each set, so many that similar sets share one, and their number."""
+        """The first shingles of each set as keys, and their number.
+
+        Two similar sets share ``1 + n // SHINGLES_PER_EXTRA_KEY`` keys if the smaller has ``n``.
+        """
         spread = self.shingle_levels[_counter(shingled.hashes, _SHINGLE_COUNTERS)]
         common = self.word_levels[_counter(shingled.words, _WORD_COUNTERS)].astype(np.uint16)
         level = spread.astype(np.uint16) << 7 | np.minimum(shingled.fold(common, np.add), 127)
         keys = level.astype(np.uint64) << _SHINGLE_BITS | shingled.hashes >> (64 - _SHINGLE_BITS)
         keys, counts = sorted_sets(keys, shingled.counts)
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-        lengths = np.minimum(sizes - least_overlap + 1, counts)
+        lengths = np.minimum(sizes - least_overlap + 1 + sizes // SHINGLES_PER_EXTRA_KEY, counts)
         return keys[ranges(offsets_of(counts)[:-1], lengths)], lengths
 
 
