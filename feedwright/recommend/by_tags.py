@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
@@ -20,10 +20,8 @@ from feedwright.workspace import stage
 
 HOT_LIST_LENGTH = 50
 
-# Contents with up to this many tags are searched by every subset of them. Longer lists are searched
-# by each single tag and by the subsets of a few samples of this size.
-CORE_TAGS = 6
-CORE_SAMPLES = 4
+# Tag lists are put in this many random orders, and searched by how they begin in each.
+TAG_ORDERS = 32
 
 
 def tag_profiles(ratings: DataFrame, tagged: DataFrame, k: int = 10) -> DataFrame:
@@ -74,8 +72,9 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
 
     Among the contents that share a given subset of a content's tags, those with the fewest tags are
     nearest to it. So each subset needs just its ``k + 1`` smallest members, and a content meets
-    only these, however popular its tags are. The search is exact where contents have up to
-    ``CORE_TAGS`` tags; the reported similarity always is.
+    only these, however popular its tags are. The subsets searched are the single tags, and the
+    beginnings of the list under several hashes, which similar lists share (an LSH forest; Bawa,
+    Condie and Ganesan, 2005). The search is approximate, and the reported similarity exact.
     """
     members = _tag_subsets(spread(stage(tagged, "tag-sets"), "content_id"))
     smallest = top_k(members, ["subset"], [F.size("tag_ids"), "content_id"], k + 1)
@@ -83,14 +82,10 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
         smallest.selectExpr("subset", "content_id AS related_id", "tag_ids AS related_tags"),
         "subset-leaders",
     )
-    # Two short lists also meet under the subset that is their whole overlap, the largest of all.
-    overlap = f"""if(greatest(size(tag_ids), size(related_tags)) <= {CORE_TAGS},
-        subset_size,
-        size(array_intersect(tag_ids, related_tags)))"""
     candidates = (
         lookup_join(members, leaders, ["subset"], spread_by=["content_id"])
         .where("related_id != content_id")
-        .withColumn("overlap", F.expr(overlap))
+        .withColumn("overlap", F.expr("size(array_intersect(tag_ids, related_tags))"))
         .groupBy("content_id", "related_id")
         .agg(F.expr("max(overlap / (size(tag_ids) + size(related_tags) - overlap)) AS jaccard"))
     )
@@ -131,27 +126,14 @@ def approx_related_by_tags(
 
 
 def _tag_subsets(tagged: DataFrame) -> DataFrame:
-    """Each content once per searched ``subset`` of its tags: their sorted ids, joined by commas."""
-    tags = F.col("tag_ids")
-
-    def sample(seed: int) -> Column:
-        # The tags that come first under a hash, so that similar lists draw similar samples.
-        hashed = F.expr(f"transform(tag_ids, id -> struct(xxhash64({seed}, id), id AS id))")
-        return F.slice(F.sort_array(hashed), 1, CORE_TAGS)["id"]
-
-    samples = F.array(*(sample(seed) for seed in range(CORE_SAMPLES)))
-    singles = F.transform(tags, lambda tag: F.array(tag))
-    cores = F.when(F.size(tags) <= CORE_TAGS, F.array(tags)).otherwise(F.concat(samples, singles))
-    return (
-        tagged.where("size(tag_ids) > 0")
-        .withColumn("core", F.explode(cores))
-        .withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(core)) - 1))"))
-        .withColumn("chosen", F.expr("filter(core, (tag, place) -> getbit(choice, place) = 1)"))
-        .selectExpr(
-            "content_id",
-            "tag_ids",
-            "array_join(sort_array(chosen), ',') AS subset",
-            "size(chosen) AS subset_size",
-        )
-        .distinct()
+    """Each content once per searched ``subset`` of its tags, which is given as a hash."""
+    orders = f"""transform(sequence(1, {TAG_ORDERS}), seed ->
+        sort_array(transform(tag_ids, id -> struct(xxhash64(seed, id), id AS id))).id)"""
+    # The lengths 1, 2, 3, 4, 6, 8, 11, 16 and so on, up to the whole list.
+    lengths = "transform(sequence(0, ceil(2 * log2(size(tag_ids)))), n -> int(round(pow(2, n / 2))))"
+    beginnings = f"""flatten(transform({orders}, ordered ->
+        transform({lengths}, length -> xxhash64(sort_array(slice(ordered, 1, length))))))"""
+    subsets = f"array_union(transform(tag_ids, id -> xxhash64(id)), {beginnings})"
+    return tagged.where("size(tag_ids) > 0").selectExpr(
+        "content_id", "tag_ids", f"explode({subsets}) AS subset"
     )
