@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback, staged_ratings
 from feedwright.operators.hints import spread
 from feedwright.operators.joins import hash_bucket, lookup_join, with_group_totals
+from feedwright.operators.ranking import with_rank
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
@@ -21,20 +22,48 @@ def similar_user_pairs(
     """All pairs of users with ``min_items`` or more whose Jaccard similarity reaches the minimum.
 
     Users with equal sets are searched as one. Sets are compared only if they share a signature of
-    two items, never because of one popular item, and the signatures are chosen so that no similar
-    pair is missed. Stage ``ratings``.
+    two of their rarer items, never because of a few hits, and the signatures are chosen so that no
+    similar pair is missed. Stage ``ratings``.
     """
     if 2 * min_items * min_jaccard / (1 + min_jaccard) <= 2 + _SLACK:
         raise ValueError("min_jaccard and min_items must demand at least three common items")
     users = _with_stand_ins(ratings, min_items)
     searched = users.where("imei = stand_in")
-    signatures = stage(_signatures(ratings, searched, min_jaccard, min_items), "signatures")
-    similar_sets = _verified(_candidates(signatures, min_jaccard), ratings, min_jaccard)
+    candidates = candidate_pairs(ratings, searched, min_jaccard, min_items)
+    similar_sets = _verified(stage(candidates, "candidates"), ratings, min_jaccard)
     copies = stage(users.where("copies > 1").select("imei", "stand_in", "size"), "copies")
     equal_sets = copies.where("imei = stand_in").selectExpr("imei", "imei", "size", "1d")
     return _for_all_copies(similar_sets.union(equal_sets), copies)
 
 
+def candidate_pairs(
+    ratings: DataFrame, users: DataFrame, min_jaccard: float, min_items: int
+) -> DataFrame:
+    """Each of ``users`` with every ``other`` who is as large or larger, and may be similar.
+
+    A user's ``size`` fixes the least overlap with any similar user. It is higher for the smaller of
+    a pair, who can therefore leave more popular items out of the signatures.
+    """
+    audience = [F.expr("count(*) AS audience")]
+    counted = with_group_totals(ratings, ["item_id"], audience, spread_by=["imei"])
+    ranked = with_rank(counted.where("audience > 1"), ["imei"], [F.desc("audience"), "item_id"])
+    sizes = users.select("imei", "size")
+    sized = stage(
+        lookup_join(ranked, sizes, ["imei"], spread_by=["item_id"], sized_like=ratings), "ranked"
+    )
+    size, share = F.col("size"), min_jaccard / (1 + min_jaccard)
+    smaller = stage(_signatures(sized, 2 * size * share), "signatures")
+    larger = _signatures(sized, F.greatest(size * min_jaccard, (size + min_items) * share))
+    larger = stage(larger.toDF("signature", "other", "other_size"), "signatures")
+    return (
+        lookup_join(smaller, larger, ["signature"], spread_by=["imei"])
+        .where("size < other_size OR (size = other_size AND imei < other)")
+        .where(F.expr("size / other_size") >= min_jaccard)
+        .drop("signature")
+        .distinct()
+    )
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with five or more ratings who share at least 30% of their contents.
 
@@ -44,14 +73,11 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_stand_ins(ratings: DataFrame, min_items: int) -> DataFrame:
-    """Each set's ``size``, ``most_popular`` item and the ``stand_in`` for its ``copies``."""
-    audience = [F.expr("count(*) AS audience")]
+    """Each set's ``size`` and the ``stand_in`` for its ``copies``."""
     users = (
-        with_group_totals(ratings, ["item_id"], audience, spread_by=["imei"])
-        .groupBy("imei")
+        ratings.groupBy("imei")
         .agg(
             F.expr("count(*) AS size"),
-            F.expr("max(struct(audience, item_id)).item_id AS most_popular"),
             F.expr("array(bit_xor(xxhash64(item_id)), bit_xor(xxhash64(1, item_id))) AS set_hash"),
         )
         .where(F.col("size") >= min_items)
@@ -60,24 +86,19 @@ def _with_stand_ins(ratings: DataFrame, min_items: int) -> DataFrame:
     return with_group_totals(stage(users, "user-sets"), ["set_hash"], copies, spread_by=["imei"])
 
 
-def _signatures(
-    ratings: DataFrame, users: DataFrame, min_jaccard: float, min_items: int
-) -> DataFrame:
-    """A few item pairs per rating, of which two similar users always share one.
+def _signatures(ranked: DataFrame, least_overlap: Column) -> DataFrame:
+    """A few item pairs per rating, of which two users with their ``least_overlap`` share one.
 
-    A user's size fixes the least ``overlap`` with any similar user. Leaving out each user's most
-    popular item costs at most one common item. The rest are hashed into fewer groups than common
-    items remain, so two common items meet in one group: its pairs are the signatures. Group counts
-    are powers of two, which makes a larger user's groups subsets of a smaller user's.
+    Items have a ``rank`` by popularity. So many of the first are left out that a quarter of the
+    overlap, and two items at least, must remain. The rest are hashed into fewer groups than that, so
+    two common items meet in one group: its pairs are the signatures. Group counts are powers of two,
+    which makes one user's groups subsets of the other's.
     """
-    size = F.col("size")
-    overlap = F.greatest(size * min_jaccard, (size + min_items) * min_jaccard / (1 + min_jaccard))
-    grouped = users.withColumn("overlap", F.ceil(overlap - _SLACK)).selectExpr(
-        "imei", "size", "most_popular", "shiftleft(1L, length(bin(overlap - 2)) - 1) AS groups"
-    )
     return (
-        lookup_join(ratings, grouped, ["imei"], spread_by=["item_id"], sized_like=ratings)
-        .where("item_id != most_popular")
+        ranked.withColumn("overlap", F.ceil(least_overlap - _SLACK))
+        .withColumn("remaining", F.expr("greatest(2, overlap div 4 + 1)"))
+        .where("rank > overlap - remaining")
+        .withColumn("groups", F.expr("shiftleft(1L, length(bin(remaining - 1)) - 1)"))
         .groupBy("imei", "size", hash_bucket(["item_id"], F.col("groups")).alias("group"))
         .agg(F.expr("collect_list(item_id) AS items"))
         .withColumn("one", F.explode("items"))
@@ -87,18 +108,6 @@ def _signatures(
     )
 
 
-def _candidates(signatures: DataFrame, min_jaccard: float) -> DataFrame:
-    """Each user with every ``other`` who shares a signature and is as large, but not too large."""
-    larger = signatures.selectExpr("signature", "imei AS other", "size AS other_size")
-    return (
-        lookup_join(signatures, larger, ["signature"], spread_by=["imei"])
-        .where("size < other_size OR (size = other_size AND imei < other)")
-        .where(F.expr("size / other_size") >= min_jaccard)
-        .drop("signature")
-        .distinct()
-    )
-
-
 def _verified(candidates: DataFrame, ratings: DataFrame, min_jaccard: float) -> DataFrame:
     """The similar candidates. The smaller user's items are looked up among the larger user's."""
     rated = ratings.select("imei", "item_id")

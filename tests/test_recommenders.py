@@ -13,7 +13,8 @@ from feedwright.recommend.by_tags import related_by_tags
 from feedwright.recommend.lists import first_unseen
 from feedwright.recommend.neighbours import nearest_items
 from feedwright.recommend.random_walk import closest_unseen
-from feedwright.recommend.similar_users import similar_user_pairs
+from feedwright.recommend.similar_users import candidate_pairs, similar_user_pairs
+from feedwright.workspace import stage
 from tests.compare import assert_rows
 from tests.guarantees import check_closeness
 
@@ -87,13 +88,35 @@ def test_no_similar_pair_of_users_is_missed(baskets, ratings_of, min_jaccard):
     assert_rows(similar_user_pairs(ratings_of(baskets), min_jaccard), expected)
 
 
-def test_walks_stay_close_when_large_baskets_fall_below_the_tolerance(baskets, ratings_of):
+@pytest.mark.parametrize("hits", [3, 5])
+def test_hits_that_everyone_rated_make_no_candidates(ratings_of, hits):
+    # Users come in couples who share their seven other items.
+    own = {f"u{n}": {f"own{n // 2}-{item}" for item in range(7)} for n in range(1000)}
+    ratings = ratings_of({user: items | set(ITEMS[:hits]) for user, items in own.items()})
+    users = ratings.groupBy("imei").agg(F.expr("count(*) AS size"))
+    assert candidate_pairs(ratings, users, 0.3, 5).count() == 500
+
+
+def test_walks_stay_close_among_machines_and_copies(baskets, ratings_of):
     ratings = ratings_of(baskets)
-    lists = closest_unseen(ratings, tolerance=0.04).toPandas()
+    lists = closest_unseen(ratings).toPandas()
     check_closeness(lists, ratings.toPandas())
     assert set(lists.imei) == set(baskets) - {"m0", "m1", "loner"}
 
 
+@pytest.mark.parametrize(("users", "rated"), [(200, 20), (4000, 30), (30, 190), (30, 210)])
+def test_walks_stay_close_however_dense_the_taste_groups(ratings_of, users, rated):
+    dice = random.Random(0)
+    tastes = {
+        f"u{group}-{user}": {f"i{group}-{item}" for item in dice.sample(range(300), rated)}
+        for group in range(4)
+        for user in range(users)
+    }
+    bridge = {"bridge": {f"i{group}-0" for group in range(4)}}
+    ratings = stage(ratings_of(tastes | bridge), "ratings")
+    check_closeness(closest_unseen(ratings).toArrow().to_pandas(), ratings.toArrow().to_pandas())
+
+
 def test_walks_reach_distant_items_but_never_another_part_of_the_graph(ratings_of):
     chain = {f"u{number}": pair for number, pair in enumerate(pairwise("abcde"))}
     lists = closest_unseen(ratings_of({**chain, "apart": "xy", "beside": "y"}))
@@ -108,16 +131,18 @@ def test_a_user_who_saw_most_of_the_chart_gets_the_rest(spark):
     assert_rows(lists, [(7, 1), (2998, 2)])
 
 
-def test_related_contents_are_exact_for_short_tag_lists(frame):
+@pytest.mark.parametrize("longest", [6, 180])
+def test_related_contents_are_nearly_the_best_for_tag_lists_of_any_length(frame, longest):
     dice = random.Random(2)
-    tags = {f"c{n}": set(dice.sample([*"abcdefgh", ""], dice.randint(0, 6))) for n in range(60)}
-    tags |= {f"copy{n}": set("abc") for n in range(30)}
-    expected = []
-    for content, own in tags.items():
-        related = {other: theirs for other, theirs in tags.items() if other != content}
-        jaccard = {o: len(own & t) / len(own | t) for o, t in related.items() if own & t}
-        nearest = sorted(jaccard, key=lambda other: (-jaccard[other], other))[:5]
-        expected += [(content, o, rank, jaccard[o]) for rank, o in enumerate(nearest, 1)]
+    themes = [["", *(f"{theme}{tag}" for tag in range(longest + 2))] for theme in "abc"]
+    tags = {f"c{n}": set(dice.sample(dice.choice(themes), n % (longest + 1))) for n in range(200)}
+    tags |= {f"copy{n}": {"a1", "a2", "a3"} for n in range(30)}
+    jaccard = {
+        content: {o: len(own & t) / len(own | t) for o, t in tags.items() if own & t and o != content}
+        for content, own in tags.items()
+    }
     rows = [(content, list(own)) for content, own in tags.items()]
-    tagged = frame("content_id string, tag_ids array<string>", rows)
-    assert_rows(related_by_tags(tagged, 5), expected)
+    related = related_by_tags(frame("content_id string, tag_ids array<string>", rows)).collect()
+    assert all(row.jaccard == jaccard[row.content_id][row.related_id] for row in related)
+    best = sum(sum(sorted(others.values())[-10:]) for others in jaccard.values())
+    assert sum(row.jaccard for row in related) >= 0.95 * best
