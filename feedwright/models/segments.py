@@ -3,29 +3,24 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback
 from feedwright.datasets.items import known_items
-from feedwright.datatypes import TEXT
+from feedwright.datatypes import DOUBLE, TEXT, record
 from feedwright.operators.joins import lookup_join
-from feedwright.operators.literals import constant_array
+from feedwright.operators.ranking import with_rank
 from feedwright.sources import Feeds
-from feedwright.workspace import fresh_location, save, stage
+from feedwright.workspace import fresh_location, save, stage, stage_and_measure
 
-# While clustering, so many channels get an axis each and any others share one more.
-MAX_AXES = 255
 
-
-def taste_segments(
-    feedback: DataFrame, catalog: DataFrame, location: str, k: int = 8, max_axes: int = MAX_AXES
-) -> DataFrame:
+def taste_segments(feedback: DataFrame, catalog: DataFrame, location: str, k: int = 8) -> DataFrame:
     """Each user's ``top_channel``, ``segment`` and ``distance`` to the segment's mean shares.
 
     The means are saved to ``location``, one row per segment and channel, with the segment's size.
-    Means and distances use every channel, however many there are.
+    Every channel is an axis of its own, however many there are.
     """
     channels = catalog.selectExpr("content_id AS item_id", "channel")
     sums = stage(
@@ -34,7 +29,7 @@ def taste_segments(
         .agg(F.expr("sum(score) AS rating")),
         "channel-ratings",
     )
-    users = stage(_cluster(sums, k, max_axes), "segments")
+    users = stage(_cluster(sums, k), "segments")
     shares = lookup_join(sums, users, ["imei"], spread_by=["channel"]).withColumn(
         "share", F.expr("rating / total")
     )
@@ -72,26 +67,28 @@ def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = No
     return taste_segments(positive_feedback(feeds), catalog, location)
 
 
-def _cluster(sums: DataFrame, k: int, max_axes: int) -> DataFrame:
+def _cluster(sums: DataFrame, k: int) -> DataFrame:
     """Each ``imei`` with its ``total`` rating and its k-means ``segment``."""
-    commonest = sums.groupBy("channel").count().orderBy(F.desc("count"), "channel").take(max_axes)
-    names = constant_array((row.channel for row in commonest), TEXT)
+    numbered = with_rank(sums.select("channel").distinct(), [], ["channel"])
+    axes, size = stage_and_measure(numbered, "channels", "count(*)")
     users = (
-        sums.groupBy("imei", F.array_position(names, F.col("channel")).alias("axis"))
-        .agg(F.expr("sum(rating) AS rating"))
+        lookup_join(sums, axes, ["channel"], spread_by=["imei"])
         .groupBy("imei")
         .agg(
             F.expr("sum(rating) AS total"),
-            F.expr("map_from_entries(collect_list(struct(axis, rating))) AS by_axis"),
+            F.expr("sort_array(collect_list(struct(int(rank - 1) AS axis, rating))) AS rated"),
         )
     )
-    if not commonest:
+    if not size:
         return users.selectExpr("imei", "total", "0 AS segment")
-    axes = f"sequence(0L, {len(commonest)})"
-    shares = f"transform({axes}, axis -> coalesce(by_axis[axis], 0) / total)"
-    points = stage(
-        users.select("imei", "total", array_to_vector(F.expr(shares)).alias("features")), "tastes"
-    )
+    # No SQL function makes a sparse vector, but one can be read from the struct that stores it.
+    sparse = f"""struct(
+        0Y AS type, {size} AS size, rated.axis AS indices,
+        transform(rated.rating, rating -> rating / total) AS values
+    )"""
+    spark, location = sums.sparkSession, fresh_location(sums.sparkSession, "tastes")
+    save(users.selectExpr("imei", "total", f"{sparse} AS features"), location)
+    points = spark.read.schema(record(imei=TEXT, total=DOUBLE, features=VectorUDT())).parquet(location)
     # The default block solver fails when there are fewer distinct points than segments.
     means = KMeans(k=k, maxIter=50, tol=1e-3, seed=0, solver="row", predictionCol="segment")
     return means.fit(points).transform(points).drop("features")

@@ -54,15 +54,15 @@ def test_click_metrics_agree_with_their_definitions(frame):
     assert tuple(metrics) == pytest.approx(expected)
 
 
-def test_distances_use_all_channels_even_where_they_share_an_axis(spark, frame, tmp_path):
-    catalog = frame("content_id string, channel string", zip("abc", "abc"))
-    scores = [("u1", "a", 1.0), ("u2", "a", 3.0), ("u3", "b", 1.0), ("u4", "c", 1.0)]
+def test_rare_channels_keep_their_own_axes_among_hundreds(spark, frame, tmp_path):
+    channels = [f"c{number}" for number in range(308)]
+    catalog = frame("content_id string, channel string", zip(channels, channels))
+    scores = [(f"u{user}", channel, 0.01) for user in range(80) for channel in channels[8:]]
+    scores += [(f"u{user}", channels[user % 8], 97.0) for user in range(80)]
     feedback = frame("imei string, item_id string, score double", scores)
     location = str(tmp_path / "means")
-    segments = taste_segments(feedback, catalog, location, k=2, max_axes=1)
+    segments = taste_segments(feedback, catalog, location).toPandas()
 
-    apart = 0.5**0.5
-    expected = [("u1", "a", 0.0), ("u2", "a", 0.0), ("u3", "b", apart), ("u4", "c", apart)]
-    assert_rows(segments.drop("segment"), expected)
-    means = spark.read.parquet(location).drop("segment")
-    assert_rows(means, [("a", 1.0, 2), ("b", 0.5, 2), ("c", 0.5, 2)])
+    assert segments.segment.nunique() == 8 and segments.distance.max() < 1e-6
+    means = spark.read.parquet(location).where("mean_share > 0.5").drop("segment")
+    assert_rows(means, [(channel, 0.97, 10) for channel in channels[:8]])
