@@ -138,12 +138,12 @@ def log_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_key_profile(Feeds(spark, data_dir).log())
 
 
-def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_lateness(spark: SparkSession, data_dir: str, job_dates: Days | None = None) -> DataFrame:
     """Each arrival day's events by how far their own time lies from their hour of arrival.
 
     The late classes tell how many days a rerun should cover and how long streams must wait.
     """
-    return arrival_timing(Feeds(spark, data_dir).log())
+    return arrival_timing(Feeds(spark, data_dir).log(job_dates))
 
 
 def _version_numbers(version: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from feedwright import queries, rules
 from feedwright.audits.rejects import audit_actions, audit_items
-from feedwright.days import day_range, parse_day
+from feedwright.days import day_range, parse_day, parse_days
 from feedwright.models.effects import EffectModel
 from feedwright.plans.actions import write_actions, write_detail_actions
 from feedwright.plans.daily_run import run_days
@@ -26,7 +26,7 @@ from feedwright.reports.volume import stored_volume
 from feedwright.session import build_session
 from feedwright.sinks import Warehouse
 from feedwright.sinks.schemas import DAY_TABLES
-from feedwright.sources import Feeds
+from feedwright.sources import Feeds, catalog_tables
 from feedwright.sources.schemas import INPUT_SCHEMAS
 from feedwright.streaming import catalog, engagement, events, runtime
 from feedwright.workspace import save, temporary_workspace
@@ -63,16 +63,13 @@ Command = Callable[[Feeds, Warehouse, argparse.Namespace], object]
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, by default the process's arguments, asks for."""
-    parser = _parser()
-    options = parser.parse_args(argv)
-    if options.table and options.command is _query:
-        parser.error("ready-made queries read the input folder and cannot use --table")
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedwright").setLevel(logging.INFO)
 
     spark, tables = build_session(hive=options.hive), dict(options.table)
     feeds = Feeds(spark, options.input, tables, strict=True)
-    with temporary_workspace(spark):
+    with temporary_workspace(spark), catalog_tables(spark, tables):
         result = options.command(feeds, Warehouse(spark, options.output, tables), options)
         if isinstance(result, DataFrame):
             result.show(options.rows, truncate=False)
@@ -131,7 +128,7 @@ def _stream(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) ->
 
 
 def _query(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query on the input folder and store its result as a new table."""
+    """Run a ready-made query on the input tables and store its result as a new table."""
     location = warehouse.path(options.save_as or options.query)
     query = getattr(queries, options.query)
     return save(query(feeds.spark, feeds.folder, **dict(options.set)), location)
@@ -191,7 +188,8 @@ def _with_date(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 
 def _with_range(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    _with_date(parser).add_argument("last", type=_date, nargs="?", help="last job date of a range")
+    parser.add_argument("first", type=_period, help="job date, yyyyMMdd, or a month, yyyyMM")
+    parser.add_argument("last", type=_period, nargs="?", help="last job date or month of a range")
     return parser
 
 
@@ -208,7 +206,7 @@ def _with_parameters(parser: argparse.ArgumentParser) -> argparse.ArgumentParser
 
 
 def _days(options: argparse.Namespace) -> list[int]:
-    return day_range(options.date, options.last or options.date)
+    return day_range(options.first[0], (options.last or options.first)[-1])
 
 
 def _date(text: str) -> int:
@@ -218,6 +216,13 @@ def _date(text: str) -> int:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _period(text: str) -> list[int]:
+    try:
+        return parse_days(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parameter(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:

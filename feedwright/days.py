@@ -21,10 +21,10 @@ def parse_day(day: Day) -> int:
 
 
 def parse_days(days: Days) -> list[int]:
-    """Return one day or several as a sorted list without repeats."""
+    """Return one day or several as a sorted list without repeats; ``yyyyMM`` is a whole month."""
     if isinstance(days, int | str):
         days = [days]
-    return sorted({parse_day(day) for day in days})
+    return sorted({day for period in days for day in _days_of(period)})
 
 
 def shift_day(day: Day, months: int = 0, days: int = 0) -> int:
@@ -53,6 +53,13 @@ def day_end_ms(day: Day) -> int:
     return day_start_ms(day) + DAY_MS
 
 
+def _days_of(period: Day) -> list[int]:
+    if not re.fullmatch("[0-9]{6}", str(period)):
+        return [parse_day(period)]
+    first = f"{period}01"
+    return day_range(first, shift_day(first, months=1))[:-1]
+
+
 def _to_date(day: Day) -> date:
     problem = f"not a yyyyMMdd date: {day!r}"
     parts = re.fullmatch(r"([0-9]{4})([0-9]{2})([0-9]{2})", str(day))

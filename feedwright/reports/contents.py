@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.datasets.events import content_actions
 from feedwright.datasets.items import known_items
+from feedwright.days import Days
 from feedwright.functions.dates import day_to_date, digits_to_date
 from feedwright.functions.numbers import parse_integer
 from feedwright.operators.joins import lookup_join, with_group_totals
@@ -110,12 +111,12 @@ def slot_adjusted_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks_over_expected(Feeds(spark, data_dir).log())
 
 
-def item_ctr_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_ctr_daily(spark: SparkSession, data_dir: str, job_dates: Days | None = None) -> DataFrame:
     """One row per day and content that was shown or clicked, with rates by event and device.
 
     Clicks need no matching exposure here, so a rate can exceed 1.
     """
-    return daily_content_rates(Feeds(spark, data_dir).log())
+    return daily_content_rates(Feeds(spark, data_dir).log(job_dates))
 
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,27 +51,32 @@ def daily_volume(log: DataFrame, expected_days: Days) -> DataFrame:
     )
 
 
-def algo_frequency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def algo_frequency_share(
+    spark: SparkSession, data_dir: str, job_dates: Days | None = None
+) -> DataFrame:
     """Each recommender's number and share of a day's clean actions, to watch the traffic split."""
-    return algorithm_shares(content_actions(Feeds(spark, data_dir).log()))
+    return algorithm_shares(content_actions(Feeds(spark, data_dir).log(job_dates)))
 
 
-def action_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def action_frequency(
+    spark: SparkSession, data_dir: str, job_dates: Days | None = None
+) -> DataFrame:
     """How many clean actions of each kind the reported recommenders had on each day.
 
     Names are not cleaned, so a misspelt or missing event name shows as a row of its own.
     """
-    actions = content_actions(Feeds(spark, data_dir).log())
+    actions = content_actions(Feeds(spark, data_dir).log(job_dates))
     return action_counts(actions.withColumnRenamed("event", "actions"))
 
 
-def day_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log rows beside clean actions for every calendar day that the log spans.
+def day_row_count(spark: SparkSession, data_dir: str, job_dates: Days | None = None) -> DataFrame:
+    """Raw log rows beside clean actions for the job dates, by default all that the log spans.
 
     Zeros point to a lost day, and a falling ratio to a change in what the app sends.
     """
     feeds = Feeds(spark, data_dir)
-    return daily_volume(feeds.log(), feeds.calendar_days())
+    days = feeds.calendar_days() if job_dates is None else parse_days(job_dates)
+    return daily_volume(feeds.log(days), days)
 
 
 def _with_blank_days(rows: DataFrame, days: Days) -> DataFrame:

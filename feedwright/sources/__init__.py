@@ -1,5 +1,5 @@
 """The input tables, read with declared schemas from Parquet folders or the catalog."""
 
-from feedwright.sources.feeds import Feeds, MissingColumnsError
+from feedwright.sources.feeds import Feeds, MissingColumnsError, catalog_tables
 
-__all__ = ["Feeds", "MissingColumnsError"]
+__all__ = ["Feeds", "MissingColumnsError", "catalog_tables"]

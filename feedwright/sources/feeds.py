@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,8 +13,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedwright.days import Days, day_range, parse_days
 from feedwright.files import Folder
+from feedwright.session import settings
 from feedwright.sources.schemas import HOUR_COLUMNS, INPUT_SCHEMAS
 
+_TABLES_SETTING = "spark.feedwright.tables"
+
+
+def catalog_tables(spark: SparkSession, tables: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Within a ``with`` block, all jobs and ready-made queries read these inputs from the catalog."""
+    return settings(spark, {_TABLES_SETTING: json.dumps(dict(tables))})
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that the jobs read."""
@@ -33,6 +43,14 @@ class Feeds:
     paths: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        of_session = json.loads(self.spark.conf.get(_TABLES_SETTING, "{}"))
+        object.__setattr__(self, "tables", {**of_session, **self.tables})
+
+    def is_single_file(self, name: str) -> bool:
+        """Whether the table ``name`` is one file, and not a folder or a catalog table."""
+        return name not in self.tables and Folder(self.spark, self.path(name)).is_file()
+
     def read(self, name: str) -> DataFrame:
         """The whole table ``name`` with its declared columns and types."""
         return self._load(self.spark.read, name, self.path(name))
@@ -43,7 +61,7 @@ class Feeds:
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         path = self.path(name)
-        if name not in self.tables and Folder(self.spark, path).is_file():
+        if self.is_single_file(name):
             # Spark streams folders and patterns only, so this is a pattern for just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
         return self._load(reader, name, path)
@@ -71,6 +89,10 @@ class Feeds:
         """The days for which an event feed has rows."""
         return sorted({hour // 100 for hour in self.logged_hours(within, name)})
 
+    def logged_rows(self, within: Days | None = None) -> dict[int, int]:
+        """How many rows the log has on each of its days. Reads the partition column only."""
+        return dict(self.log(within).groupBy(F.expr("stat_date div 100")).count().collect())
+
     def calendar_days(self) -> list[int]:
         """Every day from the log's first to its last, those without rows included."""
         logged = self.logged_days()

@@ -86,7 +86,7 @@ def test_a_query_takes_parameters_and_is_stored_as_a_table(spark, run, warehouse
     [
         (["report", "20240631"], "not a yyyyMMdd date"),
         (["--table", "nothing=db.table", "report", DAY], "input or day table"),
-        (["--table", "action_log=db.table", "query", "user_events"], "cannot use --table"),
+        (["report", "202413"], "not a yyyyMMdd date"),
         (["query", "nothing"], "invalid choice"),
     ],
 )
