@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.datatypes import BIGINT, BOOLEAN, record
-from feedwright.files import Journal
+from feedwright.days import DAY_MS
+from feedwright.files import Folder, Journal
+from feedwright.operators.joins import hash_bucket
 
 DELETED = "deleted"
 
+# Keys are hashed to this many slots, which bounds what a merge broadcasts.
+_KEY_SLOTS = 2**23
+
 
 class KeyedTable:
     """A change log of Parquet folders, read as "the newest commit of each key".
@@ -25,6 +30,8 @@ class KeyedTable:
 
     Whenever ``fold_after`` folders of one generation have piled up they are folded into one of the
     next, which keeps both the folders to read and the rewrites of a row logarithmic in the commits.
+
+    If ``time_key`` names a key column of epoch milliseconds, the folders are partitioned by its day.
     """
 
     def __init__(
@@ -34,6 +41,7 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType,
         fold_after: int = 8,
+        time_key: str | None = None,
     ) -> None:
         if fold_after < 2:
             raise ValueError("fold_after must be at least 2")
@@ -42,6 +50,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.columns = schema.names
         self._fold_after = fold_after
+        self._day = F.expr(f"{time_key} div {DAY_MS}") if time_key else None
         self._file_schema = StructType([*schema, *record(deleted=BOOLEAN, commit_number=BIGINT)])
         self._journal = Journal(spark, f"{location}/journal")
 
@@ -81,30 +90,47 @@ class KeyedTable:
         """Upsert ``arrivals``, combined with the stored rows of the same keys.
 
         ``combine`` receives both kinds of rows together and returns the keys' new rows. The
-        arrivals must already be in that combined form.
+        arrivals must already be in that combined form. See ``rows_of`` for what is read.
         """
-        folders = self.live_folders()
-        if not folders:
+        if not self.live_folders():
             self.upsert(arrivals, bookmark)
             return
         arrivals.persist()
         try:
-            stored = self._current(folders, only=arrivals.select(*self.keys))
-            self.upsert(combine(stored.unionByName(arrivals)), bookmark)
+            self.upsert(combine(self.rows_of(arrivals).unionByName(arrivals)), bookmark)
         finally:
             arrivals.unpersist()
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.location}/{name}" for name in folders]
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``.
+
+        Only the days of those keys are opened. The scan is then filtered by the keys' hash slots,
+        so that the other stored rows are not shuffled.
+        """
+        return self._current(self.live_folders(), only=wanted.select(*self.keys))
+
+    def _scan(self, folders: list[str], days: list[int] | None = None) -> DataFrame:
+        if days is not None:
+            folders = [f"{name}/day={day}" for name in folders for day in days]
+            folders = list(filter(Folder(self.spark, self.location).has, folders))
+        reader = self.spark.read.schema(self._file_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.location}/{name}" for name in folders))
+
+    def _scan_keys(self, folders: list[str], keys: DataFrame) -> DataFrame:
+        days = None
+        if self._day is not None:
+            days = [day for (day,) in keys.select(self._day).distinct().collect()]
+        slot = hash_bucket(self.keys, _KEY_SLOTS)
+        typed = keys.to(StructType([self._file_schema[name] for name in self.keys]))
+        slots = F.broadcast(typed.select(slot.alias("wanted_slot")).distinct())
+        likely = self._scan(folders, days).join(slots, slot == F.col("wanted_slot"), "left_semi")
+        return likely.join(keys, self.keys, "left_semi")
 
     def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
         return self._newest(folders, only).where(~F.col(DELETED)).select(*self.columns)
 
     def _newest(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders)
-        if only is not None:
-            rows = rows.join(only, self.keys, "left_semi")
+        rows = self._scan(folders) if only is None else self._scan_keys(folders, only)
         if len(folders) < 2:
             return rows
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit_number")))
@@ -123,5 +149,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"rows-{uuid.uuid4().hex}"
-        rows.to(self._file_schema).write.parquet(f"{self.location}/{name}")
+        rows, location = rows.to(self._file_schema), f"{self.location}/{name}"
+        if self._day is None:
+            rows.write.parquet(location)
+        else:
+            by_day = rows.withColumn("day", self._day).hint("rebalance", "day")
+            by_day.write.parquet(location, partitionBy="day")
         return name

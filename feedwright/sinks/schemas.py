@@ -48,6 +48,25 @@ DAY_TABLES = {
         **_ITEM, status=INT, arrival_date=BIGINT, outcome=TEXT, stat_date=BIGINT
     ),
     "audiences": record(content_id=TEXT, exposures=BIGINT, audience=BINARY, stat_date=BIGINT),
+    "feed_touches": record(
+        device=TEXT,
+        content_id=TEXT,
+        time=BIGINT,
+        is_click=BOOLEAN,
+        position_text=TEXT,
+        algo_v=TEXT,
+        stat_date=BIGINT,
+    ),
+    "feed_feedback": record(
+        imei=TEXT,
+        content_id=TEXT,
+        event=TEXT,
+        time=BIGINT,
+        score=DOUBLE,
+        device=TEXT,
+        stat_date=BIGINT,
+    ),
+    "feed_installs": record(imei=TEXT, device=TEXT, stat_hour=BIGINT, stat_date=BIGINT),
     "feed": record(
         imei=TEXT,
         rank=INT,
@@ -105,3 +124,10 @@ KEYED_TABLES = {
         record(device=TEXT, content_id=TEXT, rank=INT, last_click_time=BIGINT),
     ),
 }
+
+# Upsert tables that are stored by day, with the part of the key that is an instant.
+TIME_KEYS = {
+    "hourly_report": "hour_start",
+    "exposure_outcomes": "exposure_time",
+    "trending_items": "window_start",
+}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.sinks.day_table import CatalogDayTable, DayTable, FolderDayTable
 from feedwright.sinks.keyed_table import KeyedTable
-from feedwright.sinks.schemas import APPENDED_TABLES, DAY_TABLES, KEYED_TABLES
+from feedwright.sinks.schemas import APPENDED_TABLES, DAY_TABLES, KEYED_TABLES, TIME_KEYS
 from feedwright.workspace import fresh_location
 
 
@@ -40,11 +40,12 @@ class Warehouse:
     def keyed_table(self, name: str) -> KeyedTable:
         """The upsert table ``name``."""
         keys, schema = KEYED_TABLES[name]
-        return KeyedTable(self.spark, self.path(name), keys, schema)
+        return KeyedTable(self.spark, self.path(name), keys, schema, time_key=TIME_KEYS.get(name))
 
     def appended(self, name: str) -> DataFrame:
         """The rows that a stream has committed to the table ``name``."""
-        return self.spark.read.schema(APPENDED_TABLES[name]).parquet(self.path(name))
+        schema = APPENDED_TABLES[name]
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def new_model_location(self, name: str) -> str:
         """An unused folder for one training run of the model ``name``."""

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.datatypes import BIGINT, TEXT, record
+from feedwright.days import DAY_MS
 from feedwright.files import Journal
 from feedwright.sinks import KeyedTable
-from tests.compare import assert_rows
+from tests.compare import assert_rows, executed_plan
 
 
 @pytest.fixture
@@ -50,6 +51,21 @@ def test_a_merge_combines_arrivals_with_the_stored_rows(table, rows):
     assert_rows(table.read(), [("a", 1), ("b", 3), ("c", 2)])
 
 
+def test_a_table_keyed_by_time_opens_only_the_days_of_a_batch(spark, tmp_path, frame):
+    table = KeyedTable(spark, str(tmp_path), ["time"], record(time=BIGINT), time_key="time")
+    table.upsert(frame("time bigint", [(day * DAY_MS,) for day in range(5)]))
+    stored = table.rows_of(frame("time bigint", [(3 * DAY_MS,), (9 * DAY_MS,)]))
+    assert_rows(stored, [(3 * DAY_MS,)])
+    assert all("/day=3/" in file for file in stored.inputFiles()) and table.read().count() == 5
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_stored_rows_are_filtered_before_any_shuffle(table, rows):
+    table.upsert(rows(("a", 1), ("b", 1)))
+    above_the_scan = executed_plan(table.rows_of(rows(("a", 2)))).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_scan.rpartition("Exchange")[2]
+
+
 def test_a_commit_that_stops_after_writing_its_rows_changes_nothing(table, rows, monkeypatch):
     def stop(*_):
         raise InterruptedError
