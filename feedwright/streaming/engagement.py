@@ -14,7 +14,8 @@ from feedwright.operators.timeline import in_time_slices
 from feedwright.reports.measures import click_rate
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
-from feedwright.streaming.events import first_sightings, timely_actions, with_expiry
+from feedwright.streaming.events import timely_actions
+from feedwright.streaming.lateness import first_sightings, thinned, with_expiry, with_repairs
 from feedwright.streaming.runtime import replay
 
 TRENDING_HOURS = 6
@@ -29,23 +30,8 @@ def track_hourly_report(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> D
     deduplication, enters the aggregation a second time and is counted there as a device.
     """
     table = warehouse.keyed_table("hourly_report")
-    actions = timely_actions(log, rules.EXPOSURES_AND_CLICKS).selectExpr(
-        f"time - time % {HOUR_MS} AS hour_start", "algo_v", "device", "is_click"
-    )
-    events = with_expiry(actions, "hour_start", HOUR_MS).withColumn("is_first", F.lit(False))
-    firsts = first_sightings(actions, "hour_start", HOUR_MS).withColumn("is_first", F.lit(True))
-    hours = (
-        events.union(firsts)
-        .groupBy("expiry", "hour_start", "algo_v")
-        .agg(
-            F.expr("count_if(NOT is_click AND NOT is_first) AS exposures"),
-            F.expr("count_if(NOT is_click AND is_first) AS exposure_devices"),
-            F.expr("count_if(is_click AND NOT is_first) AS clicks"),
-            F.expr("count_if(is_click AND is_first) AS click_devices"),
-        )
-        .withColumn("pv_ctr", click_rate())
-    )
-    return hours.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    progress = warehouse.path("progress/hourly_report")
+    return with_repairs(log, feeds, progress, _hourly_counts, lambda rows, *_: table.upsert(rows))
 
 
 def track_exposure_outcomes(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
@@ -55,26 +41,16 @@ def track_exposure_outcomes(log: DataFrame, feeds: Feeds, warehouse: Warehouse)
     and pair every exposure with every click. Instead the state keeps the distinct event times of a
     device and content per half hour, and the half hours that change are matched again.
     """
-    table, window_ms = warehouse.keyed_table("exposure_outcomes"), rules.CLICK_WINDOW_MS
+    table = warehouse.keyed_table("exposure_outcomes")
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(changed: DataFrame, batch_id: int, repaired: bool) -> None:
         outcomes = answered_exposures(changed.selectExpr("device", "content_id", "inline(touches)"))
         table.upsert(
             outcomes.selectExpr("*", "time AS exposure_time", "click_time IS NOT NULL AS clicked")
         )
 
-    actions = timely_actions(log, rules.EXPOSURES_AND_CLICKS)
-    sliced = (
-        in_time_slices(actions, look_ahead_ms=window_ms, slice_ms=window_ms)
-        .where("is_click OR NOT is_copy")
-        .selectExpr("device", "content_id", "time", "is_click", f"slice * {window_ms} AS start")
-    )
-    half_hours = (
-        with_expiry(sliced, "start", 2 * window_ms)
-        .groupBy("device", "content_id", "expiry")
-        .agg(F.expr("collect_set(struct(time, is_click)) AS touches"))
-    )
-    return half_hours.writeStream.outputMode("update").foreachBatch(store)
+    progress = warehouse.path("progress/exposure_outcomes")
+    return with_repairs(log, feeds, progress, _half_hours, store)
 
 
 def track_trending_items(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
@@ -87,20 +63,11 @@ def track_trending_items(log: DataFrame, feeds: Feeds, warehouse: Warehouse) ->
     def leaders(counts: DataFrame) -> DataFrame:
         return _greatest(counts, "window_start", "devices", TRENDING_ITEMS)
 
-    starts = f"sequence(hour - {(TRENDING_HOURS - 1) * HOUR_MS}, hour, {HOUR_MS})"
-    clicks = (
-        timely_actions(log, [rules.CLICK_EVENT])
-        .withColumn("hour", F.expr(f"time - time % {HOUR_MS}"))
-        .selectExpr("device", "content_id", f"explode({starts}) AS window_start")
-    )
-    counts = (
-        first_sightings(clicks, "window_start", TRENDING_HOURS * HOUR_MS)
-        .groupBy("expiry", "window_start", "content_id")
-        .agg(F.expr("count(*) AS devices"))
-    )
-    return counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.merge(leaders(changed), leaders)
-    )
+    def store(changed: DataFrame, batch_id: int, repaired: bool) -> None:
+        table.merge(leaders(changed), leaders)
+
+    progress = warehouse.path("progress/trending_items")
+    return with_repairs(log, feeds, progress, _window_audiences, store)
 
 
 def track_recent_items(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
@@ -146,6 +113,53 @@ def stream_recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.keyed_table("recent_items").read()
 
 
+def _hourly_counts(log: DataFrame) -> DataFrame:
+    actions = timely_actions(log, rules.EXPOSURES_AND_CLICKS).selectExpr(
+        f"time - time % {HOUR_MS} AS hour_start", "algo_v", "device", "is_click"
+    )
+    events = with_expiry(actions, "hour_start", HOUR_MS).withColumn("is_first", F.lit(False))
+    firsts = first_sightings(thinned(actions), "hour_start", HOUR_MS)
+    return (
+        events.union(firsts.withColumn("is_first", F.lit(True)))
+        .groupBy("expiry", "hour_start", "algo_v")
+        .agg(
+            F.expr("count_if(NOT is_click AND NOT is_first) AS exposures"),
+            F.expr("count_if(NOT is_click AND is_first) AS exposure_devices"),
+            F.expr("count_if(is_click AND NOT is_first) AS clicks"),
+            F.expr("count_if(is_click AND is_first) AS click_devices"),
+        )
+        .withColumn("pv_ctr", click_rate())
+    )
+
+
+def _half_hours(log: DataFrame) -> DataFrame:
+    window_ms = rules.CLICK_WINDOW_MS
+    actions = timely_actions(log, rules.EXPOSURES_AND_CLICKS)
+    sliced = (
+        in_time_slices(actions, look_ahead_ms=window_ms, slice_ms=window_ms)
+        .where("is_click OR NOT is_copy")
+        .selectExpr("device", "content_id", "time", "is_click", f"slice * {window_ms} AS start")
+    )
+    return (
+        with_expiry(sliced, "start", 2 * window_ms)
+        .groupBy("device", "content_id", "expiry")
+        .agg(F.expr("collect_set(struct(time, is_click)) AS touches"))
+    )
+
+
+def _window_audiences(log: DataFrame) -> DataFrame:
+    clicks = timely_actions(log, [rules.CLICK_EVENT]).selectExpr(
+        "device", "content_id", f"time - time % {HOUR_MS} AS hour"
+    )
+    starts = f"explode(sequence(hour - {(TRENDING_HOURS - 1) * HOUR_MS}, hour, {HOUR_MS}))"
+    in_windows = thinned(clicks).selectExpr("device", "content_id", f"{starts} AS window_start")
+    return (
+        first_sightings(in_windows, "window_start", TRENDING_HOURS * HOUR_MS)
+        .groupBy("expiry", "window_start", "content_id")
+        .agg(F.expr("count(*) AS devices"))
+    )
+
+
 def _greatest(rows: DataFrame, key: str, measure: str, k: int) -> DataFrame:
     """The ``k`` contents of each ``key`` whose greatest ``measure`` is highest."""
     best = rows.groupBy(key, "content_id").agg(F.max(measure).alias(measure))

@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.datasets.actions import clean_actions
 from feedwright.datasets.events import Kinds, content_actions
-from feedwright.days import DAY_MS, HOUR_MS
+from feedwright.days import DAY_MS
+from feedwright.files import Folder
 from feedwright.functions.dates import hour_start_ms
 from feedwright.operators.hints import computed_once
 from feedwright.sinks import Warehouse
 from feedwright.sources import Feeds
+from feedwright.streaming.lateness import CLOCK_TOLERANCE_MS, first_sightings, thinned, with_repairs
 from feedwright.streaming.runtime import replay
 
-# An event counts if its own time is at most this far from the start of its hour of arrival.
-CLOCK_TOLERANCE_MS = DAY_MS
-# A log hour may land this much later than newer hours without losing events to the watermark.
-LANDING_TOLERANCE_MS = 12 * HOUR_MS
-
 
 def timely_actions(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     """Content actions with a believable time; one broken clock would push the watermark for all."""
@@ -32,47 +26,36 @@ def timely_actions(log: DataFrame, kinds: Kinds = None) -> DataFrame:
     return computed_once(actions, "time").where(believable)
 
 
-def with_expiry(actions: DataFrame, start: str, span_ms: int = 0) -> DataFrame:
-    """Add the watermarked column ``expiry``; state that is keyed by it is dropped when it is final.
-
-    ``start`` names a column of epoch milliseconds up to ``span_ms`` before the event's own time.
-    The delay covers a fast clock followed by a slow one, so no timely action is ever too late.
-    """
-    delay_ms = 2 * CLOCK_TOLERANCE_MS + LANDING_TOLERANCE_MS + span_ms + 1
-    timed = actions.withColumn("expiry", F.timestamp_millis(start))
-    return timed.withWatermark("expiry", f"{delay_ms} milliseconds")
-
-
-def first_sightings(
-    actions: DataFrame, start: str, span_ms: int = 0, ignoring: Sequence[str] = ()
-) -> DataFrame:
-    """Like ``with_expiry``, but a row passes only once; the columns ``ignoring`` are not compared.
-
-    Spark shuffles a stream before it drops duplicates, which would queue all copies of a hot row in
-    one task. So each task first drops the copies within its Arrow batches.
-    """
-
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).to_batches()
-
-    thinned = with_expiry(actions.mapInArrow(drop_copies, actions.schema), start, span_ms)
-    return thinned.dropDuplicates([name for name in thinned.columns if name not in ignoring])
-
-
 def append_clean_actions(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """Append clean actions to the day-partitioned ``live_actions``, exactly once."""
     actions = clean_actions(log, feeds.read("event_config"))
-    return _append_to(actions, warehouse.path("live_actions")).partitionBy("stat_date")
+    writer = actions.writeStream.format("parquet").partitionBy("stat_date")
+    return writer.option("path", warehouse.path("live_actions"))
 
 
 def append_distinct_events(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -> DataStreamWriter:
     """Append each content event to ``distinct_events`` the first time that it arrives."""
-    events = timely_actions(log).where("event IS NOT NULL")
-    rows = events.selectExpr("device", "content_id", "event", "time AS event_time", "algo_v")
-    firsts = first_sightings(rows, "event_time", ignoring=["algo_v"])
-    return _append_to(firsts.drop("expiry"), warehouse.path("distinct_events"))
+    table = Folder(feeds.spark, warehouse.path("distinct_events"))
+    table.create()
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        named = timely_actions(rows).where("event IS NOT NULL")
+        events = named.selectExpr("device", "content_id", "event", "time AS event_time", "algo_v")
+        return first_sightings(thinned(events), "event_time", ignoring=["algo_v"])
+
+    def store(events: DataFrame, batch_id: int, repaired: bool) -> None:
+        events = events.withColumn("epoch_day", F.expr(f"event_time div {DAY_MS}"))
+        if repaired:
+            days = [day for (day,) in events.select("epoch_day").distinct().collect()]
+            reader = feeds.spark.read.schema(f"{events.schema.toDDL()}, batch bigint")
+            earlier = F.col("epoch_day").isin(days) & (F.col("batch") < batch_id)
+            stored = reader.parquet(table.location).where(earlier)
+            events = events.join(stored, ["device", "content_id", "event", "event_time"], "anti")
+        # A batch that runs again replaces its own folder.
+        location = f"{table.location}/batch={batch_id}"
+        events.write.parquet(location, mode="overwrite", partitionBy="epoch_day")
+
+    return with_repairs(log, feeds, warehouse.path("progress/distinct_events"), firsts, store)
 
 
 def stream_basement_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +72,3 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     Events have no id, so equal device, content, kind and millisecond mean the same event.
     """
     return replay(append_distinct_events, "action_log", spark, data_dir).appended("distinct_events")
-
-
-def _append_to(rows: DataFrame, location: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", location)

@@ -20,6 +20,7 @@ from feedwright.workspace import fresh_location
 StreamJob = Callable[..., DataStreamWriter]
 
 _MIN_FILE_ROWS = 20_000
+_FILES_PER_CORE = 32
 _ROWS_PER_STATE_PARTITION = 1_000_000
 
 
@@ -56,17 +57,23 @@ def replay(
 ) -> Warehouse:
     """Run ``job`` over a stored feed into a new warehouse, and return that.
 
-    A stored feed no longer tells in which files and order it arrived, so its rows land again,
-    unchanged, in several deliveries. The job is started for each and stops after it, just as under
-    a scheduler, so every later delivery resumes from the checkpoint.
+    A folder or catalog table is streamed in place, in ``deliveries`` batches or more. A single file
+    would be a single batch, so its rows land again, unchanged, in that many deliveries. The job is
+    started for each and stops after it, just as under a scheduler.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    rows, cores = feeds.read(feed).count(), spark.sparkContext.defaultParallelism
-    landing = _write_deliveries(feeds, feed, deliveries, file_rows=rows // (deliveries * cores))
-    landed = replace(feeds, paths={feed: f"{landing.location}/landed-*"})
+    stored, cores = feeds.read(feed), spark.sparkContext.defaultParallelism
+    rows = stored.count()
     # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
     partitions = min(shuffle_partitions(spark), max(cores, rows // _ROWS_PER_STATE_PARTITION))
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        if not feeds.is_single_file(feed):
+            files = min(max(len(stored.inputFiles()) // deliveries, 1), _FILES_PER_CORE * cores)
+            query = start(job, feed, feeds, warehouse, max_files_per_batch=files, **parameters)
+            query.awaitTermination()
+            return warehouse
+        landing = _write_deliveries(feeds, feed, deliveries, rows // (deliveries * cores))
+        landed = replace(feeds, paths={feed: f"{landing.location}/landed-*"})
         for number in range(deliveries):
             if landing.has(f"pending={number}"):
                 landing.rename(f"pending={number}", f"landed-{number}")
@@ -84,7 +91,7 @@ def _write_deliveries(feeds: Feeds, feed: str, deliveries: int, file_rows: int)
 
 
 def _delivery(feeds: Feeds, feed: str, deliveries: int) -> Column:
-    """Event feeds are cut in order of arrival, on which watermarks rely; others in no order."""
+    """Event feeds are cut in order of arrival, which needs no repairs; others in no order."""
     if feed not in HOUR_COLUMNS:
         return hash_bucket(INPUT_SCHEMAS[feed].names, deliveries)
     hours = feeds.logged_hours(name=feed)
