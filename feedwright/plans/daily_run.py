@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.days import Day, day_range, parse_day
-from feedwright.files import Journal
 from feedwright.plans.actions import write_actions
 from feedwright.plans.items import write_items
+from feedwright.plans.progress import Progress
 from feedwright.plans.ratings import write_ratings
 from feedwright.plans.report import write_report
 from feedwright.sinks import Warehouse
@@ -70,22 +70,22 @@ def run_days(
 
     The log jobs run for the days that the log has, and the item job for ``item_date``, by default
     the last day. A step is recorded only after its write has succeeded, so a step that was cut off
-    is simply written again. ``max_steps`` ends the run early, to fit it into a time slot.
+    is simply written again. So is a day for which more rows have landed since. ``max_steps`` ends
+    the run early, to fit it into a time slot.
     """
-    journal = Journal(feeds.spark, warehouse.path("finished"))
-    entry, finished = journal.latest()
+    progress = Progress(warehouse, "daily")
     feeds.check("action_log")
-    due = dict.fromkeys(JOBS, feeds.logged_days(day_range(first_day, last_day)))
-    due["items"] = [parse_day(last_day if item_date is None else item_date)]
-    steps = _pending_steps(due, finished, days_per_step)
+    due = dict.fromkeys(JOBS, feeds.logged_rows(day_range(first_day, last_day)))
+    item_day = parse_day(last_day if item_date is None else item_date)
+    due["items"] = {item_day: feeds.read("item_info").count() + feeds.read("author_status").count()}
+    steps = _in_steps({job: progress.pending(job, due[job]) for job in JOBS}, days_per_step)
     feeds.check(*sorted({name for step in steps for name in JOBS[step.job].inputs}))
 
     for name in JOBS:
         warehouse.day_table(name).create_if_absent()
-    for number, step in enumerate(steps[:max_steps], start=entry + 1):
+    for step in steps[:max_steps]:
         JOBS[step.job].write(feeds, warehouse, step.days)
-        finished[step.job] = sorted(finished.get(step.job, []) + step.days)
-        journal.publish(number, finished)
+        progress.finish(step.job, {day: due[step.job][day] for day in step.days})
         logger.info("finished %s from %d to %d", step.job, step.days[0], step.days[-1])
     return steps[:max_steps]
 
@@ -119,14 +119,11 @@ def daily_run_with_restart(
     return partition_summary(warehouse)
 
 
-def _pending_steps(
-    due: dict[str, list[int]], finished: dict[str, list[int]], days_per_step: int
-) -> list[Step]:
+def _in_steps(pending: dict[str, list[int]], days_per_step: int) -> list[Step]:
     if days_per_step < 1:
         raise ValueError("days_per_step must be at least 1")
-    steps = []
-    for job, days in due.items():
-        pending = sorted(set(days) - set(finished.get(job, [])))
-        for start in range(0, len(pending), days_per_step):
-            steps.append(Step(job, pending[start : start + days_per_step]))
-    return steps
+    return [
+        Step(job, days[start : start + days_per_step])
+        for job, days in pending.items()
+        for start in range(0, len(days), days_per_step)
+    ]

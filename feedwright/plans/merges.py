@@ -35,23 +35,23 @@ def merge_catalog(feeds: Feeds, warehouse: Warehouse, job_dates: Days) -> None:
 def merge_ratings(warehouse: Warehouse, job_dates: Days) -> list[int]:
     """Merge days of the stored ``ratings`` into ``strongest_ratings``; return the days merged.
 
-    Counts would double if a day were merged twice. So the merged days are committed together with
-    the rows, and a day that is delivered again is skipped.
+    Counts would double if a day were merged twice. So each merged day's number of ratings is
+    committed together with the rows, and a day that comes again with that number is skipped. If
+    late hours have added to it, its pairs are computed anew from all merged days.
     """
-    table = warehouse.keyed_table("strongest_ratings")
-    merged = table.bookmark() or []
-    days = [day for day in parse_days(job_dates) if day not in merged]
+    table, stored = warehouse.keyed_table("strongest_ratings"), warehouse.day_table("ratings")
+    merged = dict(table.bookmark() or [])
+    sizes = dict(stored.read(job_dates).groupBy("stat_date").count().collect())
+    days = sorted(day for day, size in sizes.items() if merged.get(day) != size)
+    bookmark = sorted((merged | sizes).items())
     if not days:
         logger.info("these ratings are merged already")
-        return []
-    ratings = warehouse.day_table("ratings").read(days)
-    per_day = ratings.groupBy("imei", "item_id", "stat_date").agg(
-        _strongest(), F.expr("count(*) AS events")
-    )
-    arrivals = per_day.selectExpr(
-        "imei", "item_id", "strongest.*", "events", "1L AS active_days", "stat_date AS last_day"
-    )
-    table.merge(_rating_entries(arrivals), _rating_entries, bookmark=sorted(merged + days))
+    elif merged.keys().isdisjoint(days):
+        table.merge(_strongest_per_pair(stored.read(days)), _rating_entries, bookmark)
+    else:
+        history = stored.read([*merged, *days])
+        touched = history.join(stored.read(days), ["imei", "item_id"], "left_semi")
+        table.upsert(_strongest_per_pair(touched), bookmark)
     return days
 
 
@@ -103,6 +103,13 @@ def _catalog_entries(versions: DataFrame) -> DataFrame:
     )
 
 
+def _strongest_per_pair(ratings: DataFrame) -> DataFrame:
+    per_day = ratings.groupBy("imei", "item_id", F.expr("stat_date AS last_day")).agg(
+        _strongest(), F.expr("count(*) AS events")
+    )
+    return _rating_entries(per_day.selectExpr("*", "strongest.*", "1L AS active_days"))
+
+
 def _rating_entries(parts: DataFrame) -> DataFrame:
     return (
         parts.groupBy("imei", "item_id")
