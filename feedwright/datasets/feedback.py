@@ -72,14 +72,30 @@ def report_skipped(skipped: Observation) -> int:
 
 def distinct_feedback(log: DataFrame, event_scores: DataFrame) -> DataFrame:
     """The scored events of real users on real contents, with resends once."""
+    return without_resends(scored_events(log, event_scores))
+
+
+def without_resends(scored: DataFrame) -> DataFrame:
+    """``distinct_feedback`` from ``scored_events`` that were stored earlier."""
     return (
-        scored_events(log, event_scores)
-        .where(is_real_id(F.col("imei")) & is_nonzero_number(F.col("content_id")))
+        scored.where(is_real_id(F.col("imei")) & is_nonzero_number(F.col("content_id")))
         .groupBy("imei", F.expr("content_id AS item_id"), "event", "time", "score")
         .agg(F.expr("max(device) AS device"))
     )
 
 
+def daily_installs(log: DataFrame) -> DataFrame:
+    """Each real user and ``device`` (null if none) seen on a day, with their last ``stat_hour``."""
+    ids = F.array(hardware_id("android_id"), hardware_id("ios_id"))
+    return (
+        flat_events(log)
+        .withColumn("imei", F.explode(ids))
+        .where(is_real_id(F.col("imei")))
+        .groupBy("imei", F.expr("nullif(device, '') AS device"), "stat_date")
+        .agg(F.expr("max(stat_hour) AS stat_hour"))
+    )
+
+
 def rating_matrix(feedback: DataFrame) -> DataFrame:
     """One row per user and item: the summed score, the number of events and their time span."""
     return feedback.groupBy("imei", "item_id").agg(

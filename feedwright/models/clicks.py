@@ -32,6 +32,7 @@ FEATURES = {
 }
 
 _EXPOSURE_KEY = ("device", "content_id", "time")
+_CONTEXT = ("position_text", "algo_v")
 _SCORE_BINS = 10_000
 
 
@@ -43,13 +44,22 @@ class ClickMetrics(NamedTuple):
     log_loss: float
 
 
+def touches(log: DataFrame) -> DataFrame:
+    """The log's exposures and clicks, with just the columns that examples are made of."""
+    actions = timed_actions(log, rules.EXPOSURES_AND_CLICKS)
+    return actions.select(*_EXPOSURE_KEY, "is_click", *_CONTEXT, "stat_date")
+
+
 def click_examples(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each distinct exposure with its features and the ``click_time`` that answered it, if any."""
-    key = [*_EXPOSURE_KEY, "is_click"]
-    context = ["position_text", "algo_v"]
-    actions = timed_actions(log, rules.EXPOSURES_AND_CLICKS).select(*key, *context)
-    exposures = answered_exposures(first_row(actions, key, context))
-    return with_item_traits(exposures.select(*_EXPOSURE_KEY, *context, "click_time"), catalog)
+    return examples_from_touches(touches(log), catalog)
+
+
+def examples_from_touches(touched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``click_examples`` from ``touches`` that were stored earlier."""
+    distinct = first_row(touched.drop("stat_date"), [*_EXPOSURE_KEY, "is_click"], _CONTEXT)
+    exposures = answered_exposures(distinct)
+    return with_item_traits(exposures.select(*_EXPOSURE_KEY, *_CONTEXT, "click_time"), catalog)
 
 
 def train_click_model(examples: DataFrame, until_ms: int, location: str) -> EffectModel:

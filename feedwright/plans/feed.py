@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.datasets.feedback import distinct_feedback
-from feedwright.datasets.items import known_items, listed_items, tag_sets, with_item_traits
+from feedwright.datasets.feedback import daily_installs, scored_events, without_resends
+from feedwright.datasets.items import known_items, tag_sets, with_item_traits
+from feedwright.datasets.snapshots import item_snapshots
 from feedwright.days import Day, day_end_ms, parse_day
-from feedwright.functions.numbers import best_first
-from feedwright.models.clicks import click_examples, train_click_model
+from feedwright.functions.numbers import best_first, is_nonzero_number
+from feedwright.models.clicks import examples_from_touches, touches, train_click_model
 from feedwright.models.effects import EffectModel
 from feedwright.operators.ranking import first_row, top_k
+from feedwright.plans.progress import Progress
 from feedwright.recommend.by_tags import recommend_by_tags
 from feedwright.recommend.lists import first_unseen, stacked
 from feedwright.recommend.neighbours import nearest_items, recommend_by_neighbours
@@ -35,23 +37,30 @@ def write_feed(
     model: EffectModel | None = None,
     length: int = FEED_LENGTH,
 ) -> int:
-    """Rebuild the job date of ``feed`` for every user who has given feedback; return its rows.
+    """Rebuild the job date of ``feed`` for every user seen by then; return its rows.
 
     Hot, tag and neighbour candidates are ordered by the chance that the user clicks them in the top
     slot. Without a ``model``, one is trained on the log so far and kept in the warehouse.
+
+    The feed is built from what had arrived by the end of the job date. The log is read only for the
+    days that ``store_history`` has not stored yet.
     """
     day = parse_day(job_date)
-    now_ms = day_end_ms(day)
-    log = feeds.log().where(F.col("stat_date") < (day + 1) * 100)
+    now_ms, days = day_end_ms(day), store_history(feeds, warehouse, day)
     if model is None:
-        examples = stage(click_examples(log, known_items(feeds.read("item_info"))), "exposures")
-        model = train_click_model(examples, now_ms, warehouse.new_model_location("clicks"))
-
-    items = stage(listed_items(feeds, day), "items")
-    events = distinct_feedback(log, feeds.read("event_scores"))
-    feedback = stage(events.where(F.col("time") < now_ms), "feedback")
-    candidates = feed_candidates(feedback, items, now_ms, length)
-    as_exposures = candidates.join(_latest_installs(feedback), "imei", "left").selectExpr(
+        catalog = known_items(feeds.read("item_info").where(F.col("stat_date") <= day))
+        examples = examples_from_touches(warehouse.day_table("feed_touches").read(days), catalog)
+        location = warehouse.new_model_location("clicks")
+        model = train_click_model(stage(examples, "exposures"), now_ms, location)
+
+    # Feedback on an id that is not a real one is ignored, so such a content would never be seen.
+    pool = item_snapshots(feeds, day).where(is_nonzero_number(F.col("content_id")))
+    items = stage(pool.drop("stat_date"), "items")
+    events = warehouse.day_table("feed_feedback").read(days).where(F.col("time") < now_ms)
+    feedback = stage(without_resends(events), "feedback")
+    users = stage(_latest_installs(warehouse.day_table("feed_installs").read(days)), "users")
+    candidates = feed_candidates(users, feedback, items, now_ms, length)
+    as_exposures = candidates.join(users, "imei").selectExpr(
         "*", "item_id AS content_id", "'1' AS position_text", "string(NULL) AS algo_v"
     )
     offers = stage(with_item_traits(as_exposures, items), "offers")
@@ -64,10 +73,36 @@ def write_feed(
     return written
 
 
-def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int) -> DataFrame:
+def store_history(feeds: Feeds, warehouse: Warehouse, last_day: int) -> list[int]:
+    """Keep what the feed needs of the log in three narrow day tables; return the days so far.
+
+    A day is parsed when it is new or has gained rows. Its events keep the scores of that time.
+    """
+    sizes = {day: size for day, size in feeds.logged_rows().items() if day <= last_day}
+    progress = Progress(warehouse, "feed")
+    pending = progress.pending("history", sizes)
+    log = feeds.log(pending)
+    extracts = {
+        "feed_touches": touches(log),
+        "feed_feedback": scored_events(log, feeds.read("event_scores")),
+        "feed_installs": daily_installs(log),
+    }
+    for name, rows in extracts.items():
+        warehouse.day_table(name).create_if_absent()
+        if pending:
+            warehouse.day_table(name).replace_days(rows, pending)
+    if pending:
+        progress.finish("history", {day: sizes[day] for day in pending})
+    return sorted(sizes)
+
+
+def feed_candidates(
+    users: DataFrame, feedback: DataFrame, items: DataFrame, now_ms: int, k: int
+) -> DataFrame:
     """Up to ``k`` of ``items`` per user and source, with the ``sources`` that proposed each.
 
-    Contents on which the user gave any feedback, a dislike included, are left out.
+    Contents on which the user gave any feedback, a dislike included, are left out. Those that were
+    only shown stay eligible, as most are scrolled past unseen. Users without feedback get hot ones.
     """
     positive = feedback.where("score > 0")
     rating = F.expr("sum(score) FILTER (WHERE score > 0) AS rating")
@@ -75,8 +110,9 @@ def feed_candidates(feedback: DataFrame, items: DataFrame, now_ms: int, k: int)
     ratings = seen.where("rating IS NOT NULL")
     hot = stage(with_hot_value(tag_sets(items), positive, now_ms), "hot-values")
     chart = hot.selectExpr("content_id AS item_id", "hot_value")
+    everyone = seen.unionByName(users.select("imei"), allowMissingColumns=True)
     sources = {
-        "hot": first_unseen(chart, [best_first("hot_value"), "item_id"], seen, k),
+        "hot": first_unseen(chart, [best_first("hot_value"), "item_id"], everyone, k),
         "neighbours": recommend_by_neighbours(ratings, nearest_items(ratings), k, permitted=items),
         "tags": recommend_by_tags(ratings, hot, k),
     }
@@ -101,7 +137,7 @@ def ranked_feed(
     return warehouse.day_table("feed").read()
 
 
-def _latest_installs(feedback: DataFrame) -> DataFrame:
+def _latest_installs(installs: DataFrame) -> DataFrame:
     """Each hardware id's most recent install id, under which the click model knows the user."""
-    sightings = feedback.where("device != ''").select("imei", "device", "time")
-    return first_row(sightings, ["imei"], [F.desc("time"), "device"]).drop("time")
+    order = [F.isnull("device"), F.desc("stat_hour"), "device"]
+    return first_row(installs, ["imei"], order).select("imei", "device")

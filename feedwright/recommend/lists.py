@@ -36,7 +36,7 @@ def first_unseen(
 
     With ``within``, columns of both tables, each user gets the chart of their own group. Someone
     who has seen ``n`` items finds theirs among the first ``n + k``, so the work grows with the
-    ratings and not with users times items.
+    ratings and not with users times items. A user who has seen nothing is given with a null item.
     """
     positions = with_rank(chart, within, order).withColumnRenamed("rank", "position")
     step = _POSITIONS_PER_ROW

@@ -285,6 +285,11 @@ def check_user_segments(result, data_dir):
     return unexplained
 
 
+def listed_on(data_dir, day):
+    snapshots = sql_frame(data_dir, "basement_items_backfill")
+    return snapshots.content_id[snapshots.stat_date == day]
+
+
 def check_ranked_feed(result, data_dir):
     now_ms = day_end_ms(rules.DEFAULT_JOB_DATE)
     seen = sql_frame(
@@ -296,10 +301,11 @@ def check_ranked_feed(result, data_dir):
     rounded = result.assign(click_probability=result.click_probability.round(9))
     _assert_ranked(rounded, "imei", "click_probability", 20, tie="item_id")
     assert not result.duplicated(["imei", "item_id"]).any()
-    assert result.item_id.isin(sql_frame(data_dir, "listed_items").content_id).all()
+    assert result.item_id.isin(listed_on(data_dir, rules.DEFAULT_JOB_DATE)).all()
     assert result.merge(seen, on=["imei", "item_id"]).empty
     raters = seen.merge(sql_frame(data_dir, "user_item_rating_matrix"), on=["imei", "item_id"])
-    assert set(raters.imei) <= set(result.imei) <= set(seen.imei)
+    ids = sql_frame(data_dir, "device_identity_groups")
+    assert set(raters.imei) <= set(result.imei) <= set(ids.id_value[ids.id_type != "umid"])
     assert set(result.sources.str.split(",").explode()) == {"hot", "neighbours", "tags"}
     assert result.click_probability.between(0, 1, inclusive="neither").all()
 

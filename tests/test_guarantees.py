@@ -36,11 +36,26 @@ def test_sketches_stay_accurate_on_many_rows(spark, large_dir, name):
     run_and_check(spark, large_dir, name)
 
 
-def test_the_feed_foresees_later_feedback_far_better_than_chance(spark, medium_dir):
+@pytest.mark.parametrize("name", ["random_walk_recommendations", "approx_related_by_tags"])
+def test_searches_stay_close_to_the_best_on_many_rows(spark, large_dir, name):
+    run_and_check(spark, large_dir, name)
+
+
+def test_a_past_feed_uses_that_days_contents_and_foresees_later_feedback(spark, medium_dir):
     feed = queries.ranked_feed(spark, medium_dir, job_date=20240605).toPandas()
-    listed = sql_frame(medium_dir, "listed_items").content_id
+    listed = guarantees.listed_on(medium_dir, 20240605)
+    assert feed.item_id.isin(listed).all()
     ratings = sql_frame(medium_dir, "user_item_rating_matrix")
     later = ratings[ratings.first_time >= guarantees.HOLDOUT_MS]
     targets = later[later.imei.isin(feed.imei) & later.item_id.isin(listed)]
-    by_chance = len(targets) * feed["rank"].max() / len(listed)
-    assert len(feed.merge(targets, on=["imei", "item_id"])) > 3 * by_chance
+    hits = len(feed.merge(targets, on=["imei", "item_id"]))
+    assert hits > 3 * len(targets) * feed["rank"].max() / len(listed)
+
+    earlier = ratings.drop(later.index)
+    chart = earlier.item_id[earlier.item_id.isin(listed)].value_counts().index
+    seen = earlier.groupby("imei").item_id.agg(set)
+    popular_hits = sum(
+        items.isin(chart[~chart.isin(seen.get(user, ()))][:20]).sum()
+        for user, items in targets.groupby("imei").item_id
+    )
+    assert hits >= 0.75 * popular_hits
