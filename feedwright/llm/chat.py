@@ -52,10 +52,10 @@ class Template:
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """One row per ``conv_id``: its ``formatted`` text, ``loss_spans`` and ``n_escaped`` turns.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A loss span covers the text of one turn
-    of a learned role, by code point (``start``, ``end``) and by UTF-8 byte (``byte_start``,
-    ``byte_end``). Rendering and the round trip happen turn by turn before the one shuffle; after it,
-    a task only concatenates. A conversation must fit one row, that is 2 GB.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A loss span covers the text of one
+    turn of a learned role, by code point (``start``, ``end``) and by UTF-8 byte (``byte_start``,
+    ``byte_end``). Rendering and the round trip happen turn by turn before the one shuffle; after
+    it, a task only concatenates. A conversation must fit one row, that is 2 GB.
 
     Null roles and texts are empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.

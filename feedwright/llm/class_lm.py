@@ -46,10 +46,11 @@ def score_documents(
     the model) and ``perplexity``.
 
     Every training word is counted and classed; the ``seed_words`` commonest shape the classes. At
-    most ``broadcast_words`` are broadcast, and the others are looked up by a join with equal results.
+    most ``broadcast_words`` are broadcast, and the others are looked up by a join with equal
+    results.
 
-    A null or empty text is the end alone. Every row counts, also with a null or repeated id. Without
-    training rows every token is unknown. Other columns are ignored.
+    A null or empty text is the end alone. Every row counts, also with a null or repeated id.
+    Without training rows every token is unknown. Other columns are ignored.
     """
     held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     rows = docs.select(F.col("doc_id").cast("bigint"), held_out, "text")

@@ -1,7 +1,7 @@
 """The cutting-stock problem on a histogram, by column generation (Gilmore and Gomory, 1961).
 
-``demand[i]`` items have the size ``i + 1``, and a bin holds ``len(demand)``. A pattern says how many
-items of each size share a bin. The work depends on the number of sizes, not of items.
+``demand[i]`` items have the size ``i + 1``, and a bin holds ``len(demand)``. A pattern says how
+many items of each size share a bin. The work depends on the number of sizes, not of items.
 """
 
 from __future__ import annotations

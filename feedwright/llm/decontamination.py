@@ -48,10 +48,10 @@ def with_overlap(
     """Add a struct ``output`` that tells what each ``text`` shares with the benchmark.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lowered. A phrase is
-    ``window`` consecutive words of an item, or all of a shorter item, and a document's word is hit if
-    it lies in an occurrence of a phrase. The struct has ``n_words``, ``n_hit``, ``item_ids`` (sorted,
-    as text), ``spans`` (runs of hit words, by word and by UTF-8 byte) and ``contaminated``: whether
-    any words, and at least ``min_percent`` of all, are hit.
+    ``window`` consecutive words of an item, or all of a shorter item, and a document's word is hit
+    if it lies in an occurrence of a phrase. The struct has ``n_words``, ``n_hit``, ``item_ids``
+    (sorted, as text), ``spans`` (runs of hit words, by word and by UTF-8 byte) and
+    ``contaminated``: whether any words, and at least ``min_percent`` of all, are hit.
 
     ``benchmark`` has ``item_id`` and ``text``. It is measured and broadcast in parts of about
     ``part_bytes``, with one pass over the documents per part.

@@ -89,7 +89,8 @@ class InvertedIndex:
         # A token flips one bit, so two bitmaps differ in no more bits than their sets in tokens.
         bits = (tokens % _BITMAP_BITS).view(np.int64)
         self._bitmaps = np.zeros((len(sizes), _BITMAP_BITS // 64), np.int64)
-        np.bitwise_xor.at(self._bitmaps.ravel(), (holders * _BITMAP_BITS + bits) >> 6, 1 << bits % 64)
+        words = (holders * _BITMAP_BITS + bits) // 64
+        np.bitwise_xor.at(self._bitmaps.ravel(), words, 1 << bits % 64)
 
         order = np.argsort(tokens)
         holders, starts = holders[order], np.flatnonzero(run_heads(tokens[order]))
@@ -107,7 +108,7 @@ class InvertedIndex:
                 self._postings[number].append(posting)
 
     def roots(self, threshold: Fraction, groups: np.ndarray, sides: np.ndarray) -> np.ndarray:
-        """Merge the ``groups`` of sets from different ``sides`` whose Jaccard reaches the threshold.
+        """Merge the ``groups`` of sets from different ``sides`` that are similar enough.
 
         Each set searches among the smaller ones. Those already in its group need no link.
         """

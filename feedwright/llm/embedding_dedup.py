@@ -40,11 +40,11 @@ def embedding_groups(
     Each row of ``vec_id`` and ``embedding`` gives ``vec_id``, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id that links reach) and ``kept``.
 
-    Centres are fitted on a sample of at most ``sample_values`` numbers. Every vector then enters its
-    ``probes`` nearest cells, and two vectors are compared, in double precision, if they share one.
-    So no link is false, and a few may be missed. Equal vectors are compared as one. A cell larger
-    than ``block_rows`` is cut into blocks, and each pair of blocks is a unit of work that reports
-    counts and a spanning forest, never its pairs.
+    Centres are fitted on a sample of at most ``sample_values`` numbers. Every vector then enters
+    its ``probes`` nearest cells, and two vectors are compared, in double precision, if they share
+    one. So no link is false, and a few may be missed. Equal vectors are compared as one. A cell
+    larger than ``block_rows`` is cut into blocks, and each pair of blocks is a unit of work that
+    reports counts and a spanning forest, never its pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and are kept or
@@ -99,8 +99,8 @@ def _fit(
     """Centres by length of vector; so many that finding cells costs as much as searching them."""
     longest = points.agg(F.max(F.size("embedding"))).first()[0] or 1
     wanted = max(sample_values // longest, 1)
-    drawn = points.where(hash_bucket(["node"], max(count, 1)) < wanted).orderBy("node").limit(wanted)
-    sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
+    drawn = points.where(hash_bucket(["node"], max(count, 1)) < wanted)
+    sample = drawn.orderBy("node").limit(wanted).toArrow()["embedding"].combine_chunks()
     centres = {}
     for length, _, rows in _by_length(sample):
         balanced = probes * math.sqrt(count * len(rows) / len(sample) / 2)

@@ -31,7 +31,8 @@ class WaveletTree:
     """Ranks in a sequence from one bit vector per bit of its symbols, the nodes laid out by level.
 
     Each level parts the sequence stably by one bit, lowest first. After the last it is sorted, so a
-    walk down from place ``i`` ends at the number of smaller symbols plus the symbol's rank at ``i``.
+    walk down from place ``i`` ends at the number of smaller symbols plus the symbol's rank at
+    ``i``.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int) -> None:

@@ -7,12 +7,14 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup says of a line: nothing, that it is the article's prose, or that it is not content.
+# What the markup says of a line: nothing, that it is an article's prose, or not content.
 PLAIN, PROSE, FURNITURE = range(3)
 
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("button iframe noscript object script select style svg template textarea title".split())
+_UNSEEN = set(
+    "button iframe noscript object script select style svg template textarea title".split()
+)
 _FURNITURE = set("aside dialog footer menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())

@@ -96,7 +96,8 @@ def _members(docs: DataFrame, width: int, threshold: float, part_texts: int) ->
     leaders = stage(connected_components(links), "leaders")
     if most_parts > 1:
         tiles = _remaining_tiles(sized.where("parts > 1"), leaders, part_texts)
-        links, found = stage_and_measure(_search(tiles, suspects, width, exact), "links", "count(*)")
+        links = _search(tiles, suspects, width, exact)
+        links, found = stage_and_measure(links, "links", "count(*)")
         if found:
             leaders = connected_components(links.union(leaders.select("node", "leader")))
     rows = sets.selectExpr("doc_id", "row", "n_shingles", "if(n_shingles > 0, node, NULL) AS node")

@@ -20,15 +20,15 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 NAME_WORDS = """
     account action adapter address application array async auth backup base batch buffer build cache
     callback channel check class client cluster column command common component config connection
-    container content context control count create current data database debug default delete document
-    download element enable engine entry error event exception export factory field file filter find
-    format function get global group handler header helper http image import index info init input
-    instance interface internal item java json key layout length library limit line link list load
-    local log main manager map max message method model module name network node number object option
-    output package page parse path point process product project property provider public query queue
-    read record reference release request resource response result search select server service
-    session set size source start state status stream string system table task test text thread time
-    type update user util value version view web window worker write
+    container content context control count create current data database debug default delete
+    document download element enable engine entry error event exception export factory field file
+    filter find format function get global group handler header helper http image import index info
+    init input instance interface internal item java json key layout length library limit line link
+    list load local log main manager map max message method model module name network node number
+    object option output package page parse path point process product project property provider
+    public query queue read record reference release request resource response result search select
+    server service session set size source start state status stream string system table task test
+    text thread time type update user util value version view web window worker write
 """.split()
 
 _SIZE = len(ALPHABET) + 1
@@ -67,9 +67,9 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(docs: DataFrame, sample_docs: int = 500, generated: int = 20_000) -> DataFrame:
     """Samples for ``fit_randomness`` where nobody has labelled any.
 
-    Random strings are ``generated`` digests in the usual alphabets of keys. Identifiers are made, in
-    the usual naming styles, of ``NAME_WORDS`` and of the words of about ``sample_docs`` documents, so
-    that long words of the corpus's own languages count as ordinary.
+    Random strings are ``generated`` digests in the usual alphabets of keys. Identifiers are made,
+    in the usual naming styles, of ``NAME_WORDS`` and of the words of about ``sample_docs``
+    documents, so that long words of the corpus's own languages count as ordinary.
     """
     numbers = docs.sparkSession.range(generated)
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < sample_docs

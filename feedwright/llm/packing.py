@@ -68,10 +68,10 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, using as few sequences as it can.
 
-    Pieces have a ``length`` from 1 to ``capacity``; any other is an error. A linear program over the
-    histogram of lengths decides how many sequences follow which pattern of lengths. Pieces are then
-    ranked by length class, and a rank is a slot of one of those sequences. Ties are ordered by a
-    hash of the row, which also mixes the sources. All columns are carried along, and earlier ones
+    Pieces have a ``length`` from 1 to ``capacity``; any other is an error. A linear program over
+    the histogram of lengths decides how many sequences follow which pattern of lengths. Pieces are
+    then ranked by length class, and a rank is a slot of one of those sequences. Ties are ordered by
+    a hash of the row, which also mixes the sources. All columns are carried along, and earlier ones
     named ``sequence_id`` or ``offset`` are replaced. No pieces give no rows.
     """
     grain = -(-capacity // LENGTH_CLASSES)
@@ -109,9 +109,10 @@ def join_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) ->
     sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     padded_length = F.when(F.bit_count("n") == 1, F.col("n")).otherwise(capacity)
+    padding = F.lit(pad_id.to_bytes(4, "little"))
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, (4 * padded_length).cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.rpad(ids, (4 * padded_length).cast("int"), padding).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.length").alias("lengths"),
     )

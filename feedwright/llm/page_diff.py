@@ -30,11 +30,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each page's ``page_id``, ``url`` and main ``text``, its blocks joined by empty lines.
 
     The pages of a host are sorted by path. Each is aligned with the neighbour that shares more of
-    its folders, or on a tie with both, and loses the lines that align (``n_shared``). The markup then
-    settles what differencing cannot. Prose inside an ``article`` or ``main`` element stays although
-    a neighbour repeats it, and marked furniture that differs from page to page, such as adverts and
-    comments, goes (``n_marked``). A neighbour that has all of a page's content is a copy and is not
-    used.
+    its folders, or on a tie with both, and loses the lines that align (``n_shared``). The markup
+    then settles what differencing cannot. Prose inside an ``article`` or ``main`` element stays
+    although a neighbour repeats it, and marked furniture that differs from page to page, such as
+    adverts and comments, goes (``n_marked``). A neighbour that has all of a page's content is a
+    copy and is not used.
 
     A host is spread over many tasks by a range sort of line hashes; the pages are shuffled once.
 

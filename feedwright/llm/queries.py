@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the learned text as read back from the output."""
+    """Format conversations, and digest the turns and the learned text as they read back."""
     read_back = format_conversations(turns).select(
         "conv_id",
         parse_turns(F.col("formatted")).alias("turns"),
@@ -125,7 +125,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word phrases of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word benchmark phrases, and of which items."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return with_overlap(docs, read_table(spark, sf_dir, "benchmark")).select(
         "doc_id",

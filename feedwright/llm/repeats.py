@@ -1,8 +1,8 @@
 """Removing long strings that occur more than once in a corpus (after Lee et al., 2022).
 
 One index of the whole corpus would not fit a machine, and one per partition would miss repeats
-between partitions. So texts are cut into segments, and those that can hold equal strings are sent to
-the same shard. Each shard builds a run-length index and streams its matching statistics.
+between partitions. So texts are cut into segments, and those that can hold equal strings are sent
+to the same shard. Each shard builds a run-length index and streams its matching statistics.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut every byte that lies in a string of ``min_length`` bytes which also starts elsewhere.
 
-    Each row of ``doc_id`` and ``text`` gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed
-    runs, as start and end in UTF-8 bytes) and ``kept``, the remaining bytes. A cut may split a
-    character. All occurrences go, also overlapping ones and those within one text, but no match
-    crosses the end of a text.
+    Each row of ``doc_id`` and ``text`` gives ``doc_id``, ``n_bytes``, ``spans`` (the maximal
+    removed runs, as start and end in UTF-8 bytes) and ``kept``, the remaining bytes. A cut may
+    split a character. All occurrences go, also overlapping ones and those within one text, but no
+    match crosses the end of a text.
 
     A null text is empty. Every row is a document, so repeated rows repeat each other; ids may be
     null or shared. Other columns are ignored.

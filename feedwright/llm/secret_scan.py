@@ -53,9 +53,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``output``, the secrets in each ``text`` as (kind, start, end) in code points.
 
-    Each of ``RULES`` reports its leftmost non-overlapping matches. Any other token of 20 or more key
-    characters is reported as ``random`` if the model finds ``min_evidence`` in it. Spans are ordered
-    by start, then by kind in that order, and spans of different kinds may overlap.
+    Each of ``RULES`` reports its leftmost non-overlapping matches. Any other token of 20 or more
+    key characters is reported as ``random`` if the model finds ``min_evidence`` in it. Spans are
+    ordered by start, then by kind in that order, and spans of different kinds may overlap.
 
     A null or empty text has none. Every row stays, with all its columns but an earlier ``output``.
     Nothing is shuffled, and the model is a table of fixed size.

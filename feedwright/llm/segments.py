@@ -1,8 +1,8 @@
 """Cutting texts so that equal windows of bytes can be brought together cheaply.
 
-A window's *anchor* is the least hash of the shorter strings in it, a minimiser (Schleimer, Wilkerson
-and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs. A
-*segment* is a run of windows with one anchor; every window lies in exactly one segment.
+A window's *anchor* is the least hash of the shorter strings in it, a minimiser (Schleimer,
+Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share
+theirs. A *segment* is a run of windows with one anchor; every window lies in exactly one segment.
 """
 
 from __future__ import annotations

@@ -53,11 +53,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents for whose ``doc_id`` a label says ``toxic``, 0 or 1.
 
-    At most ``max_examples`` ids are used, chosen by hash, and the ``max_features`` features that most
-    toxic texts have. Shards of the examples are learned in parallel and their weights averaged.
+    At most ``max_examples`` ids are used, chosen by hash, and the ``max_features`` features that
+    most toxic texts have. Shards of the examples are learned in parallel and their weights
+    averaged.
 
-    Null ids and labels are skipped. Equal texts count once, and as toxic if any of their labels says
-    so. Without examples of both kinds, the model scores every text at the smoothed share of toxic ones.
+    Null ids and labels are skipped. Equal texts count once, and as toxic if any of their labels
+    says so. Without examples of both kinds, the model scores every text at the smoothed share of
+    toxic ones.
     """
     chosen = (
         labels.where("toxic IS NOT NULL")
@@ -136,7 +138,7 @@ def _recurring_features(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _feature_values(examples: DataFrame, features: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The squared log ratio of each feature's rates in toxic and other texts; half that for pairs."""
+    """The squared log ratio of each feature's rates in toxic and other texts; half for pairs."""
     index, size = share(examples.sparkSession, HashIndex(features)), len(features)
 
     def cells(batches: Batches) -> Iterator[np.ndarray]:
@@ -145,7 +147,8 @@ def _feature_values(examples: DataFrame, features: np.ndarray, toxic_share: floa
             yield batch["toxic"].to_numpy()[text] * size + feature
 
     clean, toxic = count_cells(examples, cells, 2 * size).reshape(2, size)
-    ratios = np.log((toxic / toxic_share + _PRIOR_TEXTS) / (clean / (1 - toxic_share) + _PRIOR_TEXTS))
+    clean, toxic = clean / (1 - toxic_share), toxic / toxic_share
+    ratios = np.log((toxic + _PRIOR_TEXTS) / (clean + _PRIOR_TEXTS))
     return np.where(ratios >= _LEAST_LOG_RATIO, ratios**2 / (1 + features % 2), 0)
 
 

@@ -63,7 +63,7 @@ def test_only_conflicting_content_is_escaped_and_odd_rows_have_a_place(frame):
 
 
 def test_the_parser_rejects_what_breaks_the_grammar(frame):
-    texts = ["### user: a", "user: a</turn>\n", "### user</turn>\n", "### u: ### v: a</turn>\n", None]
+    texts = ["### u: a", "u: a</turn>\n", "### u</turn>\n", "### u: ### v: a</turn>\n", None]
     parsed = frame("text string", zip(texts)).select(parse_turns(F.col("text")))
     assert [row[0] for row in parsed.collect()] == [None] * len(texts)
 

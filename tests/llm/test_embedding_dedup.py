@@ -39,7 +39,8 @@ def test_pairs_just_above_the_threshold_are_found(frame):
     aside = unit(aside - first * (aside * first).sum(axis=1, keepdims=True))
     cosines = np.repeat([0.9501, 0.9499], [3500, 500])[:, None]
     rows = np.concatenate((first, first * cosines + aside * np.sqrt(1 - cosines**2)))
-    found = embedding_groups(vectors_of(frame, enumerate(rows.tolist()))).where("NOT kept").collect()
+    groups = embedding_groups(vectors_of(frame, enumerate(rows.tolist())))
+    found = groups.where("NOT kept").collect()
     assert all(row.vec_id - 4000 == row.component_id < 3500 for row in found)
     assert len(found) >= 0.97 * 3500
 

@@ -25,7 +25,8 @@ def groups_by_all_pairs(pairs, width, percent):
     links = [
         (a, b)
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
-        if (shared := len(left & right)) and 100 * shared >= percent * (len(left) + len(right) - shared)
+        if (shared := len(left & right))
+        and 100 * shared >= percent * (len(left) + len(right) - shared)
     ]
     return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
 
@@ -39,7 +40,9 @@ def test_divide_skip_finds_what_counting_finds(postings, needed, allowed):
     assert list(divide_skip(postings, needed, allowed)) == expected
 
 
-@pytest.mark.parametrize(("width", "percent", "part_texts"), [(3, 90, 1000), (5, 80, 6), (1, 60, 5)])
+@pytest.mark.parametrize(
+    ("width", "percent", "part_texts"), [(3, 90, 1000), (5, 80, 6), (1, 60, 5)]
+)
 def test_no_link_is_lost_or_invented(docs_of, dice, width, percent, part_texts):
     base, passage, chain = prose(dice, 150), prose(dice, 60), prose(dice, 300, 10**6).split()
     texts = [edited(dice, base, dice.randrange(5)) for _ in range(80)]

@@ -1,8 +1,8 @@
 """Suffix sorting, the run-length index and repeat removal against brute force."""
 
-import os.path
 from collections import Counter
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -25,7 +25,9 @@ def index_of(strings):
 
 def without_repeats(pairs, length):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in pairs]
-    seen = Counter(text[at : at + length] for _, text in texts for at in range(len(text) - length + 1))
+    seen = Counter(
+        text[at : at + length] for _, text in texts for at in range(len(text) - length + 1)
+    )
     for doc_id, text in texts:
         removed = np.zeros(len(text), bool)
         for at in range(len(text) - length + 1):
@@ -41,7 +43,8 @@ def without_repeats(pairs, length):
 def test_suffixes_are_sorted_with_separators_by_position(symbols):
     text = [*symbols, 0]
     named = [symbol or place - len(text) for place, symbol in enumerate(text)]
-    assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: named[i:])
+    expected = sorted(range(len(text)), key=lambda start: named[start:])
+    assert suffix_array(np.array(text)).tolist() == expected
 
 
 @settings(deadline=None)
@@ -49,11 +52,13 @@ def test_suffixes_are_sorted_with_separators_by_position(symbols):
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     index = index_of(strings)
     suffixes = {
-        start + at: string[at:] for start, string in zip(index.starts, strings) for at in range(len(string))
+        start + at: string[at:]
+        for start, string in zip(index.starts, strings)
+        for at in range(len(string))
     }
     expected = {
         place: max(
-            (len(os.path.commonprefix([own, other])) for at, other in suffixes.items() if at != place),
+            (len(commonprefix([own, other])) for at, other in suffixes.items() if at != place),
             default=0,
         )
         for place, own in suffixes.items()
@@ -70,12 +75,14 @@ def test_copies_add_hardly_any_runs(dice):
 def test_exactly_the_repeated_bytes_go(docs_of, dice, length, bucket_segments):
     base, passage, twice = prose(dice, 400), prose(dice, 50), prose(dice, 60)
     texts = [base, base, *(edited(dice, base, edits) for edits in (1, 5, 20))]
-    texts += [f"{prose(dice, 30)} {passage[: dice.randrange(300)]} {prose(dice, 30)}" for _ in range(60)]
-    texts += ["a" * 900, "xy" * 100, "uv" * 101, f"{twice} | {twice}", "東" * 66 + "京", "東" * 66 + "亮"]
+    for _ in range(60):
+        texts.append(f"{prose(dice, 30)} {passage[: dice.randrange(300)]} {prose(dice, 30)}")
+    texts += ["a" * 900, "xy" * 100, "uv" * 101, f"{twice} | {twice}"]
+    texts += ["東" * 66 + "京", "東" * 66 + "亮"]
     texts += [prose(dice, 20) + base[:150], base[150:300] + prose(dice, 20)]
     pairs = [*enumerate(texts), *odd_documents(dice)]
     found = remove_repeats(docs_of(pairs), length, bucket_segments=bucket_segments).collect()
-    rows = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    rows = [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
     assert sorted(rows, key=repr) == sorted(without_repeats(pairs, length), key=repr)
 
 

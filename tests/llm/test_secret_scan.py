@@ -12,8 +12,9 @@ from feedwright.llm.secret_scan import MIN_EVIDENCE, redact_secrets, with_secret
 from tests.llm.corpus import odd_documents
 
 HEX, ACCESS, OPAQUE = "0f" * 12, "AKIA" + "X7" * 8, "q7Zr9XkW2vBn5TpLj8HcY3mD"
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]

@@ -21,7 +21,8 @@ def test_the_penalty_leaves_weights_only_where_they_help():
 
 def test_words_pairs_and_inflections_are_learned(frame, docs_of, dice):
     def insult():
-        return dice.choice([f"Grobnak{dice.randrange(999)}", "go away", f"you {prose(dice, 1)} fool"])
+        inflected = f"Grobnak{dice.randrange(999)}"
+        return dice.choice([inflected, "go away", f"you {prose(dice, 1)} fool"])
 
     def harmless():
         return dice.choice(["away we go", "fool me you", "grow"])
