@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``, whatever
-those are called. A null or empty text passes every filter, and no rows give no rows.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of ``docs``,
+whatever those are called. A null or empty text passes every filter, and no rows give no rows.
 """
 
 from __future__ import annotations
