@@ -1,9 +1,10 @@
 """Exact counting of items that occur together, with bounded work per task.
 
 A basket is the set of ``item_id`` values under some key, usually one user's. Its pairs grow with
-the square of its size, which three measures contain without changing any count:
+the square of its size, which four measures reduce or spread without changing any count:
 
 * items too rare to be part of a result leave the baskets first;
+* equal baskets are folded into one, which counts for all;
 * the largest baskets form no pairs. Each becomes one bit on its items, and the bits that a set of
   items has in common are added to its count;
 * other large baskets are cut into slices, and each pair of slices is a separate unit of work.
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.datatypes import TEXT
-from feedwright.operators.graphs import both_ways
 from feedwright.operators.hints import spread
 from feedwright.operators.joins import hash_bucket, lookup_join
 from feedwright.operators.literals import constant_array
@@ -73,7 +73,8 @@ class Baskets:
     """Users' baskets, prepared for finding the item sets that ``min_users`` or more have.
 
     ``items`` gives each ``item_id`` with enough users its ``audience`` and the ``heavy_bits`` of
-    those of the ``heavy_users`` who have it. ``light`` joins these rows to each other user.
+    those of the ``heavy_users`` who have it. ``light`` joins these rows to the other users, of
+    whom one stands for all ``copies`` of a basket.
     """
 
     light: DataFrame
@@ -100,8 +101,8 @@ class Baskets:
         )
         items = stage(audiences.where(F.col("audience") >= min_users), "audiences")
         rated = placed.where("place = 0").select("imei", "item_id")
-        light = lookup_join(rated, items, ["item_id"], spread_by=["imei"])
-        return cls(light, items, min_users, len(largest))
+        light = stage(lookup_join(rated, items, ["item_id"], spread_by=["imei"]), "baskets")
+        return cls(stage(_folded(light), "baskets"), items, min_users, len(largest))
 
     def shared_pairs(self) -> DataFrame:
         """The pairs with enough users, at least one of them a light user.
@@ -110,39 +111,55 @@ class Baskets:
         number of ``users``.
         """
         return (
-            basket_pairs(self.light, ["imei"])
+            basket_pairs(self.light, ["imei", "copies"])
             .selectExpr(
+                "copies",
                 "first.item_id AS first",
                 "second.item_id AS second",
                 "double(first.audience) * second.audience AS audiences",
                 "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
             )
             .groupBy("first", "second", "audiences")
-            .agg(F.expr("count(*) + max(heavy_users) AS users"))
+            .agg(F.expr("sum(copies) + max(heavy_users) AS users"))
             .where(F.col("users") >= self.min_users)
         )
 
-    def heavy_overlaps(self) -> DataFrame:
-        """The ``source`` and ``target`` values of ``heavy_bits`` that share enough ``users``.
+    def heavy_overlaps(self, sources: DataFrame) -> DataFrame:
+        """Each ``heavy_bits`` of ``sources`` with every ``target`` that shares enough ``users``.
 
         Items with equal bits are interchangeable here, so three heavy users make at most seven
-        values however many items they have.
+        values however many items they have. Many heavy users make nearly one value per item, so ask
+        only for the sources that matter.
         """
-        patterns = (
-            self.items.where(F.bit_count("heavy_bits") >= self.min_users)
-            .selectExpr("heavy_bits AS item_id")
-            .distinct()
-        )
-        holdings = patterns.selectExpr(
-            "item_id", f"explode(sequence(0, {self.heavy_users - 1})) AS bit"
-        ).where("getbit(item_id, bit) = 1")
-        meetings = basket_pairs(holdings, ["bit"]).selectExpr(
-            "first.item_id AS source", "second.item_id AS target", "bit"
-        )
+
+        def holdings(items: DataFrame, name: str) -> DataFrame:
+            enough = items.where(F.bit_count("heavy_bits") >= self.min_users)
+            return (
+                enough.selectExpr(f"heavy_bits AS {name}")
+                .distinct()
+                .withColumn("bit", F.expr(f"explode(sequence(0, {self.heavy_users - 1}))"))
+                .where(f"getbit({name}, bit) = 1")
+            )
+
+        asking = spread(stage(holdings(sources, "source"), "holdings"), "source", "bit")
+        offered = stage(holdings(self.items, "target"), "holdings")
         # Two values meet under every bit that they share; only the highest is kept.
         return (
-            both_ways(meetings.where("shiftright(source & target, bit) = 1"))
-            .union(patterns.select("item_id", "item_id"))
-            .withColumn("users", F.expr("bigint(bit_count(source & target))"))
+            lookup_join(asking, offered, ["bit"], spread_by=["source"])
+            .where("shiftright(source & target, bit) = 1")
+            .selectExpr("source", "target", "bigint(bit_count(source & target)) AS users")
             .where(F.col("users") >= self.min_users)
         )
+
+
+def _folded(members: DataFrame) -> DataFrame:
+    """The rows of one user per distinct basket, with the number of its ``copies``."""
+    digest = F.expr("array(bit_xor(xxhash64(item_id)), bit_xor(xxhash64(1, item_id))) AS digest")
+    stand_ins = (
+        members.groupBy("imei")
+        .agg(digest)
+        .groupBy("digest")
+        .agg(F.expr("min(imei) AS imei"), F.expr("count(*) AS copies"))
+        .drop("digest")
+    )
+    return lookup_join(members, stand_ins, ["imei"], spread_by=["item_id"], sized_like=members)

@@ -63,8 +63,9 @@ def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """``anchor`` < ``first`` < ``second``, paired from the items frequent with an anchor."""
-    held = basket_pairs(baskets.light.drop("audience"), ["imei"]).selectExpr(
+    held = basket_pairs(baskets.light.drop("audience"), ["imei", "copies"]).selectExpr(
         "imei",
+        "copies",
         "first.item_id AS anchor",
         "second.item_id",
         "first.heavy_bits & second.heavy_bits AS heavy_bits",
@@ -72,14 +73,15 @@ def _frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     frequent = pairs.selectExpr("first AS anchor", "second AS item_id")
     companions = lookup_join(held, frequent, ["anchor", "item_id"], "left_semi", spread_by=["imei"])
     return (
-        basket_pairs(stage(companions, "companions"), ["imei", "anchor"])
+        basket_pairs(stage(companions, "companions"), ["imei", "copies", "anchor"])
         .selectExpr(
+            "copies",
             "anchor",
             "first.item_id AS first",
             "second.item_id AS second",
             "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
         )
         .groupBy("anchor", "first", "second")
-        .agg(F.expr("count(*) + max(heavy_users) AS users"))
+        .agg(F.expr("sum(copies) + max(heavy_users) AS users"))
         .where(F.col("users") >= baskets.min_users)
     )

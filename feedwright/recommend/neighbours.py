@@ -33,10 +33,11 @@ def nearest_items(
     )
     nearest = _most_similar(pairs, k)
     if baskets.heavy_users >= min_users:
+        nearest = stage(nearest, "light-neighbours")
         # A pair that was found both ways has its full count from the light side.
         candidates = (
             nearest.select(*pairs.columns)
-            .unionByName(_nearest_by_heavy_users(baskets, k))
+            .unionByName(_nearest_by_heavy_users(baskets, nearest, k))
             .groupBy("item_id", "neighbour_id", "audiences")
             .agg(F.expr("max(users) AS users"))
         )
@@ -120,16 +121,22 @@ def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(scored, ["item_id"], [best_first("similarity"), "neighbour_id"], k)
 
 
-def _nearest_by_heavy_users(baskets: Baskets, k: int) -> DataFrame:
+def _nearest_by_heavy_users(baskets: Baskets, nearest: DataFrame, k: int) -> DataFrame:
     """Each item's nearest if only heavy users were shared; light users can only add to these.
 
     Items with the same heavy users have the same such list, and among them those with the smallest
     audience are nearest to any other. One more than ``k`` is kept, as an item may meet itself.
+    An item is skipped if its ``nearest`` so far are all nearer than heavy users alone can make one.
     """
+    bars = nearest.where(F.col("rank") == k).selectExpr("item_id", "similarity - 1e-9 AS bar")
+    unsettled = baskets.items.join(bars, "item_id", "left").where(
+        "bar IS NULL OR sqrt(bit_count(heavy_bits) / audience) >= bar"
+    )
+    overlaps = baskets.heavy_overlaps(unsettled)
     smallest = top_k(baskets.items, ["heavy_bits"], ["audience", "item_id"], k + 1).selectExpr(
         "heavy_bits AS target", "item_id AS neighbour_id", "audience AS neighbour_audience"
     )
-    options = lookup_join(baskets.heavy_overlaps(), smallest, ["target"], spread_by=["source"])
+    options = lookup_join(overlaps, smallest, ["target"], spread_by=["source"])
     closeness = F.expr("users * users / neighbour_audience")
     lists = top_k(options, ["source"], [closeness.desc(), "neighbour_id"], k + 1)
     lists = stage(lists.withColumnRenamed("source", "heavy_bits"), "heavy-neighbours")

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.operators.baskets import Baskets, basket_pairs
 from feedwright.recommend.association import association_rules
 from feedwright.recommend.by_tags import related_by_tags
 from feedwright.recommend.lists import first_unseen
@@ -53,6 +54,13 @@ def test_neighbours_are_exact_whoever_counts_as_heavy(baskets, ratings_of, heavy
     assert_rows(nearest_items(ratings_of(baskets), k=4, heavy_above=heavy_above), expected)
 
 
+def test_a_farm_of_machines_forms_the_pairs_of_each_script_once(ratings_of):
+    scripts = [[f"i{item}" for item in range(start, start + 300)] for start in (0, 100, 200)]
+    farm = Baskets.of(ratings_of({f"m{n}": scripts[n % 3] for n in range(150)}), min_users=2)
+    assert basket_pairs(farm.light, ["imei", "copies"]).count() == 3 * math.comb(300, 2)
+    assert {row.users for row in farm.shared_pairs().collect()} == {50, 100, 150}
+
+
 def test_one_heavy_user_completes_a_pair_but_makes_none_alone(ratings_of):
     ratings = ratings_of({"machine": "abcd", "one": "ab", "two": "c", "three": "d"})
     expected = [("a", "b", 1, 2, 1.0), ("b", "a", 1, 2, 1.0)]
@@ -138,8 +146,8 @@ def test_related_contents_are_nearly_the_best_for_tag_lists_of_any_length(frame,
     tags = {f"c{n}": set(dice.sample(dice.choice(themes), n % (longest + 1))) for n in range(200)}
     tags |= {f"copy{n}": {"a1", "a2", "a3"} for n in range(30)}
     jaccard = {
-        content: {o: len(own & t) / len(own | t) for o, t in tags.items() if own & t and o != content}
-        for content, own in tags.items()
+        name: {o: len(own & t) / len(own | t) for o, t in tags.items() if own & t and o != name}
+        for name, own in tags.items()
     }
     rows = [(content, list(own)) for content, own in tags.items()]
     related = related_by_tags(frame("content_id string, tag_ids array<string>", rows)).collect()
