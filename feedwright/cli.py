@@ -16,6 +16,7 @@ from feedwright.days import day_range, parse_day, parse_days
 from feedwright.models.effects import EffectModel
 from feedwright.plans.actions import write_actions, write_detail_actions
 from feedwright.plans.daily_run import run_days
+from feedwright.plans.devices import write_device_profiles
 from feedwright.plans.feed import write_feed
 from feedwright.plans.items import backfill_items, write_items
 from feedwright.plans.merges import merge_catalog, merge_ratings
@@ -37,6 +38,7 @@ RANGE_JOBS = {
     "detail-actions": write_detail_actions,
     "report": write_report,
     "ratings": write_ratings,
+    "devices": write_device_profiles,
     "audiences": write_audiences,
     "backfill-items": backfill_items,
     "merge-catalog": merge_catalog,

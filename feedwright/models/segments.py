@@ -88,7 +88,8 @@ def _cluster(sums: DataFrame, k: int) -> DataFrame:
     )"""
     spark, location = sums.sparkSession, fresh_location(sums.sparkSession, "tastes")
     save(users.selectExpr("imei", "total", f"{sparse} AS features"), location)
-    points = spark.read.schema(record(imei=TEXT, total=DOUBLE, features=VectorUDT())).parquet(location)
+    schema = record(imei=TEXT, total=DOUBLE, features=VectorUDT())
+    points = spark.read.schema(schema).parquet(location)
     # The default block solver fails when there are fewer distinct points than segments.
     means = KMeans(k=k, maxIter=50, tol=1e-3, seed=0, solver="row", predictionCol="segment")
     return means.fit(points).transform(points).drop("features")

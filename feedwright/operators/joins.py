@@ -74,7 +74,7 @@ def hash_bucket(columns: Sequence[Column | str], buckets: Column | int) -> Colum
 
 
 def _hot_values(rows: DataFrame, value: Column, partitions: int) -> list[int]:
-    """The values that would each fill more than a partition's share, so fewer than ``partitions``."""
+    """The values that each fill more than a partition's share, so fewer than ``partitions``."""
     probed = rows.sample(_PROBED_SHARE, seed=0).select(value.alias("value"))
     counts = dict(probed.rollup("value").count().orderBy(F.desc("count")).take(partitions + 1))
     least = max(counts.pop(None, 0) / partitions, _LEAST_SIGHTINGS)

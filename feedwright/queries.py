@@ -24,6 +24,7 @@ from feedwright.models.segments import user_segments
 from feedwright.models.stay_time import stay_time_model
 from feedwright.plans.actions import basement_actions_job, detail_actions_job
 from feedwright.plans.daily_run import daily_run_with_restart
+from feedwright.plans.devices import device_profile_job
 from feedwright.plans.feed import ranked_feed
 from feedwright.plans.items import basement_items_backfill, basement_items_job
 from feedwright.plans.merges import item_catalog_merge, rating_incremental_merge
@@ -35,6 +36,7 @@ from feedwright.recommend.by_tags import (
     tag_based_recommendations,
     user_tag_profile,
 )
+from feedwright.recommend.diversity import diversity_rerank
 from feedwright.recommend.evaluation import recommendation_holdout_eval
 from feedwright.recommend.neighbours import (
     item_based_recommendations,
@@ -58,6 +60,8 @@ from feedwright.reports.contents import (
 )
 from feedwright.reports.daily import period_report
 from feedwright.reports.groups import author_engagement, tag_engagement
+from feedwright.reports.rate_changes import ctr_change_drivers
+from feedwright.reports.satisfaction import item_satisfaction
 from feedwright.reports.sketches import (
     approx_heavy_items,
     approx_item_weekly_reach,
@@ -103,12 +107,15 @@ __all__ = [
     "click_attribution",
     "click_model",
     "clicks_with_item_version",
+    "ctr_change_drivers",
     "daily_report_job",
     "daily_run_with_restart",
     "day_row_count",
     "detail_actions_job",
     "device_identity_groups",
+    "device_profile_job",
     "device_sessions",
+    "diversity_rerank",
     "engagement_funnel",
     "engagement_rollup",
     "event_lateness",
@@ -123,6 +130,7 @@ __all__ = [
     "item_embeddings",
     "item_hot_value",
     "item_reject_audit",
+    "item_satisfaction",
     "item_similarity",
     "item_tags_exploded",
     "item_transition_rank",

@@ -130,7 +130,8 @@ def _tag_subsets(tagged: DataFrame) -> DataFrame:
     orders = f"""transform(sequence(1, {TAG_ORDERS}), seed ->
         sort_array(transform(tag_ids, id -> struct(xxhash64(seed, id), id AS id))).id)"""
     # The lengths 1, 2, 3, 4, 6, 8, 11, 16 and so on, up to the whole list.
-    lengths = "transform(sequence(0, ceil(2 * log2(size(tag_ids)))), n -> int(round(pow(2, n / 2))))"
+    steps = "sequence(0, ceil(2 * log2(size(tag_ids))))"
+    lengths = f"transform({steps}, n -> int(round(pow(2, n / 2))))"
     beginnings = f"""flatten(transform({orders}, ordered ->
         transform({lengths}, length -> xxhash64(sort_array(slice(ordered, 1, length))))))"""
     subsets = f"array_union(transform(tag_ids, id -> xxhash64(id)), {beginnings})"

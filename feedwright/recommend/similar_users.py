@@ -90,9 +90,9 @@ def _signatures(ranked: DataFrame, least_overlap: Column) -> DataFrame:
     """A few item pairs per rating, of which two users with their ``least_overlap`` share one.
 
     Items have a ``rank`` by popularity. So many of the first are left out that a quarter of the
-    overlap, and two items at least, must remain. The rest are hashed into fewer groups than that, so
-    two common items meet in one group: its pairs are the signatures. Group counts are powers of two,
-    which makes one user's groups subsets of the other's.
+    overlap, and two items at least, must remain. The rest are hashed into fewer groups than that,
+    so two common items meet in one group: its pairs are the signatures. Group counts are powers of
+    two, which makes one user's groups subsets of the other's.
     """
     return (
         ranked.withColumn("overlap", F.ceil(least_overlap - _SLACK))

@@ -31,7 +31,8 @@ class KeyedTable:
     Whenever ``fold_after`` folders of one generation have piled up they are folded into one of the
     next, which keeps both the folders to read and the rewrites of a row logarithmic in the commits.
 
-    If ``time_key`` names a key column of epoch milliseconds, the folders are partitioned by its day.
+    If ``time_key`` names a key column of epoch milliseconds, the folders are partitioned by its
+    day.
     """
 
     def __init__(

@@ -48,6 +48,17 @@ DAY_TABLES = {
         **_ITEM, status=INT, arrival_date=BIGINT, outcome=TEXT, stat_date=BIGINT
     ),
     "audiences": record(content_id=TEXT, exposures=BIGINT, audience=BINARY, stat_date=BIGINT),
+    "device_profiles": record(
+        device=TEXT,
+        first_day=BIGINT,
+        last_day=BIGINT,
+        active_days=INT,
+        exposures=BIGINT,
+        clicks=BIGINT,
+        pkg_ver=TEXT,
+        state=TEXT,
+        stat_date=BIGINT,
+    ),
     "feed_touches": record(
         device=TEXT,
         content_id=TEXT,

@@ -20,7 +20,7 @@ _TABLES_SETTING = "spark.feedwright.tables"
 
 
 def catalog_tables(spark: SparkSession, tables: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Within a ``with`` block, all jobs and ready-made queries read these inputs from the catalog."""
+    """Within a ``with`` block, jobs and ready-made queries read these inputs from the catalog."""
     return settings(spark, {_TABLES_SETTING: json.dumps(dict(tables))})
 
 

@@ -42,7 +42,7 @@ def with_expiry(actions: DataFrame, start: str, span_ms: int = 0) -> DataFrame:
 def first_sightings(
     actions: DataFrame, start: str, span_ms: int = 0, ignoring: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``with_expiry``, but a row passes only once; the columns ``ignoring`` are not compared."""
+    """Like ``with_expiry``, but a row passes once; the columns ``ignoring`` are not compared."""
     timed = with_expiry(actions, start, span_ms)
     return timed.dropDuplicates([name for name in timed.columns if name not in ignoring])
 

@@ -285,6 +285,27 @@ def check_user_segments(result, data_dir):
     return unexplained
 
 
+def check_diversity_rerank(result, data_dir):
+    tags = sql_frame(data_dir, "listed_tags").groupby("content_id").tag_id.agg(set).to_dict()
+
+    def likeness(one, other):
+        one, other = tags.get(one, set()), tags.get(other, set())
+        return len(one & other) / max(len(one | other), 1)
+
+    expected = []
+    for user, offers in sql_frame(data_dir, "item_based_recommendations").groupby("imei"):
+        offers = offers.sort_values("rank")
+        relevance = dict(zip(offers.item_id, offers.score / offers.score.max()))
+        left = dict.fromkeys(relevance, 0.0)
+        for rank in range(1, min(len(left), 10) + 1):
+            best = max(left, key=lambda item: round(relevance[item] - left[item], 9))
+            expected.append((user, rank, best, relevance[best], left.pop(best)))
+            left = {item: max(alike, likeness(item, best)) for item, alike in left.items()}
+    found = result.drop(columns="source_rank").sort_values(["imei", "rank"], ignore_index=True)
+    wanted = pd.DataFrame(expected, columns=found.columns)
+    pd.testing.assert_frame_equal(found, wanted, check_dtype=False)
+
+
 def listed_on(data_dir, day):
     snapshots = sql_frame(data_dir, "basement_items_backfill")
     return snapshots.content_id[snapshots.stat_date == day]

@@ -7,6 +7,7 @@ import pytest
 from feedwright import queries
 from feedwright.days import DAY_MS, HOUR_MS
 from feedwright.plans.daily_run import JOBS, run_days
+from feedwright.plans.devices import write_device_profiles
 from feedwright.plans.feed import store_history, write_feed
 from feedwright.plans.merges import merge_ratings
 from feedwright.sinks import Warehouse
@@ -37,7 +38,7 @@ def log_hours():
 
     def arriving(arrival):
         time = arrival + 6 * HOUR_MS * dice.randint(-4, 4)
-        kind, device, content = dice.choice([EXPOSURE, CLICK]), dice.choice("abc"), dice.choice("12")
+        kind, device, content = map(dice.choice, ([EXPOSURE, CLICK], "abc", "12"))
         return event(kind, device, content, time, hour=hour_of(arrival))
 
     return [[arriving(NOON + 6 * HOUR_MS * number) for _ in range(12)] for number in range(40)]
@@ -53,7 +54,8 @@ def test_shuffled_hours_and_one_a_week_late_give_the_batch_result(
     for delivery in (random.Random(1).sample(hours, len(hours)), [week_old]):
         for rows in delivery:
             land(landing, "action_log", rows)
-        runtime.start(job, "action_log", feeds, warehouse, max_files_per_batch=13).awaitTermination()
+        query = runtime.start(job, "action_log", feeds, warehouse, max_files_per_batch=13)
+        query.awaitTermination()
     if job is events.append_distinct_events:
         check_stream_drop_resends(warehouse.appended(table).toPandas(), whole)
     else:
@@ -88,6 +90,19 @@ def test_a_run_at_noon_is_completed_by_the_next(spark, landing, warehouse, tmp_p
     assert_rows(merged, expected.collect())
 
 
+def test_a_late_hour_reaches_the_device_profiles_of_later_days(spark, landing, warehouse, tmp_path):
+    feeds = Feeds(spark, str(landing))
+    timely = [event(device=device, time=NOON + n * DAY_MS) for n, device in enumerate("aba")]
+    late = [event(device=device, time=NOON + DAY_MS, version="2.0") for device in "ac"]
+    for rows, job_dates in ((timely, DAY // 100), (late, DAY + 1)):
+        land(landing, "action_log", rows)
+        write_device_profiles(feeds, warehouse, job_dates)
+    stored = warehouse.day_table("device_profiles").read()
+    whole = write_tables(tmp_path / "whole", action_log=timely + late)
+    profiles = stored.select("stat_date", *stored.columns[:-1])
+    assert_matches_sql(profiles, whole, spec("device_profile_job"))
+
+
 def test_the_feed_parses_only_new_days_and_serves_users_without_feedback(spark, landing, warehouse):
     feeds, stored = Feeds(spark, str(landing)), warehouse.day_table("feed_touches")
     land(landing, "action_log", [event(EXPOSURE, imei="p"), event(CLICK, imei="p")])

@@ -8,7 +8,13 @@ from feedwright.sources import catalog_tables
 from tests.compare import assert_rows
 from tests.tables import DAY, NOON, event, land
 
-DATED = ["algo_frequency_share", "action_frequency", "day_row_count", "item_ctr_daily", "event_lateness"]
+DATED = [
+    "algo_frequency_share",
+    "action_frequency",
+    "day_row_count",
+    "item_ctr_daily",
+    "event_lateness",
+]
 
 
 @pytest.mark.parametrize("name", DATED)
