@@ -38,7 +38,8 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and fractional amounts that meet the demand with the fewest bins.
 
     This is the revised simplex method. Its dual values price the sizes, and a pattern that is worth
-    more than one bin at those prices enters the basis. The plan is valid after every step.
+    more than one bin at those prices enters the basis. The plan is valid after every step. The
+    first-fit patterns are always on offer too; without them the prices swing and progress stalls.
     """
     capacity, sizes = len(demand), np.flatnonzero(demand) + 1
     wanted = demand[sizes - 1].astype(float)
@@ -46,11 +47,12 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.diag(1 / (capacity // sizes))
     amounts = inverse @ wanted
     bound = wanted @ sizes / capacity
+    greedy = np.array([pattern[sizes - 1] for pattern, _ in _first_fit(demand)])
     for _ in range(_MAX_PRICINGS):
         if amounts.sum() <= bound * (1 + GAP):
             break
         prices = inverse.sum(axis=0)
-        offers = best_patterns(sizes, prices, capacity)
+        offers = np.concatenate((best_patterns(sizes, prices, capacity), greedy))
         bound = max(bound, prices @ wanted / (offers @ prices).max())
         for _ in range(_PIVOTS_PER_PRICING):
             worth = offers @ inverse.sum(axis=0)

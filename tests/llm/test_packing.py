@@ -63,6 +63,12 @@ def test_a_plan_has_one_slot_per_item_and_little_waste(items):
     assert sum(bins for _, bins in plan) <= demand @ sizes / 64 * 1.001 + 3
 
 
+def test_the_search_converges_on_the_lengths_of_a_corpus():
+    lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 20_000).astype(int) % 2048 + 1
+    demand = np.bincount(-(-lengths // 8), minlength=257)[1:]
+    assert sum(bins for _, bins in plan_bins(demand)) <= 1.007 * lengths.sum() / 2048
+
+
 def test_documents_can_be_read_back_from_their_sequences(docs_of, dice):
     pairs = [(n, prose(dice, dice.randrange(1, 300))) for n in range(300)] + odd_documents(dice)
     pieces = cut_pieces(docs_of(pairs), vocabulary(), end_id=1, capacity=512)
