@@ -38,7 +38,7 @@ RANGE_JOBS = {
     "detail-actions": write_detail_actions,
     "report": write_report,
     "ratings": write_ratings,
-    "devices": write_device_profiles,
+    "device-profiles": write_device_profiles,
     "audiences": write_audiences,
     "backfill-items": backfill_items,
     "merge-catalog": merge_catalog,

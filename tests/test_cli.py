@@ -11,6 +11,7 @@ from tests.tables import CLICK, DAY, EXPOSURE, edit, event, land, write_tables
 
 TABLE_OF_JOB = {
     "detail-actions": "detail_actions",
+    "device-profiles": "device_profiles",
     "backfill-items": "items",
     "merge-catalog": "item_catalog",
     "audit-actions": "rejected_actions",
