@@ -45,39 +45,59 @@ def holdout_metrics(feedback: DataFrame, holdout_ms: int, k: int = 10) -> DataFr
 def list_metrics(
     lists: Mapping[str, DataFrame], targets: DataFrame, users: DataFrame, k: int
 ) -> DataFrame:
-    """Mean hit rate, precision, recall and NDCG of each method's lists over ``users``.
+    """The means of ``user_scores``, with a row for each method even if there are no users."""
+    blanks = constant_rows(users.sparkSession, zip(lists), record(method=TEXT))
+    scores = user_scores(lists, targets, users, k)
+    return mean_scores(scores.unionByName(blanks, allowMissingColumns=True), k)
+
+
+def user_scores(
+    lists: Mapping[str, DataFrame], targets: DataFrame, users: DataFrame, k: int
+) -> DataFrame:
+    """Each method's ``items`` for each of ``users``, with their ``hits``, ``recall`` and ``ndcg``.
 
-    Lists have ``imei``, ``item_id`` and ``rank``; ``users`` gives each ``imei`` its number of
-    ``targets``. A user without a list scores 0.
+    Lists have ``imei``, ``item_id`` and a ``rank`` up to ``k``; ``users`` gives each ``imei`` its
+    number of ``targets``. A user without a list has an empty one, which scores 0.
     """
     found = (
         stacked(lists)
-        .join(targets, ["imei", "item_id"], "left_semi")
+        .join(targets.selectExpr("imei", "item_id", "1 AS hit"), ["imei", "item_id"], "left")
         .groupBy("method", "imei")
-        .agg(F.expr("count(*) AS hits"), F.expr("sum(1 / log2(rank + 1)) AS gain"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(rank, item_id))).item_id AS items"),
+            F.expr("count(hit) AS hits"),
+            F.expr("sum(hit / log2(rank + 1)) AS gain"),
+        )
     )
     ideal_gains = accumulate((1 / math.log2(rank + 1) for rank in range(1, k + 1)), initial=0.0)
     ideal_gain = F.get(constant_array(ideal_gains, DOUBLE), F.expr(f"int(least(targets, {k:d}))"))
-    per_user = (
+    return (
         users.withColumn("method", F.explode(constant_array(lists, TEXT)))
         .join(found, ["method", "imei"], "left")
         .fillna({"hits": 0, "gain": 0.0})
-        .withColumn("ndcg", F.col("gain") / ideal_gain)
-    )
-    blanks = constant_rows(users.sparkSession, zip(lists), record(method=TEXT))
-    return (
-        per_user.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("method")
-        .agg(
-            F.expr("count(imei) AS users"),
-            F.expr("avg(sign(hits)) AS hit_rate"),
-            F.expr(f"avg(hits) / {k:d} AS precision"),
-            F.expr("avg(hits / targets) AS recall"),
-            F.expr("avg(ndcg) AS ndcg"),
+        .select(
+            "method",
+            "imei",
+            F.expr("coalesce(items, array()) AS items"),
+            "targets",
+            "hits",
+            F.expr("hits / targets AS recall"),
+            (F.col("gain") / ideal_gain).alias("ndcg"),
         )
     )
 
 
+def mean_scores(scores: DataFrame, k: int) -> DataFrame:
+    """Each method's mean hit rate, precision, recall and NDCG over its ``user_scores``."""
+    return scores.groupBy("method").agg(
+        F.expr("count(imei) AS users"),
+        F.expr("avg(sign(hits)) AS hit_rate"),
+        F.expr(f"avg(hits) / {k:d} AS precision"),
+        F.expr("avg(recall) AS recall"),
+        F.expr("avg(ndcg) AS ndcg"),
+    )
+
+
 def recommendation_holdout_eval(
     spark: SparkSession, data_dir: str, holdout_date: Day = rules.DEFAULT_HOLDOUT_DATE
 ) -> DataFrame:

@@ -30,7 +30,8 @@ def similar_user_pairs(
     users = _with_stand_ins(ratings, min_items)
     searched = users.where("imei = stand_in")
     candidates = candidate_pairs(ratings, searched, min_jaccard, min_items)
-    similar_sets = _verified(stage(candidates, "candidates"), ratings, min_jaccard)
+    overlaps = exact_overlaps(stage(candidates, "candidates"), ratings)
+    similar_sets = overlaps.where(F.col("jaccard") >= min_jaccard)
     copies = stage(users.where("copies > 1").select("imei", "stand_in", "size"), "copies")
     equal_sets = copies.where("imei = stand_in").selectExpr("imei", "imei", "size", "1d")
     return _for_all_copies(similar_sets.union(equal_sets), copies)
@@ -64,6 +65,24 @@ def candidate_pairs(
     )
 
 
+def exact_overlaps(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The ``common_items`` and ``jaccard`` of each candidate pair that shares an item.
+
+    Candidates have ``imei``, ``other``, ``size`` and ``other_size``. The items of ``imei``, who
+    should be the smaller, are looked up among those of ``other``.
+    """
+    rated = ratings.select("imei", "item_id")
+    probes = lookup_join(candidates, rated, ["imei"], spread_by=["other"])
+    held = rated.withColumnRenamed("imei", "other")
+    return (
+        lookup_join(probes, held, ["other", "item_id"], "left_semi", spread_by=["imei"])
+        .groupBy("imei", "other", "size", "other_size")
+        .agg(F.expr("count(*) AS common_items"))
+        .withColumn("jaccard", F.expr("common_items / (size + other_size - common_items)"))
+        .select("imei", "other", "common_items", "jaccard")
+    )
+
+
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with five or more ratings who share at least 30% of their contents.
 
@@ -108,21 +127,6 @@ def _signatures(ranked: DataFrame, least_overlap: Column) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, ratings: DataFrame, min_jaccard: float) -> DataFrame:
-    """The similar candidates. The smaller user's items are looked up among the larger user's."""
-    rated = ratings.select("imei", "item_id")
-    probes = lookup_join(candidates, rated, ["imei"], spread_by=["other"])
-    held = rated.withColumnRenamed("imei", "other")
-    return (
-        lookup_join(probes, held, ["other", "item_id"], "left_semi", spread_by=["imei"])
-        .groupBy("imei", "other", "size", "other_size")
-        .agg(F.expr("count(*) AS common_items"))
-        .withColumn("jaccard", F.expr("common_items / (size + other_size - common_items)"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .select("imei", "other", "common_items", "jaccard")
-    )
-
-
 def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of stand-ins into the pairs of the users for whom they stand."""
     for side, other_side in (("imei", "other"), ("other", "imei")):

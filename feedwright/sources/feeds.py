@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -34,7 +34,8 @@ class Feeds:
 
     A table is read from ``<folder>/<name>.parquet``, which may be one file or a partitioned folder,
     unless ``tables`` maps its name to a catalog name or ``paths`` to another location. With
-    ``strict``, every read first checks that the table has its declared columns.
+    ``strict``, every read first checks that the table has its declared columns. ``filters`` hides
+    the rows of a table that fail a condition, such as those that a backtest must not see.
     """
 
     spark: SparkSession
@@ -42,6 +43,7 @@ class Feeds:
     tables: Mapping[str, str] = field(default_factory=dict)
     paths: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
+    filters: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         of_session = json.loads(self.spark.conf.get(_TABLES_SETTING, "{}"))
@@ -126,5 +128,7 @@ class Feeds:
             self.check(name)
         if name in self.tables:
             columns = [F.col(column.name).cast(column.dataType) for column in schema]
-            return reader.table(self.tables[name]).select(*columns)
-        return reader.schema(schema).parquet(path)
+            rows = reader.table(self.tables[name]).select(*columns)
+        else:
+            rows = reader.schema(schema).parquet(path)
+        return rows.where(self.filters[name]) if name in self.filters else rows

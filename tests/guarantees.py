@@ -331,6 +331,68 @@ def check_ranked_feed(result, data_dir):
     assert result.click_probability.between(0, 1, inclusive="neither").all()
 
 
+def check_user_neighbours(result, data_dir):
+    return check_nearest_users(result, sql_frame(data_dir, "user_item_rating_matrix"), 20)
+
+
+def check_nearest_users(result, ratings, k):
+    rated, users, _ = _matrix(ratings, "imei", "item_id")
+    overlap, sizes = rated @ rated.T, rated.sum(1)
+    np.fill_diagonal(overlap, 0)
+    jaccard = overlap / (sizes[:, None] + sizes - overlap)
+    one, other = users.get_indexer(result.imei), users.get_indexer(result.neighbour_imei)
+
+    _assert_ranked(result, "imei", "jaccard", k, tie="neighbour_imei")
+    assert not result.duplicated(["imei", "neighbour_imei"]).any()
+    assert (np.bincount(one, minlength=len(users)) == np.minimum((overlap > 0).sum(1), k)).all()
+    assert (result.common_items == overlap[one, other]).all() and result.common_items.min() > 0
+    assert np.allclose(result.jaccard, jaccard[one, other])
+    share = result.jaccard.sum() / np.sort(jaccard)[:, -k:].sum()
+    assert share >= 0.9
+    return share
+
+
+def check_ranked_feed_holdout_eval(result, data_dir):
+    def sets(pairs):
+        return pairs.groupby("imei").item_id.agg(set)
+
+    ratings = sql_frame(data_dir, "user_item_rating_matrix")
+    training = sql_frame(
+        data_dir,
+        "positive_feedback, user_item_rating_job",
+        f"""SELECT imei, item_id, sum(score) AS rating
+        FROM positive_feedback
+        SEMI JOIN (FROM user_item_rating_job WHERE stat_date <= 20240605 AND time < {HOLDOUT_MS})
+            USING (imei, item_id, event, time)
+        GROUP BY ALL""",
+    )
+    seen, targets = sets(training), sets(ratings[ratings.first_time >= HOLDOUT_MS])
+    pool, judged = set(listed_on(data_dir, 20240605)), seen.index.intersection(targets.index)
+    methods = ["item_based", "popular", "ranked_feed"]
+    keys = [(method, user) for method in methods for user in sorted(judged)]
+    assert sorted(zip(result.method, result.imei)) == keys
+
+    weights = training.pivot(index="imei", columns="item_id", values="rating").fillna(0)
+    common = np.sign(weights.to_numpy()).T @ np.sign(weights.to_numpy())
+    audiences = common.diagonal()
+    cosine = np.where(common >= 2, common / np.sqrt(np.outer(audiences, audiences)), 0)
+    np.fill_diagonal(cosine, 0)
+    np.put_along_axis(cosine, np.argsort(-cosine.round(9), kind="stable")[:, 20:], 0, axis=1)
+    gains = 1 / np.log2(np.arange(10) + 2)
+    for method, user, items, *scores in result.itertuples(index=False):
+        permitted, wanted = pool - seen[user], len(targets[user])
+        assert set(items) <= permitted and len(set(items)) == len(items) <= 10
+        if method != "ranked_feed":
+            merit = audiences if method == "popular" else weights.loc[user].to_numpy() @ cosine
+            order = np.argsort(-merit.round(9), kind="stable")[: np.count_nonzero(merit)]
+            assert list(items) == [i for i in weights.columns[order] if i in permitted][:10]
+        hits = [place for place, item in enumerate(items) if item in targets[user]]
+        ndcg = gains[hits].sum() / gains[:wanted].sum()
+        assert np.allclose(scores, [wanted, len(hits), len(hits) / wanted, ndcg])
+    by_chance = sum(10 * len(targets[u] & pool) / len(pool - seen[u]) for u in judged)
+    return result.hits[result.method == "ranked_feed"].sum() / by_chance
+
+
 def area_under_roc(clicked, probability):
     positives = clicked.sum()
     ordered_pairs = probability.rank()[clicked].sum() - positives * (positives + 1) / 2

@@ -12,12 +12,13 @@ from feedwright.operators.baskets import Baskets, basket_pairs
 from feedwright.recommend.association import association_rules
 from feedwright.recommend.by_tags import related_by_tags
 from feedwright.recommend.lists import first_unseen
+from feedwright.recommend.nearest_users import nearest_users
 from feedwright.recommend.neighbours import nearest_items
 from feedwright.recommend.random_walk import closest_unseen
 from feedwright.recommend.similar_users import candidate_pairs, similar_user_pairs
 from feedwright.workspace import stage
 from tests.compare import assert_rows
-from tests.guarantees import check_closeness
+from tests.guarantees import check_closeness, check_nearest_users
 
 ITEMS = [f"i{number}" for number in range(40)]
 
@@ -105,6 +106,22 @@ def test_hits_that_everyone_rated_make_no_candidates(ratings_of, hits):
     assert candidate_pairs(ratings, users, 0.3, 5).count() == 500
 
 
+@pytest.mark.parametrize("k", [1, 30])
+def test_user_lists_are_full_and_close_among_machines_and_copies(baskets, ratings_of, k):
+    crowd = {f"crowd{n}": set(ITEMS[:3]) for n in range(500)}
+    ratings = ratings_of(baskets | crowd | {"one": {"x", "y"}, "two": {"y"}})
+    check_nearest_users(nearest_users(ratings, k).toPandas(), ratings.toPandas(), k)
+
+
+@pytest.mark.parametrize(("users", "rated"), [(4000, 30), (120, 200)])
+def test_user_lists_stay_close_in_a_dense_taste_group(ratings_of, users, rated):
+    dice = random.Random(0)
+    tastes = {f"u{n}": {"hit", *map(str, dice.sample(range(300), rated))} for n in range(users)}
+    ratings = stage(ratings_of(tastes), "ratings")
+    lists = nearest_users(ratings).toArrow().to_pandas()
+    check_nearest_users(lists, ratings.toArrow().to_pandas(), 20)
+
+
 def test_walks_stay_close_among_machines_and_copies(baskets, ratings_of):
     ratings = ratings_of(baskets)
     lists = closest_unseen(ratings).toPandas()
