@@ -35,6 +35,9 @@ DAY_TABLES = {
     ),
     "ratings": record(**_RATING, time=BIGINT, stat_date=BIGINT),
     "ratings_without_time": record(**_RATING, stat_date=BIGINT),
+    "purged_actions": record(**_ACTION, group_id=TEXT, stat_date=BIGINT),
+    "purged_ratings": record(**_RATING, time=BIGINT, group_id=TEXT, stat_date=BIGINT),
+    "purged_ratings_without_time": record(**_RATING, group_id=TEXT, stat_date=BIGINT),
     "rejected_actions": record(
         platform=TEXT_MAP,
         event_infos=TEXT_MAP,
@@ -104,6 +107,14 @@ KEYED_TABLES = {
         record(**_RATING, time=BIGINT, events=BIGINT, active_days=BIGINT, last_day=BIGINT),
     ),
     "live_items": (["content_id"], record(**_ITEM, status=TEXT)),
+    "item_standing": (
+        ["content_id"],
+        record(**_ITEM, author_status=BIGINT, verdict_time=BIGINT, listed=BOOLEAN),
+    ),
+    "item_standing_verdicts": (
+        ["author_id"],
+        record(author_id=TEXT, status=BIGINT, update_time=BIGINT),
+    ),
     "author_standing": (
         ["author_id"],
         record(author_id=TEXT, status=BIGINT, update_time=BIGINT, banned=BOOLEAN),
