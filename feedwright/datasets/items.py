@@ -133,10 +133,18 @@ def with_tag_ban(
 
 
 def with_listing_outcome(
-    latest: DataFrame, feeds: Feeds, job_date: Day, now: str | None = None
+    latest: DataFrame,
+    feeds: Feeds,
+    job_date: Day,
+    now: str | None = None,
+    banned: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``outcome`` to winning versions: the first reason that bars one, or ``kept``."""
-    bans = current_bans(feeds).selectExpr("author_id", "true AS has_banned_author")
+    """Add ``outcome`` to winning versions: the first reason that bars one, or ``kept``.
+
+    ``banned`` holds distinct author ids; by default they are read from the feeds.
+    """
+    banned = current_bans(feeds) if banned is None else banned
+    bans = banned.selectExpr("author_id", "true AS has_banned_author")
     flagged = lookup_join(latest, bans, ["author_id"], "left", spread_by=["content_id"])
     outcome = (
         F.when(F.col("has_banned_author"), "banned_author")

@@ -1,6 +1,6 @@
 """Streams that keep authors' standing and the recommendable contents current.
 
-Both keep a running maximum per key, so the order in which rows arrive does not matter.
+All keep a running maximum per key, so the order in which rows arrive does not matter.
 """
 
 from __future__ import annotations
@@ -12,10 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedwright import rules
 from feedwright.datasets import authors, items
 from feedwright.days import Day
+from feedwright.operators.joins import lookup_join
 from feedwright.sinks import Warehouse
 from feedwright.sinks.keyed_table import DELETED
 from feedwright.sources import Feeds
 from feedwright.streaming.runtime import replay
+from feedwright.workspace import stage, temporary_workspace
+
+# The feeds that ``track_item_standing`` follows.
+EDITS_AND_VERDICTS = ("item_info", "author_status")
+
+# The greatest of these is an author's newest verdict.
+_VERDICT_ORDER = "struct(update_time, ~status AS lowest_first, status)"
 
 
 def track_author_standing(
@@ -29,7 +37,7 @@ def track_author_standing(
         standing = changed.join(blocked.distinct(), "author_id", "left").select("*", "newest.*")
         table.upsert(standing.withColumn("banned", authors.is_ban() | F.col("blocked").isNotNull()))
 
-    newest = F.expr("max(struct(update_time, ~status AS lowest_first, status)) AS newest")
+    newest = F.expr(f"max({_VERDICT_ORDER}) AS newest")
     per_author = authors.verdicts(author_status).groupBy("author_id").agg(newest)
     return per_author.writeStream.outputMode("update").foreachBatch(store)
 
@@ -40,7 +48,8 @@ def track_listed_items(
     """Keep ``live_items`` equal to what the item job would write for ``job_date``.
 
     The state remembers barred winners too, so a late older version cannot revive a content. Bans
-    are read anew for every batch and apply to the contents that the batch mentions.
+    are read anew for every batch and apply to the contents that the batch mentions; see
+    ``track_item_standing`` for bans that take effect at once.
     """
     table = warehouse.keyed_table("live_items")
 
@@ -56,6 +65,53 @@ def track_listed_items(
     return winners.writeStream.outputMode("update").foreachBatch(store)
 
 
+def track_item_standing(
+    item_info: DataFrame,
+    author_status: DataFrame,
+    feeds: Feeds,
+    warehouse: Warehouse,
+    job_date: Day,
+) -> DataStreamWriter:
+    """Keep each content's winning version in ``item_standing``, and whether it is ``listed``.
+
+    A batch judges the contents that it edits and all stored contents of the authors on whom it
+    brings a verdict. Both feeds run through one query, so the table has a single writer and an edit
+    cannot slip past a ban. A batch that runs again writes the same rows.
+    """
+    table = warehouse.keyed_table("item_standing")
+    verdict_table = warehouse.keyed_table("item_standing_verdicts")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with temporary_workspace(changed.sparkSession):
+            changed = stage(changed, "changes")
+            verdicts = changed.where("is_verdict").selectExpr("id AS author_id", "verdict.*")
+            verdict_table.upsert(verdicts)
+            edited = changed.where("NOT is_verdict").selectExpr("id AS content_id", "version.*")
+            stored = table.read().select(*edited.columns)
+            concerned = lookup_join(
+                stored, verdicts, ["author_id"], "left_semi", spread_by=["content_id"]
+            )
+            unedited = concerned.join(edited, "content_id", "left_anti")
+            latest = stage(edited.unionByName(unedited), "versions")
+            standing = verdict_table.rows_of(latest.select("author_id").distinct())
+            table.upsert(_with_standing(latest, standing, feeds, job_date))
+
+    versions = items.online_versions(item_info.where(items.is_recent(job_date))).selectExpr(
+        "false AS is_verdict",
+        "content_id AS id",
+        f"struct({', '.join(items.VERSION_ORDER)}) AS version",
+    )
+    readable = authors.verdicts(author_status).selectExpr(
+        "true AS is_verdict", "author_id AS id", f"{_VERDICT_ORDER} AS verdict"
+    )
+    newest = (
+        versions.unionByName(readable, allowMissingColumns=True)
+        .groupBy("is_verdict", "id")
+        .agg(F.expr("max(version) AS version"), F.expr("max(verdict) AS verdict"))
+    )
+    return newest.writeStream.outputMode("update").foreachBatch(store)
+
+
 def stream_author_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the verdicts out of order, with restarts, and return one row per author."""
     warehouse = replay(track_author_standing, "author_status", spark, data_dir)
@@ -71,3 +127,29 @@ def stream_basement_items(
     """
     warehouse = replay(track_listed_items, "item_info", spark, data_dir, job_date=job_date)
     return warehouse.keyed_table("live_items").read()
+
+
+def stream_ban_propagation(
+    spark: SparkSession, data_dir: str, job_date: Day = rules.DEFAULT_JOB_DATE
+) -> DataFrame:
+    """Stream edits and verdicts together, with restarts, and return every content's standing.
+
+    A ban unlists its author's contents with the batch that brings it, and lifting it relists them,
+    without waiting for an edit.
+    """
+    warehouse = replay(track_item_standing, EDITS_AND_VERDICTS, spark, data_dir, job_date=job_date)
+    return warehouse.keyed_table("item_standing").read().drop("type", "author_name", "tag")
+
+
+def _with_standing(
+    latest: DataFrame, verdicts: DataFrame, feeds: Feeds, job_date: Day
+) -> DataFrame:
+    """Winning versions with their author's newest verdict, and whether they are ``listed``."""
+    blocked = feeds.read("blocked_authors").select("author_id")
+    banned = verdicts.where(authors.is_ban()).select("author_id").union(blocked).distinct()
+    shown = verdicts.selectExpr(
+        "author_id", "status AS author_status", "update_time AS verdict_time"
+    )
+    informed = lookup_join(latest, shown, ["author_id"], "left", spread_by=["content_id"])
+    judged = items.with_listing_outcome(informed, feeds, job_date, banned=banned)
+    return judged.withColumn("listed", F.col("outcome") == "kept")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, SparkSession
@@ -26,7 +26,7 @@ _ROWS_PER_STATE_PARTITION = 1_000_000
 
 def start(
     job: StreamJob,
-    feed: str,
+    feed: str | Sequence[str],
     feeds: Feeds,
     warehouse: Warehouse,
     *,
@@ -37,9 +37,11 @@ def start(
     """Start ``job`` on the files of ``feed``, resuming from its checkpoint in the warehouse.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running; without, it stops once it
-    has processed what is there. Further ``parameters`` go to the job.
+    has processed what is there. Further ``parameters`` go to the job. A job that follows several
+    feeds is given a stream of each.
     """
-    writer = job(feeds.stream(feed, max_files_per_batch), feeds, warehouse, **parameters)
+    streams = [feeds.stream(name, max_files_per_batch) for name in _names(feed)]
+    writer = job(*streams, feeds, warehouse, **parameters)
     writer = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{job.__name__}"))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # No job waits for the watermark to emit rows, so batches without data would be wasted.
@@ -49,7 +51,7 @@ def start(
 
 def replay(
     job: StreamJob,
-    feed: str,
+    feed: str | Sequence[str],
     spark: SparkSession,
     data_dir: str,
     deliveries: int = 3,
@@ -62,25 +64,34 @@ def replay(
     started for each and stops after it, just as under a scheduler.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    stored, cores = feeds.read(feed), spark.sparkContext.defaultParallelism
-    rows = stored.count()
+    cores = spark.sparkContext.defaultParallelism
+    rows = {name: feeds.read(name).count() for name in _names(feed)}
+    landings = {
+        name: _write_deliveries(feeds, name, deliveries, count // (deliveries * cores))
+        for name, count in rows.items()
+        if feeds.is_single_file(name)
+    }
+    paths = {name: f"{landing.location}/landed-*" for name, landing in landings.items()}
+    if files := [len(feeds.read(name).inputFiles()) for name in rows if name not in landings]:
+        per_batch = min(max(max(files) // deliveries, 1), _FILES_PER_CORE * cores)
+        parameters = {"max_files_per_batch": per_batch, **parameters}
     # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
-    partitions = min(shuffle_partitions(spark), max(cores, rows // _ROWS_PER_STATE_PARTITION))
+    wanted = max(cores, sum(rows.values()) // _ROWS_PER_STATE_PARTITION)
+    partitions = min(shuffle_partitions(spark), wanted)
     with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        if not feeds.is_single_file(feed):
-            files = min(max(len(stored.inputFiles()) // deliveries, 1), _FILES_PER_CORE * cores)
-            query = start(job, feed, feeds, warehouse, max_files_per_batch=files, **parameters)
+        for number in range(deliveries if landings else 1):
+            for landing in landings.values():
+                if landing.has(f"pending={number}"):
+                    landing.rename(f"pending={number}", f"landed-{number}")
+            query = start(job, feed, replace(feeds, paths=paths), warehouse, **parameters)
             query.awaitTermination()
-            return warehouse
-        landing = _write_deliveries(feeds, feed, deliveries, rows // (deliveries * cores))
-        landed = replace(feeds, paths={feed: f"{landing.location}/landed-*"})
-        for number in range(deliveries):
-            if landing.has(f"pending={number}"):
-                landing.rename(f"pending={number}", f"landed-{number}")
-            start(job, feed, landed, warehouse, **parameters).awaitTermination()
     return warehouse
 
 
+def _names(feed: str | Sequence[str]) -> list[str]:
+    return [feed] if isinstance(feed, str) else list(feed)
+
+
 def _write_deliveries(feeds: Feeds, feed: str, deliveries: int, file_rows: int) -> Folder:
     """Write the feed to a new folder, with a subfolder for each delivery."""
     landing = Folder(feeds.spark, fresh_location(feeds.spark, "landing"))

@@ -10,7 +10,18 @@ from feedwright.sources import Feeds
 from feedwright.streaming import catalog, engagement, events
 from feedwright.streaming.runtime import start
 from tests.compare import assert_rows
-from tests.tables import CLICK, EXPOSURE, NOON, edit, event, hour_of, land, verdict, write_tables
+from tests.tables import (
+    CLICK,
+    DAY,
+    EXPOSURE,
+    NOON,
+    edit,
+    event,
+    hour_of,
+    land,
+    verdict,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -131,3 +142,35 @@ def test_a_late_older_verdict_overrides_nothing(deliver, warehouse):
     deliver(catalog.track_author_standing, [verdict("a", 0, 10)], "author_status")
     deliver(catalog.track_author_standing, [verdict("a", 1, t) for t in (9, 10)], "author_status")
     assert_rows(warehouse.keyed_table("author_standing").read(), [("a", 0, 10, True)])
+
+
+def test_a_verdict_alone_unlists_and_relists_even_across_a_failure(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    paths = {name: f"{tmp_path}/landed/{name}.parquet" for name in catalog.EDITS_AND_VERDICTS}
+    feeds = Feeds(spark, write_tables(tmp_path / "in"), paths=paths)
+    job, upsert = catalog.track_item_standing, KeyedTable.upsert
+
+    def listed_after(**arrivals):
+        for name, rows in arrivals.items():
+            land(tmp_path / "landed", name, rows)
+        start(job, catalog.EDITS_AND_VERDICTS, feeds, warehouse, job_date=DAY).awaitTermination()
+        standing = warehouse.keyed_table("item_standing").read()
+        return dict(standing.where("listed").select("content_id", "channel").collect())
+
+    def stop_before_the_items(table, changes):
+        if table.keys == ["content_id"]:
+            raise InterruptedError
+        upsert(table, changes)
+
+    edits = [edit("1"), edit("2", author_id=None), edit("3", tag="theme:7:barred")]
+    first = listed_after(item_info=edits, author_status=[verdict("a1", 1, 10)])
+    assert first == {"1": "game", "2": "game"}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", stop_before_the_items)
+        listed_after(author_status=[verdict(" a1", 2, 20)])
+    assert listed_after() == {"2": "game"}
+    edits = [edit("1", channel="news", update_time="2024-05-02 10:00:00"), edit("4")]
+    assert listed_after(item_info=edits, author_status=[verdict("a1", 1, 15)]) == {"2": "game"}
+    lifted = listed_after(author_status=[verdict("a1", 1, 30)])
+    assert lifted == {"1": "news", "2": "game", "4": "game"}
