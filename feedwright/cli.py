@@ -20,6 +20,7 @@ from feedwright.plans.devices import write_device_profiles
 from feedwright.plans.feed import write_feed
 from feedwright.plans.items import backfill_items, write_items
 from feedwright.plans.merges import merge_catalog, merge_ratings
+from feedwright.plans.purge import purge_bots
 from feedwright.plans.ratings import write_ratings
 from feedwright.plans.report import stored_click_through_rates, write_report
 from feedwright.reports.sketches import write_audiences
@@ -48,7 +49,7 @@ RANGE_JOBS = {
 # Jobs that take the feeds, the warehouse, one job date and the present time.
 ITEM_JOBS = {"items": write_items, "audit-items": audit_items}
 
-# Streaming jobs with the feed that each follows, under the name of the table that it keeps.
+# Streaming jobs with the feeds that each follows, under the name of the table that it keeps.
 STREAMS = {
     "live_actions": (events.append_clean_actions, "action_log"),
     "distinct_events": (events.append_distinct_events, "action_log"),
@@ -58,6 +59,7 @@ STREAMS = {
     "recent_items": (engagement.track_recent_items, "action_log"),
     "live_items": (catalog.track_listed_items, "item_info"),
     "author_standing": (catalog.track_author_standing, "author_status"),
+    "item_standing": (catalog.track_item_standing, catalog.EDITS_AND_VERDICTS),
 }
 
 Command = Callable[[Feeds, Warehouse, argparse.Namespace], object]
@@ -96,6 +98,11 @@ def _merge_ratings(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespa
     merge_ratings(warehouse, _days(options))
 
 
+def _purge_bots(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Move the rows of scripts out of the stored actions and ratings, keeping them for review."""
+    purge_bots(feeds, warehouse, _days(options))
+
+
 def _rates(feeds: Feeds, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Show click-through rates of recommenders from the stored actions."""
     rates = stored_click_through_rates(warehouse, _days(options), options.algorithms)
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = _with_range(add("daily", _daily))
     daily.add_argument("--max-steps", type=int, help="stop after so many job runs")
     _with_range(add("merge-ratings", _merge_ratings))
+    _with_range(add("purge-bots", _purge_bots))
     _with_range(add("volume", _volume))
     rates = _with_range(add("rates", _rates))
     rates.add_argument("--algorithms", nargs="+", default=rules.ALGORITHMS)

@@ -26,8 +26,10 @@ from feedwright.plans.actions import basement_actions_job, detail_actions_job
 from feedwright.plans.daily_run import daily_run_with_restart
 from feedwright.plans.devices import device_profile_job
 from feedwright.plans.feed import ranked_feed
+from feedwright.plans.feed_holdout import ranked_feed_holdout_eval
 from feedwright.plans.items import basement_items_backfill, basement_items_job
 from feedwright.plans.merges import item_catalog_merge, rating_incremental_merge
+from feedwright.plans.purge import bot_traffic_purge
 from feedwright.plans.ratings import user_item_rating_job
 from feedwright.plans.report import actions_ctr_report, daily_report_job
 from feedwright.recommend.association import item_association_rules
@@ -38,6 +40,7 @@ from feedwright.recommend.by_tags import (
 )
 from feedwright.recommend.diversity import diversity_rerank
 from feedwright.recommend.evaluation import recommendation_holdout_eval
+from feedwright.recommend.nearest_users import user_neighbours
 from feedwright.recommend.neighbours import (
     item_based_recommendations,
     item_communities,
@@ -69,7 +72,11 @@ from feedwright.reports.sketches import (
     approx_stay_time_quantiles,
 )
 from feedwright.reports.volume import action_frequency, algo_frequency_share, day_row_count
-from feedwright.streaming.catalog import stream_author_bans, stream_basement_items
+from feedwright.streaming.catalog import (
+    stream_author_bans,
+    stream_ban_propagation,
+    stream_basement_items,
+)
 from feedwright.streaming.engagement import (
     stream_exposure_outcomes,
     stream_hourly_report,
@@ -101,6 +108,7 @@ __all__ = [
     "basement_actions_job",
     "basement_items_backfill",
     "basement_items_job",
+    "bot_traffic_purge",
     "burst_click_devices",
     "catalog_changes",
     "channel_ctr_ranking",
@@ -142,12 +150,14 @@ __all__ = [
     "period_report",
     "random_walk_recommendations",
     "ranked_feed",
+    "ranked_feed_holdout_eval",
     "rating_incremental_merge",
     "recommendation_holdout_eval",
     "retention_cohorts",
     "slot_adjusted_ctr",
     "stay_time_model",
     "stream_author_bans",
+    "stream_ban_propagation",
     "stream_basement_actions",
     "stream_basement_items",
     "stream_drop_resends",
@@ -160,6 +170,7 @@ __all__ = [
     "user_events",
     "user_item_rating_job",
     "user_item_rating_matrix",
+    "user_neighbours",
     "user_segments",
     "user_tag_profile",
     "version_gate_audit",

@@ -36,11 +36,17 @@ def test_sketches_stay_accurate_on_many_rows(spark, large_dir, name):
     run_and_check(spark, large_dir, name)
 
 
-@pytest.mark.parametrize("name", ["random_walk_recommendations", "approx_related_by_tags"])
+@pytest.mark.parametrize(
+    "name", ["random_walk_recommendations", "approx_related_by_tags", "user_neighbours"]
+)
 def test_searches_stay_close_to_the_best_on_many_rows(spark, large_dir, name):
     run_and_check(spark, large_dir, name)
 
 
+def test_the_backtested_feed_beats_chance(spark, large_dir):
+    assert run_and_check(spark, large_dir, "ranked_feed_holdout_eval") >= 3
+
+
 def test_a_past_feed_uses_that_days_contents_and_foresees_later_feedback(spark, medium_dir):
     feed = queries.ranked_feed(spark, medium_dir, job_date=20240605).toPandas()
     listed = guarantees.listed_on(medium_dir, 20240605)
