@@ -7,6 +7,7 @@ import pyarrow as pa
 
 _ROUNDS = 5
 _SCORES_AT_ONCE = 2**21
+_ROUNDING = 1e-9
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -52,6 +53,16 @@ def nearest_cells(
     return np.concatenate(found)
 
 
+def in_core(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each unit row lies within half the linking angle of the centre in the same row.
+
+    By the triangle inequality, all such vectors of one centre link with each other.
+    """
+    centres = centres.astype(np.float64)
+    cosines = np.vecdot(vectors, centres) / np.linalg.norm(centres, axis=1)
+    return cosines >= np.sqrt((1 + threshold) / 2) + _ROUNDING
+
+
 def _strips(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     step = max(_SCORES_AT_ONCE // columns, 1)
     return [rows[start : start + step] for start in range(0, len(rows), step)]

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.arrays import list_column
-from feedwright.llm.cells import fit_centres, nearest_cells, unit_rows
+from feedwright.llm.cells import fit_centres, in_core, nearest_cells, unit_rows
 from feedwright.llm.groups import tiles_with, unite, with_component_id, with_leader
 from feedwright.llm.tasks import fingerprint, share
 from feedwright.operators.graphs import connected_components
 from feedwright.operators.hints import spread
-from feedwright.operators.joins import hash_bucket
+from feedwright.operators.joins import hash_bucket, with_group_totals
 from feedwright.workspace import stage, stage_and_measure
 
 _STRIP_ROWS = 256
@@ -44,7 +44,9 @@ def embedding_groups(
     its ``probes`` nearest cells, and two vectors are compared, in double precision, if they share
     one. So no link is false, and a few may be missed. Equal vectors are compared as one. A cell
     larger than ``block_rows`` is cut into blocks, and each pair of blocks is a unit of work that
-    reports counts and a spanning forest, never its pairs.
+    reports counts and a spanning forest, never its pairs. The vectors within half the linking angle
+    of a centre, its core, all link. They are counted instead of compared, so a tight group of near
+    copies takes linear time however large it is.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and are kept or
@@ -62,10 +64,9 @@ def embedding_groups(
         "count(*)",
     )
     centres = _fit(points, count, sample_values, probes, threshold)
-    found = stage(
-        _compare(_tiles(_with_cells(points, centres, probes, threshold), block_rows), threshold),
-        "links",
-    )
+    placed = with_cells(points, centres, probes, threshold)
+    compared = _compare(cell_tiles(placed, block_rows), threshold)
+    found = stage(compared.unionByName(_core_links(placed)), "links")
     leaders = connected_components(
         found.where("node != root").selectExpr("node AS source", "root AS target")
     )
@@ -85,12 +86,66 @@ def embedding_groups(
     )
 
 
+def with_cells(
+    points: DataFrame, centres: dict[int, np.ndarray], probes: int, threshold: float
+) -> DataFrame:
+    """Add each ``embedding``'s ``length``, its ``cells`` and the ``core`` that holds it, or -1."""
+    shared = share(points.sparkSession, centres)
+
+    def assign(vectors: pa.Array) -> pa.Array:
+        cells, cores = np.empty((len(vectors), probes), np.int32), np.empty(len(vectors), np.int32)
+        for length, chosen, rows in _by_length(vectors):
+            # A length too rare to be in the sample has a single cell.
+            own = shared.value.get(length, np.eye(1, length, dtype=np.float32))
+            cells[chosen] = nearest_cells(rows.astype(np.float32), own, probes, threshold)
+            home = cells[chosen, 0]
+            cores[chosen] = np.where(in_core(rows, own[home], threshold), home, -1)
+        listed = list_column(cells.ravel(), np.full(len(cells), probes))
+        return pa.StructArray.from_arrays([listed, cores], ["cells", "core"])
+
+    place = F.arrow_udf(assign, "cells array<int>, core int")("embedding")
+    placed = points.withColumns({"length": F.size("embedding"), "place": place})
+    return stage(placed.select(*points.columns, "length", "place.*"), "cells")
+
+
+def cell_tiles(points: DataFrame, block_rows: int) -> DataFrame:
+    """Each point of ``with_cells`` in every tile (``cell``, ``low``, ``high``) of its ``block``.
+
+    The blocks of a cell's largest core have negative numbers, and never meet each other.
+    """
+    entries = points.withColumn("cell", F.explode("cells")).where("cell >= 0")
+    # There is one row per centre, which the sample bounds, and one per other length of vector.
+    sizes = (
+        entries.groupBy("length", "cell", "core")
+        .count()
+        .groupBy("length", "cell")
+        .agg(
+            F.expr("max(struct(if(core >= 0, count, 0) AS rows, core)) AS main"),
+            F.expr("sum(count) AS rows"),
+        )
+        .selectExpr(
+            "length",
+            "cell",
+            "nullif(main.core, -1) AS main_core",
+            f"ceil(main.rows / {block_rows:d}) AS core_blocks",
+            f"ceil((rows - main.rows) / {block_rows:d}) AS blocks",
+        )
+        .where("blocks > 0")
+    )
+    block = F.when(
+        F.expr("core = main_core"), -1 - hash_bucket(["node"], F.col("core_blocks"))
+    ).otherwise(hash_bucket(["node"], F.col("blocks")))
+    partners = F.expr("sequence(if(block < 0, 0L, -core_blocks), blocks - 1)")
+    blocked = entries.join(F.broadcast(sizes), ["length", "cell"]).withColumn("block", block)
+    return blocked.select(*entries.columns, "block", tiles_with(F.col("block"), partners))
+
+
 def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each length, the positions of its vectors, and those as unit rows in single precision."""
+    """Each length, the positions of its vectors, and those as unit rows."""
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths).tolist():
         chosen = np.flatnonzero(lengths == length)
-        yield length, chosen, unit_rows(vectors.take(chosen)).astype(np.float32)
+        yield length, chosen, unit_rows(vectors.take(chosen))
 
 
 def _fit(
@@ -105,35 +160,16 @@ def _fit(
     for length, _, rows in _by_length(sample):
         balanced = probes * math.sqrt(count * len(rows) / len(sample) / 2)
         cells = math.ceil(min(balanced, len(rows) / _LEAST_SAMPLES_PER_CELL))
-        centres[length] = fit_centres(rows, cells, threshold)
+        centres[length] = fit_centres(rows.astype(np.float32), cells, threshold)
     return centres
 
 
-def _with_cells(
-    points: DataFrame, centres: dict[int, np.ndarray], probes: int, threshold: float
-) -> DataFrame:
-    shared = share(points.sparkSession, centres)
-
-    def assign(vectors: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), probes), np.int32)
-        for length, chosen, rows in _by_length(vectors):
-            # A length too rare to be in the sample has a single cell.
-            own = shared.value.get(length, rows[:1])
-            cells[chosen] = nearest_cells(rows, own, probes, threshold)
-        return list_column(cells.ravel(), np.full(len(cells), probes))
-
-    cells = F.arrow_udf(assign, "array<int>")("embedding")
-    return stage(points.withColumns({"cells": cells, "length": F.size("embedding")}), "cells")
-
-
-def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
-    entries = points.withColumn("cell", F.explode("cells")).where("cell >= 0")
-    # There is one row per centre at most, and the sample bounds the centres.
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocked = entries.join(F.broadcast(sizes), "cell").withColumn(
-        "block", hash_bucket(["node"], F.col("blocks"))
-    )
-    return blocked.select("*", tiles_with(F.col("block"), F.expr("sequence(0L, blocks - 1)")))
+def _core_links(points: DataFrame) -> DataFrame:
+    """For each ``node`` of a core: its ``links`` with the others there, and the core's ``root``."""
+    members = points.where("core >= 0").select("length", "core", "node", "copies")
+    totals = [F.min("node").alias("root"), F.sum("copies").alias("rows")]
+    counted = with_group_totals(members, ["length", "core"], totals, spread_by=["node"])
+    return counted.selectExpr("node", "root", "rows - copies AS links").where("links > 0")
 
 
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
@@ -155,16 +191,17 @@ def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _linked_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The tile's linked rows. A pair that shares several cells belongs to the first of them."""
+    """The tile's links outside cores. A pair that shares several cells belongs to the first."""
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     rows, blocks = unit_rows(tile["embedding"].combine_chunks()), tile["block"].to_numpy()
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     earlier = np.where((cells >= 0) & (cells < cell), cells, -2)
     lefts, rights = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    columns = rows[rights].T
+    columns, cores = rows[rights].T, tile["core"].to_numpy()
     for start in range(0, len(lefts), _STRIP_ROWS):
         strip = lefts[start : start + _STRIP_ROWS]
         linked = rows[strip] @ columns >= threshold
+        linked &= (cores[strip, None] != cores[rights]) | (cores[rights] < 0)
         if low == high:
             linked &= strip[:, None] < rights
         left, right = np.nonzero(linked)

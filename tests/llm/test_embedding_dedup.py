@@ -1,8 +1,10 @@
 """Embedding groups against all pairs."""
 
 import numpy as np
+import pytest
 
-from feedwright.llm.embedding_dedup import embedding_groups
+from feedwright.llm.cells import fit_centres
+from feedwright.llm.embedding_dedup import cell_tiles, embedding_groups, with_cells
 from tests.compare import assert_rows
 from tests.llm.corpus import smallest_reachable
 
@@ -17,9 +19,10 @@ def vectors_of(frame, pairs):
     return frame(VECTORS, [(*pair, 0, 0) for pair in pairs])
 
 
-def test_a_group_that_holds_a_third_of_the_rows_is_counted_exactly(frame):
+@pytest.mark.parametrize("noise", [0.025, 0.035])
+def test_a_group_that_holds_a_third_of_the_rows_is_counted_exactly(frame, noise):
     dice = np.random.default_rng(0)
-    crowd = unit(dice.normal(size=32)) + 0.035 * dice.normal(size=(200, 32))
+    crowd = unit(dice.normal(size=32)) + noise * dice.normal(size=(200, 32))
     rows = np.concatenate((dice.normal(size=(400, 32)), crowd, crowd[:20]))
     linked = unit(rows) @ unit(rows).T >= 0.95
     firsts = smallest_reachable(range(len(rows)), zip(*np.nonzero(linked)))
@@ -33,6 +36,17 @@ def test_a_group_that_holds_a_third_of_the_rows_is_counted_exactly(frame):
     assert_rows(embedding_groups(vectors, block_rows=50), expected)
 
 
+def test_a_tight_group_is_not_paired_with_itself(frame):
+    dice = np.random.default_rng(2)
+    crowd = unit(dice.normal(size=32)) + 0.01 * dice.normal(size=(3000, 32))
+    rows = unit(np.concatenate((crowd, dice.normal(size=(6000, 32)))))
+    centres = fit_centres(dice.permutation(rows).astype(np.float32), 300, 0.95)
+    points = frame("node bigint, embedding array<double>", enumerate(rows.tolist()))
+    tiles = cell_tiles(with_cells(points, {32: centres}, 5, 0.95), block_rows=100)
+    # Its thirty blocks would otherwise put each member into thirty tiles or more.
+    assert tiles.where("node < 3000").count() <= 3 * len(crowd)
+
+
 def test_pairs_just_above_the_threshold_are_found(frame):
     dice = np.random.default_rng(1)
     first, aside = unit(dice.normal(size=(2, 4000, 64)))
