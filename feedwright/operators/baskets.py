@@ -104,14 +104,18 @@ class Baskets:
         light = stage(lookup_join(rated, items, ["item_id"], spread_by=["imei"]), "baskets")
         return cls(stage(_folded(light), "baskets"), items, min_users, len(largest))
 
-    def shared_pairs(self) -> DataFrame:
+    def light_pairs(self) -> DataFrame:
+        """The ``basket_pairs`` of the light users."""
+        return basket_pairs(self.light, ["imei", "copies"])
+
+    def shared_pairs(self, light_pairs: DataFrame | None = None) -> DataFrame:
         """The pairs with enough users, at least one of them a light user.
 
         Gives the ids ``first`` and ``second``, the product of their ``audiences`` and the exact
-        number of ``users``.
+        number of ``users``. Pass ``light_pairs`` if they have been stored.
         """
         return (
-            basket_pairs(self.light, ["imei", "copies"])
+            (self.light_pairs() if light_pairs is None else light_pairs)
             .selectExpr(
                 "copies",
                 "first.item_id AS first",

@@ -13,6 +13,8 @@ MAX_SALTS = 1024
 # Hot keys are looked for in this share of the facts, and must be seen there this often.
 _PROBED_SHARE = 0.02
 _LEAST_SIGHTINGS = 20
+# Keys are hashed to this many slots, which bounds what ``likely_among`` broadcasts.
+_KEY_SLOTS = 2**23
 
 
 def lookup_join(
@@ -49,6 +51,16 @@ def lookup_join(
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted`` and some others, without shuffling ``rows``.
+
+    Only the keys' hash slots are broadcast. The key columns must have equal types on both sides.
+    """
+    slots = wanted.select(hash_bucket(keys, _KEY_SLOTS).alias("wanted_slot")).distinct()
+    is_wanted = hash_bucket(keys, _KEY_SLOTS) == F.col("wanted_slot")
+    return rows.join(F.broadcast(slots), is_wanted, "left_semi")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback, staged_ratings
 from feedwright.operators.baskets import HEAVY_BASKET_ITEMS, Baskets, basket_pairs
-from feedwright.operators.joins import lookup_join
+from feedwright.operators.joins import likely_among, lookup_join
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
@@ -25,11 +25,18 @@ def association_rules(
     set aside as heavy, so every frequent itemset is still found in a light basket.
     """
     baskets = Baskets.of(ratings, min_users, heavy_above, max_heavy=min_users - 1)
-    pairs = stage(baskets.shared_pairs(), "frequent-pairs")
+    held = stage(baskets.light_pairs(), "basket-pairs")
+    pairs = stage(baskets.shared_pairs(held), "frequent-pairs")
+    triples = (
+        candidate_triples(held, pairs)
+        .groupBy("anchor", "first", "second")
+        .agg(F.expr("sum(copies) + max(heavy_users) AS users"))
+        .where(F.col("users") >= min_users)
+    )
     from_one = pairs.selectExpr(
         "stack(2, first, second, second, first) AS (antecedent, consequent)", "users"
     )
-    from_two = _frequent_triples(baskets, pairs).selectExpr(
+    from_two = stage(triples, "frequent-triples").selectExpr(
         """stack(3,
             anchor || ',' || first, second,
             anchor || ',' || second, first,
@@ -53,17 +60,13 @@ def association_rules(
     )
 
 
-def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules from one or two rated contents to another, for explainable suggestions.
+def candidate_triples(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each basket's ``anchor`` < ``first`` < ``second`` of which all three ``pairs`` are frequent.
 
-    A rule needs five users, who are at least half of those with its antecedent.
+    ``held`` are the baskets' pairs. Only items that are frequent with an anchor are paired again,
+    and their own pair is screened by its hash before any shuffle, which lets a few others pass.
     """
-    return association_rules(staged_ratings(positive_feedback(Feeds(spark, data_dir))))
-
-
-def _frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """``anchor`` < ``first`` < ``second``, paired from the items frequent with an anchor."""
-    held = basket_pairs(baskets.light.drop("audience"), ["imei", "copies"]).selectExpr(
+    anchored = held.selectExpr(
         "imei",
         "copies",
         "first.item_id AS anchor",
@@ -71,17 +74,21 @@ def _frequent_triples(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         "first.heavy_bits & second.heavy_bits AS heavy_bits",
     )
     frequent = pairs.selectExpr("first AS anchor", "second AS item_id")
-    companions = lookup_join(held, frequent, ["anchor", "item_id"], "left_semi", spread_by=["imei"])
-    return (
-        basket_pairs(stage(companions, "companions"), ["imei", "copies", "anchor"])
-        .selectExpr(
-            "copies",
-            "anchor",
-            "first.item_id AS first",
-            "second.item_id AS second",
-            "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
-        )
-        .groupBy("anchor", "first", "second")
-        .agg(F.expr("sum(copies) + max(heavy_users) AS users"))
-        .where(F.col("users") >= baskets.min_users)
+    companions = lookup_join(anchored, frequent, frequent.columns, "left_semi", spread_by=["imei"])
+    formed = basket_pairs(stage(companions, "companions"), ["imei", "copies", "anchor"])
+    triples = formed.selectExpr(
+        "copies",
+        "anchor",
+        "first.item_id AS first",
+        "second.item_id AS second",
+        "bit_count(first.heavy_bits & second.heavy_bits) AS heavy_users",
     )
+    return likely_among(triples, pairs, ["first", "second"])
+
+
+def item_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules from one or two rated contents to another, for explainable suggestions.
+
+    A rule needs five users, who are at least half of those with its antecedent.
+    """
+    return association_rules(staged_ratings(positive_feedback(Feeds(spark, data_dir))))

@@ -13,13 +13,10 @@ from pyspark.sql.types import StructType
 from feedwright.datatypes import BIGINT, BOOLEAN, record
 from feedwright.days import DAY_MS
 from feedwright.files import Folder, Journal
-from feedwright.operators.joins import hash_bucket
+from feedwright.operators.joins import likely_among
 
 DELETED = "deleted"
 
-# Keys are hashed to this many slots, which bounds what a merge broadcasts.
-_KEY_SLOTS = 2**23
-
 
 class KeyedTable:
     """A change log of Parquet folders, read as "the newest commit of each key".
@@ -69,7 +66,7 @@ class KeyedTable:
         return self._current(later).unionByName(unchanged)
 
     def live_folders(self) -> list[str]:
-        """The subfolders that make up the table now; a retention job may drop the others."""
+        """The subfolders that hold the rows now; a retention job may drop other ``rows-*``."""
         return [name for name, _ in self._journal.latest()[1].get("folders", [])]
 
     def bookmark(self) -> Any:
@@ -121,10 +118,8 @@ class KeyedTable:
         days = None
         if self._day is not None:
             days = [day for (day,) in keys.select(self._day).distinct().collect()]
-        slot = hash_bucket(self.keys, _KEY_SLOTS)
         typed = keys.to(StructType([self._file_schema[name] for name in self.keys]))
-        slots = F.broadcast(typed.select(slot.alias("wanted_slot")).distinct())
-        likely = self._scan(folders, days).join(slots, slot == F.col("wanted_slot"), "left_semi")
+        likely = likely_among(self._scan(folders, days), typed, self.keys)
         return likely.join(keys, self.keys, "left_semi")
 
     def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators.baskets import Baskets, basket_pairs
-from feedwright.recommend.association import association_rules
+from feedwright.recommend.association import association_rules, candidate_triples
 from feedwright.recommend.by_tags import related_by_tags
 from feedwright.recommend.lists import first_unseen
 from feedwright.recommend.nearest_users import nearest_users
@@ -87,6 +87,14 @@ def test_rules_are_exact_whoever_counts_as_heavy(baskets, ratings_of, heavy_abov
     assert_rows(association_rules(ratings_of(baskets), heavy_above=heavy_above), expected)
 
 
+def test_triples_with_a_rare_third_pair_are_dropped_before_they_are_counted(ratings_of):
+    # Every item is frequent with the first one, but only y and z also with each other.
+    varied = {f"u{n}": {"a", *pair} for n, pair in enumerate(combinations("bcdefg", 2))}
+    prepared = Baskets.of(ratings_of(varied | {"one": "ayz", "two": "ayz"}), min_users=2)
+    triples = candidate_triples(prepared.light_pairs(), prepared.shared_pairs())
+    assert_rows(triples, [(2, "a", "y", "z", 0)])
+
+
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5])
 def test_no_similar_pair_of_users_is_missed(baskets, ratings_of, min_jaccard):
     expected = []
