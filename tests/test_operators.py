@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedwright.operators.baskets import basket_pairs
 from feedwright.operators.communities import communities
 from feedwright.operators.graphs import both_ways, connected_components, pagerank
-from feedwright.operators.inner_products import best_unseen_items
+from feedwright.operators.inner_products import best_unseen_items, further_visits, shard_by_cones
 from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import with_rank
 from feedwright.operators.timeline import as_of_join, in_time_slices
@@ -138,3 +138,23 @@ def test_pruned_inner_products_find_the_true_best_items(frame, shard_items):
         expected += [(str(user), n, str(item), scores[item]) for n, item in enumerate(unseen, 1)]
     assert_rows(best, expected)
     assert "NestedLoop" not in executed_plan(best)
+
+
+def test_users_skip_the_shards_of_other_tastes_even_where_lengths_tell_nothing(frame):
+    dice = np.random.default_rng(0)
+    vectors = np.eye(16)[dice.integers(8, size=40_200)] + 0.05 * dice.normal(size=(40_200, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tastes, catalog = vectors[:200], vectors[200:]
+    users = frame("imei bigint, factors array<double>", enumerate(tastes.tolist()))
+    items = frame("item_id bigint, factors array<double>", enumerate(catalog.tolist()))
+
+    sharded, cones = shard_by_cones(items, 8192)
+    shards = sharded.orderBy("item_id").select("shard").toArrow()["shard"].to_numpy()
+    products = tastes @ catalog.T
+    first_scores = enumerate(products[:, shards == 0].max(axis=1).tolist())
+    visits = further_visits(users, frame("imei bigint, score double", first_scores), cones, 1)
+    scored = np.tile(shards == 0, (len(tastes), 1))
+    for user, shard in visits.select("imei", "shard").collect():
+        scored[user] |= shards == shard
+    assert scored[np.arange(len(tastes)), products.argmax(axis=1)].all()
+    assert scored[:, shards > 0].mean() < 0.15
