@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -37,11 +38,6 @@ class Folder:
         """Whether a file or subfolder ``name`` exists."""
         return self._files.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last name that matches a glob pattern, if any does."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))
@@ -82,18 +78,32 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON files of which the last describes the current state. One writer at a time."""
+    """JSON files, numbered from 1 without gaps, of which the last describes the current state.
+
+    It takes one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._folder = Folder(spark, location)
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The last entry's number and content; ``(0, {})`` before the first."""
-        name = self._folder.last_name("[0-9]*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(self._folder.read_text(name))
+        """The last entry's number and content; ``(0, {})`` before the first.
+
+        The folder is never listed: a million entries take some forty probes for single files.
+        """
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, beyond // 2, key=self._is_free)
+        return last, json.loads(self._folder.read_text(_entry_name(last))) if last else {}
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
-        """Add entry ``number``; fails if another writer has taken that number."""
-        self._folder.publish_text(f"{number:012d}.json", json.dumps(content))
+        """Add entry ``number``, the one after the last; fails if another writer has taken it."""
+        self._folder.publish_text(_entry_name(number), json.dumps(content))
+
+    def _is_free(self, number: int) -> bool:
+        return not self._folder.has(_entry_name(number))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -84,3 +84,11 @@ def test_two_writers_cannot_publish_the_same_entry(spark, tmp_path):
     with pytest.raises(FileExistsError):
         journal.publish(1, {"writer": "two"})
     assert journal.latest() == (1, {"writer": "one"})
+
+
+def test_the_last_entry_is_found_at_every_length_of_the_journal(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == (0, {})
+    for number in range(1, 19):
+        journal.publish(number, {"number": number})
+        assert journal.latest() == (number, {"number": number})
