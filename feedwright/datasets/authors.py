@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.numbers import parse_integer
@@ -22,9 +22,15 @@ GOOD_STANDING = 1
 _READABLE = "author_id IS NOT NULL AND status IS NOT NULL AND update_time IS NOT NULL"
 
 
-def verdicts(author_status: DataFrame) -> DataFrame:
-    """The readable verdicts: trimmed ``author_id``, numeric ``status`` and ``update_time``."""
-    return _parsed(author_status).where(_READABLE)
+def verdicts(author_status: DataFrame, skipped: Observation | None = None) -> DataFrame:
+    """The readable verdicts: trimmed ``author_id``, numeric ``status`` and ``update_time``.
+
+    The action that computes them fills ``skipped``, if given, with the number of ``malformed``.
+    """
+    parsed = _parsed(author_status)
+    if skipped is not None:
+        parsed = parsed.observe(skipped, F.expr(f"count_if(NOT ({_READABLE})) AS malformed"))
+    return parsed.where(_READABLE)
 
 
 def count_malformed_verdicts(author_status: DataFrame) -> int:
@@ -42,9 +48,11 @@ def is_ban() -> Column:
     return F.col("status") != GOOD_STANDING
 
 
-def banned_author_ids(author_status: DataFrame, blocked_authors: DataFrame) -> DataFrame:
+def banned_author_ids(
+    author_status: DataFrame, blocked_authors: DataFrame, skipped: Observation | None = None
+) -> DataFrame:
     """Authors whose newest verdict is a ban, plus the hand-kept list exactly as it is written."""
-    by_verdict = latest_verdicts(verdicts(author_status)).where(is_ban())
+    by_verdict = latest_verdicts(verdicts(author_status, skipped)).where(is_ban())
     return by_verdict.select("author_id").union(blocked_authors.select("author_id")).distinct()
 
 
@@ -77,15 +85,19 @@ def ban_periods(author_status: DataFrame) -> DataFrame:
     )
 
 
-def banned_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def banned_authors(
+    spark: SparkSession, data_dir: str, skipped: Observation | None = None
+) -> DataFrame:
     """The ids of all authors whose contents must not be shown; unreadable verdicts are logged.
 
-    An author is barred by a newest verdict other than 1, or by the hand-kept list.
+    An author is barred by a newest verdict other than 1, or by the hand-kept list. With
+    ``skipped``, the caller's own write counts the unreadable verdicts, which saves a scan.
     """
     feeds = Feeds(spark, data_dir)
     author_status = feeds.read("author_status")
-    logger.info("skipped %d malformed verdicts", count_malformed_verdicts(author_status))
-    return banned_author_ids(author_status, feeds.read("blocked_authors"))
+    if skipped is None:
+        logger.info("skipped %d malformed verdicts", count_malformed_verdicts(author_status))
+    return banned_author_ids(author_status, feeds.read("blocked_authors"), skipped)
 
 
 def author_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

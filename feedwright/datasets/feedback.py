@@ -121,20 +121,23 @@ def user_events(
     data_dir: str,
     job_dates: Days | None = None,
     event_scores: Mapping[str, float] | None = None,
+    skipped: Observation | None = None,
 ) -> DataFrame:
     """One row per valid feedback event and hardware id; unreadable times are counted and logged.
 
-    By default these are all days' events of the kinds that the table ``event_scores`` names.
+    By default these are all days' events of the kinds that the table ``event_scores`` names. With
+    ``skipped``, the caller's own write does the counting, which saves an intermediate table.
     """
-    feeds, skipped = Feeds(spark, data_dir), Observation()
+    feeds, counter = Feeds(spark, data_dir), skipped or Observation()
     if event_scores is None:
         scores = feeds.read("event_scores")
     else:
         scores = constant_rows(spark, event_scores.items(), INPUT_SCHEMAS["event_scores"])
-    events = scored_events(feeds.log(job_dates), scores, skipped)
-    stored = stage(events.drop(*_CONTEXT), "user-events")
-    report_skipped(skipped)
-    return stored
+    events = scored_events(feeds.log(job_dates), scores, counter).drop(*_CONTEXT)
+    if skipped is None:
+        events = stage(events, "user-events")
+        report_skipped(counter)
+    return events
 
 
 def user_item_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
