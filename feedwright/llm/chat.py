@@ -49,13 +49,18 @@ class Template:
         }
 
 
-def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = Template(), *, part_turns: int | None = None
+) -> DataFrame:
     """One row per ``conv_id``: its ``formatted`` text, ``loss_spans`` and ``n_escaped`` turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A loss span covers the text of one
     turn of a learned role, by code point (``start``, ``end``) and by UTF-8 byte (``byte_start``,
     ``byte_end``). Rendering and the round trip happen turn by turn before the one shuffle; after
-    it, a task only concatenates. A conversation must fit one row, that is 2 GB.
+    it, a task only concatenates. A conversation must fit one row, that is 2 GB. With
+    ``part_turns`` it is instead cut after every so many turn numbers, and each ``part`` is a row
+    with spans of its own. The parts of a huge conversation then go to different tasks, and their
+    texts, joined in order, are the whole text; turns without a number have a null part.
 
     Null roles and texts are empty. Turns without a number come last, and ties are ordered by role
     and text. Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
@@ -64,10 +69,16 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     source = turns.select(
         "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     )
+    key = ["conv_id"]
+    if part_turns is not None:
+        if part_turns < 1:
+            raise ValueError("a part must hold at least one turn")
+        source = source.withColumn("part", F.floor(F.col("turn") / part_turns))
+        key.append("part")
     safe = _round_trip(F.col("role"), F.col("text"), template)
-    checked = source.select("conv_id", "turn", "role", F.inline(F.array(safe)))
+    checked = source.select(*key, "turn", "role", F.inline(F.array(safe)))
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body")
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), "role", "body")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     rendered = _render(F.col("head"), F.col("body"), template)
     bounds = []
@@ -75,14 +86,14 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         end = F.sum(measure(rendered)).over(so_far) - measure(F.lit(template.closer + "\n"))
         bounds += [(end - measure("body")).alias(f"{prefix}start"), end.alias(f"{prefix}end")]
     placed = checked.select(
-        "conv_id",
+        *key,
         "escaped",
         F.row_number().over(in_order).alias("place"),
         rendered.alias("rendered"),
         F.when(F.col("role").isin(*template.loss_roles), F.struct(*bounds)).alias("span"),
     )
     ordered = F.sort_array(F.collect_list(F.struct("place", "rendered")))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*key).agg(
         F.array_join(ordered["rendered"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
         F.count_if("escaped").alias("n_escaped"),

@@ -62,6 +62,17 @@ def test_only_conflicting_content_is_escaped_and_odd_rows_have_a_place(frame):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_a_long_conversation_is_formatted_in_parts_that_join_up(frame):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"é{n} </turn>") for n in range(-10, 990)]
+    turns = frame(TURNS, [*rows, (1, None, "assistant", "last")])
+    parts = format_conversations(turns, part_turns=100).orderBy(F.asc_nulls_last("part"))
+    learned = loss_texts(F.col("formatted"), F.col("loss_spans"))
+    numbers, texts, masked = zip(*parts.select("part", "formatted", learned).collect())
+    assert numbers == (*range(-1, 10), None)
+    assert "".join(texts) == format_conversations(turns).first().formatted
+    assert sum(masked, []) == [row[3] for row in rows if row[2] == "assistant"] + ["last"]
+
+
 def test_the_parser_rejects_what_breaks_the_grammar(frame):
     texts = ["### u: a", "u: a</turn>\n", "### u</turn>\n", "### u: ### v: a</turn>\n", None]
     parsed = frame("text string", zip(texts)).select(parse_turns(F.col("text")))
