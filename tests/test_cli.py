@@ -50,6 +50,8 @@ def test_later_jobs_read_what_the_daily_run_stored(spark, run, warehouse, capsys
     assert "|20240601|new|1|0.5|1.0|" in capsys.readouterr().out.replace(" ", "")
     run(*in_catalog, "volume", DAY, DAY + 1)
     assert "|20240601|3|1|\n|20240602|0|0|" in capsys.readouterr().out.replace(" ", "")
+    run(*in_catalog, "purge-bots", DAY)
+    assert warehouse.day_table("purged_actions").read().isEmpty()
     run("merge-ratings", DAY)
     assert warehouse.keyed_table("strongest_ratings").read().count() == 1
 
