@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.arrays import HashIndex, distinct_pairs, list_column, mix, owners_of
+from feedwright.llm.arrays import HashIndex, distinct_pairs, list_column, mix, owners_of, run_heads
 from feedwright.llm.ftrl import Ftrl
 from feedwright.llm.tasks import Batches, count_cells, map_texts, share
 from feedwright.llm.words import LETTERS_AND_DIGITS, chain, in_slices, split_words
@@ -27,7 +27,7 @@ from feedwright.workspace import stage_and_measure
 SHARD_EXAMPLES = 10_000
 
 # The first bytes of a word are a feature too, which carries over to its other inflections.
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
 # Every feature is taken to occur in this many more texts, toxic at the overall rate.
 _PRIOR_TEXTS = 8
 _LEAST_LOG_RATIO = 0.3
@@ -105,18 +105,31 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, output: str = "toxic
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of every word, stem, bigram and pair around one word. Pairs hash to odd."""
+    """The text and hash of every word, stem, bigram and pair around one word. Pairs hash to odd.
+
+    A stem that recurs in a text is a further feature, which tells a tirade from a passing mention.
+    """
     words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     hashes, text = words.hashes(), owners_of(words.counts)
-    long = words.ends - words.starts >= _STEM_BYTES
-    stems = words._replace(starts=words.starts[long], ends=words.starts[long] + _STEM_BYTES)
-    found = [(text, hashes << 1), (text[long], mix(stems.hashes()) << 1)]
+    found = [(text, hashes << 1)]
+    for size in _STEM_BYTES:
+        long = words.ends - words.starts >= size
+        starts, owner = words.starts[long], text[long]
+        stems = mix(words._replace(starts=starts, ends=starts + size).hashes())
+        again = _repetitions(chain(stems, owner.astype(np.uint64)))
+        found += [(owner, stems << 1), (owner[again], mix(stems[again]) << 1)]
     for gap in (1, 2):
         inside = text[gap:] == text[:-gap]
         found.append((text[gap:][inside], chain(hashes[:-gap] + gap, hashes[gap:])[inside] | 1))
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _repetitions(values: np.ndarray) -> np.ndarray:
+    """The places of all occurrences of each value but one."""
+    order = np.argsort(values)
+    return order[~run_heads(values[order])]
+
+
 def _known_features(texts: pa.Array, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
     text, hashes = _features(texts)
     numbers = index.find(hashes)

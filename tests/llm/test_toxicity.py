@@ -41,6 +41,16 @@ def test_words_pairs_and_inflections_are_learned(frame, docs_of, dice):
     assert toxic == {*range(0, 1500, 4), 9008}
 
 
+def test_a_tirade_is_told_from_a_passing_mention(frame, docs_of, dice):
+    def text(mentions):
+        return " ".join([prose(dice, 30), *(f"grobnak{dice.randrange(10**6)}" for _ in mentions)])
+
+    docs = docs_of([(n, text(range(1 if n % 4 else 3))) for n in range(600)])
+    model = fit_toxicity(docs, frame(LABELS, [(n, int(n % 4 == 0)) for n in range(400)]))
+    rejected = with_toxicity(docs, model).where("doc_id >= 400 AND toxicity >= 0.7").collect()
+    assert {row.doc_id for row in rejected} == set(range(400, 600, 4))
+
+
 def test_without_labels_nothing_is_rejected(frame, docs_of):
     model = fit_toxicity(docs_of([(1, "a")]), frame(LABELS, []))
     assert with_toxicity(docs_of([(1, "a")]), model).first().toxicity == 0.5
@@ -57,4 +67,4 @@ def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, large_dir):
     judged = toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
     sums = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
     right, predicted, toxic = sums.first()
-    assert right / predicted > 0.95 and right / toxic > 0.85
+    assert right / predicted > 0.95 and right / toxic > 0.9
