@@ -42,8 +42,21 @@ _FURNITURE_NAMES = set(
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe
     """.split()
 )
-# Names such as "has-sidebar" describe what is beside an element, not the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# Words that go with those in names such as "related-posts", and are no topic.
+_PART_NAMES = set(
+    """
+    area articles bar block box buttons container content form links list posts reader section
+    stories thread title user widget wrap wrapper
+    """.split()
+)
+# Names such as "has-sidebar" and "comments-open" describe what is beside an element.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S*"
+    r"|\S*[-_](?:open|closed|enabled|disabled|free)(?!\S))"
+)
+# Every part must have two letters, which generated names such as "kAdXqZ" seldom do.
+_CAMEL_CASE = re.compile(r"(?<![A-Za-z])[A-Za-z][a-z]+(?:[A-Z][a-z]+)+(?![A-Za-z])")
+_WORD = re.compile(r"[a-z]+")
 _CUT_TAG = re.compile(r"<(?:[/!?]?[A-Za-z][^<>]*|[/!]-?)?\Z")
 
 
@@ -73,6 +86,7 @@ def page_lines(html: str | None) -> list[Line]:
 class _Element(NamedTuple):
     tag: str = ""
     unseen: bool = False
+    code: bool = False
     furniture: bool = False
     form: bool = False
     header: bool = False
@@ -131,25 +145,54 @@ class _Reader(HTMLParser):
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     """An element with what it inherits and what its own tag and attributes add."""
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).strip().lower()
-    named = bool(names) and tag not in ("html", "body", "main") and _names_furniture(names)
+    # In source code, a name such as "comment" only picks a colour.
+    named = bool(attributes) and not parent.code and _is_named_furniture(parent, tag, attributes)
     style = (attributes.get("style") or "").replace(" ", "")
     unseen = parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
+    code = parent.code or tag in ("code", "pre")
     if tag not in _BLOCKS:
-        return _Element(tag, unseen or named, *parent[2:])
-    article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
+        return _Element(tag, unseen or named, code, *parent[3:])
+    # The main element is content, whatever its wrappers are called and whichever were left open.
+    main = "main" in (tag, attributes.get("role"))
+    article = main or "article" in (tag, attributes.get("role"))
+    header = tag == "header" or "header" in _names(attributes, "class", "id").lower().split()
     return _Element(
         tag,
         unseen,
-        furniture=parent.furniture or named or tag in _FURNITURE,
+        code,
+        furniture=parent.furniture and not main or named or tag in _FURNITURE,
         # Some frameworks wrap the whole page, article included, in one form.
         form=tag == "form" or parent.form and not article,
-        header=parent.header or tag == "header" or "header" in names.split(),
+        header=parent.header and not main or header,
         article=parent.article or article,
         prose=parent.prose or tag in _PROSE,
         heading=parent.heading or tag in _HEADINGS,
     )
 
 
-def _names_furniture(names: str) -> bool:
-    return not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", _MODIFIER.sub("", names)))
+def _is_named_furniture(parent: _Element, tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether an element's class, role or id marks it as furniture.
+
+    In an article, the id of a heading or section mostly spells its title, such as "social-history".
+    It counts only if it says nothing else.
+    """
+    if tag in ("html", "body", "main") or attributes.get("role") == "main":
+        return False
+    words = _words(_names(attributes, "id"))
+    titled = parent.article and (tag == "section" or tag in _HEADINGS)
+    if titled and words - _FURNITURE_NAMES - _PART_NAMES:
+        words = set()
+    return not _FURNITURE_NAMES.isdisjoint(words | _words(_names(attributes, "class", "role")))
+
+
+def _names(attributes: dict[str, str | None], *keys: str) -> str:
+    return " ".join(filter(None, map(attributes.get, keys)))
+
+
+def _words(names: str) -> set[str]:
+    """The words by which ``names`` describe their own element."""
+    if not names:
+        return set()
+    if not names.islower():
+        names = _CAMEL_CASE.sub(lambda name: re.sub(r"\B(?=[A-Z])", "-", name[0]), names).lower()
+    return set(_WORD.findall(_MODIFIER.sub("", names)))

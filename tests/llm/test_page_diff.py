@@ -52,6 +52,24 @@ def test_markup_becomes_lines(html, expected):
     assert [line.text for line in page_lines(html) if line.kind != FURNITURE] == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<div class=content-sidebar-wrap><main><p>a</main><div>b</div></div>", ["a"]),
+        ("<header><nav>m<div role=main class=beside-menu>a</div>n", ["a"]),
+        ("<article class='post comments-open'><p>a<div class='menu menu-open'>m", ["a"]),
+        ("<pre><span class=comment># a</span> b</pre>c <span class=ad>d</span>", ["# a b", "c"]),
+        ("<article><h2 id=social-history>a</h2><section id=related-work>b", ["a", "b"]),
+        ("<article>a<h2 id=comments>b</h2><section id=related-posts>c", ["a"]),
+        ("<div class=cookieBanner>c</div><div id=MainNav>m</div><p class=hasSidebar>a", ["a"]),
+        ("<div class=kAdXqZ id role>a</div>", ["a"]),
+        pytest.param(f"<p class='{'abCd-' * 50_000} {'Ab' * 50_000}C'>a", ["a"], id="long names"),
+    ],
+)
+def test_names_remove_furniture_and_spare_the_article(html, expected):
+    assert [line.text for line in page_lines(html) if line.kind != FURNITURE] == expected
+
+
 def test_a_template_without_any_telling_markup_is_removed(frame):
     def page(section, body):
         return f"<div>Home</div><div>{section} desk</div><div>{body}</div><div>Imprint</div>"
