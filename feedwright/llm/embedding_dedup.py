@@ -86,6 +86,22 @@ def embedding_groups(
     )
 
 
+def sample_vectors(points: DataFrame, count: int, sample_values: int) -> pa.Array:
+    """Embeddings of the ``count`` points, drawn by hash, with at most ``sample_values`` numbers.
+
+    The commonest length sets how many are drawn, and the longest make way if they do not all fit.
+    So one overlong vector cannot shrink the sample, which would put all others into a few cells.
+    """
+    length = F.size("embedding").alias("length")
+    usual = points.select(length).agg(F.mode("length", deterministic=True)).first()[0] or 1
+    wanted = sample_values // usual
+    drawn = points.where(hash_bucket(["node"], max(count, 1)) < wanted)
+    drawn = drawn.select(length, "node", "embedding").orderBy("length", "node")
+    lengths = drawn.select("length").limit(wanted).toArrow()["length"].to_numpy()
+    fitting = int(np.searchsorted(np.cumsum(lengths), sample_values, "right"))
+    return drawn.limit(fitting).toArrow()["embedding"].combine_chunks()
+
+
 def with_cells(
     points: DataFrame, centres: dict[int, np.ndarray], probes: int, threshold: float
 ) -> DataFrame:
@@ -152,11 +168,7 @@ def _fit(
     points: DataFrame, count: int, sample_values: int, probes: int, threshold: float
 ) -> dict[int, np.ndarray]:
     """Centres by length of vector; so many that finding cells costs as much as searching them."""
-    longest = points.agg(F.max(F.size("embedding"))).first()[0] or 1
-    wanted = max(sample_values // longest, 1)
-    drawn = points.where(hash_bucket(["node"], max(count, 1)) < wanted)
-    sample = drawn.orderBy("node").limit(wanted).toArrow()["embedding"].combine_chunks()
-    centres = {}
+    sample, centres = sample_vectors(points, count, sample_values), {}
     for length, _, rows in _by_length(sample):
         balanced = probes * math.sqrt(count * len(rows) / len(sample) / 2)
         cells = math.ceil(min(balanced, len(rows) / _LEAST_SAMPLES_PER_CELL))

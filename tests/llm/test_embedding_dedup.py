@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from feedwright.llm.cells import fit_centres
-from feedwright.llm.embedding_dedup import cell_tiles, embedding_groups, with_cells
+from feedwright.llm.embedding_dedup import cell_tiles, embedding_groups, sample_vectors, with_cells
 from tests.compare import assert_rows
 from tests.llm.corpus import smallest_reachable
 
@@ -59,5 +59,13 @@ def test_pairs_just_above_the_threshold_are_found(frame):
     assert len(found) >= 0.97 * 3500
 
 
+@pytest.mark.parametrize(("usual", "least"), [(100, 100), (4000, 450)])
+def test_an_overlong_vector_neither_shrinks_nor_overfills_the_sample(frame, usual, least):
+    rows = [[1.0] * 5000, *([1.0] * 8 for _ in range(usual))]
+    points = frame("node bigint, embedding array<double>", enumerate(rows))
+    sample = sample_vectors(points, len(rows), sample_values=4000)
+    assert len(sample) >= least and len(sample.flatten()) <= 4000
+
+
 def test_no_vectors_give_no_rows(frame):
     assert embedding_groups(vectors_of(frame, [])).collect() == []
