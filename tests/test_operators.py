@@ -28,13 +28,25 @@ def groups_of(labelled):
 
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(frame, how):
+def test_a_join_without_hot_keys_equals_a_plain_one(frame, how):
     facts = frame("id int, key string", enumerate(["a"] * 30 + ["b", "c", None]))
     lookup = frame("key string, value int", [("a", 1), ("a", 2), ("b", 3), ("d", 4), (None, 5)])
     joined = lookup_join(facts, lookup, ["key"], how, spread_by=["id"])
     assert_rows(joined, facts.join(lookup, "key", how).collect())
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, frame, how):
+    # Three hot keys: one with two lookup rows, one with none, and null.
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END AS key"
+    facts = spark.range(12_000, numPartitions=4).selectExpr("id", key)
+    lookup = frame("key int, value int", [(-1, 1), (-1, 2), (3, 3), (-9, 4), (None, 5)])
+    joined = lookup_join(facts, lookup, ["key"], how, spread_by=["id"])
+    assert "salt" in executed_plan(joined)
+    assert_rows(joined, facts.join(lookup, "key", how).collect())
+
+
 def test_outer_joins_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="once per salt"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
