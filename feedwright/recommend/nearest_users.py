@@ -1,58 +1,51 @@
-"""Each user's most similar users, with work that grows with the ratings and not with their pairs.
+"""Each user's most similar users, exactly.
 
-An item's audience is never paired up. It is put in two orders, and a user meets a few others in
-each:
-
-* by size of set. Of all who share just this item with a user, the smallest sets are the nearest;
-* by min-hashes of the sets (Broder, 1997), which puts users side by side who share more. Every item
-  takes other min-hashes, so a similar pair has a new chance under each of its common items.
-
-The most promising of those who met are then compared exactly.
+A batch of users passes over all sets, smallest first, and counts its overlaps with many sets at
+once. A user's ``k``-th similarity so far is the bar that later partners must pass. Sets of a size
+that cannot pass any bar are skipped, and only the finished lists ever become rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback, staged_ratings
-from feedwright.operators.hints import spread
-from feedwright.operators.joins import hash_bucket, lookup_join
-from feedwright.operators.ranking import top_k, with_rank
-from feedwright.recommend.similar_users import exact_overlaps
+from feedwright.operators.ranking import top_k
+from feedwright.recommend.rating_graph import Graph, numbered_items, search_from_users
 from feedwright.sources import Feeds
-from feedwright.workspace import stage
 
-_MIN_HASHES = 48
-_MIN_HASHES_PER_ITEM = 4
-_SMALL_SETS_PER_PLACE = 4
-_PAIR = ("imei", "other", "size", "other_size")
+_BATCH_USERS = 256
+_PAIRS = "imei string, neighbour_imei string, common_items bigint, jaccard double"
+
+
+class _Partners(NamedTuple):
+    """Pairs of a ``user``, by place in the batch, and the id of an ``other``."""
+
+    user: np.ndarray
+    other: np.ndarray
+    common: np.ndarray
+    jaccard: np.ndarray
 
 
-def nearest_users(
-    ratings: DataFrame, k: int = 20, reach: int = 12, shortlist: int = 400
-) -> DataFrame:
-    """Each user's ``k`` partners of nearly the highest Jaccard similarity. Stage ``ratings``.
+def nearest_users(ratings: DataFrame, k: int = 20) -> DataFrame:
+    """Each user's ``k`` partners of the highest Jaccard similarity. Stage ``ratings``.
 
-    A partner shares an item, and a list is shorter than ``k`` only if the partners run out. The
-    listed similarities are exact. Under each item a user meets ``reach`` look-alikes on either
-    side, and is compared with a ``shortlist`` of them; raise these to come closer to the best.
+    A partner shares an item, and a list is shorter than ``k`` only if the partners run out. Among
+    equally similar partners, the smaller sets and then the lower ids get the last places. At worst
+    the work grows with the users times the ratings.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    rated = stage(_with_set_traits(ratings), "rated")
-    promising = _most_promising(_smallest_sets(rated, k), _SMALL_SETS_PER_PLACE * k).union(
-        _most_promising(_look_alikes(rated, reach), shortlist)
-    )
-    sides = "sort_array(array(struct(size, imei), struct(other_size AS size, other AS imei)))"
-    smaller_first = promising.selectExpr(f"{sides} AS sides").selectExpr(
-        "sides[0].imei", "sides[1].imei", "sides[0].size", "sides[1].size"
-    )
-    candidates = stage(spread(smaller_first.toDF(*_PAIR), *_PAIR).distinct(), "candidates")
-    both_ways = exact_overlaps(candidates, ratings).selectExpr(
-        "stack(2, imei, other, other, imei) AS (imei, neighbour_imei)", "common_items", "jaccard"
-    )
-    nearest = top_k(both_ways, ["imei"], [F.desc("jaccard"), "neighbour_imei"], k)
+    search = partial(_nearest, k=k)
+    pairs = search_from_users(ratings, numbered_items(ratings), search, _PAIRS, _BATCH_USERS)
+    nearest = top_k(pairs, ["imei"], [F.desc("jaccard"), "neighbour_imei"], k)
     return nearest.select("imei", "neighbour_imei", "rank", "common_items", "jaccard")
 
 
@@ -64,41 +57,38 @@ def user_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     return nearest_users(staged_ratings(positive_feedback(Feeds(spark, data_dir))), k)
 
 
-def _with_set_traits(ratings: DataFrame) -> DataFrame:
-    """Each rating with the ``size`` of its user's set, and as ``looks`` the item's min-hashes."""
-    min_hashes = ", ".join(f"min(hash({seed}, item_id))" for seed in range(_MIN_HASHES))
-    sets = ratings.groupBy("imei").agg(
-        F.expr("count(*) AS size"), F.expr(f"array({min_hashes}) AS min_hashes")
-    )
-    chosen = (hash_bucket(["item_id", F.lit(n)], _MIN_HASHES) for n in range(_MIN_HASHES_PER_ITEM))
-    looks = F.array(*(F.get("min_hashes", place.cast("int")) for place in chosen))
-    described = lookup_join(ratings, stage(sets, "user-sets"), ["imei"], spread_by=["item_id"])
-    return described.select("item_id", "imei", "size", looks.alias("looks"))
-
-
-def _smallest_sets(rated: DataFrame, k: int) -> DataFrame:
-    """Every rating's user with the item's ``k`` or more smallest others, which fills each list."""
-    smallest = top_k(rated, ["item_id"], ["size", "imei"], k + 1).selectExpr(
-        "item_id", "imei AS other", "size AS other_size"
-    )
-    dealt = spread(rated, "imei", "item_id")
-    met = lookup_join(dealt, stage(smallest, "smallest-sets"), ["item_id"], spread_by=["imei"])
-    return met.where("imei != other").select(*_PAIR)
-
-
-def _look_alikes(rated: DataFrame, reach: int) -> DataFrame:
-    """Every rating's user with those up to ``reach`` places away in the item's sorted audience."""
-    lined_up = with_rank(rated, [], ["item_id", "looks", "size", F.xxhash64("item_id", "imei")])
-    ahead = spread(lined_up, "rank").selectExpr(
-        "item_id", "imei", "size", f"explode(sequence(rank + 1, rank + {reach:d})) AS rank"
-    )
-    others = lined_up.selectExpr("item_id", "rank", "imei AS other", "size AS other_size")
-    both_ways = "stack(2, imei, other, size, other_size, other, imei, other_size, size)"
-    return ahead.join(others, ["item_id", "rank"]).selectExpr(both_ways).toDF(*_PAIR)
-
-
-def _most_promising(meetings: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` best others by the similarity that their meetings alone prove."""
-    pairs = meetings.groupBy(*_PAIR).agg(F.expr("count(*) AS met"))
-    order = [F.expr("met / (size + other_size - met)").desc(), F.expr("hash(imei) ^ hash(other)")]
-    return top_k(pairs, ["imei"], [*order, "other"], count).select(*_PAIR)
+def _nearest(imeis: pa.Array, rated: np.ndarray, graph: Graph, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest partners of each user of a batch."""
+    names, sizes = imeis.to_numpy(zero_copy_only=False), rated.sum(axis=0)
+    # No overlap exceeds the user's own set, so the narrowest integers that hold its size will do.
+    marks = rated.astype(np.min_scalar_type(sizes.max()))
+    bars, found, unsorted = np.zeros(len(names)), [], 0
+    for others, block in ((shard.imeis, block) for shard in graph for block in shard.users):
+        size = len(block.neighbours)
+        if (np.minimum(sizes, size) / size <= bars).all():
+            break
+        overlaps = block.sums(marks)
+        least = np.clip(np.ceil(bars * (sizes + size) / (1 + bars) - 1e-6), 1, sizes)
+        place, user = np.divmod(np.flatnonzero(overlaps >= least.astype(marks.dtype)), len(names))
+        common = overlaps[place, user].astype(np.int64)
+        jaccard = common / (sizes[user] + size - common)
+        other = others.take(block.nodes).to_numpy(zero_copy_only=False)[place]
+        passes = (jaccard > bars[user]) & (other != names[user])
+        found.append(_Partners(user[passes], other[passes], common[passes], jaccard[passes]))
+        unsorted += 1 + passes.sum()
+        if unsorted >= k * len(names):
+            found, unsorted = [_keep_best(found, bars, k)], 0
+    best = _keep_best(found, bars, k)
+    columns = [imeis.take(best.user), pa.array(best.other, imeis.type), best.common, best.jaccard]
+    yield pa.record_batch(columns, ["imei", "neighbour_imei", "common_items", "jaccard"])
+
+
+def _keep_best(found: list[_Partners], bars: np.ndarray, k: int) -> _Partners:
+    """Each user's best ``k``, the earlier on a tie. Raises ``bars`` to the last of a full list."""
+    pairs = _Partners(*map(np.concatenate, zip(*found)))
+    order = np.lexsort((-pairs.jaccard, pairs.user))
+    users = pairs.user[order]
+    places = np.arange(len(order)) - np.searchsorted(users, users)
+    last = order[places == k - 1]
+    bars[pairs.user[last]] = pairs.jaccard[last]
+    return _Partners(*(column[order[places < k]] for column in pairs))

@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +132,26 @@ def test_user_lists_stay_close_in_a_dense_taste_group(ratings_of, users, rated):
     check_nearest_users(lists, ratings.toArrow().to_pandas(), 20)
 
 
+@pytest.mark.parametrize("users", [12_000, 100_000])
+def test_user_lists_are_the_best_however_large_the_audiences(spark, users):
+    dice, popularity = np.random.default_rng(0), 1 / np.arange(1, 6001)
+    raters = np.arange(users).repeat(dice.integers(10, 41, users))
+    drawn = dice.choice(6000, len(raters), p=popularity / popularity.sum())
+    user, item = np.divmod(np.unique(raters * 6000 + drawn), 6000)
+    table = spark.createDataFrame(pa.table({"imei": user, "item_id": item}))
+    lists = nearest_users(stage(table.selectExpr("string(imei)", "string(item_id)"), "ratings"))
+    listed = lists.where("int(imei) < 100").orderBy(F.expr("int(imei)"), "rank").toPandas()
+
+    sizes, best = np.bincount(user), []
+    for one in range(100):
+        common = np.bincount(user[np.isin(item, item[user == one]) & (user != one)], None, users)
+        jaccard = common / (sizes[one] + sizes - common)
+        own = listed[listed.imei == str(one)]
+        assert list(own.jaccard) == list(jaccard[own.neighbour_imei.astype(int)])
+        best.append(np.sort(jaccard)[-20:].sum())
+    assert listed.jaccard.sum() / sum(best) == pytest.approx(1)
+
+
 def test_walks_stay_close_among_machines_and_copies(baskets, ratings_of):
     ratings = ratings_of(baskets)
     lists = closest_unseen(ratings).toPandas()
