@@ -172,6 +172,33 @@ def test_walks_stay_close_however_dense_the_taste_groups(ratings_of, users, rate
     check_closeness(closest_unseen(ratings).toArrow().to_pandas(), ratings.toArrow().to_pandas())
 
 
+@pytest.mark.parametrize(("users", "items"), [(4000, 3000), (10_000, 10_000)])
+def test_walks_find_the_closest_items_of_a_wide_catalog(ratings_of, users, items):
+    dice = random.Random(0)
+    tastes = np.array([dice.sample(range(items), 30) for _ in range(users)])
+    ratings = ratings_of({str(user): map(str, own) for user, own in enumerate(tastes)})
+    lists = closest_unseen(stage(ratings, "ratings")).toArrow().to_pandas()
+    assert len(lists) == 10 * users
+
+    audience, found, best = np.bincount(tastes.ravel()), 0, 0
+    for user, own in enumerate(tastes[:25]):
+        chances, closeness = np.bincount(own, minlength=items) / 30, np.zeros(items)
+        for trip in range(30):
+            closeness += 0.16 * 0.64**trip * chances
+            leaving = (chances / audience)[tastes].mean(axis=1)
+            chances = np.bincount(tastes.ravel(), leaving.repeat(30))
+        closeness[own] = 0
+        found += closeness[lists.item_id[lists.imei == str(user)].astype(int)].sum()
+        best += np.sort(closeness)[-10:].sum()
+    assert found / best >= 0.999
+
+
+def test_walks_go_on_until_a_list_is_full(ratings_of):
+    chain = {f"u{number}": pair for number, pair in enumerate(pairwise("abcdefghijklmn"))}
+    listed = closest_unseen(ratings_of(chain)).where("imei = 'u0'").select("rank", "item_id")
+    assert_rows(listed, list(enumerate("cdefghijkl", 1)))
+
+
 def test_walks_reach_distant_items_but_never_another_part_of_the_graph(ratings_of):
     chain = {f"u{number}": pair for number, pair in enumerate(pairwise("abcde"))}
     lists = closest_unseen(ratings_of({**chain, "apart": "xy", "beside": "y"}))
