@@ -9,6 +9,8 @@ from __future__ import annotations
 import os.path
 import zlib
 from collections.abc import Sequence
+from functools import reduce
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,11 +18,14 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.html_lines import FURNITURE, PLAIN, PROSE, page_lines
 from feedwright.llm.tasks import fingerprint, map_texts
+from feedwright.operators.joins import lookup_join
 from feedwright.operators.ranking import first_row, with_rank
-from feedwright.workspace import stage
+from feedwright.workspace import stage, stage_and_measure
 
 # Host, and path with query. The scheme, a user, "www.", the port and the fragment do not count.
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(?i:www\.)?([^/?#:]+)[^/?#]*([^#]*)"
+# Each search for a page that is no copy looks this many times as far as the one before.
+_WIDENING = 8
 
 _OUTLINE = pa.struct({"lines": pa.list_(pa.int32()), "content": pa.list_(pa.bool_())})
 _EXTRACT = pa.struct({"text": pa.string(), "n_shared": pa.int32(), "n_marked": pa.int32()})
@@ -34,7 +39,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     then settles what differencing cannot. Prose inside an ``article`` or ``main`` element stays
     although a neighbour repeats it, and marked furniture that differs from page to page, such as
     adverts and comments, goes (``n_marked``). A neighbour that has all of a page's content is a
-    copy and is not used.
+    copy, and the nearest different page beyond it takes its place. A host's pages with equal
+    content all get the neighbours of the first of them.
 
     A host is spread over many tasks by a range sort of line hashes; the pages are shuffled once.
 
@@ -88,7 +94,7 @@ def _common_lengths(lines: list[int], others: list[int]) -> list[int]:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each distinct page with its ``rank`` by host and path, and its lines as hashes."""
+    """Each distinct page with its lines as hashes, and a key ``body`` for its host and content."""
 
     def outline(html: pa.Array) -> pa.Array:
         rows = [
@@ -108,39 +114,80 @@ def _outlines(pages: DataFrame) -> DataFrame:
         map_texts("html", outline, "lines array<int>, content array<boolean>").alias("outline"),
     )
     distinct = first_row(outlined.select("page", "host", "path", "outline.*"), ["page"], ["path"])
-    return with_rank(stage(distinct, "outlines"), [], ["host", "path", "page"])
+    body = fingerprint("host", F.expr("filter(lines, (line, place) -> content[place])"))
+    return stage(distinct, "outlines").withColumn("body", body)
 
 
 def _shared_lines(outlines: DataFrame) -> DataFrame:
     """Each ``page`` with the places of the lines that it has ``shared`` with its neighbours."""
-    sent = outlines.selectExpr(
-        "explode(sequence(rank - 1, rank + 1)) AS centre",
-        "struct(rank, page, host, path, lines, content) AS outline",
-    )
-    met = sent.groupBy("centre").agg(F.collect_list("outline").alias("met"))
-    sides = met.selectExpr(
-        "get(filter(met, page -> page.rank = centre), 0) AS own",
-        "filter(met, page -> page.rank != centre) AS neighbours",
+    firsts = first_row(outlines, ["body"], ["path", "page"]).drop("page")
+    originals = with_rank(firsts, [], ["host", "path", "body"])
+    others = originals.selectExpr("rank AS other_rank", "struct(path, lines) AS other")
+    neighbours = (
+        _nearest_different(originals)
+        .join(others, "other_rank")
+        .groupBy("body")
+        .agg(F.collect_list("other").alias("neighbours"))
     )
+    sides = lookup_join(outlines, neighbours, ["body"], spread_by=["page"])
 
     def compare(own: pa.Array, neighbours: pa.Array) -> pa.Array:
         rows = (_template(page.as_py(), near.as_py()) for page, near in zip(own, neighbours))
         return pa.array(rows, pa.list_(pa.int32()))
 
-    shared = F.arrow_udf(compare, "array<int>")("own", "neighbours").alias("shared")
-    return stage(sides.where("own IS NOT NULL").select("own.page", shared), "templates")
+    shared = F.arrow_udf(compare, "array<int>")(F.struct("path", "lines"), "neighbours")
+    return stage(sides.select("page", shared.alias("shared")), "templates")
+
+
+def _nearest_different(originals: DataFrame) -> DataFrame:
+    """Each ``body`` with the ``other_rank`` of its host's nearest non-copy on either side.
+
+    Where only copies were met, a wider stretch is searched next, until the host's pages run out.
+    """
+
+    def copies(own: pa.Array, others: pa.Array) -> pa.Array:
+        rows = (_is_copy(page.as_py(), other.as_py()) for page, other in zip(own, others))
+        return pa.array(rows, pa.bool_())
+
+    is_copy = F.arrow_udf(copies, "boolean")(F.struct("lines", "content"), "other_lines")
+    others = originals.selectExpr("host", "rank AS other_rank", "lines AS other_lines")
+    with_content = originals.where("array_contains(content, true)")
+    searching = sides = with_content.selectExpr("*", "explode(array(-1, 1)) AS side")
+    found, near, far = [], 1, 1
+    while True:
+        met = (
+            searching.selectExpr("*", f"explode(sequence({near:d}L, {far:d}L)) AS distance")
+            .selectExpr("*", "rank + side * distance AS other_rank")
+            .join(others, ["host", "other_rank"])
+            .select("body", "side", "distance", "other_rank", is_copy.alias("is_copy"))
+        )
+        nearest = met.groupBy("body", "side").agg(
+            F.expr("min_by(other_rank, distance) FILTER (WHERE NOT is_copy) AS other_rank"),
+            F.expr(f"bool_and(is_copy) AND max(distance) = {far:d} AS unsettled"),
+        )
+        nearest, unsettled = stage_and_measure(nearest, "neighbours", "count_if(unsettled)")
+        found.append(nearest.select("body", "other_rank").dropna())
+        if not unsettled:
+            return reduce(lambda one, other: one.union(other), found)
+        searching = sides.join(nearest.where("unsettled"), ["body", "side"], "left_semi")
+        near, far = far + 1, far * _WIDENING
+
+
+def _is_copy(page: dict, other_lines: list[int]) -> bool:
+    """Whether all of the page's content aligns with the other's lines."""
+    lines, content = page["lines"], page["content"]
+    if not set(compress(lines, content)) <= set(other_lines):
+        return False
+    return sum(content[place] for place in aligned(lines, other_lines)) == sum(content)
 
 
 def _template(page: dict, neighbours: list[dict]) -> list[int]:
-    content = {place for place, is_content in enumerate(page["content"]) if is_content}
     by_nearness: dict[int, set[int]] = {}
     for other in neighbours:
-        if other["host"] == page["host"]:
-            shared = set(aligned(page["lines"], other["lines"]))
-            if not content <= shared:
-                folders = os.path.commonprefix([page["path"], other["path"]]).count("/")
-                by_nearness[folders] = by_nearness.get(folders, shared) & shared
-    return sorted(by_nearness[max(by_nearness)]) if by_nearness else []
+        shared = set(aligned(page["lines"], other["lines"]))
+        folders = os.path.commonprefix([page["path"], other["path"]]).count("/")
+        by_nearness[folders] = by_nearness.get(folders, shared) & shared
+    return sorted(by_nearness[max(by_nearness)])
 
 
 def _main_text(html: str | None, shared: list[int]) -> tuple[str, int, int]:

@@ -96,5 +96,23 @@ def test_a_template_without_any_telling_markup_is_removed(frame):
     assert_rows(extracted, [(n, url, text) for n, url, _, text in numbered])
 
 
+def test_every_copy_of_a_page_loses_the_template(frame):
+    def page(path, body, menu=""):
+        return f"http://a.test/{path}", f"{menu}<div>Home</div><p>{body}<div>Imprint</div>", body
+
+    cases = [page(f"1?source={n}", "one", "<nav>menu</nav>" * (n % 3)) for n in range(6)]
+    cases += [page("2", "two"), *(page(f"3?print={n}", "three") for n in range(3))]
+    pages = frame(PAGES, [(n, url, html) for n, (url, html, _) in enumerate(cases)])
+    extracted = extract_main_text(pages).select("url", "text", "n_shared")
+    assert_rows(extracted, [(url, text, 2) for url, _, text in cases])
+
+
+def test_a_page_looks_beyond_all_neighbours_that_contain_it(frame):
+    bodies = ["<p>story", *(f"<p>story<p>reply {n}" for n in range(12)), "<p>other"]
+    rows = [(n, f"http://a.test/{n:02}", f"<div>Home</div>{body}") for n, body in enumerate(bodies)]
+    extracted = extract_main_text(frame(PAGES, rows))
+    assert_rows(extracted.where("page_id = 0").select("text"), [("story",)])
+
+
 def test_no_pages_give_no_rows(frame):
     assert extract_main_text(frame(PAGES, [])).collect() == []
