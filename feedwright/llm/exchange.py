@@ -8,7 +8,8 @@ import numpy as np
 BOUNDARY, UNCLASSED = 0, 1
 FIXED_CLASSES = 2
 
-_MAX_SWEEPS = 8
+# A gain below this share of the likelihood's greatest term is rounding, and moves no word.
+_ROUNDING = 1e-13
 
 
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -26,13 +27,15 @@ def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
     """A class for each word of a square table of bigram counts, commonest word first.
 
     Each word in turn leaves its class and enters the one where the likelihood gains most, until
-    hardly any moves. The first ``FIXED_CLASSES`` words are classes by themselves.
+    none moves. Every move raises the likelihood, so the sweeps end. The first ``FIXED_CLASSES``
+    words are classes by themselves.
     """
     bigrams = bigrams.astype(float)
     classes = np.arange(len(bigrams))
     classes[n_classes:] = FIXED_CLASSES + classes[n_classes:] % (n_classes - FIXED_CLASSES)
     pairs = class_bigrams(bigrams, classes, n_classes)
-    for _ in range(_MAX_SWEEPS):
+    least_gain = _ROUNDING * _xlogx(bigrams.sum())
+    while True:
         before = classes.copy()
         for word in range(FIXED_CLASSES, len(bigrams)):
             own, doubled = classes[word], bigrams[word, word]
@@ -42,11 +45,12 @@ def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
             ahead[own] -= doubled
             _add(pairs, own, -ahead, -after, -doubled)
             gains = _gains(pairs, ahead, after, doubled)
-            classes[word] = FIXED_CLASSES + gains[FIXED_CLASSES:].argmax()
+            best = FIXED_CLASSES + gains[FIXED_CLASSES:].argmax()
+            if gains[best] - gains[own] > least_gain:
+                classes[word] = best
             _add(pairs, classes[word], ahead, after, doubled)
-        if (classes != before).mean() < 0.02:
-            break
-    return classes
+        if (classes == before).all():
+            return classes
 
 
 def context_gains(pairs: np.ndarray) -> np.ndarray:
@@ -73,7 +77,8 @@ def _gains(pairs: np.ndarray, ahead: np.ndarray, after: np.ndarray, doubled: flo
     gains += (_xlogx(pairs + ahead[:, None]) - present).sum(0)
     gains += _xlogx(within + ahead + after + doubled) + _xlogx(within)
     gains -= _xlogx(within + ahead) + _xlogx(within + after)
-    for totals, added in ((pairs.sum(1), after.sum()), (pairs.sum(0), ahead.sum())):
+    # The word's neighbours count towards their own classes' totals wherever it goes.
+    for totals, added in ((pairs.sum(1) + ahead, after.sum()), (pairs.sum(0) + after, ahead.sum())):
         gains -= _xlogx(totals + added + doubled) - _xlogx(totals)
     return gains
 

@@ -25,6 +25,16 @@ def test_no_single_exchange_improves_the_classes():
             assert log_likelihood(class_bigrams(bigrams, moved, 6)) <= reached + 1e-6
 
 
+def test_hundreds_of_words_are_exchanged_until_none_can_gain():
+    bigrams = np.random.default_rng(0).integers(0, 6, (300, 300)) ** 3.0
+    classes = exchange(bigrams, 8)
+    reached = log_likelihood(class_bigrams(bigrams, classes, 8))
+    for word in range(FIXED_CLASSES, 300):
+        for target in range(FIXED_CLASSES, 8):
+            moved = np.where(np.arange(300) == word, target, classes)
+            assert log_likelihood(class_bigrams(bigrams, moved, 8)) <= reached + 1e-5
+
+
 def test_the_next_words_probabilities_add_up_to_one():
     pairs, masses = np.array([[0, 5, 0], [5, 90, 0], [0, 0, 0]]), np.array([6, 120, 0])
     assert 10 ** step_scores(pairs, masses) @ masses == pytest.approx([1, 1, 1])
