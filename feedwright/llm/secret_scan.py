@@ -17,6 +17,8 @@ from feedwright.llm.tasks import map_texts, share
 PLACEHOLDER = "[REDACTED]"
 # A token is random if its log-likelihood ratio reaches this many nats per character.
 MIN_EVIDENCE = 0.7
+# Short names look random by chance more often, so no token needs less than one of this length.
+_EVIDENCE_FLOOR_LENGTH = 20
 
 
 class Rule(NamedTuple):
@@ -37,7 +39,7 @@ RULES = {
     "hex": Rule(r"[0-9a-f]{24,}", 24, r"[0-9a-f]{24}"),
 }
 RANDOM = "random"
-_CANDIDATE = Rule(r"[A-Za-z0-9+/_-]{20,}={0,2}", 20, r"[A-Za-z0-9+/_-]{20}")
+_CANDIDATE = Rule(r"[A-Za-z0-9+/_-]{16,}={0,2}", 16, r"[A-Za-z0-9+/_-]{16}")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -53,9 +55,10 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``output``, the secrets in each ``text`` as (kind, start, end) in code points.
 
-    Each of ``RULES`` reports its leftmost non-overlapping matches. Any other token of 20 or more
-    key characters is reported as ``random`` if the model finds ``min_evidence`` in it. Spans are
-    ordered by start, then by kind in that order, and spans of different kinds may overlap.
+    Each of ``RULES`` reports its leftmost non-overlapping matches. Any other token of 16 or more
+    key characters, not all of them signs, is reported as ``random`` if the model finds
+    ``min_evidence`` per character in it, counting at least 20 characters. Spans are ordered by
+    start, then by kind in that order, and spans of different kinds may overlap.
 
     A null or empty text has none. Every row stays, with all its columns but an earlier ``output``.
     Nothing is shuffled, and the model is a table of fixed size.
@@ -93,8 +96,10 @@ def _find_secrets(texts: pa.Array, model: RandomnessModel, min_evidence: float)
 
     candidates = [match for match in _matches(texts, _CANDIDATE) if match[:3] not in known]
     tokens = pa.array([token.rstrip("=") for *_, token in candidates], pa.string())
-    for (row, start, end, _), evidence in zip(candidates, model.log_likelihood_ratios(tokens)):
-        if evidence >= min_evidence * (end - start):
+    for (row, start, end, token), evidence in zip(candidates, model.log_likelihood_ratios(tokens)):
+        needed = min_evidence * max(end - start, _EVIDENCE_FLOOR_LENGTH)
+        # The border of a text table is unlike any name, but is no key either.
+        if evidence >= needed and token.strip("+/_-="):
             found[row].append((RANDOM, start, end))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 

@@ -56,6 +56,22 @@ def test_unseen_keys_are_told_from_unseen_identifiers(model, dice):
     assert len(names) > 100 and flagged(names) < 0.02 and flagged(keys) > 0.97
 
 
+@pytest.mark.parametrize("length", [16, 19])
+def test_short_keys_are_redacted_and_short_names_stay(docs_of, model, dice, length):
+    def redacted(tokens):
+        docs = docs_of([(n, f"use {token} here") for n, token in enumerate(tokens)])
+        texts = [row.text for row in redact_secrets(docs, model).collect()]
+        return texts.count("use [REDACTED] here") / len(tokens)
+
+    # These keys are made up for the test.
+    alphabet = string.ascii_letters + string.digits
+    keys = ["".join(dice.choices(alphabet, k=length)) for _ in range(500)]
+    names = [name for name in dir(pa.lib) + dir(pa.compute) + dir(pytest) if 16 <= len(name) < 20]
+    assert redacted(keys) > 0.95
+    assert len(names) > 100 and redacted(names) < 0.02
+    assert redacted(["+---+---+------+"]) == 0
+
+
 def test_redaction_replaces_overlapping_spans_once(docs_of, model):
     texts = {
         f'é token = "{HEX}" and {OPAQUE}.': 'é token = "[REDACTED]" and [REDACTED].',
