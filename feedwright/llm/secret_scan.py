@@ -55,10 +55,11 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``output``, the secrets in each ``text`` as (kind, start, end) in code points.
 
-    Each of ``RULES`` reports its leftmost non-overlapping matches. Any other token of 16 or more
-    key characters, not all of them signs, is reported as ``random`` if the model finds
-    ``min_evidence`` per character in it, counting at least 20 characters. Spans are ordered by
-    start, then by kind in that order, and spans of different kinds may overlap.
+    Each of ``RULES`` reports its leftmost non-overlapping matches, whole: an assignment starts at
+    its name. Any other token of 16 or more key characters, not all of them signs, is reported as
+    ``random`` if the model finds ``min_evidence`` per character in it, counting at least 20
+    characters. Spans are ordered by start, then by kind in that order, and spans of different kinds
+    may overlap.
 
     A null or empty text has none. Every row stays, with all its columns but an earlier ``output``.
     Nothing is shuffled, and the model is a table of fixed size.
@@ -75,24 +76,30 @@ def with_secrets(
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE
 ) -> DataFrame:
-    """Replace what ``with_secrets`` finds in ``text`` by ``PLACEHOLDER``; null stays null."""
+    """Replace what ``with_secrets`` finds in ``text`` by ``PLACEHOLDER``; null stays null.
+
+    An assignment loses only its value, as its name is no secret.
+    """
     shared = share(docs.sparkSession, model)
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = _find_secrets(texts, shared.value, min_evidence)
+        found = _find_secrets(texts, shared.value, min_evidence, values_only=True)
         changed = [_redacted(texts[row].as_py(), spans) for row, spans in enumerate(found) if spans]
         return pc.replace_with_mask(texts, list(map(bool, found)), pa.array(changed, texts.type))
 
     return docs.withColumn("text", map_texts("text", redact, "string"))
 
 
-def _find_secrets(texts: pa.Array, model: RandomnessModel, min_evidence: float) -> list[list[Span]]:
+def _find_secrets(
+    texts: pa.Array, model: RandomnessModel, min_evidence: float, values_only: bool = False
+) -> list[list[Span]]:
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     known = set()
     for kind, rule in RULES.items():
-        for row, start, end, _ in _matches(texts, rule):
-            found[row].append((kind, start, end))
-            known.add((row, start, end))
+        for row, start, end, secret in _matches(texts, rule):
+            value_start = end - len(secret)
+            found[row].append((kind, value_start if values_only else start, end))
+            known.add((row, value_start, end))
 
     candidates = [match for match in _matches(texts, _CANDIDATE) if match[:3] not in known]
     tokens = pa.array([token.rstrip("=") for *_, token in candidates], pa.string())
@@ -110,7 +117,7 @@ def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, int, int, str]]
     for row in np.flatnonzero(suspects).tolist():
         for match in pattern.finditer(texts[row].as_py()):
             if len(secret := match[pattern.groups]) >= rule.min_length:
-                yield row, *match.span(pattern.groups), secret
+                yield row, *match.span(), secret
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

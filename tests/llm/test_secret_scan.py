@@ -1,5 +1,6 @@
 """Rules, the randomness model and redaction. Every credential here is made up for the tests."""
 
+import hashlib
 import re
 import string
 
@@ -22,7 +23,7 @@ PATTERNS = [
 
 def by_rule(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -45,6 +46,15 @@ def test_rules_report_their_leftmost_matches_in_code_points(docs_of, dice, model
         assert [tuple(span) for span in row.spans if span.kind != "random"] == by_rule(row.text)
 
 
+def test_an_assignment_is_reported_from_its_name_on(docs_of, spark, tmp_path):
+    docs = docs_of([(1, f'😀 Token = "{HEX}" secret=short apikey:{OPAQUE}')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (2, 0, 1)
+    assert row.spans == "assign:2:35,hex:11:35,assign:50:81"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(model, dice):
     def flagged(tokens):
         ratios = model.log_likelihood_ratios(pa.array(tokens))
