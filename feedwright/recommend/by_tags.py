@@ -76,18 +76,31 @@ def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
     beginnings of the list under several hashes, which similar lists share (an LSH forest; Bawa,
     Condie and Ganesan, 2005). The search is approximate, and the reported similarity exact.
     """
-    members = _tag_subsets(spread(stage(tagged, "tag-sets"), "content_id"))
-    smallest = top_k(members, ["subset"], [F.size("tag_ids"), "content_id"], k + 1)
-    leaders = stage(
-        smallest.selectExpr("subset", "content_id AS related_id", "tag_ids AS related_tags"),
-        "subset-leaders",
+    sets = stage(tagged.select("content_id", "tag_ids"), "tag-sets")
+    # A long list has hundreds of subsets, so the tags are joined only to the distinct pairs. All
+    # these tables pack so tightly that Spark would take them for small enough to broadcast.
+    members = stage(_tag_subsets(spread(sets, "content_id")), "subset-members")
+    leaders = (
+        top_k(members, ["subset"], ["size", "content_id"], k + 1)
+        .groupBy("subset")
+        .agg(F.expr("collect_list(content_id) AS leaders"))
+        .where("size(leaders) > 1")
     )
+    met = lookup_join(members, leaders, ["subset"], spread_by=["content_id"], broadcast=False)
+    pairs = stage(
+        spread(met, "content_id")
+        .groupBy("content_id")
+        .agg(F.expr("array_distinct(flatten(collect_list(leaders))) AS leaders"))
+        .selectExpr("content_id", "explode(leaders) AS related_id")
+        .where("related_id != content_id"),
+        "related-pairs",
+    )
+    others = sets.toDF("related_id", "related_tags")
+    offered = lookup_join(pairs, others, ["related_id"], spread_by=["content_id"], broadcast=False)
     candidates = (
-        lookup_join(members, leaders, ["subset"], spread_by=["content_id"])
-        .where("related_id != content_id")
+        offered.join(sets.hint("shuffle_hash"), "content_id")
         .withColumn("overlap", F.expr("size(array_intersect(tag_ids, related_tags))"))
-        .groupBy("content_id", "related_id")
-        .agg(F.expr("max(overlap / (size(tag_ids) + size(related_tags) - overlap)) AS jaccard"))
+        .withColumn("jaccard", F.expr("overlap / (size(tag_ids) + size(related_tags) - overlap)"))
     )
     nearest = top_k(candidates, ["content_id"], [F.desc("jaccard"), "related_id"], k)
     return nearest.select("content_id", "related_id", "rank", "jaccard")
@@ -136,5 +149,5 @@ def _tag_subsets(tagged: DataFrame) -> DataFrame:
         transform({lengths}, length -> xxhash64(sort_array(slice(ordered, 1, length))))))"""
     subsets = f"array_union(transform(tag_ids, id -> xxhash64(id)), {beginnings})"
     return tagged.where("size(tag_ids) > 0").selectExpr(
-        "content_id", "tag_ids", f"explode({subsets}) AS subset"
+        "content_id", "size(tag_ids) AS size", f"explode({subsets}) AS subset"
     )
