@@ -1,15 +1,14 @@
 """Each user's most similar users, exactly.
 
-A batch of users passes over all sets, smallest first, and counts its overlaps with many sets at
-once. A user's ``k``-th similarity so far is the bar that later partners must pass. Sets of a size
-that cannot pass any bar are skipped, and only the finished lists ever become rows.
+A user meets the whole audience of each ordinary item that they rated. The most popular items, the
+hits, are bits on every user instead. Among users with the same hits, the smallest sets are nearest
+to anyone who shares only hits with them, so a hit's audience is reduced to these. It is searched
+only up to the size of set that can still reach the user's ``k``-th similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.datasets.feedback import positive_feedback, staged_ratings
-from feedwright.operators.ranking import top_k
-from feedwright.recommend.rating_graph import Graph, numbered_items, search_from_users
+from feedwright.datatypes import TEXT
+from feedwright.operators.joins import lookup_join
+from feedwright.operators.lanes import flat, list_bounds, map_with_lists, places_between, slices
+from feedwright.operators.literals import constant_array
+from feedwright.operators.ranking import top_k, with_rank
 from feedwright.sources import Feeds
+from feedwright.workspace import stage
 
-_BATCH_USERS = 256
-_PAIRS = "imei string, neighbour_imei string, common_items bigint, jaccard double"
-
-
-class _Partners(NamedTuple):
-    """Pairs of a ``user``, by place in the batch, and the id of an ``other``."""
-
-    user: np.ndarray
-    other: np.ndarray
-    common: np.ndarray
-    jaccard: np.ndarray
+# So many items fit into the bits of a positive bigint.
+_HITS = 63
+_PAIRS = "imei string, other bigint, common_items bigint, jaccard double"
 
 
 def nearest_users(ratings: DataFrame, k: int = 20) -> DataFrame:
     """Each user's ``k`` partners of the highest Jaccard similarity. Stage ``ratings``.
 
     A partner shares an item, and a list is shorter than ``k`` only if the partners run out. Among
-    equally similar partners, the smaller sets and then the lower ids get the last places. At worst
-    the work grows with the users times the ratings.
+    equally similar partners, the smaller sets and then the lower ids get the last places. The work
+    grows with the squared audiences of the items that are no hits.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    search = partial(_nearest, k=k)
-    pairs = search_from_users(ratings, numbered_items(ratings), search, _PAIRS, _BATCH_USERS)
+    users = _numbered_sets(ratings)
+    found = map_with_lists(users, "imei", _audiences(users, k), partial(_nearest, k=k), _PAIRS)
+    names = users.selectExpr("number AS other", "imei AS neighbour_imei")
+    pairs = lookup_join(
+        stage(found, "partners"), names, ["other"], spread_by=["imei"], broadcast=False
+    )
     nearest = top_k(pairs, ["imei"], [F.desc("jaccard"), "neighbour_imei"], k)
     return nearest.select("imei", "neighbour_imei", "rank", "common_items", "jaccard")
 
@@ -57,38 +56,84 @@ def user_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     return nearest_users(staged_ratings(positive_feedback(Feeds(spark, data_dir))), k)
 
 
-def _nearest(imeis: pa.Array, rated: np.ndarray, graph: Graph, k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` nearest partners of each user of a batch."""
-    names, sizes = imeis.to_numpy(zero_copy_only=False), rated.sum(axis=0)
-    # No overlap exceeds the user's own set, so the narrowest integers that hold its size will do.
-    marks = rated.astype(np.min_scalar_type(sizes.max()))
-    bars, found, unsorted = np.zeros(len(names)), [], 0
-    for others, block in ((shard.imeis, block) for shard in graph for block in shard.users):
-        size = len(block.neighbours)
-        if (np.minimum(sizes, size) / size <= bars).all():
-            break
-        overlaps = block.sums(marks)
-        least = np.clip(np.ceil(bars * (sizes + size) / (1 + bars) - 1e-6), 1, sizes)
-        place, user = np.divmod(np.flatnonzero(overlaps >= least.astype(marks.dtype)), len(names))
-        common = overlaps[place, user].astype(np.int64)
-        jaccard = common / (sizes[user] + size - common)
-        other = others.take(block.nodes).to_numpy(zero_copy_only=False)[place]
-        passes = (jaccard > bars[user]) & (other != names[user])
-        found.append(_Partners(user[passes], other[passes], common[passes], jaccard[passes]))
-        unsorted += 1 + passes.sum()
-        if unsorted >= k * len(names):
-            found, unsorted = [_keep_best(found, bars, k)], 0
-    best = _keep_best(found, bars, k)
-    columns = [imeis.take(best.user), pa.array(best.other, imeis.type), best.common, best.jaccard]
-    yield pa.record_batch(columns, ["imei", "neighbour_imei", "common_items", "jaccard"])
-
-
-def _keep_best(found: list[_Partners], bars: np.ndarray, k: int) -> _Partners:
-    """Each user's best ``k``, the earlier on a tie. Raises ``bars`` to the last of a full list."""
-    pairs = _Partners(*map(np.concatenate, zip(*found)))
-    order = np.lexsort((-pairs.jaccard, pairs.user))
-    users = pairs.user[order]
-    places = np.arange(len(order)) - np.searchsorted(users, users)
-    last = order[places == k - 1]
-    bars[pairs.user[last]] = pairs.jaccard[last]
-    return _Partners(*(column[order[places < k]] for column in pairs))
+def _numbered_sets(ratings: DataFrame) -> DataFrame:
+    """Each user's ``number`` by size and id, bits of ``hits`` and items (``keys``, hits first)."""
+    rated = ratings.where("item_id IS NOT NULL").selectExpr("imei", "string(item_id) AS item_id")
+    popular = rated.groupBy("item_id").count().orderBy(F.desc("count"), "item_id").take(_HITS)
+    hits = constant_array((row.item_id for row in popular), TEXT)
+    sets = (
+        rated.withColumn("place", F.array_position(hits, F.col("item_id")).cast("int"))
+        .groupBy("imei")
+        .agg(
+            F.expr("sort_array(collect_set(struct(place = 0, place, item_id))).item_id AS keys"),
+            F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0L)) AS hits"),
+        )
+        .withColumn("size", F.size("keys"))
+    )
+    ranked = with_rank(stage(sets, "user-sets"), [], ["size", "imei"])
+    return ranked.withColumnRenamed("rank", "number")
+
+
+def _audiences(users: DataFrame, k: int) -> DataFrame:
+    """Each item's users by number. A hit keeps ``k + 1`` of each kind, as users meet themselves."""
+
+    def members(rows: DataFrame, start: str, length: str) -> DataFrame:
+        key = f"explode(slice(keys, {start}, {length})) AS key"
+        return rows.selectExpr(key, "struct(number, size, hits) AS member")
+
+    smallest = top_k(users.where("hits != 0"), ["hits"], ["number"], k + 1)
+    return (
+        members(users, "bit_count(hits) + 1", "size")
+        .union(members(smallest, "1", "bit_count(hits)"))
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(member)) AS users"))
+        .selectExpr("key", "users.number AS numbers", "users.size AS sizes", "users.hits AS marks")
+    )
+
+
+def _nearest(users: pa.Table, audiences: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest partners of each user of a lane."""
+    numbers, sizes, marks = (flat(audiences[c]).to_numpy() for c in ("numbers", "sizes", "marks"))
+    known, firsts, members = np.unique(numbers, return_index=True, return_inverse=True)
+    members, size_of, marks_of = members.astype(np.int32), sizes[firsts], marks[firsts]
+
+    def best(met: np.ndarray, shared: np.ndarray, number: int, size: int, hits: int) -> tuple:
+        common = shared + np.bitwise_count(marks_of[met] & hits)
+        jaccard = common / (size + size_of[met] - common) * (known[met] != number)
+        bar = np.partition(jaccard, -k)[-k] if len(met) >= k else 0
+        passed = np.flatnonzero(jaccard >= bar if bar else jaccard)
+        kept = passed[np.lexsort((met[passed], -jaccard[passed]))[:k]]
+        return met[kept], shared[kept], common[kept], jaccard[kept], bar
+
+    def joined(met: np.ndarray, shared: np.ndarray, more: np.ndarray) -> tuple:
+        both, places = np.unique(np.append(met, more), return_index=True)
+        return both, np.append(shared, np.zeros_like(more))[places]
+
+    def partners(starts: np.ndarray, ends: np.ndarray, number: int, hits: int) -> tuple:
+        size, n_hits = len(starts), hits.bit_count()
+        ordinary = members[places_between(starts[n_hits:], ends[n_hits:])]
+        chosen = best(*np.unique(ordinary, return_counts=True), number, size, hits)
+        # Whoever is first met under a hit shares that one and the more popular ones at most.
+        for most in range(n_hits, 0, -1):
+            met, shared, _, _, bar = chosen
+            start, end = starts[most - 1], ends[most - 1]
+            if most / size < bar:
+                break
+            if most == 1:
+                end = min(end, start + k + 1)
+            elif bar:
+                largest = min(int(most / bar + 1e-6) + most - size, sizes[end - 1])
+                end = start + sizes[start:end].searchsorted(np.int32(largest), "right")
+            common = np.bitwise_count(marks[start:end] & hits)
+            more = members[start:end][common / (size + sizes[start:end] - common) >= bar]
+            if len(more):
+                chosen = best(*joined(met, shared, more), number, size, hits)
+        met, _, common, jaccard, _ = chosen
+        return known[met], common, jaccard
+
+    starts, ends = list_bounds(users, audiences, "numbers")
+    askers = zip(slices(users["keys"]), users["number"].to_pylist(), users["hits"].to_pylist())
+    found = [partners(starts[own], ends[own], number, hits) for own, number, hits in askers]
+    owners = np.arange(len(users)).repeat([len(others) for others, *_ in found])
+    columns = [users["imei"].take(owners), *map(np.concatenate, zip(*found))]
+    return pa.table(columns, ["imei", "other", "common_items", "jaccard"])
