@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright import rules
-from feedwright.datasets.feedback import positive_feedback, rating_matrix
+from feedwright.datasets.feedback import positive_feedback, rating_matrix, staged_ratings
 from feedwright.datasets.items import listed_items, tag_sets
 from feedwright.days import Day, day_end_ms
 from feedwright.functions.numbers import best_first
@@ -27,8 +27,9 @@ TAG_ORDERS = 32
 def tag_profiles(ratings: DataFrame, tagged: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` tags with the highest summed rating, and their ``weight`` among all."""
     tags = tagged.selectExpr("content_id AS item_id", "tag_ids")
+    rated = ratings.select("imei", "item_id", "rating")
     affinities = stage(
-        lookup_join(ratings, tags, ["item_id"], spread_by=["imei"])
+        spread(lookup_join(rated, tags, ["item_id"], spread_by=["imei"]), "imei")
         .withColumn("tag_id", F.explode("tag_ids"))
         .groupBy("imei", "tag_id")
         .agg(F.expr("sum(rating) AS affinity")),
@@ -49,22 +50,11 @@ def recommend_by_tags(ratings: DataFrame, hot_tagged: DataFrame, k: int = 20) ->
     memberships = hot_tagged.selectExpr(
         "content_id AS item_id", "hot_value", "explode(tag_ids) AS tag_id"
     )
-    hot_lists = stage(
-        top_k(memberships, ["tag_id"], [best_first("hot_value"), "item_id"], HOT_LIST_LENGTH)
-        .groupBy("tag_id")
-        .agg(F.expr("collect_list(struct(item_id, ln(2 + hot_value) AS appeal)) AS hot_list")),
-        "hot-lists",
-    )
-    profiles = stage(tag_profiles(ratings, hot_tagged), "tag-profiles")
-    tastes = lookup_join(profiles, hot_lists, ["tag_id"], spread_by=["imei"])
-    # A user has ten rows here. Bringing them together now spares shuffling the 500 they become.
-    candidates = (
-        spread(tastes, "imei")
-        .selectExpr("imei", "weight", "inline(hot_list)")
-        .groupBy("imei", "item_id")
-        .agg(F.expr("sum(weight * appeal) AS score"))
-    )
-    return best_unseen(candidates, ratings, k).select("imei", "item_id", "rank", "score")
+    hot_lists = top_k(
+        memberships, ["tag_id"], [best_first("hot_value"), "item_id"], HOT_LIST_LENGTH
+    ).selectExpr("tag_id AS key", "item_id", "ln(2 + hot_value) AS appeal")
+    tastes = tag_profiles(ratings, hot_tagged).selectExpr("imei", "tag_id AS key", "weight")
+    return best_unseen(tastes, hot_lists, ratings, k).drop("sources")
 
 
 def related_by_tags(tagged: DataFrame, k: int = 10) -> DataFrame:
@@ -125,7 +115,7 @@ def tag_based_recommendations(
     feeds = Feeds(spark, data_dir)
     feedback = stage(positive_feedback(feeds), "feedback")
     hot = with_hot_value(tag_sets(listed_items(feeds, job_date)), feedback, day_end_ms(job_date))
-    return recommend_by_tags(rating_matrix(feedback), stage(hot, "hot-values"))
+    return recommend_by_tags(staged_ratings(feedback), stage(hot, "hot-values"))
 
 
 def approx_related_by_tags(

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.numbers import best_first
 from feedwright.operators.hints import spread
 from feedwright.operators.joins import lookup_join
+from feedwright.operators.lanes import flat, list_bounds, map_with_lists, places_between, slices
 from feedwright.operators.ranking import Order, top_k, with_rank
 
 _LIST_COLUMNS = ("method", "imei", "item_id", "rank")
 _POSITIONS_PER_ROW = 1_024
+_BEST = "imei string, item_id string, rank int, score double, sources bigint"
 
 
 def stacked(lists: Mapping[str, DataFrame]) -> DataFrame:
@@ -23,10 +27,31 @@ def stacked(lists: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(*_LIST_COLUMNS) for rows in labelled))
 
 
-def best_unseen(candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` candidates with the highest ``score`` among those they have not seen."""
-    unseen = candidates.join(seen, ["imei", "item_id"], "left_anti")
-    return top_k(unseen, ["imei"], [best_first("score"), "item_id"], k)
+def best_unseen(interests: DataFrame, offers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` items with the highest ``score`` among those they have not seen.
+
+    ``interests`` gives an ``imei`` a ``weight`` for a ``key``, and ``offers`` gives an ``item_id``
+    an ``appeal`` under a key. A score sums weight times appeal over its ``sources``, the keys that
+    offer the item. It is compared to nine decimals, and the lower id wins a tie. Candidates are
+    summed one user at a time, so only the finished lists become rows.
+    """
+    users = (
+        interests.selectExpr("imei", "struct(key, double(weight) AS weight) AS interest")
+        .unionByName(seen.select("imei", "item_id"), allowMissingColumns=True)
+        .repartition("imei")
+        .groupBy("imei")
+        .agg(
+            F.expr("sort_array(collect_list(interest)) AS interests"),
+            F.expr("collect_list(item_id) AS seen"),
+        )
+        .selectExpr("imei", "interests.key AS keys", "interests.weight AS weights", "seen")
+    )
+    lists = (
+        offers.groupBy("key")
+        .agg(F.expr("collect_list(struct(item_id, appeal)) AS offers"))
+        .selectExpr("key", "offers.item_id AS items", "offers.appeal AS appeals")
+    )
+    return map_with_lists(users, "imei", lists, partial(_best_of_lane, k=k), _BEST)
 
 
 def first_unseen(
@@ -51,3 +76,25 @@ def first_unseen(
     offered = lookup_join(wanted, positions, [*within, "position"], spread_by=["imei"])
     unseen = offered.join(seen, ["imei", "item_id"], "left_anti")
     return top_k(unseen, ["imei"], ["position"], k).drop("position")
+
+
+def _best_of_lane(users: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    ids = flat(lists["items"]).unique().sort()
+    items = pc.index_in(flat(lists["items"]), ids).to_numpy()
+    seen = pc.index_in(flat(users["seen"]), ids).fill_null(len(ids)).to_numpy()
+    appeals, weights = flat(lists["appeals"]).to_numpy(), flat(users["weights"]).to_numpy()
+    starts, ends = list_bounds(users, lists, "items")
+    seen_by, found = np.full(len(ids) + 1, -1), []
+    for user, (own, known) in enumerate(zip(slices(users["keys"]), slices(users["seen"]))):
+        places = places_between(starts[own], ends[own])
+        offered, slots = np.unique(items[places], return_inverse=True)
+        scores = np.bincount(slots, weights[own].repeat(ends[own] - starts[own]) * appeals[places])
+        seen_by[seen[known]] = user
+        unseen = np.flatnonzero(seen_by[offered] != user)
+        best = unseen[np.argsort(-np.rint(scores[unseen] * 1e9), kind="stable")[: max(k, 0)]]
+        ranks = np.arange(1, len(best) + 1, dtype=np.int32)
+        sources = np.bincount(slots)[best]
+        found.append((np.full(len(best), user), offered[best], ranks, scores[best], sources))
+    owners, chosen, ranks, scores, sources = map(np.concatenate, zip(*found))
+    columns = [users["imei"].take(owners), ids.take(chosen), ranks, scores.astype(float), sources]
+    return pa.table(columns, ["imei", "item_id", "rank", "score", "sources"])

@@ -56,16 +56,15 @@ def recommend_by_neighbours(
     """
     if permitted is not None:
         allowed = permitted.selectExpr("content_id AS neighbour_id")
+        neighbours = stage(neighbours, "neighbours")
         neighbours = lookup_join(
             neighbours, allowed, ["neighbour_id"], "left_semi", spread_by=["item_id"]
         )
-    lists = stage(neighbours.select("item_id", "neighbour_id", "similarity"), "neighbours")
-    candidates = (
-        lookup_join(ratings, lists, ["item_id"], spread_by=["imei"])
-        .groupBy("imei", F.expr("neighbour_id AS item_id"))
-        .agg(F.expr("sum(rating * similarity) AS score"), F.expr("count(*) AS sources"))
+    rated = ratings.selectExpr("imei", "item_id AS key", "rating AS weight")
+    near = neighbours.selectExpr(
+        "item_id AS key", "neighbour_id AS item_id", "similarity AS appeal"
     )
-    return best_unseen(candidates, ratings, k).select("imei", "item_id", "rank", "score", "sources")
+    return best_unseen(rated, stage(near, "neighbours"), ratings, k)
 
 
 def audience_communities(neighbours: DataFrame) -> DataFrame:
