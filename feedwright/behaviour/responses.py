@@ -6,6 +6,8 @@ and clicks one content over and over.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +53,19 @@ def attribute_clicks(log: DataFrame, window_ms: int = rules.CLICK_WINDOW_MS) ->
     )
 
 
-def answered_exposures(touches: DataFrame, window_ms: int = rules.CLICK_WINDOW_MS) -> DataFrame:
+def answered_exposures(
+    touches: DataFrame, window_ms: int = rules.CLICK_WINDOW_MS, copies_by: Sequence[str] = ()
+) -> DataFrame:
     """The exposures among ``touches``, each with what followed within ``window_ms``.
 
     ``touches`` has one row per ``device``, ``content_id``, ``time`` and ``is_click``. The result
     adds the first ``click_time`` at or after the exposure, ``is_latest`` (that click came before
-    the pair's next exposure) and the time ``slice``.
+    the pair's next exposure) and the time ``slice``. With ``copies_by`` the rows may repeat, and
+    the copy that is first in the order of these columns is kept.
     """
     later = (
         Window.partitionBy(*_SLICE_OF_PAIR)
-        .orderBy(F.desc("time"), F.desc("is_click"))
+        .orderBy(F.desc("time"), F.desc("is_click"), *copies_by)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     following = {
@@ -74,7 +79,7 @@ def answered_exposures(touches: DataFrame, window_ms: int = rules.CLICK_WINDOW_M
     return (
         in_time_slices(touches, look_ahead_ms=window_ms)
         .withColumns(following)
-        .where("NOT is_click AND NOT is_copy")
+        .where("NOT is_click AND NOT is_copy AND NOT next_exposure <=> time")
         .withColumns(outcome)
         .drop("is_click", "is_copy", *following)
     )

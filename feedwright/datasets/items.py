@@ -106,9 +106,14 @@ def known_items(item_info: DataFrame) -> DataFrame:
     return latest_versions(online_versions(item_info).drop("status", "stat_date"))
 
 
+def item_traits(catalog: DataFrame) -> DataFrame:
+    """Each content's ``type``, ``channel`` and ``author_id``."""
+    return catalog.select("content_id", "type", "channel", "author_id")
+
+
 def with_item_traits(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each event's content ``type``, ``channel`` and ``author_id``; null if it is unknown."""
-    traits = catalog.select("content_id", "type", "channel", "author_id")
+    traits = item_traits(catalog)
     return lookup_join(events, traits, ["content_id"], "left", spread_by=events.columns)
 
 

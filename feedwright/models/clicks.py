@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.behaviour.responses import answered_exposures
 from feedwright.datasets.events import timed_actions
-from feedwright.datasets.items import known_items, with_item_traits
+from feedwright.datasets.items import item_traits, known_items, with_item_traits
 from feedwright.days import Day, day_start_ms
 from feedwright.models.effects import EffectModel
-from feedwright.operators.ranking import first_row
 from feedwright.sources import Feeds
 from feedwright.workspace import fresh_location, stage
 
@@ -57,9 +56,9 @@ def click_examples(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def examples_from_touches(touched: DataFrame, catalog: DataFrame) -> DataFrame:
     """``click_examples`` from ``touches`` that were stored earlier."""
-    distinct = first_row(touched.drop("stat_date"), [*_EXPOSURE_KEY, "is_click"], _CONTEXT)
-    exposures = answered_exposures(distinct)
-    return with_item_traits(exposures.select(*_EXPOSURE_KEY, *_CONTEXT, "click_time"), catalog)
+    answered = answered_exposures(touched.drop("stat_date"), copies_by=_CONTEXT)
+    exposures = stage(answered.select(*_EXPOSURE_KEY, *_CONTEXT, "click_time"), "answered")
+    return with_item_traits(exposures, stage(item_traits(catalog), "traits"))
 
 
 def train_click_model(examples: DataFrame, until_ms: int, location: str) -> EffectModel:
@@ -67,7 +66,13 @@ def train_click_model(examples: DataFrame, until_ms: int, location: str) -> Effe
     label = F.expr(f"if(click_time < {until_ms:d}, 1d, 0d)")
     known = examples.where(F.col("time") < until_ms).withColumn("label", label)
     return EffectModel.fit(
-        known, FEATURES, location, family="binomial", row_key=_EXPOSURE_KEY, prior_rows=20
+        known,
+        FEATURES,
+        location,
+        family="binomial",
+        row_key=_EXPOSURE_KEY,
+        prior_rows=20,
+        subject="device",
     )
 
 

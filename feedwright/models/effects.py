@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.functions import array_to_vector
@@ -33,13 +34,17 @@ _MAX_LOG_ODDS = 15.0
 
 @dataclass(frozen=True)
 class EffectModel:
-    """A saved model: its features, each a list of columns, and one weight for each of them."""
+    """A saved model: its features, each a list of columns, and one weight for each of them.
+
+    The features that begin with the column ``subject`` are looked up together, in one join.
+    """
 
     location: str
     family: Literal["binomial", "gaussian"]
     features: Mapping[str, Sequence[str]]
     weights: Sequence[float]
     intercept: float
+    subject: str | None = None
 
     @classmethod
     def fit(
@@ -51,19 +56,21 @@ class EffectModel:
         family: Literal["binomial", "gaussian"],
         row_key: Sequence[str],
         prior_rows: float,
+        subject: str | None = None,
     ) -> EffectModel:
         """Learn the ``label`` of staged ``examples`` and save the model to a new ``location``.
 
         Every effect starts from ``prior_rows`` imaginary examples at the overall mean. Without
-        examples the model is neutral: it predicts 0, or a probability of one half.
+        examples the model is neutral: it predicts 0, or a probability of one half. Name a
+        ``subject`` only if each of its values occurs with few values of its features.
         """
         folder = Folder(examples.sparkSession, location)
         (mean,) = examples.selectExpr("avg(label)").first()
         folded = examples.withColumn("fold", hash_bucket(row_key, FOLDS).cast("int"))
-        effects = _effects(folded, features, mean or 0.0, prior_rows)
+        effects = _effects(folded, features, mean or 0.0, prior_rows, subject)
         effects.write.parquet(f"{location}/effects", partitionBy="feature")
 
-        model = cls(location, family, {}, [], 0.0)
+        model = cls(location, family, {}, [], 0.0, subject)
         if mean is not None:
             model = replace(model, features=features)
             design = model._with_effects(folded, row_key).select("label", "effects")
@@ -94,26 +101,59 @@ class EffectModel:
 
     def _with_effects(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """Add the array ``effects``: per feature, the effect that leaves out the row's fold."""
-        reader = rows.sparkSession.read.schema("value bigint, by_fold array<double>")
-        for name, columns in self.features.items():
-            table = reader.parquet(f"{self.location}/effects/feature={name}")
-            rows = lookup_join(
-                rows.withColumn("value", _value_of(columns)),
-                table.withColumnRenamed("by_fold", f"{name}_by_fold"),
+        reader = rows.sparkSession.read.schema("value bigint, owner bigint, by_fold array<double>")
+        folder = f"{self.location}/effects"
+        tables = {name: reader.parquet(f"{folder}/feature={name}") for name in self.features}
+        own = [name for name, columns in self.features.items() if columns[0] == self.subject]
+
+        def look_up(facts: DataFrame, table: DataFrame, key: Column, like: DataFrame) -> DataFrame:
+            return lookup_join(
+                facts.withColumn("value", key),
+                table,
                 ["value"],
                 "left",
                 spread_by=row_key,
-            ).withColumn(f"{name}_effect", F.expr(f"coalesce({name}_by_fold[fold], 0d)"))
-        return rows.withColumn("effects", F.array(*(f"{name}_effect" for name in self.features)))
+                sized_like=like,
+                keyed_like=rows.withColumn("value", key),
+            )
+
+        def effect(by_fold: Column) -> Column:
+            return F.coalesce(by_fold[F.col("fold")], F.lit(0.0))
+
+        joined = rows
+        for name in (name for name in self.features if name not in own):
+            table, value = tables[name], _value_of(self.features[name])
+            joined = look_up(joined, table.drop("owner"), value, like=table)
+            joined = joined.withColumn(f"{name}_effect", effect(F.col("by_fold"))).drop("by_fold")
+        if own:
+            placed = (tables[name].withColumn("place", F.lit(own.index(name))) for name in own)
+            entries = reduce(DataFrame.union, placed)
+            profiles = entries.groupBy("owner").agg(
+                F.expr("map_from_entries(collect_list((xxhash64(place, value), by_fold))) AS own")
+            )
+            profiles = profiles.withColumnRenamed("owner", "value")
+            joined = look_up(joined, profiles, _value_of([self.subject]), like=entries)
+            for place, name in enumerate(own):
+                entry = F.xxhash64(F.lit(place), _value_of(self.features[name]))
+                joined = joined.withColumn(f"{name}_effect", effect(F.try_element_at("own", entry)))
+        return joined.withColumn("effects", F.array(*(f"{name}_effect" for name in self.features)))
 
 
 def _effects(
-    folded: DataFrame, features: Mapping[str, Sequence[str]], mean: float, prior_rows: float
+    folded: DataFrame,
+    features: Mapping[str, Sequence[str]],
+    mean: float,
+    prior_rows: float,
+    subject: str | None,
 ) -> DataFrame:
     """Per feature and value, the effect without each fold in turn and last with all rows."""
     values = F.array(
         *(
-            F.struct(F.lit(name).alias("feature"), _value_of(columns).alias("value"))
+            F.struct(
+                F.lit(name).alias("feature"),
+                _value_of(columns).alias("value"),
+                F.when(F.lit(columns[0] == subject), _value_of(columns[:1])).alias("owner"),
+            )
             for name, columns in features.items()
         )
     )
@@ -123,7 +163,7 @@ def _effects(
     )
     return (
         folded.select("fold", (F.col("label") - mean).alias("excess"), F.inline(values))
-        .groupBy("feature", "value")
+        .groupBy("feature", "value", "owner")
         .agg(F.array(*by_fold).alias("by_fold"))
     )
 

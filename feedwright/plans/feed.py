@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from feedwright import rules
 from feedwright.datasets.feedback import daily_installs, scored_events, without_resends
-from feedwright.datasets.items import known_items, tag_sets, with_item_traits
+from feedwright.datasets.items import item_traits, known_items, tag_sets, with_item_traits
 from feedwright.datasets.snapshots import item_snapshots
 from feedwright.days import Day, day_end_ms, parse_day
 from feedwright.functions.numbers import best_first, is_nonzero_number
 from feedwright.models.clicks import examples_from_touches, touches, train_click_model
 from feedwright.models.effects import EffectModel
+from feedwright.operators.hints import spread
 from feedwright.operators.ranking import first_row, top_k
 from feedwright.plans.progress import Progress
 from feedwright.recommend.by_tags import recommend_by_tags
@@ -60,11 +61,13 @@ def write_feed(
     feedback = stage(without_resends(events), "feedback")
     users = stage(_latest_installs(warehouse.day_table("feed_installs").read(days)), "users")
     candidates = feed_candidates(users, feedback, items, now_ms, length)
-    as_exposures = candidates.join(users, "imei").selectExpr(
+    addressed = stage(candidates.join(users, "imei"), "candidates")
+    as_exposures = addressed.selectExpr(
         "*", "item_id AS content_id", "'1' AS position_text", "string(NULL) AS algo_v"
-    )
-    offers = stage(with_item_traits(as_exposures, items), "offers")
-    scored = model.predict(offers, ["imei", "item_id"])
+    ).drop("item_id")
+    offers = stage(with_item_traits(as_exposures, stage(item_traits(items), "traits")), "offers")
+    predicted = model.predict(offers, ["imei", "content_id"])
+    scored = predicted.withColumnRenamed("content_id", "item_id")
     feed = top_k(scored, ["imei"], [best_first("prediction"), "item_id"], length).withColumns(
         {"click_probability": F.col("prediction"), "stat_date": F.lit(day)}
     )
@@ -117,11 +120,13 @@ def feed_candidates(
         "tags": recommend_by_tags(ratings, hot, k),
     }
     proposers = (F.when(F.bool_or(F.col("method") == name), name) for name in sources)
+    vetoes = seen.selectExpr("string(NULL) AS method", "imei", "item_id")
     return (
-        stacked(sources)
+        spread(stacked(sources).drop("rank").unionByName(vetoes), "imei")
         .groupBy("imei", "item_id")
-        .agg(F.concat_ws(",", *proposers).alias("sources"))
-        .join(seen, ["imei", "item_id"], "left_anti")
+        .agg(F.concat_ws(",", *proposers).alias("sources"), F.expr("any(method IS NULL) AS seen"))
+        .where("NOT seen")
+        .drop("seen")
     )
 
 
