@@ -43,19 +43,22 @@ def backtest_feed(feeds: Feeds, warehouse: Warehouse, job_date: Day, k: int = 10
     training = staged_ratings(positive_feedback(history))
     pool = stage(item_snapshots(feeds, job_date).select("content_id"), "pool")
     chart = training.groupBy("item_id").count().join(pool.toDF("item_id"), "item_id", "left_semi")
-    lists = {
-        "ranked_feed": warehouse.day_table("feed").read(job_date).where(F.col("rank") <= k),
-        "popular": first_unseen(chart, [F.desc("count"), "item_id"], training, k),
-        "item_based": recommend_by_neighbours(training, nearest_items(training), k, pool),
-    }
     is_later = F.col("first_time") >= day_end_ms(job_date)
     later = rating_matrix(positive_feedback(feeds)).where(is_later)
     targets = stage(later.select("imei", "item_id"), "targets")
-    users = (
+    users = stage(
         targets.groupBy("imei")
         .agg(F.expr("count(*) AS targets"))
-        .join(training.select("imei").distinct(), "imei", "left_semi")
+        .join(training.select("imei").distinct(), "imei", "left_semi"),
+        "judged-users",
     )
+    # The chart and the neighbours learn from everyone, but only these users' lists can be judged.
+    judged = stage(training.join(users, "imei", "left_semi"), "judged-ratings")
+    lists = {
+        "ranked_feed": warehouse.day_table("feed").read(job_date).where(F.col("rank") <= k),
+        "popular": first_unseen(chart, [F.desc("count"), "item_id"], judged, k),
+        "item_based": recommend_by_neighbours(judged, nearest_items(training), k, pool),
+    }
     return user_scores(lists, targets, users, k)
 
 

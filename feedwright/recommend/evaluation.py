@@ -59,9 +59,13 @@ def user_scores(
     Lists have ``imei``, ``item_id`` and a ``rank`` up to ``k``; ``users`` gives each ``imei`` its
     number of ``targets``. A user without a list has an empty one, which scores 0.
     """
+    wanted = targets.groupBy("imei").agg(F.expr("collect_list(item_id) AS wanted"))
+    # All steps go by the user, so the lists are shuffled once.
     found = (
         stacked(lists)
-        .join(targets.selectExpr("imei", "item_id", "1 AS hit"), ["imei", "item_id"], "left")
+        .repartition("imei")
+        .join(wanted.hint("shuffle_hash"), "imei", "left")
+        .withColumn("hit", F.expr("if(array_contains(wanted, item_id), 1, NULL)"))
         .groupBy("method", "imei")
         .agg(
             F.expr("sort_array(collect_list(struct(rank, item_id))).item_id AS items"),
