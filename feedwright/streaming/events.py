@@ -43,19 +43,26 @@ def append_distinct_events(log: DataFrame, feeds: Feeds, warehouse: Warehouse) -
         events = named.selectExpr("device", "content_id", "event", "time AS event_time", "algo_v")
         return first_sightings(thinned(events), "event_time", ignoring=["algo_v"])
 
-    def store(events: DataFrame, batch_id: int, repaired: bool) -> None:
+    def unstored(events: DataFrame, days: list[int], batch_id: int) -> DataFrame:
+        columns = f"{events.drop('expiry').schema.toDDL()}, epoch_day bigint, batch bigint"
+        stored = (
+            feeds.spark.read.schema(columns)
+            .parquet(table.location)
+            .where(F.col("epoch_day").isin(days) & (F.col("batch") < batch_id))
+            .withColumn("expiry", F.timestamp_millis("event_time"))
+        )
+        # The events are already dealt and sorted by just these columns, so they stay in place.
+        keys = ["device", "content_id", "event", "event_time", "expiry"]
+        return events.join(stored, keys, "anti")
+
+    def store(events: DataFrame, batch_id: int) -> None:
         events = events.withColumn("epoch_day", F.expr(f"event_time div {DAY_MS}"))
-        if repaired:
-            days = [day for (day,) in events.select("epoch_day").distinct().collect()]
-            reader = feeds.spark.read.schema(f"{events.schema.toDDL()}, batch bigint")
-            earlier = F.col("epoch_day").isin(days) & (F.col("batch") < batch_id)
-            stored = reader.parquet(table.location).where(earlier)
-            events = events.join(stored, ["device", "content_id", "event", "event_time"], "anti")
         # A batch that runs again replaces its own folder.
         location = f"{table.location}/batch={batch_id}"
         events.write.parquet(location, mode="overwrite", partitionBy="epoch_day")
 
-    return with_repairs(log, feeds, warehouse.path("progress/distinct_events"), firsts, store)
+    progress = warehouse.path("progress/distinct_events")
+    return with_repairs(log, feeds, progress, firsts, store, unstored)
 
 
 def stream_basement_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,13 @@ LANDING_TOLERANCE_MS = 12 * HOUR_MS
 # touches therefore arrive within three days of it.
 _LONGEST_SPAN_MS = 12 * HOUR_MS
 _NEARBY_DAYS = range(-3, 4)
+# The hours in which the keys start that a log hour can touch, counted from that log hour.
+_REACH_MS = range(-CLOCK_TOLERANCE_MS - _LONGEST_SPAN_MS, CLOCK_TOLERANCE_MS + 1, HOUR_MS)
+# An hour whose repair has been forgotten is merely repaired again.
+_REMEMBERED_HOURS = 24 * 366
 
-Store = Callable[[DataFrame, int, bool], None]
+Store = Callable[[DataFrame, int], None]
+Unstored = Callable[[DataFrame, list[int], int], DataFrame]
 
 
 def with_expiry(actions: DataFrame, start: str, span_ms: int = 0) -> DataFrame:
@@ -44,7 +49,11 @@ def first_sightings(
 ) -> DataFrame:
     """Like ``with_expiry``, but a row passes once; the columns ``ignoring`` are not compared."""
     timed = with_expiry(actions, start, span_ms)
-    return timed.dropDuplicates([name for name in timed.columns if name not in ignoring])
+    keys = [name for name in timed.columns if name not in ignoring]
+    if ignoring and not timed.isStreaming:
+        # Spark would first sort each whole input split, to find the few copies within it.
+        timed = timed.repartition(*keys)
+    return timed.dropDuplicates(keys)
 
 
 def thinned(rows: DataFrame) -> DataFrame:
@@ -68,47 +77,87 @@ def with_repairs(
     progress_location: str,
     results: Callable[[DataFrame], DataFrame],
     store: Store,
+    unstored: Unstored | None = None,
 ) -> DataStreamWriter:
-    """Hand each batch's ``results`` to ``store(rows, batch_id, repaired)``, in any landing order.
+    """Hand each batch's ``results`` to ``store(rows, batch_id)``, in any landing order.
 
     ``results`` must keep the column ``expiry``. The watermark drops the rows of an hour that lands
     long after newer ones, and their keys' state is gone. For such an hour, the same ``results`` are
     computed from the stored log's partitions around it, and replace the keys that it can touch.
+    That covers the files still waiting to be streamed too, so keys are repaired again only if the
+    stored log has changed around them.
+
+    A job that appends gives ``unstored(repaired, epoch_days, batch_id)``, which drops the repaired
+    rows that earlier batches have stored.
     """
     progress = Journal(feeds.spark, progress_location)
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return results(rows).withColumn("key_ms", F.unix_millis("expiry")).drop("expiry")
+        return rows.withColumn("key_hour", _key_hour()).drop("expiry")
+
+    def repair(key_hours: list[int], logged: list[int], batch_id: int) -> DataFrame:
+        sources = {key_hour - offset for key_hour in key_hours for offset in _REACH_MS}
+        days = {hour // 100 for hour in logged if _start_ms(hour) in sources}
+        rows = results(feeds.log(days)).where(_key_hour().isin(key_hours))
+        if unstored is not None:
+            rows = unstored(rows, sorted({ms // DAY_MS for ms in key_hours}), batch_id)
+        return keyed(rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             hours = [hour for (hour,) in batch.select("landed").dropna().distinct().collect()]
-            entry, reached = progress.latest()
-            newest_ms = reached.get("newest_hour_ms", 0)
+            entry, latest = progress.latest()
+            # A batch that runs again starts from the progress that its first run found.
+            before = latest["before"] if latest.get("batch") == batch_id else latest
+            newest_ms, repaired = before.get("newest_hour_ms", 0), dict(before.get("repaired", []))
+            before = {"newest_hour_ms": newest_ms, "repaired": list(repaired.items())}
             behind = [hour for hour in hours if _start_ms(hour) < newest_ms - LANDING_TOLERANCE_MS]
             rows = batch.where("landed IS NULL").drop("landed")
             if behind:
-                days = {shift_day(hour // 100, days=n) for hour in behind for n in _NEARBY_DAYS}
-                at_risk = _at_risk(behind, newest_ms)
-                rows = rows.where(~at_risk).unionByName(keyed(feeds.log(days)).where(at_risk))
-            store(rows.drop("key_ms"), batch_id, bool(behind))
-            if hours and _start_ms(max(hours)) > newest_ms:
-                progress.publish(entry + 1, {"newest_hour_ms": _start_ms(max(hours))})
+                sizes = _hour_sizes(feeds, behind)
+                at_risk = _source_rows(_at_risk(behind, newest_ms), sizes)
+                rows = rows.where(~F.col("key_hour").isin(list(at_risk)))
+                if stale := [ms for ms, size in at_risk.items() if repaired.get(ms) != size]:
+                    rows = rows.unionByName(repair(stale, list(sizes), batch_id))
+                repaired |= at_risk
+            store(rows.drop("key_hour"), batch_id)
+            after = {
+                "newest_hour_ms": max([newest_ms, *map(_start_ms, hours)]),
+                "repaired": list(repaired.items())[-_REMEMBERED_HOURS:],
+            }
+            if after != before:
+                progress.publish(entry + 1, {**after, "batch": batch_id, "before": before})
         finally:
             batch.unpersist()
 
     landed = thinned(log.selectExpr("stat_date AS landed"))
-    both = keyed(log).unionByName(landed, allowMissingColumns=True)
+    both = keyed(results(log)).unionByName(landed, allowMissingColumns=True)
     return both.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def _at_risk(behind: list[int], newest_ms: int) -> Column:
-    """Whether the late hours can touch a key, and no hour that lands in time still can."""
-    reach = range(-CLOCK_TOLERANCE_MS - _LONGEST_SPAN_MS, CLOCK_TOLERANCE_MS + 1, HOUR_MS)
+def _key_hour() -> Column:
+    return F.expr(f"unix_millis(expiry) - unix_millis(expiry) % {HOUR_MS}")
+
+
+def _at_risk(behind: list[int], newest_ms: int) -> list[int]:
+    """The hours of keys that the late hours can touch, and no hour that lands in time still can."""
     closed_ms = newest_ms - LANDING_TOLERANCE_MS - CLOCK_TOLERANCE_MS
-    touched = {_start_ms(hour) + offset for hour in behind for offset in reach}
-    return F.expr(f"key_ms - key_ms % {HOUR_MS}").isin([ms for ms in touched if ms < closed_ms])
+    touched = {start + offset for start in map(_start_ms, behind) for offset in _REACH_MS}
+    return sorted(ms for ms in touched if ms < closed_ms)
+
+
+def _hour_sizes(feeds: Feeds, behind: list[int]) -> dict[int, int]:
+    """The rows of each stored log hour near the late ones. Reads the partition column only."""
+    late_days = {hour // 100 for hour in behind}
+    days = {shift_day(day, days=n) for day in late_days for n in _NEARBY_DAYS}
+    return dict(feeds.log(days).groupBy("stat_date").count().collect())
+
+
+def _source_rows(key_hours: list[int], sizes: dict[int, int]) -> dict[int, int]:
+    """For each hour of keys, the rows of the log hours that can touch it."""
+    by_start = {_start_ms(hour): size for hour, size in sizes.items()}
+    return {ms: sum(by_start.get(ms - offset, 0) for offset in _REACH_MS) for ms in key_hours}
 
 
 def _start_ms(hour: int) -> int:
