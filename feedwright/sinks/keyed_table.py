@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 from feedwright.datatypes import BIGINT, BOOLEAN, record
 from feedwright.days import DAY_MS
 from feedwright.files import Folder, Journal
-from feedwright.operators.joins import likely_among
+from feedwright.operators.joins import estimated_bytes, likely_among
+from feedwright.session import broadcast_limit
 
 DELETED = "deleted"
 
@@ -56,14 +58,17 @@ class KeyedTable:
         """The current rows.
 
         The oldest folder holds most of them. It is only filtered by the keys that changed since,
-        which takes no shuffle while those are few.
+        which takes no shuffle while those are few. Nor does a day that only one folder holds.
         """
         folders = self.live_folders()
-        oldest, later = folders[:1], folders[1:]
-        if not later:
-            return self._current(oldest)
-        unchanged = self._current(oldest).join(self._scan(later), self.keys, "left_anti")
-        return self._current(later).unionByName(unchanged)
+        if len(folders) < 2:
+            return self._current(folders)
+        if self._day is None:
+            return self._merged(folders)
+        holders = Counter(day for name in folders for day in self._days_in(name))
+        contested = [day for day, count in holders.items() if count > 1]
+        settled = self._visible(self._scan(folders, sorted(holders.keys() - contested)))
+        return self._merged(folders, contested).unionByName(settled) if contested else settled
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the rows now; a retention job may drop other ``rows-*``."""
@@ -107,6 +112,21 @@ class KeyedTable:
         """
         return self._current(self.live_folders(), only=wanted.select(*self.keys))
 
+    def _days_in(self, folder: str) -> list[int]:
+        names = Folder(self.spark, f"{self.location}/{folder}").names()
+        return [int(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+
+    def _merged(self, folders: list[str], days: list[int] | None = None) -> DataFrame:
+        oldest, later = self._scan(folders[:1], days), self._scan(folders[1:], days)
+        if estimated_bytes(later) > max(broadcast_limit(self.spark), estimated_bytes(oldest)):
+            # So many changes would be shuffled twice: to be ranked, and to filter the oldest rows.
+            return self._visible(self._latest(oldest.union(later)))
+        changed = self._latest(later) if len(folders) > 2 else later
+        return self._visible(changed.unionByName(oldest.join(later, self.keys, "left_anti")))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(*self.columns)
+
     def _scan(self, folders: list[str], days: list[int] | None = None) -> DataFrame:
         if days is not None:
             folders = [f"{name}/day={day}" for name in folders for day in days]
@@ -123,12 +143,13 @@ class KeyedTable:
         return likely.join(keys, self.keys, "left_semi")
 
     def _current(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
-        return self._newest(folders, only).where(~F.col(DELETED)).select(*self.columns)
+        return self._visible(self._newest(folders, only))
 
     def _newest(self, folders: list[str], only: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders) if only is None else self._scan_keys(folders, only)
-        if len(folders) < 2:
-            return rows
+        return self._latest(rows) if len(folders) > 1 else rows
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit_number")))
         return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
 
