device_sessions: shuffle each event only once

Symptom: device_sessions wrote and read 198 MB of shuffle for a 0.04 GB log of 3.25M rows.
Evidence: distinct shuffled 115 MB and scattered each visit over all tasks, so the half-hour sums barely combined and moved 1.81M rows (72 MB) again.
Fix: Partition events by device and five-minute slice and drop resends there with a sort, so neighbouring events are summed before the next shuffle and a busy device is still spread by time.
Effect: at 1 GB of input CPU 451 -> 328 s, shuffle 2.30 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 470 -> 411 MB; at 6 GB of input CPU 1560 -> 1102 s, shuffle 15.56 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 384 -> 326 s, shuffle 2.30 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 411 MB.

@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from feedwright import rules
 from feedwright.datasets.events import timed_events
 from feedwright.days import MINUTE_MS
+from feedwright.operators.ranking import first_row
 from feedwright.operators.timeline import SLICE_MS, in_time_slices
 from feedwright.reports.measures import count_engagement, totals
 from feedwright.sources import Feeds
 from feedwright.workspace import stage
 
+# A device's events meet in one task for this much time only, which spreads a very busy device.
+_RESEND_SLICE_MS = 5 * MINUTE_MS
+
 
 def visits(log: DataFrame, gap_ms: int = rules.VISIT_GAP_MS) -> DataFrame:
     """One row per visit: a run of a device's events with no silence longer than ``gap_ms``.
 
     No visit can end inside a stretch of time as long as the gap. So each such stretch is first
     reduced to one row, and a device's window sees a few dozen rows per day instead of its events.
+
+    Resends are dropped within short slices of a device's time. Unlike ``distinct``, that keeps
+    neighbouring events in one task, so only their sums are shuffled again.
     """
-    stretches = (
+    events = (
         timed_events(log)
         .select("device", "time", "event", "content_text", "is_exposure", "is_click")
-        .distinct()
+        .withColumn("slice", F.expr(f"time div {_RESEND_SLICE_MS}"))
+        .repartition("device", "slice")
+    )
+    stretches = (
+        first_row(events, ["device", "slice", "time", "event", "content_text"], ["time"])
         .groupBy("device", F.expr(f"time div {gap_ms:d} AS stretch"))
         .agg(
             F.expr("min(time) AS start_time"),
