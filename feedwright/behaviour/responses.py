click_attribution: match clicks in a single shuffle

Symptom: click_attribution wrote and read 184 MB of shuffle for a 0.04 GB log of 3.25M rows.
Evidence: distinct shuffled exposures and clicks once (65 MB), and the window shuffled them again (119 MB) with a struct that repeated each exposure's time and recommender.
Fix: Shuffle flat rows once, by the same device, content and time slice, without the unused copies of clicks, and skip repeated clicks in the window's own order.
Effect: at 1 GB of input CPU 358 -> 309 s, shuffle 2.00 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 1262 -> 980 s, shuffle 12.08 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 317 -> 353 s, shuffle 2.00 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -23,24 +23,30 @@ _SLICE_OF_PAIR = ("device", "content_id", "slice")
 def attribute_clicks(log: DataFrame, window_ms: int = rules.CLICK_WINDOW_MS) -> DataFrame:
     """Each distinct click with the latest exposure at most ``window_ms`` before it, if any.
 
-    Among exposures at the same instant, the lowest ``algo_v`` gets the credit.
+    Among exposures at the same instant, the lowest ``algo_v`` gets the credit. Resends need no
+    shuffle of their own: a repeated exposure changes nothing, and a repeated click sorts directly
+    after its original.
     """
     touches = (
         timed_actions(log, rules.EXPOSURES_AND_CLICKS)
         .withColumn("algo_v", F.expr("if(is_click, '', algo_v)"))
         .select("device", "content_id", "time", "is_click", "algo_v")
-        .distinct()
-    )
-    so_far = (
-        Window.partitionBy(*_SLICE_OF_PAIR)
-        .orderBy("time", "is_click", F.desc("algo_v"))
-        .rowsBetween(Window.unboundedPreceding, 0)
     )
+    in_order = Window.partitionBy(*_SLICE_OF_PAIR).orderBy("time", "is_click", F.desc("algo_v"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(F.expr("if(is_click, NULL, struct(time, algo_v))"), ignorenulls=True)
+    preceding = {
+        "latest": latest.over(so_far),
+        "follows_click": F.lag("is_click", default=False).over(in_order),
+        "previous_time": F.lag("time").over(in_order),
+    }
     return (
         in_time_slices(touches, look_back_ms=window_ms)
-        .withColumn("latest", latest.over(so_far))
-        .where("is_click AND NOT is_copy")
+        .where("NOT (is_click AND is_copy)")
+        # Left to the window, the shuffle would also carry the struct that ``latest`` reads.
+        .repartition(*_SLICE_OF_PAIR)
+        .withColumns(preceding)
+        .where("is_click AND NOT (follows_click AND previous_time = time)")
         .withColumn("credited", F.expr(f"if(time - latest.time <= {window_ms:d}, latest, NULL)"))
         .selectExpr(
             "device",

@@ -5,6 +5,7 @@ Every event here, the broken ones included, is made up for the tests.
 
 import pytest
 
+from feedwright.behaviour.responses import attribute_clicks
 from feedwright.behaviour.visits import visits
 from feedwright.days import HOUR_MS, MINUTE_MS
 from feedwright.session import settings
@@ -87,3 +88,43 @@ class TestVisits:
             ("d1", 3, LAST_MS, LAST_MS, 1, 0, 1),
         ]
         assert_rows(visits(log_of(rows * 2), gap), expected)
+
+
+class TestClickAttribution:
+    def test_one_shuffle_carries_flat_rows_and_copies_only_exposures(self, log_of):
+        rows = [event(name, time=time) for name in (EXPOSURE, CLICK) for time in (NOON - 1, NOON)]
+        credited = attribute_clicks(log_of(rows))
+        assert shuffled_rows(credited) == [5]
+        assert "struct" not in shuffles(credited)[0].schema().treeString()
+
+    def test_a_busy_pair_is_spread(self, log_of):
+        rows = [event((EXPOSURE, CLICK)[n % 2], time=NOON + n * MINUTE_MS) for n in range(4_000)]
+        assert largest_task_share(attribute_clicks(log_of(rows))) < 0.4
+
+    @pytest.mark.parametrize("copies", [1, 3])
+    def test_each_click_is_credited_once_however_often_it_is_sent(self, log_of, copies):
+        shown = NOON - 1
+        delays = (-1, 0, 1, HALF_HOUR, HALF_HOUR + 1)
+        rows = [
+            *(event(EXPOSURE, time=shown, algo=algo) for algo in ("b", "a", None)),
+            *(event(time=shown + delay, algo="own") for delay in delays),
+            *(event(content=" 1 ", time=shown + delay) for delay in delays),
+        ]
+        expected = [
+            *(("d1", "1", shown + delay, shown, delay, "a") for delay in (0, 1, HALF_HOUR)),
+            *(("d1", "1", shown + delay, None, None, None) for delay in (-1, HALF_HOUR + 1)),
+        ]
+        assert_rows(attribute_clicks(log_of(rows * copies)), expected)
+
+    def test_clicks_of_other_pairs_at_the_same_instant_are_no_resends(self, log_of):
+        rows = [event(EXPOSURE), event(), event(device="d2"), event(content="2")]
+        expected = [
+            ("d1", "1", NOON, NOON, 0, "unk"),
+            ("d2", "1", NOON, None, None, None),
+            ("d1", "2", NOON, None, None, None),
+        ]
+        assert_rows(attribute_clicks(log_of(rows)), expected)
+
+    def test_clicks_without_a_device_a_content_or_a_time_are_left_out(self, log_of):
+        rows = [event(**{key: bad}) for key in ("device", "content", "time") for bad in (None, "")]
+        assert_rows(attribute_clicks(log_of([event(EXPOSURE), event(None), *rows])), [])
