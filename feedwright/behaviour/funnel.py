engagement_funnel: shuffle exposures only once

Symptom: engagement_funnel wrote and read 142 MB of shuffle for a 0.04 GB log of 3.25M rows.
Evidence: Grouping by pair and time slice shuffled 1.39M rows (73 MB) and grouping by pair 1.31M more (70 MB), mostly for exposures, of which only a pair's earliest counts.
Fix: Read exposures apart and reduce them straight to each pair's earliest; only clicks, approvals and shares go through the time slices, which keep at most six each so that a busy pair stays small.
Effect: at 1 GB of input CPU 466 -> 424 s, shuffle 1.60 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1645 -> 1345 s, shuffle 9.66 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 5.40 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 434 -> 384 s, shuffle 1.60 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.90 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,41 +18,32 @@ STAGES = {
     "shared": (rules.SHARE_EVENT,),
 }
 
+_PAIR = ("device", "content_id")
 _SLICE_MS = 10 * MINUTE_MS
 
 
 def funnel(log: DataFrame) -> DataFrame:
     """How many device-content pairs pass each stage in order, by who first showed the content.
 
-    A pair's history is never held whole. Each ten-minute slice of it, with at most one step per
-    millisecond and stage, is reduced to a table ``leads_to``: entering with so many stages done,
-    the pair leaves with so many. Chaining the tables in time order gives the pair's result.
+    A pair's history is never held whole. Its responses, the stages after the first, are cut to a
+    few per slice of time. Of its exposures only the earliest counts, which needs no slices, so they
+    are read apart and shuffled just once.
     """
     kinds = [kind for stage in STAGES.values() for kind in stage]
-    count = len(STAGES)
-    # One sortable number per event: its time within the slice, then its stage.
-    step = F.expr(f"time % {_SLICE_MS} * {count}") + _stage_index()
-    advance = f"(done, step) -> if(step % {count} = done, done + 1, done)"
-    slices = (
-        timed_actions(log, kinds)
-        .groupBy("device", "content_id", F.expr(f"time div {_SLICE_MS} AS slice"))
-        .agg(
-            F.sort_array(F.collect_set(step)).alias("steps"),
-            F.expr("min(struct(time, algo_v)) FILTER (WHERE is_exposure) AS entry"),
-        )
-        .withColumn(
-            "leads_to",
-            F.expr(f"transform(sequence(0, {count}), start -> aggregate(steps, start, {advance}))"),
-        )
-    )
+    actions = timed_actions(log, kinds).withColumn("stage", _stage_index())
+    exposures = actions.where("is_exposure").selectExpr(*_PAIR, "struct(time, algo_v) AS exposure")
+    responses = _deciding_responses(actions.where("NOT is_exposure"))
+    advance = "(done, next) -> if(next.stage = done AND next.time >= entry_time, done + 1, done)"
     pairs = (
-        slices.groupBy("device", "content_id")
+        exposures.unionByName(responses, allowMissingColumns=True)
+        .groupBy(*_PAIR)
         .agg(
-            F.expr("sort_array(collect_list(struct(slice, leads_to))) AS slices"),
-            F.expr("min(entry).algo_v AS algo_v"),
+            F.expr("min(exposure).time AS entry_time"),
+            F.expr("min(exposure).algo_v AS algo_v"),
+            F.expr("sort_array(collect_list(response)) AS responses"),
         )
         .where("algo_v IS NOT NULL")
-        .withColumn("done", F.expr("aggregate(slices, 0, (done, next) -> next.leads_to[done])"))
+        .withColumn("done", F.expr(f"aggregate(responses, 1, {advance})"))
     )
     reached = (F.expr(f"count_if(done > {index}) AS {name}") for index, name in enumerate(STAGES))
     return pairs.groupBy("algo_v").agg(*reached)
@@ -66,6 +57,28 @@ def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(Feeds(spark, data_dir).log())
 
 
+def _deciding_responses(responses: DataFrame) -> DataFrame:
+    """A few responses per pair and ten-minute slice that take the pair as far as all of them would.
+
+    With each stage as the goal, the slice's latest way to it is kept: the goal's last event, the
+    last event of the stage below at or before that, and so on. No other way takes any step later,
+    so this one is open whenever any is, no matter when the pair was first shown.
+    """
+    count = len(STAGES)
+    # One sortable number per event: its time within the slice, then its stage.
+    step = F.expr(f"time % {_SLICE_MS} * {count} + stage")
+    go_back = f"(way, step) -> if(step % {count} = goal - size(way), array_append(way, step), way)"
+    latest_way = f"goal -> aggregate(steps, CAST(array() AS array<bigint>), {go_back})"
+    time = f"slice * {_SLICE_MS} + step div {count}"
+    return (
+        responses.groupBy(*_PAIR, F.expr(f"time div {_SLICE_MS} AS slice"))
+        .agg(F.sort_array(F.collect_set(step), asc=False).alias("steps"))
+        .withColumn("ways", F.expr(f"transform(sequence(1, {count - 1}), {latest_way})"))
+        .withColumn("step", F.expr("explode(array_distinct(flatten(ways)))"))
+        .selectExpr(*_PAIR, f"struct({time} AS time, step % {count} AS stage) AS response")
+    )
+
+
 def _stage_index() -> Column:
     event = F.col("event")
     return F.coalesce(*(F.when(event.isin(*kinds), n) for n, kinds in enumerate(STAGES.values())))

@@ -3,15 +3,22 @@
 Every event here, the broken ones included, is made up for the tests.
 """
 
+import random
+
 import pytest
 
+from feedwright.behaviour.funnel import STAGES, funnel
 from feedwright.behaviour.responses import attribute_clicks
 from feedwright.behaviour.visits import visits
 from feedwright.days import HOUR_MS, MINUTE_MS
 from feedwright.session import settings
-from tests.compare import assert_rows
+from feedwright.specs import spec
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import CLICK, EXPOSURE, NOON, STAY, event
 
+LIKE = "content_like"
+SHARE = "content_share"
+
 HALF_HOUR = 30 * MINUTE_MS
 LAST_MS = 2**63 - 1
 
@@ -128,3 +135,46 @@ class TestClickAttribution:
     def test_clicks_without_a_device_a_content_or_a_time_are_left_out(self, log_of):
         rows = [event(**{key: bad}) for key in ("device", "content", "time") for bad in (None, "")]
         assert_rows(attribute_clicks(log_of([event(EXPOSURE), event(None), *rows])), [])
+
+
+class TestFunnel:
+    def test_exposures_are_shuffled_once_as_one_row_per_pair(self, log_of):
+        times = range(NOON, NOON + 20 * HOUR_MS, HOUR_MS)
+        rows = [event(EXPOSURE, f"d{d}", time=time) for d in range(10) for time in times]
+        assert sum(shuffled_rows(funnel(log_of(rows)))[:-1]) == 10
+
+    def test_a_busy_pair_is_thinned_before_it_meets_in_one_task(self, log_of):
+        kinds = (SHARE, LIKE, CLICK, EXPOSURE)
+        rows = [event(kinds[n % 4], time=NOON + n * 1_000) for n in range(HALF_HOUR // 1_000)]
+        reached = funnel(log_of(rows))
+        assert_rows(reached, [("unk", 1, 1, 1, 1)])
+        by_pair = shuffles(reached)[-2]
+        assert by_pair.shuffle().metrics().apply("dataSize").value() < 2_000
+
+    @pytest.mark.parametrize("start", [NOON, LAST_MS - HALF_HOUR])
+    def test_tangled_histories_match_the_specification(self, feeds_of, start):
+        draw = random.Random(0)
+        # Few instants, at the edges of slices and within them, so that ties and resends are common.
+        times = [start + n * 10 * MINUTE_MS + shift for n in range(3) for shift in (-1, 0, 1, 2, 3)]
+        rows = [
+            event(
+                draw.choice(kinds),
+                f"d{pair % 50}",
+                str(1 + pair // 50),
+                str(draw.choice(times[: 3 + pair % 13])),
+                # Recommenders of its own give each pair its own row in the result.
+                algo=f"{pair}{draw.choice('ab')}",
+            )
+            for pair in range(3_000)
+            for kinds in draw.choices(list(STAGES.values()), k=draw.randint(1, 14))
+        ]
+        feeds = feeds_of(action_log=rows)
+        assert_matches_sql(funnel(feeds.log()), feeds.folder, spec("engagement_funnel"))
+
+    def test_a_pair_enters_only_by_an_exposure_with_a_device_a_content_and_a_time(self, log_of):
+        broken = [{key: bad} for key in ("device", "content", "time") for bad in (None, "")]
+        rows = [
+            *(event(EXPOSURE, **values) for values in broken),
+            *(event(name) for name in (None, CLICK, LIKE, SHARE)),
+        ]
+        assert_rows(funnel(log_of(rows)), [])
